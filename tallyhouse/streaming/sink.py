@@ -1,0 +1,33 @@
+"""Writing a stream into a store exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyhouse.sources.store import Delivery, Store, Update
+
+
+def into_store(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[Update, DataFrame], None]
+) -> DataStreamWriter:
+    """A writer that commits ``apply(update, batch)`` for every batch; the caller starts it.
+
+    Spark repeats a batch that was cut short. Its number is published together with its changes,
+    so a repeat changes nothing. The stream's checkpoint lies inside the store, to keep those
+    numbers and the tables together. An aggregated stream delivers the rows that changed.
+    """
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        delivery = Delivery(f"stream:{name}", batch_no)
+        if store.has_applied(delivery):
+            # A stream's own state advances only if its batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.update(delivery) as update:
+            apply(update, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    return writer.option("checkpointLocation", store.root / f"_streams/{name}")
