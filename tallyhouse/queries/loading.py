@@ -57,8 +57,8 @@ def salvage_damaged_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all four tables from the inbox; returns the stored sales with their names."""
-    inbox = restored_inbox(spark, data_dir)
-    stored = stages.load(spark, inbox.folder, scratch_folder(spark, "warehouse")).warehouse()
+    inbox, warehouse_dir = restored_inbox(spark, data_dir), scratch_folder(spark, "warehouse")
+    stored = stages.load(spark, inbox.folder, warehouse_dir, allow_empty=True).warehouse()
     sales = lookup(stored.sales, stored.products, "product_id", "left")
     sales = lookup(sales, stored.customers, "customer_id", "left")
     names = ["product_name", "customer_name", "country"]

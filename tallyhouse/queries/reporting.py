@@ -48,7 +48,7 @@ def publish_facts_to_database(
 def xml_to_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages, from the XML files on; returns each year's five best reps."""
     inbox = restored_inbox(spark, data_dir)
-    published = stages.run_all(spark, inbox.folder, scratch_folder(spark, "output"))
+    published = stages.run_all(spark, inbox.folder, scratch_folder(spark, "output"), allow_empty=True)
     return with_doubles(published.read(reports.TOP_REPS))
 
 

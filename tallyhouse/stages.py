@@ -20,11 +20,22 @@ from tallyhouse.tables import FACT_TABLES, WAREHOUSE_TABLES, Table, Warehouse
 
 
 def load(
-    spark: SparkSession, inbox_dir: str, warehouse_dir: str, *, strict: bool = False, **inbox_options
+    spark: SparkSession,
+    inbox_dir: str,
+    warehouse_dir: str,
+    *,
+    strict: bool = False,
+    allow_empty: bool = False,
+    **inbox_options,
 ) -> Snapshot:
-    """Refresh the warehouse from a folder of XML files. ``Inbox`` describes the options."""
-    store = Store(spark, warehouse_dir)
-    load_warehouse(Inbox(spark, inbox_dir, **inbox_options), store, strict=strict)
+    """Refresh the warehouse from a folder of XML files. ``Inbox`` describes the other options.
+
+    A folder without XML files would empty the warehouse, so it takes ``allow_empty``.
+    """
+    inbox, store = Inbox(spark, inbox_dir, **inbox_options), Store(spark, warehouse_dir)
+    if not allow_empty and inbox.listing().isEmpty():
+        raise FileNotFoundError(f"{inbox_dir} holds no .xml files")
+    load_warehouse(inbox, store, strict=strict)
     return store.snapshot()
 
 
