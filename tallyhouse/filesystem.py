@@ -25,14 +25,7 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path(self.location))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that lasts until the application ends."""
-        location = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(location))
-        self._fs.deleteOnExit(self._path(location))
-        return location
-
-    def names(self, subfolder: str = ".") -> list[str]:
+    def names(self, subfolder: str) -> list[str]:
         """The visible entries of a subfolder, in name order."""
         entries = self._fs.listStatus(self._path(self / subfolder))
         names = (entry.getPath().getName() for entry in entries)
@@ -67,6 +60,19 @@ class Folder:
             raise FileExistsError(self / new_name)
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path(self.location))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.location), True)
+        self._fs.cancelDeleteOnExit(self._path(self.location))
+
+
 def literal_path(location: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

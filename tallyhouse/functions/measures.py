@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.tables import MONEY
 
-def _column(value: Column | str) -> Column:
+
+def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -15,7 +17,12 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
     Dividing the decimals themselves would cut the result off after a few places.
     """
-    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+
+
+def unit_price() -> Column:
+    """A sale's amount per unit, in whole cents; halves go away from zero."""
+    return (F.col("total_amount") / F.col("quantity")).cast(MONEY).alias("unit_price")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -31,4 +38,4 @@ def sums(*names: str) -> list[Column]:
 
 def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
-    return or_zero(F.sum(F.when(condition, _column(value))))
+    return or_zero(F.sum(F.when(condition, as_column(value))))

@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import as_column
 from tallyhouse.tables import MONEY
 
 
 def _whole_text(form: str) -> str:
-    """A pattern for text that has ``form``, apart from blanks at both ends."""
-    return rf"\A[ \t\r\n]*{form}[ \t\r\n]*\z"
+    """A pattern for text that has ``form``, apart from blanks at both ends, which casts skip."""
+    return rf"\A[ \t\r\n]*+{form}[ \t\r\n]*+\z"
 
 
-_ID = _whole_text(r"([0-9]{1,18})")
-_NUMBER = _whole_text(r"(([+-]?[0-9]{1,9})(?:\.[0-9]{1,9})?)")
-_DATE = _whole_text(r"([0-9]{1,2})[/-]([0-9]{1,2})[/-](?!0000)([0-9]{4})")
+_ID = _whole_text(r"\d{1,18}+")
+_NUMBER = _whole_text(r"[+-]?+\d{1,9}+(?:\.\d{1,9}+)?+")
+_DATE = _whole_text(r"(\d\d?+)[/-](\d\d?+)[/-](?!0000)(\d{4})")
+
+
+def _if_matching(text: Column | str, pattern: str) -> Column:
+    return F.when(as_column(text).rlike(pattern), as_column(text))
 
 
 def parse_id(text: Column | str) -> Column:
     """An id of 1 to 18 digits."""
-    return F.regexp_extract(text, _ID, 1).try_cast("bigint")
+    return _if_matching(text, _ID).cast("bigint")
 
 
 def parse_rep_id(text: Column | str) -> Column:
@@ -30,20 +35,19 @@ def parse_rep_id(text: Column | str) -> Column:
 
 def parse_units(text: Column | str) -> Column:
     """A quantity in whole units; a fraction is dropped."""
-    return F.regexp_extract(text, _NUMBER, 2).try_cast("int")
+    return F.substring_index(_if_matching(text, _NUMBER), ".", 1).cast("int")
 
 
 def parse_money(text: Column | str) -> Column:
     """An amount in whole cents; halves go away from zero."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(MONEY)
+    return _if_matching(text, _NUMBER).cast(MONEY)
 
 
 def parse_rate(text: Column | str) -> Column:
     """A commission rate. It has no stated unit, so its range is not checked."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    return _if_matching(text, _NUMBER).cast("double")
 
 
 def parse_date(text: Column | str) -> Column:
     """A real calendar day written month, day, four-digit year, separated by ``/`` or ``-``."""
-    year_first = F.regexp_replace(text, _DATE, "$3-$1-$2")
-    return F.when(F.regexp_like(text, F.lit(_DATE)), year_first).try_cast("date")
+    return F.regexp_replace(_if_matching(text, _DATE), _DATE, "$3-$1-$2").try_cast("date")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.measures import or_zero, unit_price
 from tallyhouse.functions.periods import utc_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.statistics import lower_median
@@ -16,31 +17,30 @@ from tallyhouse.plans.facts import with_product
 from tallyhouse.plans.selections import dated, with_values
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.records import LOAD_ORDER, feed_txns
-from tallyhouse.tables import MONEY, Warehouse
+from tallyhouse.tables import Warehouse
 
-# A mistyped year must not carry the price trend on for centuries.
-_MAX_YEARS_BEYOND_HISTORY = 5
+# How far the trend of prices is carried beyond the years that it was learned from.
+_YEARS_BEYOND_HISTORY = 5
 
 
-def _volume(quantity: Column) -> Column:
-    """The order of size of a quantity, in doublings. A return is priced like a sale."""
-    return F.floor(F.log2(F.greatest(F.abs(quantity), F.lit(1))))
+class Effect(NamedTuple):
+    """A slope of the log price. It applies within bounds, since inputs can be mistyped."""
 
+    slope: float
+    lowest: int
+    highest: int
 
-def _weighted_mean(value: Column, window=None) -> Column:
-    total, weight = F.sum(value * F.col("size")), F.sum("size")
-    return total.over(window) / weight.over(window) if window else total / weight
+    def at(self, value: Column) -> Column:
+        return self.slope * F.least(F.greatest(value, F.lit(self.lowest)), F.lit(self.highest))
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """log(unit price) = the product's ``level`` + ``inflation`` * year + ``discount`` * volume."""
+    """log(unit price) = the product's level + inflation by year + discount by volume."""
 
     levels: DataFrame
-    inflation: float
-    discount: float
-    first_year: int
-    last_year: int
+    inflation: Effect
+    discount: Effect
 
     def estimate(self, txns: DataFrame) -> DataFrame:
         """Add ``estimated_total`` to the transactions whose product name is in the catalog.
@@ -48,48 +48,29 @@ class PriceModel:
         An undated one is priced as of its arrival.
         """
         year = F.year(F.coalesce("sale_date", utc_date("arrived_at")))
-        year = F.greatest(year, F.lit(self.first_year - _MAX_YEARS_BEYOND_HISTORY))
-        year = F.least(year, F.lit(self.last_year + _MAX_YEARS_BEYOND_HISTORY))
-        quantity = F.col("quantity")
-        price = F.exp(F.col("level") + self.inflation * year + self.discount * _volume(quantity))
+        price = F.exp(F.col("level") + self.inflation.at(year) + self.discount.at(_volume()))
+        total = or_zero(F.round(price * F.col("quantity"), 2))
         priced = lookup(txns, self.levels, "product_name")
-        return priced.withColumn("estimated_total", or_zero(F.round(price * quantity, 2))).drop("level")
+        return priced.select(*txns.columns, total.alias("estimated_total"))
 
 
 def fit_prices(warehouse: Warehouse) -> PriceModel:
     """Fit the model to median prices per product, year and volume, which mis-keyed totals spare.
 
-    Inflation and discount come from the variation within products. A product that was never
-    sold gets the average level of the others.
+    A product that was never sold gets the average level of the others.
     """
-    sales = dated(warehouse.sales).where(F.col("quantity") > 0)
-    prices = sales.select(
-        "product_id",
-        F.year("sale_date").alias("year"),
-        _volume(F.col("quantity")).alias("volume"),
-        (F.col("total_amount") / F.col("quantity")).cast(MONEY).alias("price"),
-    ).where(F.col("price") > 0)
-    cells = lower_median(prices, "price", "price", within=["product_id", "year", "volume"])
-    cells = materialize(with_product(cells, warehouse.products))
-
-    terms = [F.col("year"), F.col("volume"), F.log("price")]
-    product = Window.partitionBy("product_id")
-    deviations = cells.select(
-        "size", "year", F.array(*(term - _weighted_mean(term, product) for term in terms)).alias("d")
-    )
-    d = F.col("d")
-    moments = [F.array(*(or_zero(F.round(_weighted_mean(d[i] * d[j]), 9)) for j in range(3))) for i in range(2)]
-    first, last, *rows = deviations.agg(or_zero(F.min("year")), or_zero(F.max("year")), *moments).first()
-    equations = np.array(rows)
-    inflation, discount = np.linalg.lstsq(equations[:, :2], equations[:, 2])[0].tolist()
-
-    level = _weighted_mean(terms[2] - inflation * terms[0] - discount * terms[1])
+    sales = dated(warehouse.sales).where(F.col("quantity") > 0).where(F.col("total_amount") > 0)
+    prices = sales.select("product_id", F.year("sale_date").alias("year"), _volume(), unit_price())
+    cells = lower_median(prices, "unit_price", "price", within=["product_id", "year", "volume"])
+    cells = materialize(with_product(cells.where(F.col("price") > 0), warehouse.products))
+    inflation, discount = _fit_effects(cells)
+
+    explained = inflation.at(F.col("year")) + discount.at(F.col("volume"))
+    level = _weighted_mean(F.log("price") - explained)
     sold = cells.groupBy("product_name").agg(level.alias("level"))
-    names = warehouse.products.select("product_name").distinct()
-    levels = names.join(sold, "product_name", "left").withColumn(
-        "level", F.round(F.coalesce("level", sold.agg(F.avg("level")).scalar()), 8)
-    )
-    return PriceModel(materialize(levels), inflation, discount, first, last)
+    own_or_average = F.coalesce("level", sold.agg(F.avg("level")).scalar())
+    levels = warehouse.products.select("product_name").distinct().join(sold, "product_name", "left")
+    return PriceModel(levels.withColumn("level", F.round(own_or_average, 8)), inflation, discount)
 
 
 def estimate_totals(warehouse: Warehouse, txn_records: DataFrame) -> DataFrame:
@@ -97,6 +78,38 @@ def estimate_totals(warehouse: Warehouse, txn_records: DataFrame) -> DataFrame:
     txns = with_values(feed_txns(txn_records), "quantity").select(
         *LOAD_ORDER, "arrived_at", "sale_date", "product_name", "quantity", "total_amount"
     )
-    estimated = fit_prices(warehouse).estimate(txns)
+    estimated = fit_prices(warehouse).estimate(txns.distinct())
     stated = F.col("total_amount").alias("stated_total")
-    return estimated.select(*LOAD_ORDER, "quantity", stated, "estimated_total").distinct()
+    return estimated.select(*LOAD_ORDER, "quantity", stated, "estimated_total")
+
+
+def _fit_effects(cells: DataFrame) -> tuple[Effect, Effect]:
+    """Weighted least squares on the variation within products."""
+    terms = {"year": F.col("year"), "volume": F.col("volume"), "price": F.log("price")}
+    product = Window.partitionBy("product_id")
+    centred = cells.withColumns(
+        {f"centred_{name}": term - _weighted_mean(term, product) for name, term in terms.items()}
+    )
+
+    def summary(name: str) -> Column:
+        products = (F.col(f"centred_{name}") * F.col(f"centred_{other}") for other in terms)
+        covariances = F.array(*(or_zero(F.round(_weighted_mean(p), 9)) for p in products))
+        return F.struct(covariances, or_zero(F.min(name)), or_zero(F.max(name)))
+
+    years, volumes = centred.agg(summary("year"), summary("volume")).first()
+    equations = np.array([years[0], volumes[0]])
+    per_year, per_doubling = np.linalg.lstsq(equations[:, :2], equations[:, 2])[0].tolist()
+    return (
+        Effect(per_year, years[1] - _YEARS_BEYOND_HISTORY, years[2] + _YEARS_BEYOND_HISTORY),
+        Effect(per_doubling, volumes[1], volumes[2]),
+    )
+
+
+def _volume() -> Column:
+    """The size of an order, in doublings of its quantity. A return is priced like a sale."""
+    return F.floor(F.log2(F.greatest(F.abs("quantity"), F.lit(1)))).alias("volume")
+
+
+def _weighted_mean(value: Column, window: WindowSpec | None = None) -> Column:
+    total, weight = F.sum(value * F.col("size")), F.sum("size")
+    return total.over(window) / weight.over(window) if window else total / weight

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.batches import in_chunks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
@@ -18,13 +22,13 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     roots. Two passes at least halve the nodes that still have links, so even a very long chain
     takes few, and no step gathers one node's neighbours.
     """
-    links = _distinct_links(links)
+    links = _simplified(links)
     passes = []
     while not links.isEmpty():
         hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         roots = _flattened(hooks)
         passes.append(roots)
-        links = _distinct_links(_to_root(_to_root(links, "high", roots), "low", roots))
+        links = _simplified(_to_root(_to_root(links, "high", roots), "low", roots))
 
     labelled = nodes.withColumn(name, F.col(node))
     if not passes:
@@ -33,10 +37,25 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     return _to_root(labelled, name, roots)
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _simplified(links: DataFrame) -> DataFrame:
+    """Fewer links, from a ``high`` to a ``low`` id, that connect the same nodes."""
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    distinct = ordered.where(F.col("high") != F.col("low")).distinct()
+    return materialize(distinct.mapInArrow(_as_stars, distinct.schema))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the lowest that it reaches within a chunk, which saves passes."""
+    for links in in_chunks(batches):
+        nodes, ends = np.unique([links["high"], links["low"]], return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        moved = nodes[root] != nodes
+        yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
 
 
 def _flattened(forest: DataFrame) -> DataFrame:

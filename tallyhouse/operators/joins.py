@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 # The share of rows inspected to find hot keys. It affects balance only, never the result.
 _HOT_KEY_SAMPLE = 0.01
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is known to be within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -28,22 +22,26 @@ def lookup(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` that has few rows per key.
+    """Join ``rows``, in which a key may be hot, to a ``dimension`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null
-    matches null. A dimension known to be small is broadcast. Any other is joined by a
-    shuffle in which each hot key is salted over several tasks.
+    matches null. A dimension within the session's broadcast threshold is broadcast. Any other
+    is joined by a shuffle in which each hot key is salted over several tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else _join
-    if fits_broadcast(dimension):
+    threshold = _broadcast_threshold(dimension)
+    if _estimated_bytes(dimension) > threshold > 0:
+        # Spark overestimates aggregates and joins by far; measuring may spare ``rows`` a shuffle.
+        dimension = materialize(dimension)
+    if _estimated_bytes(dimension) <= threshold:
         return join(rows, F.broadcast(dimension), keys, how)
 
     salts = F.broadcast(_salts_of_hot_keys(rows, keys))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salt_count = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_key_hash", key_hash).join(salts, "_key_hash", "left")
         return counted.select(*side.columns, salt.alias("_salt"))
 
@@ -66,12 +64,20 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataF
     return left.join(right, keys, how)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill over a quarter of a shuffle partition, and how far to split each.
+    """The keys that would fill over an eighth of a shuffle partition, and how far to split each.
 
-    By that definition there are fewer than four per partition, which bounds their broadcast.
+    By that definition there are fewer than eight per partition, which bounds their broadcast.
     """
-    slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 8 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -29,7 +29,7 @@ def number_rows(
     ranged = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
     blocks = ranged.groupBy(_BLOCK).agg(F.count("*").alias("_rows"), F.min("_place").alias("_from"))
     shift = _sum_of_earlier_ranges("_rows") - F.col("_from") + (after + 1)
-    shifted = ranged.join(blocks.select(*_BLOCK, shift.alias("_shift")), _BLOCK)
+    shifted = _with_carried(ranged, blocks.select(*_BLOCK, shift.alias("_shift")), within)
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
@@ -43,7 +43,7 @@ def running_totals(
         *_BLOCK, *(_sum_of_earlier_ranges(name).alias(f"_before_{name}") for name in totals)
     )
     so_far = Window.partitionBy(_BLOCK).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(carried, _BLOCK).select(
+    return _with_carried(ranged, carried, within).select(
         *rows.columns,
         *(
             (F.col(f"_before_{name}") + or_zero(F.sum(name).over(so_far))).alias(name)
@@ -112,6 +112,11 @@ def _in_ranges(rows: DataFrame, order_by: Order, within: Sequence[str]) -> DataF
     )
 
 
+def _with_carried(ranged: DataFrame, carried: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Without groups, ``carried`` has one row per shuffle partition, which bounds its broadcast."""
+    return lookup(ranged, carried, _BLOCK) if within else ranged.join(F.broadcast(carried), _BLOCK)
+
+
 def _sum_of_earlier_ranges(name: str) -> Column:
     earlier = Window.partitionBy("_group").orderBy("_range")
     return or_zero(F.sum(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))

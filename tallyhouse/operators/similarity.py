@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 
 def digest(*values: Column | str) -> Column:
@@ -28,12 +29,14 @@ def one_edit_links(texts: DataFrame, id_column: str, text: str, within: Sequence
     whole = F.col(text)
     cut = F.col("_cut")
     shortened = F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1))
-    variants = texts.select(
-        id_column,
-        text,
-        digest(*within).alias("_group"),
-        F.explode(F.sequence(F.lit(0), F.length(whole))).alias("_cut"),
-    ).select(id_column, "_cut", "_group", shortened.alias("_variant"))
+    # A fixed number of tasks, since Spark would size them by the texts before these multiply.
+    tasks = shuffle_partitions(texts.sparkSession)
+    variants = (
+        texts.select(id_column, text, digest(*within).alias("_group"))
+        .repartition(tasks, id_column)
+        .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        .select(id_column, "_cut", "_group", shortened.alias("_variant"))
+    )
     filed = variants.select(
         id_column,
         "_cut",
@@ -70,8 +73,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    distinct_sets = lookup(members, leaders, "set_id")
-    pairs = materialize(_similar_distinct_sets(distinct_sets, threshold).unionByName(identical))
+    parts = lookup(_shared_parts(members), leaders, "set_id")
+    pairs = materialize(_similar_by_parts(parts, threshold).unionByName(identical))
     for side in ("a", "b"):
         copies = sets.select(F.col("leader").alias(side), F.col("set_id").alias(f"copy_{side}"))
         pairs = lookup(pairs, copies, side)
@@ -83,20 +86,22 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _similar_distinct_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """A prefix-filtered join (Chaudhuri, Ganti and Kaushik, 2006) over weighted parts.
-
-    Items held by the very same sets merge into one *part*. Two sets are compared only if they
-    meet in a part that, together with the commoner parts, makes up enough of each. An item
-    found in very many sets therefore brings none of them together.
-    """
+def _shared_parts(members: DataFrame) -> DataFrame:
+    """Merge the items that the very same sets hold into one ``part``, whose ``weight`` counts them."""
     holders = members.groupBy("item").agg(F.count("*").alias("holders"), _signature("set_id"))
-    shared_items = materialize(holders.where(F.col("holders") > 1))
-    parts = (
-        lookup(members, shared_items, "item")
-        .groupBy("set_id", "size", "holders", F.col("signature").alias("part"))
+    return materialize(
+        lookup(members, holders.where(F.col("holders") > 1), "item")
+        .groupBy("set_id", "holders", F.col("signature").alias("part"))
         .agg(F.count("*").alias("weight"))
     )
+
+
+def _similar_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
+    """A prefix-filtered join (Chaudhuri, Ganti and Kaushik, 2006).
+
+    Two sets are compared only if they meet in a part that, together with the commoner parts,
+    makes up enough of each. An item found in very many sets therefore brings none together.
+    """
     commonest_first = [F.desc("holders"), "part"]
     parts = materialize(
         running_totals(parts, {"reach": F.col("weight")}, commonest_first, within=["set_id"])

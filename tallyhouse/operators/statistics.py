@@ -9,13 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.batches import in_chunks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.scratch import materialize
 
-# How many rows a task gathers before it folds them into its counters.
-_ROWS_PER_FOLD = 1_000_000
-
 
 def lower_median(rows: DataFrame, value: str, name: str, *, within: Sequence[str]) -> DataFrame:
     """Each group's ``size`` and middle value, the lower of the two if the size is even.
@@ -40,22 +38,17 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], counters: int) -> DataFr
     """
     keys = list(keys)
 
-    def folded(tables: list[pa.Table]) -> pa.Table:
-        summed = pa.concat_tables(tables, promote_options="default")
-        summed = summed.group_by(keys, use_threads=False).aggregate([("estimate", "sum")])
-        counts = summed["estimate_sum"].to_numpy()
-        if len(counts) > counters:
-            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-        return summed.select(keys).append_column("estimate", [counts]).filter(counts > 0)
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for batch in batches:
-            held.append(pa.table(batch))
-            if sum(map(len, held)) >= counters + _ROWS_PER_FOLD:
-                held = [folded(held)]
-        if held:
-            yield from folded(held).to_batches()
+        summary = []
+        for chunk in in_chunks(batches):
+            both = pa.concat_tables([*summary, chunk], promote_options="default")
+            summed = both.group_by(keys, use_threads=False).aggregate([("estimate", "sum")])
+            counts = summed["estimate_sum"].to_numpy()
+            if len(counts) > counters:
+                counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+            summary = [summed.select(keys).append_column("estimate", [counts]).filter(counts > 0)]
+        for table in summary:
+            yield from table.to_batches()
 
     ones = rows.select(*keys, F.lit(1).cast("bigint").alias("estimate"))
     summaries = ones.mapInArrow(summarize, ones.schema)

@@ -34,16 +34,10 @@ def append_reps(store: Store, raw_reps: DataFrame) -> DataFrame:
             lambda: update.append(REJECTED_FILES, screened.rejected_files()),
         )
 
-    def ids_per_file(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("source_file").agg(F.count_distinct("rep_id").alias(name))
-
-    added = accepted.join(stored, "rep_id", "left_semi")
+    added = accepted.join(stored, "rep_id", "left_semi").groupBy("source_file")
+    files = screened.verdicts.join(added.agg(F.count("*").alias("reps_added")), "source_file", "left")
     status = F.when(F.col("verdict") == OK, "loaded").otherwise(F.col("verdict"))
-    return (
-        screened.verdicts.join(ids_per_file(screened.records, "distinct_reps"), "source_file")
-        .join(ids_per_file(added, "reps_added"), "source_file", "left")
-        .select("source_file", status.alias("status"), "distinct_reps", or_zero("reps_added"))
-    )
+    return files.select("source_file", status.alias("status"), "distinct_reps", or_zero("reps_added"))
 
 
 def append_products(store: Store, txns: DataFrame) -> DataFrame:

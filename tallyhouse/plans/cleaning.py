@@ -91,15 +91,18 @@ def first_deliveries(txn_records: DataFrame) -> DataFrame:
     Senders reuse transaction numbers, so only rows that agree in every raw field are the same.
     """
     rest = [name for name in txn_records.columns if name not in records.ARRIVAL_ORDER]
+    identity = records.feed_txn_identity()
+    # These aggregates sort their rows; a leading number spares them most comparisons of text.
     delivered = txn_records.select(
-        records.feed_txn_identity().alias("identity"),
+        F.xxhash64(identity).alias("hash"),
+        identity.alias("identity"),
         "source_file",
         F.struct(*records.ARRIVAL_ORDER, *rest).alias("first"),
     )
-    per_file = delivered.groupBy("identity", "source_file").agg(
+    per_file = delivered.groupBy("hash", "identity", "source_file").agg(
         F.min("first").alias("first"), F.count("*").alias("deliveries")
     )
-    overall = per_file.groupBy("identity").agg(
+    overall = per_file.groupBy("hash", "identity").agg(
         F.min("first").alias("first"),
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("file_count"),

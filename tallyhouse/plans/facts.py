@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import rep_name
@@ -30,9 +30,14 @@ PRODUCT_MEASURES = ("total_amount_sold", "total_units_sold_per_region", "sale_co
 REP_MEASURES = ("total_amount_sold", "sale_count")
 
 
-def with_rep(sales: DataFrame, reps: DataFrame, *attributes) -> DataFrame:
-    """The rows that have a known rep, with the given attributes of that rep."""
-    return lookup(sales, reps.select("rep_id", *attributes), "rep_id")
+def with_rep(sales: DataFrame, reps: DataFrame, attribute: Column | str) -> DataFrame:
+    """The sales that have a known rep, with an attribute of that rep."""
+    return lookup(sales, reps.select("rep_id", attribute), "rep_id")
+
+
+def totals_with_rep(totals: DataFrame, reps: DataFrame, attribute: Column | str) -> DataFrame:
+    """The same for sums by rep and period, among which no rep can be hot any more."""
+    return totals.join(reps.select("rep_id", attribute), "rep_id")
 
 
 def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def rep_quarter_totals(sales: DataFrame) -> DataFrame:
 
 def rep_facts(warehouse: Warehouse) -> DataFrame:
     """Total and per-sale average by rep name and quarter. Namesakes merge."""
-    named = with_rep(rep_quarter_totals(warehouse.sales), warehouse.reps, rep_name())
+    named = totals_with_rep(rep_quarter_totals(warehouse.sales), warehouse.reps, rep_name())
     return _with_average(named.groupBy(*REP_FACTS.key).agg(*sums(*REP_MEASURES)))
 
 
@@ -129,9 +134,8 @@ def merge_delivery(
 
 def publish_facts(facts: Snapshot, database: Database) -> None:
     """Drop and recreate both fact tables in a reporting database."""
-    side_by_side(
-        facts.spark, *(partial(database.publish, table, facts.read(table)) for table in FACT_TABLES)
-    )
+    for table in FACT_TABLES:
+        database.publish(table, facts.read(table))
 
 
 def published_totals(database: Database) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.screening import OK, VERDICT_COLUMNS, screen_txns
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import LOAD_ORDER
@@ -60,7 +61,7 @@ def ingest_next_files(inbox: Inbox, store: Store, files_per_commit: int) -> int:
     chosen = pending.orderBy(name).limit(files_per_commit)
     count, first, last = chosen.agg(F.count("*"), F.min(name), F.max(name)).first()
     if count:
-        with store.update() as update:
+        with scratch_scope(store.spark), store.update() as update:
             ingest_files(update, inbox.txns(inbox.feeds_sales & name.between(first, last)))
     return count
 

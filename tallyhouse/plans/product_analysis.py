@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
-from itertools import product as combinations_of
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from tallyhouse.functions.periods import (
     sale_year,
     year_and_quarter,
 )
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.timelines import trailing_distinct_changes
 from tallyhouse.plans import reports
@@ -44,7 +44,7 @@ def sales_cube(product_facts: DataFrame) -> DataFrame:
     axes = ["sale_year", "quarter", "territory", "product_name"]
     groupings = [
         time + territory + name
-        for time, territory, name in combinations_of(
+        for time, territory, name in itertools.product(
             _TIME_LEVELS, (["territory"], []), (["product_name"], [])
         )
     ]
@@ -134,28 +134,21 @@ def trailing_demand(warehouse: Warehouse, days: int = 28) -> DataFrame:
 
 
 def frequent_bundles(sales: DataFrame, min_share: float = 0.002, min_baskets: int = 5) -> DataFrame:
-    """The sets of two or more products found in enough baskets, by FP-growth.
+    """The sets of two or more products found in ``min_share`` and ``min_baskets`` of the baskets.
 
     A basket holds the products that one customer ordered on one day, so the catalog bounds it.
     """
     baskets = orders(sales).groupBy("customer_id", "sale_date")
     baskets = materialize(baskets.agg(F.collect_set("product_id").alias("items")).select("items"))
+    total = baskets.count()
+    needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
     is_mixed = F.size("items") > 1
-    total, mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
-    needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total), 1)
-
-    if mixed < needed:
-        sets = baskets.select("items", F.lit(0).cast("bigint").alias("freq")).limit(0)
-    else:
-        # FPGrowth takes a share and rounds the count up; half a basket less keeps that exact.
-        partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        miner = FPGrowth(minSupport=(needed - 0.5) / mixed, numPartitions=partitions)
-        sets = miner.fit(baskets.where(is_mixed)).freqItemsets.where(is_mixed)
-    return sets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    bundles = frequent_sets(baskets.where(is_mixed), needed).where(is_mixed)
+    return bundles.select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio("freq", F.lit(total)).alias("support"),
+        F.col("count").alias("basket_count"),
+        ratio("count", F.lit(total)).alias("support"),
     )
 
 

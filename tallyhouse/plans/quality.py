@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
-from tallyhouse.functions.measures import or_zero, ratio, sum_where, sums
+from tallyhouse.functions.measures import or_zero, ratio, sum_where, sums, unit_price
 from tallyhouse.functions.periods import sale_quarter, sale_year, utc_date
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import key_violations, orphans
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.statistics import lower_median
-from tallyhouse.plans.facts import with_rep
-from tallyhouse.scratch import materialize
+from tallyhouse.plans.facts import totals_with_rep, with_rep
 from tallyhouse.sources.records import feed_reps, feed_sales, feed_txn_fields
 from tallyhouse.sources.store import Snapshot
-from tallyhouse.tables import MONEY, Table, Warehouse
+from tallyhouse.tables import Table, Warehouse
 
 
 def _all_of(parts: Iterable[DataFrame]) -> DataFrame:
@@ -188,13 +187,12 @@ def currency_mix(txn_records: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """The sales priced over ``factor`` times above or below the product's median of that year."""
     group = ["product_id", "sale_year"]
-    unit_price = (F.col("total_amount") / F.col("quantity")).cast(MONEY)
     priced = (
         sales.where(F.col("quantity") > 0)
         .where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
-        .select("sale_id", "product_id", sale_year(), unit_price.alias("unit_price"))
+        .select("sale_id", "product_id", sale_year(), unit_price())
     )
-    medians = materialize(lower_median(priced, "unit_price", "median_price", within=group))
+    medians = lower_median(priced, "unit_price", "median_price", within=group)
     price, median = F.col("unit_price"), F.col("median_price")
     far_off = (price > median * factor) | (price * factor < median)
     flagged = lookup(priced, medians.where(median > 0), group).where(far_off)
@@ -207,13 +205,17 @@ def audit_sample(warehouse: Warehouse, per_stratum: int = 50, seed: int = 0) ->
     Sales are drawn by a hash of their id, so the same ``seed`` always draws the same ones.
     """
     stratum = ["territory", "sale_year"]
+    sizes = warehouse.sales.groupBy("rep_id", sale_year()).agg(F.count("*").alias("stratum_size"))
+    sizes = totals_with_rep(sizes, warehouse.reps, "territory")
+    sizes = sizes.groupBy(stratum).agg(*sums("stratum_size"))
     sales = warehouse.sales.select("sale_id", "rep_id", sale_year(), "total_amount")
     sales = with_rep(sales, warehouse.reps, "territory").select("sale_id", *stratum, "total_amount")
-    lot = F.xxhash64(F.lit(seed), "sale_id")
-    drawn = top_rows(sales, per_stratum, "draw_no", [lot, "sale_id"], within=stratum)
+    sales = lookup(sales, sizes, stratum, null_safe=True)
 
-    per_rep = warehouse.sales.groupBy("rep_id", sale_year()).agg(F.count("*").alias("stratum_size"))
-    sizes = with_rep(per_rep, warehouse.reps, "territory").groupBy(stratum).agg(*sums("stratum_size"))
+    # The lowest lots are drawn. Only the short list needs sorting: the chance that it holds too
+    # few sales is below one in 10^40.
+    lot = F.xxhash64(F.lit(seed), "sale_id") / 2.0**64 + 0.5
+    short_list = sales.where(lot * F.col("stratum_size") <= 4 * per_stratum + 120)
+    drawn = top_rows(short_list, per_stratum, "draw_no", [lot, "sale_id"], within=stratum)
     weight = ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum)))
-    sized = join_null_safe(drawn, sizes, stratum, "inner")
-    return sized.select(*sales.columns, "stratum_size", weight.alias("weight"))
+    return drawn.select(*sales.columns, weight.alias("weight"))

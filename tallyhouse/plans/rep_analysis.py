@@ -11,7 +11,7 @@ from tallyhouse.operators.components import with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import reports
-from tallyhouse.plans.facts import rep_quarter_totals, with_rep
+from tallyhouse.plans.facts import rep_quarter_totals, totals_with_rep, with_rep
 from tallyhouse.plans.selections import dated, known
 from tallyhouse.scratch import materialize
 from tallyhouse.tables import Warehouse
@@ -40,7 +40,7 @@ def rank_changes(rep_facts: DataFrame) -> DataFrame:
 
 def commissions(warehouse: Warehouse) -> DataFrame:
     """Each rep's quarterly sales times the stored rate, taken as a plain factor."""
-    quarters = with_rep(rep_quarter_totals(warehouse.sales), warehouse.reps, "commission")
+    quarters = totals_with_rep(rep_quarter_totals(warehouse.sales), warehouse.reps, "commission")
     total = F.col("total_amount_sold")
     return quarters.select(
         "rep_id",
@@ -55,7 +55,7 @@ def commissions(warehouse: Warehouse) -> DataFrame:
 def year_to_date(warehouse: Warehouse) -> DataFrame:
     """Each rep's running total for the year, and that of the year before up to the same day."""
     daily = dated(warehouse.sales).groupBy("rep_id", "sale_date")
-    daily = known(daily.agg(F.sum("total_amount").alias("day_amount")), warehouse.reps, "rep_id")
+    daily = daily.agg(F.sum("total_amount").alias("day_amount"))
 
     # On this scale the same month and day of the previous year is always 10,000 lower.
     year = F.year("sale_date")
@@ -64,6 +64,7 @@ def year_to_date(warehouse: Warehouse) -> DataFrame:
     a_year_ago = Window.partitionBy("rep_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -10_000)
     running = (
         daily.repartition("rep_id")
+        .join(warehouse.reps.select("rep_id"), "rep_id")
         .withColumn("ytd_amount", F.sum("day_amount").over(this_year))
         .withColumn("prior", F.last(F.struct(year.alias("year"), "ytd_amount")).over(a_year_ago))
     )

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.records import typed_txns, xml_txns
+from tallyhouse.plans.ingest import INGESTED_SALES
+from tallyhouse.sources.records import only_records, typed_txns, xml_txns
 from tallyhouse.sources.xml import TXN_LAYOUT, ill_formed
 
 # A comment or CDATA section, which may run to the end of a file that was cut off.
 _OPAQUE = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
+_TXN = r"txn(?![\w:.-])"
+_INSIDE_TXN = rf"(?:[^<]++|{_OPAQUE}|<(?!/?{_TXN}))*+"
 
 # A transaction runs to its end tag; if it has lost that, to the next one or the file's end.
-_FRAGMENT = rf"(?s){_OPAQUE}|(<txn(?![\w:.-])(?:[^<>]*/>|(?:[^<]++|{_OPAQUE}|<(?!/?txn(?![\w:.-])))*+(?:</txn\s*>)?))"
+_FRAGMENT = rf"(?s){_OPAQUE}|(<{_TXN}(?:[^<>]*/>|{_INSIDE_TXN}(?:</txn\s*>)?))"
 
 # An ampersand that begins no entity, with the text since the previous one.
 _BARE_AMPERSAND = rf"(?s)\G((?:[^&<]++|{_OPAQUE}|<|&#?\w+;)*+)&"
@@ -28,29 +31,15 @@ def salvage_txns(documents: DataFrame) -> DataFrame:
     """
     pieces = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_FRAGMENT))
     fragments = ill_formed(documents, TXN_LAYOUT).select(
-        "source_file", F.posexplode(F.array_remove(pieces, "")).alias("position", "text")
+        "source_file", F.posexplode(F.array_remove(pieces, "")).alias("index", "fragment")
     )
-    escaped = F.regexp_replace("text", _BARE_AMPERSAND, "$1&amp;")
-    origin = F.struct(
+    escaped = F.regexp_replace("fragment", _BARE_AMPERSAND, "$1&amp;")
+    singles = fragments.select(
         "source_file",
-        (F.col("position") + 1).cast("bigint").alias("record_no"),
-        (escaped != F.col("text")).alias("repaired"),
-    )
-    content = F.concat(F.lit("<txns>"), escaped, F.lit("</txns>")).cast("binary")
-    parsed = xml_txns(fragments.select(origin.alias("source_file"), content.alias("content")), any_depth=True)
-    intact = typed_txns(parsed.where("well_formed")).withColumnRenamed("source_file", "origin")
-    return intact.select(
-        "origin.source_file",
-        "origin.record_no",
-        "txn_id",
-        "rep_id",
-        "customer_name",
-        "country",
-        "product_name",
-        "sale_date",
-        "quantity",
-        "total_amount",
-        "currency",
-        "loadable",
-        "origin.repaired",
+        "index",
+        (escaped != F.col("fragment")).alias("repaired"),
+        F.concat(F.lit("<txns>"), escaped, F.lit("</txns>")).cast("binary").alias("content"),
     )
+    intact = typed_txns(only_records(xml_txns(singles, any_depth=True)))
+    placed = intact.withColumn("record_no", (F.col("index") + 1).cast("bigint"))
+    return placed.select(*INGESTED_SALES.columns, "currency", "loadable", "repaired")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.scratch import materialize
@@ -40,7 +41,7 @@ class Screened(NamedTuple):
         return self.verdicts.where(F.col("verdict") == OK)
 
     def rejected_files(self) -> DataFrame:
-        return self.verdicts.where(F.col("verdict") != OK)
+        return REJECTED_FILES.conform(self.verdicts.where(F.col("verdict") != OK))
 
     def accepted_records(self) -> DataFrame:
         accepted = self.accepted_files().select("source_file")
@@ -52,23 +53,19 @@ class Screened(NamedTuple):
         return Screened(self.records, kept)
 
 
-def file_verdicts(typed: DataFrame) -> DataFrame:
+def file_verdicts(typed: DataFrame, *aggregates: Column) -> DataFrame:
     """Judge each file by its syntax and by whether all its records are loadable."""
+    well_formed = F.col("well_formed")
     bad_record = F.when(~F.col("loadable"), F.col("record_no"))
+    verdict = F.when(~well_formed, ILL_FORMED).when(F.count(bad_record) > 0, BAD_VALUE)
     files = typed.groupBy("source_file", "well_formed").agg(
-        F.count("record_no").alias("record_count"),
-        F.count(bad_record).alias("bad_records"),
+        verdict.otherwise(OK).alias("verdict"),
+        F.when(well_formed, F.count("record_no")).alias("record_count"),
+        F.when(well_formed, F.count(bad_record)).alias("bad_records"),
         F.min(bad_record).alias("first_bad_record"),
+        *aggregates,
     )
-    well_formed = F.col("well_formed")
-    verdict = F.when(~well_formed, ILL_FORMED).when(F.col("bad_records") > 0, BAD_VALUE).otherwise(OK)
-    return files.select(
-        "source_file",
-        verdict.alias("verdict"),
-        F.when(well_formed, F.col("record_count")).alias("record_count"),
-        F.when(well_formed, F.col("bad_records")).alias("bad_records"),
-        "first_bad_record",
-    )
+    return files.drop("well_formed")
 
 
 def screen_txns(raw: DataFrame) -> Screened:
@@ -81,25 +78,27 @@ def screen_reps(raw: DataFrame, stored_reps: DataFrame | None = None) -> Screene
     """Reject ill-formed files, those with an unreadable id or commission, and key clashes.
 
     A file clashes if one of its ids is in ``stored_reps``, or in an otherwise sound file of an
-    earlier name, even one that clashes itself. An id may repeat within a file.
+    earlier name, even one that clashes itself. An id may repeat within a file; the verdicts
+    count each file's ``distinct_reps``.
     """
     records = materialize(typed_reps(raw))
-    verdicts = file_verdicts(records)
-    claims = Screened(records, verdicts).accepted_records().select("source_file", "rep_id").distinct()
-    free = claims
+    verdicts = materialize(file_verdicts(records, F.count_distinct("rep_id").alias("distinct_reps")))
+    claims = Screened(records, verdicts).accepted_records()
+    first_claims = claims.groupBy("rep_id").agg(F.min("source_file").alias("source_file"))
     if stored_reps is not None:
-        free = lookup(claims, stored_reps.select("rep_id"), "rep_id", "left_anti")
-    granted = free.groupBy("rep_id").agg(F.min("source_file").alias("source_file"))
-    refused = claims.join(granted, ["source_file", "rep_id"], "left_anti")
-    clashing = refused.select("source_file", F.lit(DUPLICATE_KEY).alias("clash")).distinct()
-    verdicts = verdicts.join(clashing, "source_file", "left")
-    verdicts = verdicts.withColumn("verdict", F.coalesce("clash", "verdict")).drop("clash")
-    return Screened(records, materialize(verdicts))
+        first_claims = first_claims.join(stored_reps, "rep_id", "left_anti")
+    granted = first_claims.groupBy("source_file").agg(F.count("*").alias("granted"))
+    clashes = (F.col("verdict") == OK) & (or_zero(F.col("granted")) < F.col("distinct_reps"))
+    verdicts = verdicts.join(granted, "source_file", "left").withColumn(
+        "verdict", F.when(clashes, DUPLICATE_KEY).otherwise(F.col("verdict"))
+    )
+    return Screened(records, materialize(verdicts.drop("granted")))
 
 
 def validate_inbox(inbox: Inbox) -> DataFrame:
     """The verdict that a load would give each file, without loading anything."""
-    return file_verdicts(typed_txns(inbox.txns())).unionByName(screen_reps(inbox.reps()).verdicts)
+    of_rep_files = screen_reps(inbox.reps()).verdicts.select(*VERDICT_COLUMNS)
+    return file_verdicts(typed_txns(inbox.txns())).unionByName(of_rep_files)
 
 
 def route_files(inbox: Inbox) -> DataFrame:

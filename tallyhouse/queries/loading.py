@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-from functools import partial, reduce
+import logging
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +12,28 @@ from pyspark.sql import functions as F
 from tallyhouse import stages
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import ingest, load, quality, salvage, screening
-from tallyhouse.queries.support import new_store, restored_inbox, stored_copy, with_doubles
+from tallyhouse.queries.support import given_or_embedded, new_store, restored_inbox, stored_copy, with_doubles
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.archive import archived_documents
-from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import WAREHOUSE_PREFIX, Dataset
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import only_records, xml_txns
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, REPS, WAREHOUSE_TABLES
 
+log = logging.getLogger(__name__)
 
-def xml_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def xml_file_routing(
+    spark: SparkSession,
+    data_dir: str,
+    rep_marker: str = Inbox.rep_marker,
+    sales_marker: str = Inbox.sales_marker,
+) -> DataFrame:
     """The inbox's files in load order, with the tables that each name feeds."""
-    routed = screening.route_files(restored_inbox(spark, data_dir))
+    inbox = restored_inbox(spark, data_dir)
+    routed = screening.route_files(replace(inbox, rep_marker=rep_marker, sales_marker=sales_marker))
     return routed.withColumnRenamed("source_file", "file_name")
 
 
@@ -101,6 +111,7 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
             load.load_warehouse(inbox, store, strict=True, omit=faulty)
             committed = True
         except load.FaultyFilesError as error:
+            log.warning("Attempt %d changed nothing: %s", attempt, error)
             committed, faulty = False, error.files
         counts = quality.row_counts(store.snapshot(), WAREHOUSE_TABLES)
         outcomes.append(counts.withColumns({"attempt": F.lit(attempt), "committed": F.lit(committed)}))
@@ -122,14 +133,11 @@ def scan_warehouse_database(spark: SparkSession, data_dir: str, database: Databa
 
     Without ``database``, an embedded one is restored from the folder's tables first.
     """
-    with nullcontext(database) if database else embedded_database(spark) as source:
+    with given_or_embedded(spark, database) as source:
         if database is None:
             data = Dataset(spark, data_dir)
-            restores = (
-                partial(source.publish, table, data.read(table), WAREHOUSE_PREFIX + table.name)
-                for table in WAREHOUSE_TABLES
-            )
-            side_by_side(spark, *restores)
+            for table in WAREHOUSE_TABLES:
+                source.publish(table, data.read(table), WAREHOUSE_PREFIX + table.name)
         stored = stages.import_warehouse(source, scratch_folder(spark, "warehouse"), WAREHOUSE_PREFIX)
     profiles = (
         quality.column_profile(stored.read(table)).select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from tallyhouse.functions import labels, periods
 from tallyhouse.functions.measures import ratio, sums
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import charts, facts, quality, reports
-from tallyhouse.queries.support import new_store, stored_facts, with_doubles
+from tallyhouse.queries.support import given_or_embedded, new_store, stored_facts, with_doubles
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.tables import FACT_TABLES, PRODUCT_FACTS, REP_FACTS
 
@@ -89,14 +87,14 @@ def reset_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_facts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish both fact tables to a database, and read the rep facts back from it."""
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    with given_or_embedded(spark, database) as target:
         facts.publish_facts(stored_facts(spark, data_dir, *FACT_TABLES), target)
         return with_doubles(materialize(REP_FACTS.conform(target.query("SELECT * FROM rep_facts"))))
 
 
 def scan_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the product facts, and have the database itself sum each product's yearly amount."""
-    with nullcontext(database) if database else embedded_database(spark) as source:
+    with given_or_embedded(spark, database) as source:
         source.publish(PRODUCT_FACTS, stored_facts(spark, data_dir, PRODUCT_FACTS).read(PRODUCT_FACTS))
         product, year, amount = map(source.quote, ("product_id", "sale_year", "total_amount_sold"))
         totals = source.query(

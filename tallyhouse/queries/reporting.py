@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import stages
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import charts, facts, reports
-from tallyhouse.queries.support import new_store, restored_inbox, stored_facts, with_doubles
+from tallyhouse.queries.support import given_or_embedded, new_store, restored_inbox, stored_facts, with_doubles
 from tallyhouse.scratch import materialize, scratch_folder
-from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.tables import FACT_TABLES, PRODUCT_FACTS, REP_FACTS, Table
 
@@ -39,7 +37,7 @@ def publish_facts_to_database(
     Without ``database``, an embedded one is used.
     """
     stored = stored_facts(spark, data_dir, *FACT_TABLES)
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    with given_or_embedded(spark, database) as target:
         facts.publish_facts(stored, target)
         facts.publish_facts(stored, target)
         return with_doubles(materialize(facts.published_totals(target)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager, nullcontext
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse import stages
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.archive import unpack
+from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.store import Snapshot, Store
@@ -46,6 +48,12 @@ def stored_facts(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot
     return stages.build_facts(spark, data_dir, scratch_folder(spark, "facts"), tables)
 
 
+def given_or_embedded(
+    spark: SparkSession, database: Database | None
+) -> AbstractContextManager[Database]:
+    return nullcontext(database) if database else embedded_database(spark)
+
+
 def equivalent_sql(name: str) -> str | None:
     """The SQL that states a query's result, if there is any.
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.filesystem import Folder, literal_path
+from tallyhouse.filesystem import TemporaryFolder, literal_path
+from tallyhouse.session import is_local
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -16,15 +21,27 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(purpose)
+    """A new, empty folder that lasts until its ``scratch_scope``, or the application, ends."""
+    return TemporaryFolder(spark, _scope.get() or _shared_folder(spark), purpose).location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made in the block when it ends, as a long-running job must."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "scope")
+    token = _scope.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,18 +8,19 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.filesystem import Folder, arrow_location, literal_path
+from tallyhouse.session import hand_over, sibling_session
 from tallyhouse.sources.records import xml_reps, xml_txns
 
-_SCAN_OPTIONS = {"pathGlobFilter": "*.xml", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Deliveries are mostly tiny, and Spark would start a task for every few dozen of them.
-_BYTES_PER_TASK = 32 << 20
-_FILES_PER_TASK = 2000
+# Opening a file costs about as much as parsing this many bytes. With Spark's assumption of
+# several megabytes, there would be a task for every few dozen deliveries.
+_OPEN_COST_BYTES = 8 << 10
 
 # No file below this size is worth a shuffle of its records.
 _SPREAD_FROM_BYTES = 2 << 20
@@ -65,16 +66,64 @@ class Inbox:
 
     def arriving_documents(self, files_per_batch: int) -> DataFrame:
         """The files as a stream of documents, apart from ``overlooked_documents``."""
-        reader = self.spark.readStream.schema(_BINARY_FILE_SCHEMA)
-        return self._scan(reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d"))
+        # A file keeps its age when it is moved in, and must be loaded however old it is.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self._scan(lambda session: session.readStream.options(**options))
 
-    def overlooked_documents(self, sizes: dict[str, int] | None = None) -> DataFrame:
+    def overlooked_documents(self) -> DataFrame:
         """The files that Spark's file sources pass over or cannot open.
 
         Those are empty files, and names that start with ``_`` or ``.`` or contain a colon. A
         load has to account for them like any other.
         """
-        sizes = self._sizes() if sizes is None else sizes
+        return self._overlooked(self._sizes())
+
+    def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
+        sizes = self._sizes()
+        documents = self._scan(lambda session: session.read).unionByName(self._overlooked(sizes))
+        documents = documents.where(files)
+
+        def records_of(chosen: DataFrame, spread: bool = False) -> DataFrame:
+            return read(chosen.drop("size_bytes"), any_depth=self.any_depth, spread=spread)
+
+        # A file larger than one core's share of the folder would hold up the whole scan.
+        share = max(sum(sizes.values()) // self._cores(), _SPREAD_FROM_BYTES)
+        if max(sizes.values(), default=0) <= share:
+            return records_of(documents)
+        oversized = F.col("size_bytes") > share
+        of_oversized = records_of(documents.where(oversized), spread=True)
+        return of_oversized.unionByName(records_of(documents.where(~oversized)))
+
+    def _scan(
+        self, reader_of: Callable[[SparkSession], DataFrameReader | DataStreamReader]
+    ) -> DataFrame:
+        """The documents that Spark's ``binaryFile`` source finds.
+
+        A file scan keeps the settings of the session that declared it, so it can be tuned for
+        small files without changing the caller's session. Conditions on ``_metadata`` are
+        applied to the listing, before any file is read.
+        """
+        small_files = {
+            "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+            "spark.sql.files.minPartitionNum": 2 * self._cores(),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores(),
+        }
+        location = self._location()
+        files = (
+            reader_of(sibling_session(self.spark, small_files))
+            .format("binaryFile")
+            .schema(_BINARY_FILE_SCHEMA)
+            .options(pathGlobFilter="*.xml", recursiveFileLookup=True)
+            .load(literal_path(location))
+        )
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        depth = F.size(F.split("_metadata.file_path", "/"))
+        documents = files.where((depth == location.count("/") + 2) & ~name.contains(":")).select(
+            name.alias("source_file"), F.col("_metadata.file_size").alias("size_bytes"), "content"
+        )
+        return hand_over(documents, self.spark)
+
+    def _overlooked(self, sizes: dict[str, int]) -> DataFrame:
         sizes = {
             name: size
             for name, size in sizes.items()
@@ -91,33 +140,12 @@ class Inbox:
                     contents.append(file.read())
             return pa.array(contents, pa.binary())
 
-        content = file_contents("source_file") if any(sizes.values()) else F.lit(b"")
-        return self._as_listing(sizes).coalesce(_tasks_for(sizes)).withColumn("content", content)
+        if any(sizes.values()):
+            return self._as_listing(sizes).withColumn("content", file_contents("source_file"))
+        return self._as_listing(sizes).coalesce(1).withColumn("content", F.lit(b""))
 
-    def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
-        sizes = self._sizes()
-        cores = self.spark.sparkContext.defaultParallelism
-        documents = self._scan(self.spark.read).unionByName(self.overlooked_documents(sizes))
-        documents = documents.where(files).coalesce(max(cores, _tasks_for(sizes)))
-
-        # A file larger than one core's share of the folder would hold up the whole scan.
-        share = max(sum(sizes.values()) // cores, _SPREAD_FROM_BYTES)
-        if max(sizes.values(), default=0) <= share:
-            return read(documents, any_depth=self.any_depth)
-        oversized = F.col("size_bytes") > share
-        return read(documents.where(~oversized), any_depth=self.any_depth).unionByName(
-            read(documents.where(oversized), any_depth=self.any_depth, spread=True)
-        )
-
-    def _scan(self, reader) -> DataFrame:
-        """Conditions on ``_metadata`` are applied to Spark's listing, before any file is read."""
-        location = self._location()
-        files = reader.format("binaryFile").options(**_SCAN_OPTIONS).load(literal_path(location))
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        depth = F.regexp_count("_metadata.file_path", F.lit("/"))
-        return files.where((depth == location.count("/") + 1) & ~name.contains(":")).select(
-            name.alias("source_file"), F.col("length").alias("size_bytes"), "content"
-        )
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
     def _location(self) -> str:
         return Folder(self.spark, self.folder).location
@@ -133,7 +161,3 @@ class Inbox:
     def _as_listing(self, sizes: dict[str, int]) -> DataFrame:
         names, lengths = pa.array(list(sizes), pa.string()), pa.array(sizes.values(), pa.int64())
         return self.spark.createDataFrame(pa.table({"source_file": names, "size_bytes": lengths}))
-
-
-def _tasks_for(sizes: dict[str, int]) -> int:
-    return 1 + max(sum(sizes.values()) // _BYTES_PER_TASK, len(sizes) // _FILES_PER_TASK)

@@ -40,8 +40,7 @@ def xml_txns(documents: DataFrame, **options: bool) -> DataFrame:
         "currency": total["_currency"],
         "product_names": F.col("record.sale.product"),
     }
-    records = read_records(documents, TXN_LAYOUT, **options)
-    return records.select(*LOAD_ORDER, *_named(fields), "well_formed")
+    return read_records(documents, TXN_LAYOUT, **options).withColumns(fields).drop("record")
 
 
 def xml_reps(documents: DataFrame, **options: bool) -> DataFrame:
@@ -53,8 +52,7 @@ def xml_reps(documents: DataFrame, **options: bool) -> DataFrame:
         "territory": _first("record.territory"),
         "commission_text": _first("record.commission"),
     }
-    records = read_records(documents, REP_LAYOUT, **options)
-    return records.select(*LOAD_ORDER, *_named(fields), "well_formed")
+    return read_records(documents, REP_LAYOUT, **options).withColumns(fields).drop("record")
 
 
 def only_records(scanned: DataFrame) -> DataFrame:

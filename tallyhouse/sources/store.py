@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +165,24 @@ class Store:
             for table in tables:
                 update.clear(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have fragmented into files of a good size."""
+        by_partition = [table.partition] if table.partition else []
+        with self.update() as update:
+            update.replace(table, update.read(table).hint("rebalance", *by_partition))
+
+    def obsolete_folders(self, table: Table, versions_kept: int = 1) -> list[str]:
+        """The table's written folders that none of the last ``versions_kept`` versions reads.
+
+        A retention job may delete them while nothing is writing to the store.
+        """
+        latest = self._latest()
+        kept = range(max(1, latest - versions_kept + 1), latest + 1)
+        in_use = {folder for version in kept for folder in self.snapshot(version).folders(table)}
+        in_use |= set(map(dirname, in_use))
+        written = (self.root / f"{table.name}/{name}" for name in self.root.names(table.name))
+        return [folder for folder in written if folder not in in_use]
+
     def _latest(self) -> int:
         name = self.root.last_name("_versions/*.json")
         return int(name.removesuffix(".json")) if name else 0

@@ -56,22 +56,22 @@ def read_records(
 ) -> DataFrame:
     """One row per record of ``documents`` (``source_file``, binary ``content``).
 
-    Returns ``source_file``, ``well_formed``, ``record_no`` from 1 and the ``record`` struct.
+    In place of ``content`` come ``well_formed``, ``record_no`` from 1 and the ``record`` struct.
     A document that is ill-formed or has no records gives one row with a null ``record_no``.
     Records are found at any depth. With ``any_depth`` their fields are too, instead of only
     where the layout has them. ``spread`` shuffles the records before their fields are read,
     for documents too large to leave to one task.
     """
     either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("text", "parsed")))
+    kept = [*documents.drop("content").columns, "well_formed"]
     records = _routed(documents, layout, any_depth).select(
-        "source_file", "well_formed", F.posexplode_outer(either).alias("position", "item")
+        *kept, F.posexplode_outer(either).alias("position", "item")
     )
     if spread:
         records = records.repartition("source_file", "position")
     from_text = F.from_xml("item.text", layout.schema, {"ignoreSurroundingSpaces": "false"})
     return records.select(
-        "source_file",
-        "well_formed",
+        *kept,
         (F.col("position") + 1).cast("bigint").alias("record_no"),
         F.coalesce("item.parsed", from_text).alias("record"),
     )

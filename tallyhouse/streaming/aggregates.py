@@ -86,7 +86,7 @@ def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> D
 
     def rank(update: Update, sales: DataFrame) -> None:
         by_rep = sales.groupBy("rep_id", "sale_year").agg(F.sum("total_amount").alias("total_sales"))
-        named = facts.with_rep(by_rep, reps, rep_name())
+        named = facts.totals_with_rep(by_rep, reps, rep_name())
         update.merge(LIVE_REP_SALES, named, partial(added_up, measures=["total_sales"]))
         update.replace(LEADERBOARD, reports.top_reps(update.read(LIVE_REP_SALES)))
 

@@ -55,7 +55,7 @@ def store_records_once(txn_records: DataFrame, store: Store) -> DataStreamWriter
         months = [row[0] for row in batch.select("arrival_month").distinct().collect()]
         stored = update.read(UNIQUE_RECORDS).where(F.col("arrival_month").isin(months))
         key = list(UNIQUE_RECORDS.key)
-        update.append(UNIQUE_RECORDS, batch.dropDuplicates(key).join(stored.select(key), key, "left_anti"))
+        update.append(UNIQUE_RECORDS, batch.distinct().join(stored.select(key), key, "left_anti"))
 
     day = utc_date("arrived_at")
     by_month = txn_records.withColumn("arrival_month", F.year(day) * 100 + F.month(day))
@@ -100,7 +100,7 @@ def hold_for_unknown_reps(
     def hold(update: Update, batch: DataFrame) -> None:
         unknown = orphans(batch, reps, "rep_id")
         key = list(HELD_TXNS.key)
-        txns = unknown.where("is_txn").dropDuplicates(key).join(update.read(HELD_TXNS), key, "left_anti")
+        txns = unknown.where("is_txn").distinct().join(update.read(HELD_TXNS), key, "left_anti")
         announcements = unknown.where(~F.col("is_txn")).withColumnRenamed("arrived_at", "announced_at")
         side_by_side(
             update.spark,

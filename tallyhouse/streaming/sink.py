@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.store import Delivery, Store, Update
 
 
@@ -26,7 +27,7 @@ def into_store(
             # A stream's own state advances only if its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update(delivery) as update:
+        with scratch_scope(store.spark), store.update(delivery) as update:
             apply(update, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
@@ -51,3 +53,9 @@ def sql_over(data_dir, **results):
     for name, result in results.items():
         connection.register(name, result.toArrow())
     return connection
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -39,7 +39,7 @@ JUNK_NUMBERS = ["1,5", "1e3", ".5", "5.", "1234567890", "n/a", "NaN", "", None]
 DATES = [
     *["1/31/2025", "03-02-2025", "3/2-2025", " 4/2/2025\n", "5/3/2025", "2/29/2024", "12/31/2021"],
     *["2/28/2025", "3/1/2025", "4/1/2025", "2/29/2025", "13/1/2025", "2025-03-04", "1/2/25", ""],
-    None,
+    *["1/1/0025", "10/10/1582", "1/1/0000", "12/31/9999", None],
 ]
 
 

@@ -53,7 +53,7 @@ def records(document, tag):
     try:
         content = document if isinstance(document, bytes) else document.encode()
         return list(ElementTree.fromstring(content).iter(tag))
-    except ElementTree.ParseError:
+    except (ElementTree.ParseError, LookupError):
         return None
 
 
