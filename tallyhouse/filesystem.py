@@ -25,6 +25,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path(self.location))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(self / name))
+
     def names(self, subfolder: str) -> list[str]:
         """The visible entries of a subfolder, in name order."""
         entries = self._fs.listStatus(self._path(self / subfolder))
@@ -56,7 +59,7 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         target = self._path(self / new_name)
-        if self._fs.exists(target) or not self._fs.rename(self._path(self / name), target):
+        if self.has(new_name) or not self._fs.rename(self._path(self / name), target):
             raise FileExistsError(self / new_name)
 
 

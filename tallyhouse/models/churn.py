@@ -61,7 +61,8 @@ def churn_scores(warehouse: Warehouse, year: int) -> DataFrame:
 
     seen, lost = past.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < lost < seen:
-        current = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(past).transform(current)
+        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(past)
+        current = model.transform(current)
         score = F.round(vector_to_array("probability")[1], 6)
     else:
         score = F.lit((lost + 1) / (seen + 2))

@@ -46,18 +46,22 @@ def forecast_units(warehouse: Warehouse, year: int) -> DataFrame:
     level = past_units / F.col("season")
     centre = recent_mean(time)
     variance = recent_mean(time * time) - centre * centre
-    slope = F.when(variance > 1, (recent_mean(time * level) - centre * recent_mean(level)) / variance)
+    covariance = recent_mean(time * level) - centre * recent_mean(level)
+    # Under a year of history shows no trend.
+    slope = F.when(variance > 1, covariance / variance)
     forecast = (recent_mean(level) + _DAMPING * or_zero(slope) * (time - centre)) * F.col("season")
     return (
         seasonal.withColumn("forecast_units", F.greatest(forecast, F.lit(0.0)))
         .where(time >= 0)
-        .select("product_id", quarter_label(time + 1), "forecast_units", F.col("units").alias("actual_units"))
+        .withColumnRenamed("units", "actual_units")
+        .select("product_id", quarter_label(time + 1), "forecast_units", "actual_units")
     )
 
 
 def _without_gaps(sold: DataFrame, last: int) -> DataFrame:
     """Every quarter from a product's first sale through ``last``, with zeros for empty ones."""
-    following = F.lead("time", default=last + 1).over(Window.partitionBy("product_id").orderBy("time"))
+    in_order = Window.partitionBy("product_id").orderBy("time")
+    following = F.lead("time", default=last + 1).over(in_order)
     spans = sold.withColumn("until", following - 1)
     filled = spans.withColumn("each", F.explode(F.sequence("time", "until")))
     is_own = F.col("each") == F.col("time")

@@ -30,8 +30,9 @@ def recommend(
     its similarities to the customer's products, each weighted by the logarithm of how often
     it was ordered. A catalog too large for one matrix is scored in several blocks.
     """
-    past = orders(warehouse.sales).where(F.col("sale_date") < F.make_date(*map(F.lit, (before_year, 1, 1))))
-    purchases = known(past.groupBy("customer_id", "product_id").count(), warehouse.products, "product_id")
+    past = orders(warehouse.sales).where(F.col("sale_date") < f"{before_year}-01-01")
+    purchases = past.groupBy("customer_id", "product_id").count()
+    purchases = known(purchases, warehouse.products, "product_id")
     # A customer's list is bounded by the catalog.
     histories = purchases.groupBy("customer_id").agg(
         F.collect_list(F.struct("product_id", "count")).alias("bought")
@@ -54,7 +55,8 @@ def recommend(
     if len(offers) == 1:
         return offers[0]
     best_first = [F.desc("score"), "product_id"]
-    return top_rows(reduce(DataFrame.union, offers), count, "offer_rank", best_first, within=["customer_id"])
+    finalists = reduce(DataFrame.union, offers)
+    return top_rows(finalists, count, "offer_rank", best_first, within=["customer_id"])
 
 
 def _order_matrices(
@@ -67,11 +69,14 @@ def _order_matrices(
             bought = customers["bought"].flatten()
             rows = np.repeat(np.arange(len(customers)), customers["bought"].value_lengths())
             counts = np.zeros((len(customers), len(catalog)))
-            counts[rows, np.searchsorted(catalog, bought.field("product_id"))] = bought.field("count")
+            columns = np.searchsorted(catalog, bought.field("product_id"))
+            counts[rows, columns] = bought.field("count")
             yield customers["customer_id"].to_numpy(), counts
 
 
-def _shared_buyers(histories: DataFrame, catalog: np.ndarray, block: slice, height: int) -> np.ndarray:
+def _shared_buyers(
+    histories: DataFrame, catalog: np.ndarray, block: slice, height: int
+) -> np.ndarray:
     """How many customers bought both, for every product and each one in ``block``."""
     shape = (len(catalog), len(catalog[block]))
 
@@ -91,7 +96,12 @@ def _shared_buyers(histories: DataFrame, catalog: np.ndarray, block: slice, heig
 
 
 def _best_offers(
-    histories: DataFrame, catalog: np.ndarray, block: slice, height: int, similarity: np.ndarray, count: int
+    histories: DataFrame,
+    catalog: np.ndarray,
+    block: slice,
+    height: int,
+    similarity: np.ndarray,
+    count: int,
 ) -> DataFrame:
     """Each customer's ``count`` best new products within ``block``; ties go to the lower id."""
     model = histories.sparkSession.sparkContext.broadcast(similarity)

@@ -23,10 +23,13 @@ def buying_habits(warehouse: Warehouse) -> DataFrame:
     latest_day = sales.agg(F.max("sale_date")).scalar()
     days = sales.groupBy("customer_id", "sale_date").agg(*sums("total_amount"))
     habits = days.groupBy("customer_id").agg(
-        F.max("sale_date").alias("last_day"), F.count("*").alias("order_days"), *sums("total_amount")
+        F.max("sale_date").alias("last_day"),
+        F.count("*").alias("order_days"),
+        *sums("total_amount"),
     )
     habits = habits.withColumn("recency_days", F.datediff(latest_day, "last_day"))
-    return habits.join(warehouse.customers, "customer_id", "left_semi").select("customer_id", *_MEASURES)
+    habits = habits.join(warehouse.customers, "customer_id", "left_semi")
+    return habits.select("customer_id", *_MEASURES)
 
 
 def segment_customers(warehouse: Warehouse, segments: int = 5, seed: int = 0) -> DataFrame:

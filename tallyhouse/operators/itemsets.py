@@ -17,7 +17,7 @@ from tallyhouse.scratch import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
-    """Every set, as sorted ``items``, that at least ``min_count`` baskets contain, with its ``count``.
+    """Every set found in at least ``min_count`` baskets, as sorted ``items`` with their ``count``.
 
     ``baskets`` has an array of distinct ``items`` from a catalog, which bounds its length.
     """

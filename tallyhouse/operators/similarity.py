@@ -87,7 +87,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_parts(members: DataFrame) -> DataFrame:
-    """Merge the items that the very same sets hold into one ``part``, whose ``weight`` counts them."""
+    """Merge the items that the very same sets hold into a ``part``; its ``weight`` counts them."""
     holders = members.groupBy("item").agg(F.count("*").alias("holders"), _signature("set_id"))
     return materialize(
         lookup(members, holders.where(F.col("holders") > 1), "item")
@@ -110,7 +110,8 @@ def _similar_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.withColumnsRenamed({"set_id": side, "size": f"size_{side}"})
 
-    telling = parts.where(F.col("reach") / F.col("size") >= threshold).select("part", "set_id", "size")
+    telling = parts.where(F.col("reach") / F.col("size") >= threshold)
+    telling = telling.select("part", "set_id", "size")
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     meetings = lookup(as_side(telling, "a"), as_side(telling, "b"), "part")
     candidates = meetings.where((F.col("a") < F.col("b")) & sizes_allow).drop("part").distinct()

@@ -24,13 +24,16 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
         states.select(key, day, values.alias("_state"), F.lit(False).alias("_is_row")),
         allowMissingColumns=True,
     )
-    so_far = Window.partitionBy(key).orderBy(day, "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(key).orderBy(day, "_is_row")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     filled = timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
     matched = filled.where(F.col("_is_row") & F.col("_state").isNotNull())
     return matched.select(*rows.columns, "_state.*")
 
 
-def trailing_distinct_changes(rows: DataFrame, key: str, day: str, member: str, days: int) -> DataFrame:
+def trailing_distinct_changes(
+    rows: DataFrame, key: str, day: str, member: str, days: int
+) -> DataFrame:
     """By how much each day ``change``s the number of members seen in the trailing ``days`` days.
 
     A running sum of the changes is the exact distinct count. A member adds one when it appears
@@ -53,8 +56,10 @@ def trailing_distinct_changes(rows: DataFrame, key: str, day: str, member: str,
     return changes.where(F.col("change").isNotNull()).groupBy(key, day).agg(*sums("change"))
 
 
-def merge_spans(spans: DataFrame, key: Sequence[str], max_gap: int, measures: Sequence[str]) -> DataFrame:
-    """Join each key's spans (``first_date``, ``last_date``) that lie at most ``max_gap`` days apart."""
+def merge_spans(
+    spans: DataFrame, key: Sequence[str], max_gap: int, measures: Sequence[str]
+) -> DataFrame:
+    """Join a key's spans (``first_date``, ``last_date``) at most ``max_gap`` days apart."""
     in_order = Window.partitionBy(*key).orderBy("first_date", "last_date")
     reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.datediff("first_date", reached) > max_gap, F.lit(True))

@@ -1,14 +1,15 @@
-"""Adding a delivery to the stored warehouse. Rows that are there already never change."""
+"""Adding a delivery to the stored warehouse. Rows that are there already never change.
 
-from __future__ import annotations
+These are steps of an update; ``Store.apply`` commits one, and only once per delivery.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.keys import highest_id
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import dimensions
@@ -16,53 +17,40 @@ from tallyhouse.plans.cleaning import QUARANTINED_TXNS, unloadable_txns
 from tallyhouse.plans.screening import OK, REJECTED_FILES, screen_reps
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.records import LOAD_ORDER, feed_sales
-from tallyhouse.sources.store import Delivery, Store
+from tallyhouse.sources.store import Update
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, REPS, SALES, Table, Warehouse
 
 
-def append_reps(store: Store, raw_reps: DataFrame) -> DataFrame:
+def append_reps(update: Update, raw_reps: DataFrame) -> DataFrame:
     """Append each file of raw reps entirely, or not at all if it has a bad value or a taken id.
 
     Returns each file's ``status``, its ``distinct_reps`` and the ``reps_added`` from it.
     """
-    with store.update() as update:
-        screened = screen_reps(raw_reps, update.read(REPS))
-        accepted = dimensions.last_rep_per_file(screened.accepted_records())
-        stored, _ = side_by_side(
-            store.spark,
-            lambda: update.append(REPS, accepted),
-            lambda: update.append(REJECTED_FILES, screened.rejected_files()),
-        )
-
-    added = accepted.join(stored, "rep_id", "left_semi").groupBy("source_file")
-    files = screened.verdicts.join(added.agg(F.count("*").alias("reps_added")), "source_file", "left")
+    screened = screen_reps(raw_reps, update.read(REPS))
+    accepted = dimensions.last_rep_per_file(screened.accepted_records())
+    stored, _ = side_by_side(
+        update.spark,
+        lambda: update.append(REPS, accepted),
+        lambda: update.append(REJECTED_FILES, screened.rejected_files()),
+    )
+    added = accepted.join(stored, "rep_id", "left_semi")
+    added = added.groupBy("source_file").agg(F.count("*").alias("reps_added"))
     status = F.when(F.col("verdict") == OK, "loaded").otherwise(F.col("verdict"))
-    return files.select("source_file", status.alias("status"), "distinct_reps", or_zero("reps_added"))
-
-
-def append_products(store: Store, txns: DataFrame) -> DataFrame:
-    """Append the product names that the store lacks, numbered on from its highest id.
-
-    Returns the added rows. Only unknown names are added, so a repeated delivery adds nothing.
-    """
-    return _append_unknown(store, PRODUCTS, lambda after: dimensions.stage_products(txns, after))
+    return screened.verdicts.join(added, "source_file", "left").select(
+        "source_file", status.alias("status"), "distinct_reps", or_zero("reps_added")
+    )
 
 
-def append_customers(store: Store, txns: DataFrame) -> DataFrame:
-    """Append the customers that the store lacks, numbered on from its highest id.
+def append_unknown(update: Update, table: Table, txns: DataFrame) -> DataFrame:
+    """Append the products or customers that the table lacks, numbered on from its highest id.
 
-    Returns the added rows. Only unknown pairs are added, so a repeated delivery adds nothing.
+    Returns the added rows. The same transactions again would add none.
     """
-    return _append_unknown(store, CUSTOMERS, lambda after: dimensions.stage_customers(txns, after))
-
-
-def _append_unknown(store: Store, table: Table, stage: Callable[[int], DataFrame]) -> DataFrame:
-    names = dimensions.natural_key(table)
-    with store.update() as update:
-        stored = update.read(table)
-        delivered = dimensions.lowest_ids(table, stage(highest_id(table, stored)))
-        unknown = lookup(delivered, stored.select(names).distinct(), names, "left_anti", null_safe=True)
-        return update.append(table, unknown)
+    stored, names = update.read(table), dimensions.natural_key(table)
+    staged = dimensions.stage(table, txns, after=highest_id(table, stored))
+    delivered = dimensions.lowest_ids(table, staged)
+    unknown = join_null_safe(delivered, stored.select(names).distinct(), names, "left_anti")
+    return update.append(table, unknown)
 
 
 def next_sales(warehouse: Warehouse, txns: DataFrame) -> DataFrame:
@@ -71,25 +59,22 @@ def next_sales(warehouse: Warehouse, txns: DataFrame) -> DataFrame:
     Names become the lowest matching ids, or null: the dimensions are not extended.
     """
     kept = ["txn_id", "rep_id", "sale_date", "quantity", "total_amount"]
-    sales = txns.select(*LOAD_ORDER, *kept, "product_name", "customer_name", "country")
-    sales = number_rows(sales, "sale_id", LOAD_ORDER, after=highest_id(SALES, warehouse.sales))
-    sales = sales.drop(*LOAD_ORDER)
-    sales = dimensions.with_product_id(sales, dimensions.lowest_ids(PRODUCTS, warehouse.products))
-    sales = dimensions.with_customer_id(sales, dimensions.lowest_ids(CUSTOMERS, warehouse.customers))
-    return SALES.conform(sales)
+    named = txns.select(*LOAD_ORDER, *kept, "product_name", "customer_name", "country")
+    numbered = number_rows(named, "sale_id", LOAD_ORDER, after=highest_id(SALES, warehouse.sales))
+    products = dimensions.lowest_ids(PRODUCTS, warehouse.products)
+    customers = dimensions.lowest_ids(CUSTOMERS, warehouse.customers)
+    sales = dimensions.with_product_id(numbered.drop(*LOAD_ORDER), products)
+    return SALES.conform(dimensions.with_customer_id(sales.drop("product_name"), customers))
 
 
-def append_sales(store: Store, txn_records: DataFrame, delivery: Delivery) -> DataFrame:
-    """Append a delivery's loadable rows to the sales and quarantine the others, in one commit.
+def append_sales(update: Update, txn_records: DataFrame) -> DataFrame:
+    """Append the loadable feed rows to the sales and quarantine the others.
 
-    Returns the added sales. A delivery is applied at most once.
+    Returns the added sales.
     """
-    if store.has_applied(delivery):
-        return SALES.empty(store.spark)
-    with store.update(delivery) as update:
-        added, _ = side_by_side(
-            store.spark,
-            lambda: update.append(SALES, next_sales(update.warehouse(), feed_sales(txn_records))),
-            lambda: update.append(QUARANTINED_TXNS, unloadable_txns(txn_records)),
-        )
-        return added
+    added, _ = side_by_side(
+        update.spark,
+        lambda: update.append(SALES, next_sales(update.warehouse(), feed_sales(txn_records))),
+        lambda: update.append(QUARANTINED_TXNS, unloadable_txns(txn_records)),
+    )
+    return added

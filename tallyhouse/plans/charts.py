@@ -12,7 +12,8 @@ from tallyhouse.operators.ordering import number_rows
 def year_axis(years: DataFrame) -> DataFrame:
     """Add ``year_position`` to a table with one row per ``sale_year``."""
     others = [name for name in years.columns if name != "sale_year"]
-    in_order = years.agg(F.sort_array(F.collect_list(F.struct("sale_year", *others))).alias("years"))
+    listed = F.sort_array(F.collect_list(F.struct("sale_year", *others)))
+    in_order = years.agg(listed.alias("years"))
     return in_order.select(F.posexplode("years").alias("index", "year")).select(
         "year.*", (F.col("index") + 1).cast("bigint").alias("year_position")
     )

@@ -86,7 +86,7 @@ def clean_txns(txn_records: DataFrame, store: Store) -> None:
 
 
 def first_deliveries(txn_records: DataFrame) -> DataFrame:
-    """The first delivery of each transaction, in full, with how often and in how many files it came.
+    """Each transaction's first delivery, in full, with how often and in how many files it came.
 
     Senders reuse transaction numbers, so only rows that agree in every raw field are the same.
     """

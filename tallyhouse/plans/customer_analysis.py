@@ -17,22 +17,25 @@ from tallyhouse.tables import Warehouse
 
 
 def revenue_concentration(warehouse: Warehouse) -> DataFrame:
-    """The customers with positive revenue, ranked overall and by country, with the running share."""
+    """Customers with positive revenue, ranked overall and by country, with the running share."""
     revenue = warehouse.sales.groupBy("customer_id").agg(*sums("total_amount"))
     revenue = revenue.where(F.col("total_amount") > 0)
-    revenue = materialize(warehouse.customers.select("customer_id", "country").join(revenue, "customer_id"))
+    countries = warehouse.customers.select("customer_id", "country")
+    revenue = materialize(countries.join(revenue, "customer_id"))
     best_first = [F.desc("total_amount"), "customer_id"]
     ranked = number_rows(revenue, "country_rank", best_first, within=["country"])
     ranked = running_totals(
         ranked, {"overall_rank": F.lit(1), "amount_so_far": F.col("total_amount")}, best_first
     )
     share = ratio("amount_so_far", revenue.agg(F.sum("total_amount")).scalar())
-    return ranked.select(*revenue.columns, "overall_rank", "country_rank", share.alias("cumulative_share"))
+    ranks = ["overall_rank", "country_rank"]
+    return ranked.select(*revenue.columns, *ranks, share.alias("cumulative_share"))
 
 
 def cohort_retention(warehouse: Warehouse) -> DataFrame:
     """How many of the customers who first bought in one quarter buy in each later one."""
-    activity = dated(warehouse.sales).groupBy("customer_id", quarter_index()).agg(*sums("total_amount"))
+    sales = dated(warehouse.sales)
+    activity = sales.groupBy("customer_id", quarter_index()).agg(*sums("total_amount"))
     activity = activity.join(warehouse.customers, "customer_id", "left_semi")
     first_quarter = F.min("quarter_index").over(Window.partitionBy("customer_id"))
     cohorts = (
@@ -83,5 +86,7 @@ def heavy_accounts(sales: DataFrame, share: float = 0.0005, error: float = 0.000
     total = sales.count()
     estimates = frequent_keys(sales, pair, counters=math.ceil(1 / error))
     return estimates.where(F.col("estimate") > (share - error) * total).select(
-        *pair, F.col("estimate").alias("approx_sales"), F.lit(total).cast("bigint").alias("all_sales")
+        *pair,
+        F.col("estimate").alias("approx_sales"),
+        F.lit(total).cast("bigint").alias("all_sales"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import latest_rows, number_rows
 from tallyhouse.sources.records import LOAD_ORDER
-from tallyhouse.tables import CUSTOMERS, Table
+from tallyhouse.tables import CUSTOMERS, PRODUCTS, Table
 
 
 def natural_key(table: Table) -> list[str]:
@@ -28,7 +28,8 @@ def last_rep_per_file(reps: DataFrame, *aggregates: Column) -> DataFrame:
 
 def product_mentions(txns: DataFrame) -> DataFrame:
     """One row per product tag, with its ``tag_no`` within the transaction."""
-    mentions = txns.select(*LOAD_ORDER, F.posexplode("product_names").alias("tag_no", "product_name"))
+    tags = F.posexplode("product_names").alias("tag_no", "product_name")
+    mentions = txns.select(*LOAD_ORDER, tags)
     named = mentions.where(F.col("product_name").isNotNull())
     return named.withColumn("tag_no", F.col("tag_no") + 1)
 
@@ -40,15 +41,17 @@ def products_per_file(txns: DataFrame) -> DataFrame:
     return firsts.select("source_file", "first.*", "product_name")
 
 
-def stage_products(txns: DataFrame, after: int = 0) -> DataFrame:
-    """Give a ``product_id`` to each distinct name of each file, in order of first mention."""
-    return number_rows(products_per_file(txns), "product_id", [*LOAD_ORDER, "tag_no"], after=after)
+def stage(table: Table, txns: DataFrame, after: int = 0) -> DataFrame:
+    """Number the transactions' products or customers in load order.
 
-
-def stage_customers(txns: DataFrame, after: int = 0) -> DataFrame:
-    """Give a ``customer_id`` to every transaction's customer, in load order."""
-    pairs = txns.select(*LOAD_ORDER, *natural_key(CUSTOMERS))
-    return number_rows(pairs, "customer_id", LOAD_ORDER, after=after)
+    Every transaction uses up a customer id, but a product name only one id per file.
+    """
+    (id_column,) = table.key
+    if table is PRODUCTS:
+        staged, order = products_per_file(txns), [*LOAD_ORDER, "tag_no"]
+    else:
+        staged, order = txns.select(*LOAD_ORDER, *natural_key(table)), LOAD_ORDER
+    return table.conform(number_rows(staged, id_column, order, after=after))
 
 
 def lowest_ids(table: Table, rows: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def lowest_ids(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def with_kept_id(table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``kept_id``, the id that each row has after deduplication, and whether it is ``removed``."""
+    """Add ``kept_id``, each row's id after deduplication, and whether the row is ``removed``."""
     (id_column,) = table.key
     kept = lowest_ids(table, rows).withColumnRenamed(id_column, "kept_id")
     mapped = lookup(rows, kept, natural_key(table), null_safe=True)

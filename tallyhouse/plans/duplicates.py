@@ -40,7 +40,8 @@ def deduplicate(table: Table, warehouse: Warehouse, store: Store) -> DataFrame:
 def per_survivor(table: Table, deduplicated: DataFrame) -> DataFrame:
     """Sum up the result of ``deduplicate``: what each surviving row has taken over."""
     (id_column,) = table.key
-    return deduplicated.groupBy(F.col("kept_id").alias(id_column), *dimensions.natural_key(table)).agg(
+    survivor = [F.col("kept_id").alias(id_column), *dimensions.natural_key(table)]
+    return deduplicated.groupBy(survivor).agg(
         F.count_if("removed").alias("removed_rows"),
         F.sum("sale_count").alias("sale_count"),
         sum_where(F.col("removed"), "sale_count").alias("moved_sales"),
@@ -85,14 +86,15 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     A typo inserts, deletes or replaces one character. A customer without a name stays alone.
     Returns each customer's ``group_id``, the group's lowest id, and the ``group_size``.
     """
-    named = customers.select("customer_id", "country", normalized_name("customer_name").alias("name"))
+    named = customers.withColumn("name", normalized_name("customer_name")).drop("customer_name")
     named = named.where(F.col("name") != "")
     spellings = named.groupBy("country", "name").agg(F.min("customer_id").alias("first_id"))
     same = lookup(named, spellings, ["country", "name"], null_safe=True)
     typos = one_edit_links(spellings, "first_id", "name", within=["country"])
     links = same.select("customer_id", "first_id").union(typos)
 
-    grouped = materialize(with_component(customers.select("customer_id"), "customer_id", links, "group_id"))
+    ids = customers.select("customer_id")
+    grouped = materialize(with_component(ids, "customer_id", links, "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(grouped, sizes, "group_id").select("customer_id", "group_id", "group_size")
 

@@ -18,13 +18,10 @@ from tallyhouse.functions.periods import sale_quarter, sale_year
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import require_unique_key
 from tallyhouse.operators.merging import added_up
-from tallyhouse.plans import dimensions
-from tallyhouse.plans.cleaning import QUARANTINED_TXNS, unloadable_txns
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.records import feed_sales
-from tallyhouse.sources.store import Delivery, Snapshot, Store
-from tallyhouse.tables import FACT_TABLES, PRODUCT_FACTS, PRODUCTS, REP_FACTS, Table, Warehouse
+from tallyhouse.sources.store import Snapshot, Store, Update
+from tallyhouse.tables import FACT_TABLES, PRODUCT_FACTS, REP_FACTS, Table, Warehouse
 
 PRODUCT_MEASURES = ("total_amount_sold", "total_units_sold_per_region", "sale_count")
 REP_MEASURES = ("total_amount_sold", "sale_count")
@@ -83,13 +80,8 @@ def _with_average(totals: DataFrame) -> DataFrame:
     return REP_FACTS.conform(totals.withColumn("average_amount_sold", average))
 
 
-def _add_rep_facts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    additive = (rows.drop("average_amount_sold") for rows in (stored, changes))
-    return _with_average(added_up(*additive, measures=REP_MEASURES))
-
-
 _COMPUTE = {PRODUCT_FACTS: product_facts, REP_FACTS: rep_facts}
-_ADD = {PRODUCT_FACTS: partial(added_up, measures=PRODUCT_MEASURES), REP_FACTS: _add_rep_facts}
+_MEASURES = {PRODUCT_FACTS: PRODUCT_MEASURES, REP_FACTS: REP_MEASURES}
 
 
 def build_facts(warehouse: Warehouse, store: Store, tables: Sequence[Table] = FACT_TABLES) -> None:
@@ -102,34 +94,25 @@ def build_facts(warehouse: Warehouse, store: Store, tables: Sequence[Table] = FA
         side_by_side(store.spark, *(partial(rebuild, table) for table in tables))
 
 
-def merge_delivery(
-    warehouse: Warehouse,
-    store: Store,
-    txn_records: DataFrame,
-    delivery: Delivery,
-    tables: Sequence[Table] = FACT_TABLES,
+def revise_facts(
+    update: Update, table: Table, entered: Warehouse, withdrawn: Warehouse | None = None
 ) -> None:
-    """Add a delivery to the stored facts, with the result of a full rebuild.
+    """Add the facts of some sales to a stored fact table, and take those of others out of it.
 
-    Only the warehouse's dimensions are read, and only the years that the delivery touches are
-    rewritten. Unloadable rows are quarantined. A delivery is applied at most once.
+    Only the years concerned are rewritten. A fact that no sale is left in disappears.
     """
-    if store.has_applied(delivery):
-        return
-    with store.update(delivery) as update:
-
-        def merge(table: Table) -> None:
-            sales = feed_sales(txn_records)
-            if "product_id" in table.columns:
-                products = dimensions.lowest_ids(PRODUCTS, warehouse.products)
-                sales = dimensions.with_product_id(sales, products)
-            update.merge(table, _COMPUTE[table](warehouse._replace(sales=sales)), _ADD[table])
-
-        side_by_side(
-            store.spark,
-            lambda: update.append(QUARANTINED_TXNS, unloadable_txns(txn_records)),
-            *(partial(merge, table) for table in tables),
-        )
+    measures = _MEASURES[table]
+    changes = _COMPUTE[table](entered)
+    if withdrawn is not None:
+        negated = {name: -F.col(name) for name in measures}
+        changes = changes.unionByName(_COMPUTE[table](withdrawn).withColumns(negated))
+
+    def revised(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        additive = (rows.drop("average_amount_sold") for rows in (stored, changes))
+        totals = added_up(*additive, measures=measures).where(F.col("sale_count") > 0)
+        return _with_average(totals) if table is REP_FACTS else totals
+
+    update.merge(table, changes, revised)
 
 
 def publish_facts(facts: Snapshot, database: Database) -> None:

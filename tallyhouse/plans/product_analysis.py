@@ -57,7 +57,13 @@ def sales_cube(product_facts: DataFrame) -> DataFrame:
         F.sum("total_units_sold_per_region").alias("total_units"),
     )
     return cube.select(
-        "time_level", "by_territory", "by_product", *axes, "sale_count", "total_amount", "total_units"
+        "time_level",
+        "by_territory",
+        "by_product",
+        *axes,
+        "sale_count",
+        "total_amount",
+        "total_units",
     )
 
 
@@ -107,7 +113,9 @@ def regional_favourites(product_facts: DataFrame, count: int = 10) -> DataFrame:
     # These windows are no larger than the product catalog and the list of territories.
     share_here = ratio("total_units", total.over(Window.partitionBy("territory")))
     share_overall = ratio(total.over(Window.partitionBy("product_name")), units.agg(total).scalar())
-    shares = units.withColumns({"territory_share": share_here, "demand_index": share_here / share_overall})
+    shares = units.withColumns(
+        {"territory_share": share_here, "demand_index": share_here / share_overall}
+    )
     best = top_rows(
         shares, count, "units_rank", [F.desc("total_units"), "product_name"], within=["territory"]
     )
@@ -117,7 +125,7 @@ def regional_favourites(product_facts: DataFrame, count: int = 10) -> DataFrame:
 
 
 def trailing_demand(warehouse: Warehouse, days: int = 28) -> DataFrame:
-    """For each day a product sold, its units and exact distinct buyers over the last ``days`` days."""
+    """For each day a product sold, its units and exact distinct buyers in the last ``days``."""
     sales = dated(warehouse.sales).select("product_id", "customer_id", "sale_date", "quantity")
     sales = known(sales, warehouse.products, "product_id")
     daily = sales.groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("day_units"))

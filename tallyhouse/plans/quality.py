@@ -83,7 +83,8 @@ def idle_rows(warehouse: Warehouse) -> DataFrame:
             )
         )
 
-    return _all_of(idle(table.name, *table.key, rows) for table, rows in warehouse.dimensions().items())
+    dimensions = warehouse.dimensions()
+    return _all_of(idle(table.name, *table.key, rows) for table, rows in dimensions.items())
 
 
 def reconcile(warehouse: Warehouse, rep_facts: DataFrame, product_facts: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ def reconcile(warehouse: Warehouse, rep_facts: DataFrame, product_facts: DataFra
 def row_counts(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
     """The ``row_count`` of each of a store's tables, by ``table_name``."""
     return _all_of(
-        snapshot.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        snapshot.read(table)
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(table.name).alias("table_name"), "row_count")
         for table in tables
     )
 
@@ -143,7 +146,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def feed_profile(txn_records: DataFrame) -> DataFrame:
-    """Missing, empty, unreadable and repeated values per field and month of arrival, in one pass."""
+    """Missing, empty, unreadable and repeated values per field and month of arrival."""
     raw = feed_txn_fields()
 
     def counts(name: str, value: Column, tags: str | None = None, parse=None) -> Column:

@@ -21,20 +21,26 @@ _QUANTILE_ACCURACY = 5000
 
 
 def rank_changes(rep_facts: DataFrame) -> DataFrame:
-    """Each rep name's yearly rank, its rank the year before, and its run of years in the top five."""
+    """Each name's yearly rank, its rank the year before, and its run of years in the top five."""
     yearly = reports.rep_sales_by_year(rep_facts.where(F.col("quarter") != UNKNOWN_QUARTER))
     ranked = number_rows(
         yearly, "sales_rank", [F.desc("total_sales"), "rep_name"], within=["sale_year"]
     )
     year = F.col("sale_year")
     career = Window.partitionBy("rep_name").orderBy(year)
-    ranked = ranked.withColumn("previous_rank", F.max("sales_rank").over(career.rangeBetween(-1, -1)))
+    year_before = career.rangeBetween(-1, -1)
+    ranked = ranked.withColumn("previous_rank", F.max("sales_rank").over(year_before))
     is_top = F.col("sales_rank") <= reports.TOP_REP_COUNT
     was_top = F.coalesce(F.col("previous_rank") <= reports.TOP_REP_COUNT, F.lit(False))
     entered = F.max(F.when(is_top & ~was_top, year)).over(career)
     streak = F.when(is_top, year - entered + 1).otherwise(0).cast("bigint")
     return ranked.select(
-        "rep_name", "sale_year", "total_sales", "sales_rank", "previous_rank", streak.alias("top_five_streak")
+        "rep_name",
+        "sale_year",
+        "total_sales",
+        "sales_rank",
+        "previous_rank",
+        streak.alias("top_five_streak"),
     )
 
 
@@ -61,7 +67,8 @@ def year_to_date(warehouse: Warehouse) -> DataFrame:
     year = F.year("sale_date")
     day = year * 10_000 + F.month("sale_date") * 100 + F.dayofmonth("sale_date")
     this_year = Window.partitionBy("rep_id", year).orderBy("sale_date")
-    a_year_ago = Window.partitionBy("rep_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -10_000)
+    career = Window.partitionBy("rep_id").orderBy(day)
+    a_year_ago = career.rangeBetween(Window.unboundedPreceding, -10_000)
     running = (
         daily.repartition("rep_id")
         .join(warehouse.reps.select("rep_id"), "rep_id")
@@ -126,7 +133,8 @@ def account_teams(warehouse: Warehouse) -> DataFrame:
     teams = members.groupBy("team_id").agg(
         F.count("*").alias("team_reps"), or_zero(F.sum("customers_led")).alias("team_customers")
     )
-    return lookup(members, teams, "team_id").select("rep_id", "team_id", "team_reps", "team_customers")
+    sized = lookup(members, teams, "team_id")
+    return sized.select("rep_id", "team_id", "team_reps", "team_customers")
 
 
 def territory_countries(warehouse: Warehouse) -> DataFrame:

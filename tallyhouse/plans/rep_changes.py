@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import sums
 from tallyhouse.functions.periods import utc_date
-from tallyhouse.operators.merging import upserted
 from tallyhouse.operators.ordering import latest_rows, number_rows, with_neighbour
 from tallyhouse.operators.timelines import as_of
 from tallyhouse.plans.cleaning import QUARANTINED_REPS, unloadable_reps
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.records import ARRIVAL_ORDER, feed_reps, feed_sales
-from tallyhouse.sources.store import Delivery, Store
+from tallyhouse.sources.store import Update
 from tallyhouse.tables import REPS, Table
 
 TERRITORY_HISTORY = Table(
@@ -36,19 +33,13 @@ def latest_reps(rep_records: DataFrame) -> DataFrame:
     return latest_rows(feed_reps(rep_records).where("loadable"), ["rep_id"], ARRIVAL_ORDER)
 
 
-def upsert_reps(store: Store, rep_records: DataFrame, delivery: Delivery) -> None:
-    """Make each delivered rep's latest record the stored one, and quarantine unusable rows.
-
-    A delivery is applied at most once.
-    """
-    if store.has_applied(delivery):
-        return
-    with store.update(delivery) as update:
-        side_by_side(
-            store.spark,
-            lambda: update.merge(REPS, latest_reps(rep_records), partial(upserted, key=REPS.key)),
-            lambda: update.append(QUARANTINED_REPS, unloadable_reps(rep_records)),
-        )
+def upsert_reps(update: Update, rep_records: DataFrame) -> None:
+    """Make each delivered rep's latest record the stored one, and quarantine unusable rows."""
+    side_by_side(
+        update.spark,
+        lambda: update.upsert(REPS, latest_reps(rep_records)),
+        lambda: update.append(QUARANTINED_REPS, unloadable_reps(rep_records)),
+    )
 
 
 def territory_history(rep_records: DataFrame) -> DataFrame:
@@ -58,13 +49,15 @@ def territory_history(rep_records: DataFrame) -> DataFrame:
     """
     rep = ["rep_id"]
     postings = number_rows(_postings(rep_records), "posting_no", ARRIVAL_ORDER, within=rep)
-    postings = with_neighbour(postings, "posting_no", -1, {"previous": F.col("territory")}, within=rep)
+    previous = {"previous": F.col("territory")}
+    postings = with_neighbour(postings, "posting_no", -1, previous, within=rep)
     is_move = (F.col("posting_no") == 1) | ~F.col("territory").eqNullSafe(F.col("previous"))
     moves = postings.where(is_move).select(
         "rep_id", "posting_no", "territory", F.col("arrived_at").alias("valid_from")
     )
     versions = number_rows(moves, "version_no", ["posting_no"], within=rep)
-    versions = with_neighbour(versions, "version_no", 1, {"valid_to": F.col("valid_from")}, within=rep)
+    end = {"valid_to": F.col("valid_from")}
+    versions = with_neighbour(versions, "version_no", 1, end, within=rep)
     return TERRITORY_HISTORY.conform(versions)
 
 
@@ -88,7 +81,8 @@ def revenue_shifted_by_moves(txn_records: DataFrame, rep_records: DataFrame) ->
         .agg(F.count("*").alias("sale_count"), *sums("total_amount"))
     )
     placed = as_of(daily_sales, territories, "rep_id", "day")
-    return placed.groupBy("territory_then", "territory_now").agg(*sums("sale_count", "total_amount"))
+    moves = placed.groupBy("territory_then", "territory_now")
+    return moves.agg(*sums("sale_count", "total_amount"))
 
 
 def _postings(rep_records: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def screen_reps(raw: DataFrame, stored_reps: DataFrame | None = None) -> Screene
     count each file's ``distinct_reps``.
     """
     records = materialize(typed_reps(raw))
-    verdicts = materialize(file_verdicts(records, F.count_distinct("rep_id").alias("distinct_reps")))
+    distinct_reps = F.count_distinct("rep_id").alias("distinct_reps")
+    verdicts = materialize(file_verdicts(records, distinct_reps))
     claims = Screened(records, verdicts).accepted_records()
     first_claims = claims.groupBy("rep_id").agg(F.min("source_file").alias("source_file"))
     if stored_reps is not None:

@@ -12,7 +12,8 @@ from tallyhouse.sources.dataset import Dataset
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subtotals of the product facts by time, territory and product, for drilling down."""
-    return with_doubles(product_analysis.sales_cube(product_facts(Dataset(spark, data_dir).warehouse)))
+    facts = product_facts(Dataset(spark, data_dir).warehouse)
+    return with_doubles(product_analysis.sales_cube(facts))
 
 
 def product_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:

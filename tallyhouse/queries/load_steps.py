@@ -23,10 +23,11 @@ def _spellings(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def _append_staged(spark: SparkSession, data_dir: str, table: Table, stage) -> DataFrame:
+def _append_staged(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     txns = screen_txns(restored_inbox(spark, data_dir).txns()).accepted_records()
     with stored_copy(Dataset(spark, data_dir), table).update() as update:
-        return update.append(table, stage(txns, highest_id(table, update.read(table))))
+        staged = dimensions.stage(table, txns, after=highest_id(table, update.read(table)))
+        return update.append(table, staged)
 
 
 def xml_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def xml_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_first_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reps of all archived documents, each field being the first tag of its name at any depth."""
+    """The reps of all archived documents, taking each field's first tag at any depth."""
     documents = archived_documents(Dataset(spark, data_dir).xml_files)
     return only_records(records.xml_reps(documents, any_depth=True))
 
@@ -76,7 +77,8 @@ def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested feed rows flattened to the raw columns that an XML scan gives."""
-    return records.raw_feed_txns(Dataset(spark, data_dir).txn_records).drop("arrived_at", "product_names")
+    raw = records.raw_feed_txns(Dataset(spark, data_dir).txn_records)
+    return raw.drop("arrived_at", "product_names")
 
 
 def parse_rep_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ def parse_rep_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quantity or total written in the feed, read as whole units and as money."""
     raw = records.raw_feed_txns(Dataset(spark, data_dir).txn_records)
-    written = _spellings(raw.select(F.explode(F.array("qty_text", "total_text")).alias("text")), "text")
+    numbers = raw.select(F.explode(F.array("qty_text", "total_text")).alias("text"))
+    written = _spellings(numbers, "text")
     readings = {"as_units": parsing.parse_units("text"), "as_money": parsing.parse_money("text")}
     return with_doubles(written.withColumns(readings))
 
@@ -139,17 +142,18 @@ def lookup_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the inbox's rep files to a new table; returns what became of each file."""
-    return appends.append_reps(new_store(spark), restored_inbox(spark, data_dir).reps())
+    with new_store(spark).update() as update:
+        return appends.append_reps(update, restored_inbox(spark, data_dir).reps())
 
 
 def write_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each inbox file's distinct product names, before deduplication; returns those rows."""
-    return _append_staged(spark, data_dir, PRODUCTS, dimensions.stage_products)
+    return _append_staged(spark, data_dir, PRODUCTS)
 
 
 def write_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each inbox transaction's customer, before deduplication; returns those rows."""
-    return _append_staged(spark, data_dir, CUSTOMERS, dimensions.stage_customers)
+    return _append_staged(spark, data_dir, CUSTOMERS)
 
 
 def write_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,36 @@ from pyspark.sql import functions as F
 from tallyhouse import stages
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import ingest, load, quality, salvage, screening
-from tallyhouse.queries.support import given_or_embedded, new_store, restored_inbox, stored_copy, with_doubles
+from tallyhouse.queries.support import (
+    given_or_embedded,
+    new_store,
+    restored_inbox,
+    stored_copy,
+    with_doubles,
+)
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.archive import archived_documents
+from tallyhouse.sources.archive import ArchivedInbox, archived_documents
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import WAREHOUSE_PREFIX, Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import only_records, xml_txns
+from tallyhouse.sources.store import Snapshot
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, REPS, WAREHOUSE_TABLES
 
 log = logging.getLogger(__name__)
 
 
+def _sales_with_names(loaded: Snapshot) -> DataFrame:
+    stored = loaded.warehouse()
+    sales = lookup(stored.sales, stored.products, "product_id", "left")
+    sales = lookup(sales, stored.customers, "customer_id", "left")
+    names = ["product_name", "customer_name", "country"]
+    return with_doubles(
+        sales.select("sale_id", "txn_id", "rep_id", *names, "sale_date", "quantity", "total_amount")
+    )
+
+
 def xml_file_routing(
     spark: SparkSession,
     data_dir: str,
@@ -62,19 +79,21 @@ def extract_txns_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_damaged_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that can still be read from ill-formed documents, for review."""
-    return with_doubles(salvage.salvage_txns(archived_documents(Dataset(spark, data_dir).xml_files)))
+    documents = archived_documents(Dataset(spark, data_dir).xml_files)
+    return with_doubles(salvage.salvage_txns(documents))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all four tables from the inbox; returns the stored sales with their names."""
     inbox, warehouse_dir = restored_inbox(spark, data_dir), scratch_folder(spark, "warehouse")
-    stored = stages.load(spark, inbox.folder, warehouse_dir, allow_empty=True).warehouse()
-    sales = lookup(stored.sales, stored.products, "product_id", "left")
-    sales = lookup(sales, stored.customers, "customer_id", "left")
-    names = ["product_name", "customer_name", "country"]
-    return with_doubles(
-        sales.select("sale_id", "txn_id", "rep_id", *names, "sale_date", "quantity", "total_amount")
-    )
+    return _sales_with_names(stages.load(spark, inbox.folder, warehouse_dir, allow_empty=True))
+
+
+def load_warehouse_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same refresh straight from the table of documents, with no folder to list."""
+    store = new_store(spark)
+    load.load_warehouse(ArchivedInbox(Dataset(spark, data_dir).xml_files), store)
+    return _sales_with_names(store.snapshot())
 
 
 def load_reps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +118,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a strict refresh, then retry without the faulty files; counts what each left published."""
+    """Try a strict refresh, then retry without the faulty files; counts the tables after each."""
     store, inbox = side_by_side(
         spark,
         lambda: stored_copy(Dataset(spark, data_dir), *WAREHOUSE_TABLES),
@@ -114,8 +133,15 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
             log.warning("Attempt %d changed nothing: %s", attempt, error)
             committed, faulty = False, error.files
         counts = quality.row_counts(store.snapshot(), WAREHOUSE_TABLES)
-        outcomes.append(counts.withColumns({"attempt": F.lit(attempt), "committed": F.lit(committed)}))
-    return reduce(DataFrame.unionByName, outcomes).select("attempt", "table_name", "committed", "row_count")
+        outcomes.append(
+            counts.select(
+                F.lit(attempt).alias("attempt"),
+                "table_name",
+                F.lit(committed).alias("committed"),
+                "row_count",
+            )
+        )
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +154,9 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(ingest.ledger_report(store.snapshot()))
 
 
-def scan_warehouse_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def scan_warehouse_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Import the ``wh_*`` tables from a database; returns control counts for every stored column.
 
     Without ``database``, an embedded one is restored from the folder's tables first.
@@ -138,7 +166,8 @@ def scan_warehouse_database(spark: SparkSession, data_dir: str, database: Databa
             data = Dataset(spark, data_dir)
             for table in WAREHOUSE_TABLES:
                 source.publish(table, data.read(table), WAREHOUSE_PREFIX + table.name)
-        stored = stages.import_warehouse(source, scratch_folder(spark, "warehouse"), WAREHOUSE_PREFIX)
+        warehouse_dir = scratch_folder(spark, "warehouse")
+        stored = stages.import_warehouse(source, warehouse_dir, WAREHOUSE_PREFIX)
     profiles = (
         quality.column_profile(stored.read(table)).select(
             F.lit(WAREHOUSE_PREFIX + table.name).alias("table_name"), "*"

@@ -7,19 +7,36 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import rep_name
 from tallyhouse.operators.merging import with_change_type
-from tallyhouse.plans import appends, cleaning, dimensions, duplicates, facts, rep_changes
+from tallyhouse.plans import appends, cleaning, dimensions, duplicates, facts, refresh, rep_changes
 from tallyhouse.queries.support import new_store, stored_copy, with_doubles
 from tallyhouse.sources import records
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Delivery, Store
-from tallyhouse.tables import CUSTOMERS, PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES, Table
+from tallyhouse.tables import (
+    CUSTOMERS,
+    PRODUCT_FACTS,
+    PRODUCTS,
+    REP_FACTS,
+    REPS,
+    SALES,
+    WAREHOUSE_TABLES,
+    Table,
+)
+
+# A store records these with the commit, so applying the same delivery again changes nothing.
+_TXN_FEED = Delivery("txn_records")
+_REP_FEED = Delivery("rep_records")
+_BOTH_FEEDS = Delivery("txn_records and rep_records")
 
 
 def _changes_since_first_version(store: Store, table: Table) -> DataFrame:
     return with_change_type(store.snapshot(1).read(table), store.read(table), table.key)
 
 
-def _with_is_new(store: Store, table: Table) -> DataFrame:
+def _extended_dimension(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    store = stored_copy(data, table)
+    store.apply(_TXN_FEED, appends.append_unknown, table, records.raw_feed_txns(data.txn_records))
     is_new = F.col("change_type") == "inserted"
     return _changes_since_first_version(store, table).select(*table.columns, is_new.alias("is_new"))
 
@@ -27,7 +44,7 @@ def _with_is_new(store: Store, table: Table) -> DataFrame:
 def _merged_facts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     data, store = Dataset(spark, data_dir), new_store(spark)
     facts.build_facts(data.warehouse, store, [table])
-    facts.merge_delivery(data.warehouse, store, data.txn_records, Delivery("txn_records"), [table])
+    store.apply(_TXN_FEED, refresh.merge_into_facts, data.warehouse, data.txn_records, [table])
     return with_doubles(_changes_since_first_version(store, table))
 
 
@@ -58,30 +75,24 @@ def append_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's rep files to the reps table; returns what became of each file."""
     data = Dataset(spark, data_dir)
     raw = records.raw_feed_reps(data.rep_records).withColumn("well_formed", F.lit(True))
-    return appends.append_reps(stored_copy(data, REPS), raw)
+    return stored_copy(data, REPS).apply(_REP_FEED, appends.append_reps, raw)
 
 
 def append_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unknown product names; returns the whole table with the new rows marked."""
-    data = Dataset(spark, data_dir)
-    store = stored_copy(data, PRODUCTS)
-    appends.append_products(store, records.raw_feed_txns(data.txn_records))
-    return _with_is_new(store, PRODUCTS)
+    return _extended_dimension(spark, data_dir, PRODUCTS)
 
 
 def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unknown customers; returns the whole table with the new rows marked."""
-    data = Dataset(spark, data_dir)
-    store = stored_copy(data, CUSTOMERS)
-    appends.append_customers(store, records.raw_feed_txns(data.txn_records))
-    return _with_is_new(store, CUSTOMERS)
+    return _extended_dimension(spark, data_dir, CUSTOMERS)
 
 
 def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's transactions to the sales table; returns the appended sales."""
     data = Dataset(spark, data_dir)
     store = stored_copy(data, PRODUCTS, CUSTOMERS, SALES)
-    return with_doubles(appends.append_sales(store, data.txn_records, Delivery("txn_records")))
+    return with_doubles(store.apply(_TXN_FEED, appends.append_sales, data.txn_records))
 
 
 def dedup_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +113,7 @@ def upsert_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rep feed into the reps table; returns every rep with the kind of change."""
     data = Dataset(spark, data_dir)
     store = stored_copy(data, REPS)
-    rep_changes.upsert_reps(store, data.rep_records, Delivery("rep_records"))
+    store.apply(_REP_FEED, rep_changes.upsert_reps, data.rep_records)
     return _changes_since_first_version(store, REPS)
 
 
@@ -131,3 +142,12 @@ def merge_rep_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_facts(spark, data_dir, REP_FACTS).select(
         *REP_FACTS.key, "total_amount_sold", "average_amount_sold", "change_type"
     )
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry both feeds into the warehouse and the facts at once; returns the product facts."""
+    data = Dataset(spark, data_dir)
+    store = stored_copy(data, *WAREHOUSE_TABLES)
+    facts.build_facts(data.warehouse, store)
+    store.apply(_BOTH_FEEDS, refresh.apply_delivery, data.txn_records, data.rep_records)
+    return with_doubles(store.read(PRODUCT_FACTS))

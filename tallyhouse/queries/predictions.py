@@ -11,7 +11,9 @@ from tallyhouse.sources.dataset import Dataset
 PREDICTED_YEAR = 2024
 
 
-def forecast_product_units(spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR) -> DataFrame:
+def forecast_product_units(
+    spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR
+) -> DataFrame:
     """Each product's forecast units for the quarters of a year, next to those it sold."""
     return forecast.forecast_units(Dataset(spark, data_dir).warehouse, year)
 
@@ -21,7 +23,9 @@ def recommend_products(spark: SparkSession, data_dir: str, year: int = PREDICTED
     return recommendations.recommend(Dataset(spark, data_dir).warehouse, before_year=year)
 
 
-def customer_churn_scores(spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR) -> DataFrame:
+def customer_churn_scores(
+    spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR
+) -> DataFrame:
     """The chance that each of last year's customers buys nothing this year, and the outcome."""
     return churn.churn_scores(Dataset(spark, data_dir).warehouse, year - 1)
 
@@ -32,6 +36,6 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_txn_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total that past prices suggest for each feed record, to repair or check the stated one."""
+    """The total that past prices suggest for each feed record, to repair or check its own."""
     data = Dataset(spark, data_dir)
     return with_doubles(prices.estimate_totals(data.warehouse, data.txn_records))

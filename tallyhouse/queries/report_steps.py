@@ -85,17 +85,22 @@ def reset_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count_changes(before, store.snapshot(), FACT_TABLES)
 
 
-def publish_facts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def publish_facts(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Publish both fact tables to a database, and read the rep facts back from it."""
     with given_or_embedded(spark, database) as target:
         facts.publish_facts(stored_facts(spark, data_dir, *FACT_TABLES), target)
         return with_doubles(materialize(REP_FACTS.conform(target.query("SELECT * FROM rep_facts"))))
 
 
-def scan_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def scan_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Publish the product facts, and have the database itself sum each product's yearly amount."""
     with given_or_embedded(spark, database) as source:
-        source.publish(PRODUCT_FACTS, stored_facts(spark, data_dir, PRODUCT_FACTS).read(PRODUCT_FACTS))
+        stored = stored_facts(spark, data_dir, PRODUCT_FACTS)
+        source.publish(PRODUCT_FACTS, stored.read(PRODUCT_FACTS))
         product, year, amount = map(source.quote, ("product_id", "sale_year", "total_amount_sold"))
         totals = source.query(
             f"SELECT {product}, {year}, SUM({amount}) AS {amount}"
@@ -147,7 +152,8 @@ def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
     report = materialize(reports.rep_sales_by_year(_rep_facts(spark, data_dir)))
     years = materialize(charts.year_axis(report.select("sale_year").distinct()))
     bars = charts.rep_ranking_bars(report).select("sale_year", "rep_name", "position")
-    return lookup(bars, years, "sale_year").select("sale_year", "year_position", "rep_name", "position")
+    placed = lookup(bars, years, "sale_year")
+    return placed.select("sale_year", "year_position", "rep_name", "position")
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:

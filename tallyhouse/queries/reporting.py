@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import stages
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import charts, facts, reports
-from tallyhouse.queries.support import given_or_embedded, new_store, restored_inbox, stored_facts, with_doubles
+from tallyhouse.queries.support import (
+    given_or_embedded,
+    new_store,
+    restored_inbox,
+    stored_facts,
+    with_doubles,
+)
 from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
@@ -46,7 +52,8 @@ def publish_facts_to_database(
 def xml_to_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages, from the XML files on; returns each year's five best reps."""
     inbox = restored_inbox(spark, data_dir)
-    published = stages.run_all(spark, inbox.folder, scratch_folder(spark, "output"), allow_empty=True)
+    output_dir = scratch_folder(spark, "output")
+    published = stages.run_all(spark, inbox.folder, output_dir, allow_empty=True)
     return with_doubles(published.read(reports.TOP_REPS))
 
 
@@ -93,13 +100,15 @@ def series_rep_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_product_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of report two's chart."""
-    report = reports.product_sales_by_quarter(facts.product_facts(Dataset(spark, data_dir).warehouse))
+    warehouse = Dataset(spark, data_dir).warehouse
+    report = reports.product_sales_by_quarter(facts.product_facts(warehouse))
     return with_doubles(charts.product_quarter_lines(report))
 
 
 def series_product_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of report three's chart."""
-    report = reports.product_units_by_region(facts.product_facts(Dataset(spark, data_dir).warehouse))
+    warehouse = Dataset(spark, data_dir).warehouse
+    report = reports.product_units_by_region(facts.product_facts(warehouse))
     return charts.product_region_lines(report)
 
 

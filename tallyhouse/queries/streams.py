@@ -50,7 +50,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spells of steady buying, which show when the customer went quiet."""
     data, store = Dataset(spark, data_dir), new_store(spark)
-    replay_feeds({TXN_RECORDS: data.txn_records}, partial(aggregates.keep_buying_spells, store=store))
+    job = partial(aggregates.keep_buying_spells, store=store)
+    replay_feeds({TXN_RECORDS: data.txn_records}, job)
     return with_doubles(store.read(aggregates.BUYING_SPELLS))
 
 

@@ -62,7 +62,8 @@ def equivalent_sql(name: str) -> str | None:
     folder = resources.files(__package__) / "sql"
     if not (folder / f"{name}.sql").is_file():
         return None
-    views = {file.name.removesuffix(".sql"): file.read_text() for file in (folder / "views").iterdir()}
+    files = (folder / "views").iterdir()
+    views = {file.name.removesuffix(".sql"): file.read_text() for file in files}
     used: dict[str, str] = {}
 
     def include_views_of(sql: str) -> None:
@@ -73,5 +74,6 @@ def equivalent_sql(name: str) -> str | None:
 
     statement = (folder / f"{name}.sql").read_text()
     include_views_of(statement)
-    definitions = ",\n".join(f"{view} AS (\n{sql})" for view, sql in {**used, "result": statement}.items())
+    used["result"] = statement
+    definitions = ",\n".join(f"{view} AS (\n{sql})" for view, sql in used.items())
     return f"WITH {definitions}\nSELECT * FROM result"

@@ -1,17 +1,34 @@
-"""XML documents kept as the rows of a table (``file_path``, ``xml_text``)."""
+"""XML documents kept as the rows of a table (``file_path``, ``xml_text``).
+
+One process has to list a folder, which takes about a minute per million files. A table of
+documents needs no listing and splits like any other, so the largest histories are kept this way.
+"""
 
 from __future__ import annotations
 
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder, arrow_location
+from tallyhouse.sources.routing import XmlFiles
+
+
+@dataclass(frozen=True)
+class ArchivedInbox(XmlFiles):
+    """The files that an inbox would hold if ``archive`` were unpacked into it."""
+
+    archive: DataFrame
+
+    def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
+        in_subfolder = F.col("source_file").contains("/")
+        return read(archived_documents(self.archive).where(files & ~in_subfolder))
 
 
 def archived_documents(archive: DataFrame) -> DataFrame:

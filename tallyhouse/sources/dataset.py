@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
-from tallyhouse.filesystem import literal_path
+from tallyhouse.filesystem import Folder, literal_path
 from tallyhouse.tables import Table, Warehouse
 
 WAREHOUSE_PREFIX = "wh_"
@@ -20,9 +20,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def has_table(self, table: Table) -> bool:
+        return Folder(self.spark, self.folder).has(_file_name(table))
+
     def read(self, table: Table) -> DataFrame:
-        name = WAREHOUSE_PREFIX + table.name if table in tables.WAREHOUSE_TABLES else table.name
-        path = literal_path(f"{self.folder}/{name}.parquet")
+        path = literal_path(f"{self.folder}/{_file_name(table)}")
         return self.spark.read.schema(table.schema).parquet(path)
 
     @property
@@ -56,3 +58,8 @@ class Dataset:
     @property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.products, self.customers, self.reps, self.sales)
+
+
+def _file_name(table: Table) -> str:
+    prefix = WAREHOUSE_PREFIX if table in tables.WAREHOUSE_TABLES else ""
+    return f"{prefix}{table.name}.parquet"

@@ -1,4 +1,4 @@
-"""The folder in which XML deliveries land. A file's name says what it holds."""
+"""The folder in which XML deliveries land."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.filesystem import Folder, arrow_location, literal_path
 from tallyhouse.session import hand_over, sibling_session
-from tallyhouse.sources.records import xml_reps, xml_txns
+from tallyhouse.sources.routing import XmlFiles
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,48 +27,22 @@ _SPREAD_FROM_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
-class Inbox:
-    """The ``.xml`` files directly inside ``folder``.
-
-    A name that contains ``rep_marker`` feeds reps; any other feeds products and customers, and
-    also sales if it contains ``sales_marker``. With ``any_depth``, a record's fields are found
-    however they are nested.
-    """
+class Inbox(XmlFiles):
+    """The ``.xml`` files directly inside ``folder``. They should be moved in once complete."""
 
     spark: SparkSession
     folder: str | os.PathLike
-    rep_marker: str = "pharmaReps"
-    sales_marker: str = "pharmaSalesTxn"
-    any_depth: bool = False
-
-    @property
-    def feeds_reps(self) -> Column:
-        return F.col("source_file").contains(self.rep_marker)
-
-    @property
-    def feeds_sales(self) -> Column:
-        return F.col("source_file").contains(self.sales_marker)
 
     def listing(self) -> DataFrame:
         """``source_file`` and ``size_bytes`` of every file, without opening any."""
         return self._as_listing(self._sizes())
 
-    def reps(self) -> DataFrame:
-        """The raw records of the rep files."""
-        return self._records(xml_reps, self.feeds_reps)
-
-    def txns(self, files: Column | None = None) -> DataFrame:
-        """The raw transactions of all but the rep files, or of those meeting ``files``.
-
-        ``files`` is a condition on ``source_file``; the files it rules out are not opened.
-        """
-        return self._records(xml_txns, ~self.feeds_reps if files is None else files)
-
     def arriving_documents(self, files_per_batch: int) -> DataFrame:
         """The files as a stream of documents, apart from ``overlooked_documents``."""
         # A file keeps its age when it is moved in, and must be loaded however old it is.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self._scan(lambda session: session.readStream.options(**options))
+        stream = self._scan(lambda session: session.readStream.options(**options))
+        return hand_over(stream, self.spark)
 
     def overlooked_documents(self) -> DataFrame:
         """The files that Spark's file sources pass over or cannot open.
@@ -80,11 +54,11 @@ class Inbox:
 
     def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
         sizes = self._sizes()
-        documents = self._scan(lambda session: session.read).unionByName(self._overlooked(sizes))
+        documents = self._overlooked(sizes).unionByName(self._scan(lambda session: session.read))
         documents = documents.where(files)
 
         def records_of(chosen: DataFrame, spread: bool = False) -> DataFrame:
-            return read(chosen.drop("size_bytes"), any_depth=self.any_depth, spread=spread)
+            return read(chosen.drop("size_bytes"), spread=spread)
 
         # A file larger than one core's share of the folder would hold up the whole scan.
         share = max(sum(sizes.values()) // self._cores(), _SPREAD_FROM_BYTES)
@@ -118,10 +92,9 @@ class Inbox:
         )
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         depth = F.size(F.split("_metadata.file_path", "/"))
-        documents = files.where((depth == location.count("/") + 2) & ~name.contains(":")).select(
+        return files.where((depth == location.count("/") + 2) & ~name.contains(":")).select(
             name.alias("source_file"), F.col("_metadata.file_size").alias("size_bytes"), "content"
         )
-        return hand_over(documents, self.spark)
 
     def _overlooked(self, sizes: dict[str, int]) -> DataFrame:
         sizes = {

@@ -20,16 +20,19 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from posixpath import basename, dirname
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder, literal_path
+from tallyhouse.operators.merging import upserted
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
 from tallyhouse.tables import WAREHOUSE_TABLES, Table, Warehouse
 
+Result = TypeVar("Result")
+
 
 class Delivery(NamedTuple):
     """An input that must be applied only once: a named delivery, or one batch of a stream."""
@@ -106,9 +109,14 @@ class Update(Snapshot):
         touched = [row[0] for row in changes.select(table.partition).distinct().collect()]
         stored = self.read(table).where(F.col(table.partition).isin(touched))
         outdated = {f"{table.partition}={value}" for value in touched}
-        kept = [name for name in self._folders.get(table.name, []) if basename(name) not in outdated]
+        folders = self._folders.get(table.name, [])
+        kept = [folder for folder in folders if basename(folder) not in outdated]
         self._folders[table.name] = kept + self._write(table, combine(stored, changes))
 
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Store ``changes`` in place of the rows that have the same key."""
+        self.merge(table, changes, partial(upserted, key=table.key))
+
     def clear(self, table: Table) -> None:
         self._folders[table.name] = []
 
@@ -154,6 +162,13 @@ class Store:
         yield update
         update._publish(delivery)
 
+    def apply(self, delivery: Delivery, change: Callable[..., Result], *inputs) -> Result | None:
+        """Commit ``change(update, *inputs)``, unless the delivery has been applied already."""
+        if self.has_applied(delivery):
+            return None
+        with self.update(delivery) as update:
+            return change(update, *inputs)
+
     def publish(self, tables: Mapping[Table, DataFrame]) -> None:
         """Replace the given tables together."""
         with self.update() as update:

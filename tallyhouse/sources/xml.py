@@ -183,5 +183,6 @@ def _value_of(element: ElementTree.Element, kind, any_depth: bool, group: str =
             value[name] = _value_of(element, shape, any_depth, f"{group}{name}/")
         else:
             found = element.iter(name) if any_depth else element.iterfind(group + name)
-            value[name] = [_value_of(child, shape.elementType, any_depth) for child in found] or None
+            values = [_value_of(child, shape.elementType, any_depth) for child in found]
+            value[name] = values or None
     return value

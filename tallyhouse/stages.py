@@ -11,12 +11,11 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.plans import facts, reports
 from tallyhouse.plans.load import load_warehouse
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.tables import FACT_TABLES, WAREHOUSE_TABLES, Table, Warehouse
+from tallyhouse.tables import FACT_TABLES, SALES, WAREHOUSE_TABLES, Table, Warehouse
 
 
 def load(
@@ -42,19 +41,16 @@ def load(
 def import_warehouse(database: Database, warehouse_dir: str, prefix: str = "") -> Snapshot:
     """Refresh the warehouse from a database whose table names start with ``prefix``."""
     store = Store(database.spark, warehouse_dir)
-    with store.update() as update:
-
-        def copier(table: Table):
-            return lambda: update.replace(table, database.read(table, prefix + table.name))
-
-        side_by_side(database.spark, *map(copier, WAREHOUSE_TABLES))
+    store.publish({table: database.read(table, prefix + table.name) for table in WAREHOUSE_TABLES})
     return store.snapshot()
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    """The warehouse in a store, or else in a folder of exported ``wh_*`` tables."""
-    snapshot = Store(spark, warehouse_dir).snapshot()
-    return snapshot.warehouse() if snapshot.version else Dataset(spark, warehouse_dir).warehouse
+    """The warehouse in a folder of exported ``wh_*`` tables, or else in a store."""
+    export = Dataset(spark, warehouse_dir)
+    if export.has_table(SALES):
+        return export.warehouse
+    return _open_store(spark, warehouse_dir, WAREHOUSE_TABLES).warehouse()
 
 
 def build_facts(
@@ -67,11 +63,7 @@ def build_facts(
 
 
 def open_facts(spark: SparkSession, facts_dir: str) -> Snapshot:
-    """The stored facts. A wrong location must not pass for a warehouse without sales."""
-    snapshot = Store(spark, facts_dir).snapshot()
-    if not all(map(snapshot.has_table, FACT_TABLES)):
-        raise FileNotFoundError(f"{facts_dir} does not hold both fact tables")
-    return snapshot
+    return _open_store(spark, facts_dir, FACT_TABLES)
 
 
 def run_reports(spark: SparkSession, facts_dir: str, reports_dir: str) -> Snapshot:
@@ -86,3 +78,11 @@ def run_all(spark: SparkSession, inbox_dir: str, output_dir: str, **load_options
     load(spark, inbox_dir, f"{output_dir}/warehouse", **load_options)
     build_facts(spark, f"{output_dir}/warehouse", f"{output_dir}/facts")
     return run_reports(spark, f"{output_dir}/facts", f"{output_dir}/reports")
+
+
+def _open_store(spark: SparkSession, location: str, tables: Sequence[Table]) -> Snapshot:
+    """A wrong location must not pass for tables without rows, and empty the next stage's."""
+    snapshot = Store(spark, location).snapshot()
+    if missing := [table.name for table in tables if not snapshot.has_table(table)]:
+        raise FileNotFoundError(f"{location} lacks the tables {', '.join(missing)}")
+    return snapshot

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.labels import rep_name
 from tallyhouse.functions.measures import sum_where, sums
 from tallyhouse.functions.periods import sale_year, utc_date
-from tallyhouse.operators.merging import added_up, upserted
+from tallyhouse.operators.merging import added_up
 from tallyhouse.operators.timelines import merge_spans
 from tallyhouse.plans import facts, reports
 from tallyhouse.plans.selections import dated, with_values
@@ -74,7 +74,8 @@ def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) ->
         totals = facts.regional_totals(sales, reps, "product_name")
         update.merge(LIVE_PRODUCT_FACTS, totals, partial(added_up, measures=facts.PRODUCT_MEASURES))
 
-    sales = feed_sales(txn_records).select("product_name", "rep_id", "sale_date", "quantity", "total_amount")
+    needed = ["product_name", "rep_id", "sale_date", "quantity", "total_amount"]
+    sales = feed_sales(txn_records).select(needed)
     return into_store(sales, store, "keep_product_facts", add)
 
 
@@ -85,7 +86,8 @@ def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> D
     """
 
     def rank(update: Update, sales: DataFrame) -> None:
-        by_rep = sales.groupBy("rep_id", "sale_year").agg(F.sum("total_amount").alias("total_sales"))
+        total = F.sum("total_amount").alias("total_sales")
+        by_rep = sales.groupBy("rep_id", "sale_year").agg(total)
         named = facts.totals_with_rep(by_rep, reps, rep_name())
         update.merge(LIVE_REP_SALES, named, partial(added_up, measures=["total_sales"]))
         update.replace(LEADERBOARD, reports.top_reps(update.read(LIVE_REP_SALES)))
@@ -94,7 +96,9 @@ def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> D
     return into_store(sales, store, "keep_leaderboard", rank)
 
 
-def keep_daily_sales(txn_records: DataFrame, store: Store, late_after_days: int = 30) -> DataStreamWriter:
+def keep_daily_sales(
+    txn_records: DataFrame, store: Store, late_after_days: int = 30
+) -> DataStreamWriter:
     """Keep each day's sales, and the part of them that arrived over ``late_after_days`` later."""
     delay = F.datediff(utc_date("arrived_at"), "sale_date")
     is_late = delay > late_after_days
@@ -109,14 +113,14 @@ def keep_daily_sales(txn_records: DataFrame, store: Store, late_after_days: int
             F.max(delay).alias("max_delay_days"),
         )
     )
-
-    def upsert(update: Update, changed: DataFrame) -> None:
-        update.merge(DAILY_SALES, changed, partial(upserted, key=DAILY_SALES.key))
-
-    return into_store(days, store, "keep_daily_sales", upsert)
+    return into_store(
+        days, store, "keep_daily_sales", lambda update, rows: update.upsert(DAILY_SALES, rows)
+    )
 
 
-def keep_buying_spells(txn_records: DataFrame, store: Store, max_gap_days: int = 30) -> DataStreamWriter:
+def keep_buying_spells(
+    txn_records: DataFrame, store: Store, max_gap_days: int = 30
+) -> DataStreamWriter:
     """Keep each customer's runs of sales that are at most ``max_gap_days`` apart.
 
     Each day of a batch is a spell of its own, which may extend or join the stored ones.
@@ -124,12 +128,16 @@ def keep_buying_spells(txn_records: DataFrame, store: Store, max_gap_days: int =
     customer = ["customer_name", "country"]
 
     def joined(stored: DataFrame, days: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(days), customer, max_gap_days, ["sale_count", "total_amount"])
+        spans = stored.unionByName(days)
+        return merge_spans(spans, customer, max_gap_days, ["sale_count", "total_amount"])
 
     def extend(update: Update, sales: DataFrame) -> None:
-        days = sales.groupBy(*customer, "sale_date").agg(F.count("*").alias("sale_count"), *sums("total_amount"))
+        days = sales.groupBy(*customer, "sale_date").agg(
+            F.count("*").alias("sale_count"), *sums("total_amount")
+        )
         day = F.col("sale_date")
         update.merge(BUYING_SPELLS, days.withColumns({"first_date": day, "last_date": day}), joined)
 
     sales = with_values(feed_sales(txn_records), "customer_name", "sale_date")
-    return into_store(sales.select(*customer, "sale_date", "total_amount"), store, "keep_buying_spells", extend)
+    sales = sales.select(*customer, "sale_date", "total_amount")
+    return into_store(sales, store, "keep_buying_spells", extend)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.periods import utc_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import orphans
-from tallyhouse.operators.merging import upserted
 from tallyhouse.plans.ingest import INGESTED_SALES, ingest_files, not_in_ledger
 from tallyhouse.plans.rep_changes import latest_reps
 from tallyhouse.plans.selections import with_values
@@ -29,8 +26,12 @@ UNIQUE_RECORDS = Table(
     partition="arrival_month",
 )
 CURRENT_REPS = Table("current_reps", {**REPS.columns, "updated_at": "timestamp"}, key=REPS.key)
-HELD_TXNS = Table("held_txns", {**INGESTED_SALES.columns, "arrived_at": "timestamp"}, key=LOAD_ORDER)
-ANNOUNCED_REPS = Table("announced_reps", {"rep_id": "bigint", "announced_at": "timestamp"}, key=REPS.key)
+HELD_TXNS = Table(
+    "held_txns", {**INGESTED_SALES.columns, "arrived_at": "timestamp"}, key=LOAD_ORDER
+)
+ANNOUNCED_REPS = Table(
+    "announced_reps", {"rep_id": "bigint", "announced_at": "timestamp"}, key=REPS.key
+)
 
 
 def ingest_xml(inbox: Inbox, store: Store, files_per_batch: int = 100_000) -> DataStreamWriter:
@@ -76,12 +77,10 @@ def delivery_gaps(unique_records: DataFrame) -> DataFrame:
 
 def keep_current_reps(rep_records: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each rep's latest record; an older one that arrives later never replaces it."""
-
-    def upsert(update: Update, changed: DataFrame) -> None:
-        update.merge(CURRENT_REPS, changed, partial(upserted, key=CURRENT_REPS.key))
-
     latest = latest_reps(rep_records).withColumnRenamed("arrived_at", "updated_at")
-    return into_store(latest, store, "keep_current_reps", upsert)
+    return into_store(
+        latest, store, "keep_current_reps", lambda update, rows: update.upsert(CURRENT_REPS, rows)
+    )
 
 
 def hold_for_unknown_reps(
@@ -101,7 +100,8 @@ def hold_for_unknown_reps(
         unknown = orphans(batch, reps, "rep_id")
         key = list(HELD_TXNS.key)
         txns = unknown.where("is_txn").distinct().join(update.read(HELD_TXNS), key, "left_anti")
-        announcements = unknown.where(~F.col("is_txn")).withColumnRenamed("arrived_at", "announced_at")
+        hires = unknown.where(~F.col("is_txn"))
+        announcements = hires.withColumnRenamed("arrived_at", "announced_at")
         side_by_side(
             update.spark,
             lambda: update.append(HELD_TXNS, txns),

@@ -23,7 +23,9 @@ _RUNS = ((0,), (1, 2))
 _PARTS = sum(map(len, _RUNS))
 
 
-def read_feed(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream of the table's rows."""
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(literal_path(folder))

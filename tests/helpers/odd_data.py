@@ -36,11 +36,10 @@ REP_ID_TEXTS = ["1", "1", "2", "003", " 4\n", "5", "6", "7", "20", "21", "22", "
 JUNK_IDS = ["r1", "1.0", "-1", "1" * 19, "\N{ARABIC-INDIC DIGIT ONE}", "", None]
 NUMBERS = ["1", "2", "12.7", "-3", "-0.5", "+4", "0", "1.005", "-1.005", "\t7 ", "999999999.999"]
 JUNK_NUMBERS = ["1,5", "1e3", ".5", "5.", "1234567890", "n/a", "NaN", "", None]
-DATES = [
-    *["1/31/2025", "03-02-2025", "3/2-2025", " 4/2/2025\n", "5/3/2025", "2/29/2024", "12/31/2021"],
-    *["2/28/2025", "3/1/2025", "4/1/2025", "2/29/2025", "13/1/2025", "2025-03-04", "1/2/25", ""],
-    *["1/1/0025", "10/10/1582", "1/1/0000", "12/31/9999", None],
-]
+RECENT_DATES = ["1/31/2025", "2/28/2025", "3/1-2025", "03-02-2025", "4/1/2025", " 4/2/2025\n"]
+DISTANT_DATES = ["5/3/2025", "2/29/2024", "12/31/2021", "1/1/0025", "10/10/1582", "12/31/9999"]
+JUNK_DATES = ["2/29/2025", "13/1/2025", "2025-03-04", "1/2/25", "1/1/0000", "", None]
+DATES = RECENT_DATES + DISTANT_DATES + JUNK_DATES
 
 
 def write(folder):
@@ -78,7 +77,7 @@ def _sales(draw):
         _one_of(
             draw,
             [1, 2, 3, None, draw.randrange(10**6)],
-            [*PRODUCT_IDS[:-1], 777, None],
+            [*PRODUCT_IDS[:-1], draw.randrange(101, 112), None],
             [*REP_IDS[1:], 777, None],
             [1] * 20 + [*CUSTOMER_IDS[20:], 777, None],
             [*edges, *weeks, date(2024, 2, 29)],
@@ -178,7 +177,9 @@ def _xml_files(draw):
         "pharmaSalesTxn-empty.xml": "",
         "pharmaSalesTxn-cut.xml": sound.removesuffix("</txns>\n"),
         "pharmaSalesTxn-twice.xml": sound + sound,
-        "pharmaSalesTxn-junk.xml": build.txn_file(*txns(2), build.txn(qty="n/a"), build.txn(total=None)),
+        "pharmaSalesTxn-junk.xml": build.txn_file(
+            *txns(2), build.txn(qty="n/a"), build.txn(total=None)
+        ),
         "pharmasalestxn-lower.xml": build.txn_file(*txns(6), build.txn(product="Only here")),
         "pharmaSalesTxn-upper.XML": sound,
         "pharmaSalesTxn-a.xml.bak": sound,

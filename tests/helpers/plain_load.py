@@ -93,7 +93,9 @@ class PlainLoad:
     def __init__(self, data_dir):
         archive = build.read_table(data_dir, "xml_files")
         self.archive = {
-            row["file_path"]: row["xml_text"] for row in archive if row["file_path"].endswith(".xml")
+            row["file_path"]: row["xml_text"]
+            for row in archive
+            if row["file_path"].endswith(".xml")
         }
         self.files = {name: self.archive[name] for name in sorted(self.archive) if "/" not in name}
         self.rep_files = [name for name in self.files if "pharmaReps" in name]
@@ -135,7 +137,8 @@ class PlainLoad:
     def staged_products(self):
         staged = []
         for name in self.accepted(self.txn_files):
-            tags = (tag for r in records(self.files[name], "txn") for tag in r.findall("sale/product"))
+            txns = records(self.files[name], "txn")
+            tags = (tag for txn in txns for tag in txn.findall("sale/product"))
             staged += dict.fromkeys(map(text_of, tags))
         return staged
 

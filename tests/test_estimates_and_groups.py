@@ -13,7 +13,8 @@ from tests.helpers.compare import assert_same_rows, sql_over
 from tests.helpers.graphs import lowest_reachable, within_one_edit
 
 STRATA = """
-    SELECT sale_id, territory, coalesce(year(sale_date), 0) AS sale_year, total_amount::DOUBLE AS amount,
+    SELECT sale_id, territory, coalesce(year(sale_date), 0) AS sale_year,
+           total_amount::DOUBLE AS amount,
            count(*) OVER stratum AS size, row_number() OVER (stratum ORDER BY sale_id) AS place
     FROM wh_sales JOIN wh_reps USING (rep_id)
     WINDOW stratum AS (PARTITION BY territory, year(sale_date))
@@ -36,13 +37,16 @@ def test_customer_reach(spark, data_dir):
         GROUP BY product_id, ROLLUP (y, q)
     """)
     true = {row[:5]: row[5] for row in exact.fetchall()}
-    estimated = {row[:5]: row[5] for row in analysis.approx_customer_reach(spark, data_dir).collect()}
+    found = analysis.approx_customer_reach(spark, data_dir).collect()
+    estimated = {row[:5]: row[5] for row in found}
     assert estimated.keys() == true.keys()
     assert all(abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in true.items())
 
 
 def test_amount_quantiles(spark, data_dir):
-    listed = f"SELECT territory, sale_year, list(amount ORDER BY amount) FROM ({STRATA}) GROUP BY ALL"
+    listed = f"""
+        SELECT territory, sale_year, list(amount ORDER BY amount) FROM ({STRATA}) GROUP BY ALL
+    """
     groups = {row[:2]: row[2] for row in sql_over(data_dir).sql(listed).fetchall()}
     found = analysis.approx_amount_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.sale_count for row in found} == {k: len(v) for k, v in groups.items()}
@@ -108,7 +112,8 @@ def test_account_teams(spark, data_dir):
     """)
     accounts = [row[0] for row in accounts.fetchall()]
     links = [pair for reps in accounts for pair in combinations(reps, 2)]
-    teams = lowest_reachable([row["rep_id"] for row in build.read_table(data_dir, "wh_reps")], links)
+    rep_ids = [row["rep_id"] for row in build.read_table(data_dir, "wh_reps")]
+    teams = lowest_reachable(rep_ids, links)
     served_by = [teams[reps[0]] for reps in accounts]
     expected = [
         (rep_id, team, list(teams.values()).count(team), served_by.count(team))

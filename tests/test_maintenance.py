@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import appends, cleaning, duplicates, facts, ingest, rep_changes, reports
 from tallyhouse.plans.quality import reconcile
+from tallyhouse.plans.refresh import apply_delivery, merge_into_facts
 from tallyhouse.queries.support import stored_copy
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import raw_feed_txns
 from tallyhouse.sources.store import Delivery, Update
-from tallyhouse.tables import CUSTOMERS, PRODUCT_FACTS, REP_FACTS, REPS, SALES, WAREHOUSE_TABLES
+from tallyhouse.tables import (
+    CUSTOMERS,
+    PRODUCT_FACTS,
+    PRODUCTS,
+    REP_FACTS,
+    REPS,
+    SALES,
+    WAREHOUSE_TABLES,
+)
 from tests.helpers import build, plain_load
 from tests.helpers.compare import assert_same_rows
 
@@ -33,18 +42,32 @@ def fail_on_append_to(monkeypatch, failing):
     monkeypatch.setattr(Update, "append", append_unless_failing)
 
 
+def assert_facts_match(store, warehouse):
+    assert_same_rows(store.read(PRODUCT_FACTS), facts.product_facts(warehouse))
+    assert_same_rows(store.read(REP_FACTS), facts.rep_facts(warehouse))
+
+
+def test_a_whole_delivery_is_one_commit_that_keeps_the_facts_true(data):
+    store = stored_copy(data, *WAREHOUSE_TABLES)
+    facts.build_facts(data.warehouse, store)
+    store.apply(MARCH, apply_delivery, data.txn_records, data.rep_records)
+    assert store.snapshot().version == 3
+    assert_facts_match(store, store.snapshot().warehouse())
+    added = store.read(SALES).exceptAll(data.sales)
+    assert added.join(store.read(CUSTOMERS), "customer_id").count() == added.count() > 0
+
+
 def test_merged_facts_equal_a_rebuild_after_the_append(data, store):
     facts.build_facts(data.warehouse, store)
     without_sales = data.warehouse._replace(sales=None)
     for _ in range(2):
-        facts.merge_delivery(without_sales, store, data.txn_records, MARCH)
+        store.apply(MARCH, merge_into_facts, without_sales, data.txn_records)
 
     warehouse = stored_copy(data, *WAREHOUSE_TABLES)
-    added = appends.append_sales(warehouse, data.txn_records, MARCH)
-    assert appends.append_sales(warehouse, data.txn_records, MARCH).isEmpty()
+    added = warehouse.apply(MARCH, appends.append_sales, data.txn_records)
+    assert warehouse.apply(MARCH, appends.append_sales, data.txn_records) is None
     assert_same_rows(warehouse.read(SALES), data.sales.union(added))
-    assert_same_rows(store.read(PRODUCT_FACTS), facts.product_facts(warehouse.snapshot().warehouse()))
-    assert_same_rows(store.read(REP_FACTS), facts.rep_facts(warehouse.snapshot().warehouse()))
+    assert_facts_match(store, warehouse.snapshot().warehouse())
     for target in (store, warehouse):
         quarantined = target.read(cleaning.QUARANTINED_TXNS)
         assert quarantined.count() + added.count() == data.txn_records.count()
@@ -54,22 +77,23 @@ def test_a_failed_append_adds_nothing(data, monkeypatch):
     store = stored_copy(data, *WAREHOUSE_TABLES)
     fail_on_append_to(monkeypatch, cleaning.QUARANTINED_TXNS)
     with pytest.raises(OSError, match="made to fail"):
-        appends.append_sales(store, data.txn_records, MARCH)
+        store.apply(MARCH, appends.append_sales, data.txn_records)
     assert_same_rows(store.read(SALES), data.sales)
     assert not store.has_applied(MARCH)
 
 
-@pytest.mark.parametrize("append", [appends.append_products, appends.append_customers])
-def test_names_are_numbered_from_one_and_added_once(data, store, append):
+@pytest.mark.parametrize("table", [PRODUCTS, CUSTOMERS], ids=lambda table: table.name)
+def test_names_are_numbered_from_one_and_added_once(data, store, table):
     txns = raw_feed_txns(data.txn_records)
-    assert min(row[0] for row in append(store, txns).collect()) == 1
-    assert append(store, txns).isEmpty()
+    added = store.apply(MARCH, appends.append_unknown, table, txns)
+    assert min(row[0] for row in added.collect()) == 1
+    assert store.apply(Delivery("resent"), appends.append_unknown, table, txns).isEmpty()
 
 
 def test_an_upsert_quarantines_once(data, odd_dir):
     store = stored_copy(data, REPS)
     for _ in range(2):
-        rep_changes.upsert_reps(store, data.rep_records, MARCH)
+        store.apply(MARCH, rep_changes.upsert_reps, data.rep_records)
     unusable = [
         (row["source_file"], row["record_no"])
         for row in build.read_table(odd_dir, "rep_records")

@@ -86,7 +86,7 @@ def test_offers_are_new_ranked_and_the_same_in_blocks(spark, odd_dir):
     offers = recommend(warehouse, 2024).orderBy("offer_rank").collect()
     for customer, products in past.items():
         own = [row for row in offers if row.customer_id == customer]
-        assert [row.offer_rank for row in own] == list(range(1, min(5, len(catalog - products)) + 1))
+        assert [row.offer_rank for row in own] == [1, 2, 3, 4, 5][: len(catalog - products)]
         assert len({row.product_id for row in own} & (catalog - products)) == len(own)
         assert [row.score for row in own] == sorted((row.score for row in own), reverse=True)
     assert_same_rows(recommend(warehouse, 2024, max_cells=3 * len(catalog)), offers)
@@ -138,7 +138,8 @@ def test_segments_do_not_depend_on_row_order(spark, as_if_large, odd_dir):
 
 def test_estimated_totals_are_close_to_stated_ones(spark, large_dir):
     totals = predictions.estimate_txn_totals(spark, large_dir).where("stated_total != 0")
-    assert totals.agg(F.median(F.abs(totals.estimated_total / totals.stated_total - 1))).first()[0] < 0.035
+    error = F.abs(totals.estimated_total / totals.stated_total - 1)
+    assert totals.agg(F.median(error)).first()[0] < 0.035
 
 
 def test_every_known_product_gets_an_estimate_that_ignores_the_stated_total(spark, odd_dir):

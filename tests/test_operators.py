@@ -27,7 +27,7 @@ def skewed(spark):
     """Half of the rows have key 0, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 37)
     value = F.pmod(F.xxhash64("id"), F.lit(500)) - 100
-    return spark.range(0, 20_000, numPartitions=5).select("id", key.alias("key"), value.alias("value"))
+    return spark.range(0, 20_000, numPartitions=5).withColumns({"key": key, "value": value})
 
 
 def largest_share(rows):

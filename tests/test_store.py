@@ -1,10 +1,8 @@
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.operators.merging import upserted
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Delivery, Store
@@ -60,7 +58,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(store, notes):
     store.publish({YEARLY: notes((1, "kept"), (11, "old"))})
     kept, _ = store.snapshot().folders(YEARLY)
     with store.update() as update:
-        update.merge(YEARLY, notes((11, "new"), (3, "added")), partial(upserted, key=YEARLY.key))
+        update.upsert(YEARLY, notes((11, "new"), (3, "added")))
     assert_same_rows(store.read(YEARLY), [(1, "kept"), (11, "new"), (3, "added")])
     assert kept in store.snapshot().folders(YEARLY)
     assert store.obsolete_folders(YEARLY) == []

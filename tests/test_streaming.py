@@ -45,7 +45,8 @@ def hires(spark, tmp_path):
 
 @pytest.fixture
 def reps(spark):
-    return spark.createDataFrame([(n, f"Rep{n}", None, "North", 0.1) for n in range(1, 7)], REPS.schema)
+    rows = [(n, f"Rep{n}", None, "North", 0.1) for n in range(1, 7)]
+    return spark.createDataFrame(rows, REPS.schema)
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -63,7 +64,8 @@ def test_a_batch_cut_short_counts_once(txns, reps, store, monkeypatch, stateful,
             publish(update, delivery)
         raise OSError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+    failure = pytest.raises(StreamingQueryException, match="made to fail")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(Update, "_publish", publish_and_fail)
         catch_up(job(txns.deliver(txn_record(position=1))))
     catch_up(job(txns.deliver(txn_record(position=2))))
@@ -74,7 +76,8 @@ def test_a_batch_cut_short_counts_once(txns, reps, store, monkeypatch, stateful,
 def test_a_return_moves_a_name_off_the_leaderboard(txns, reps, store):
     def leaders(*rows):
         catch_up(aggregates.keep_leaderboard(txns.deliver(*rows), reps, store))
-        return [row.rep_name for row in store.read(aggregates.LEADERBOARD).sort("sales_rank").collect()]
+        board = store.read(aggregates.LEADERBOARD).orderBy("sales_rank")
+        return [row.rep_name for row in board.collect()]
 
     sales = [txn_record(rep_id=str(n), total=str(n)) for n in range(1, 7)]
     assert leaders(*sales) == ["Rep6", "Rep5", "Rep4", "Rep3", "Rep2"]

@@ -103,6 +103,10 @@ def test_sales(spark, as_if_large, data_dir, plain):
     assert_same_rows(loading.load_warehouse(spark, data_dir), warehouse_sales(plain))
 
 
+def test_sales_without_a_folder(spark, data_dir, plain):
+    assert_same_rows(loading.load_warehouse_from_archive(spark, data_dir), warehouse_sales(plain))
+
+
 def test_sales_of_a_full_archive(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_same_rows(loading.load_warehouse(spark, data_dir), warehouse_sales(PlainLoad(data_dir)))
@@ -158,7 +162,8 @@ def test_appended_rep_files(spark, data_dir, plain):
 
 
 def test_appended_products(spark, data_dir, plain):
-    expected = enumerate(plain.staged_products(), highest(data_dir, "wh_products", "product_id") + 1)
+    first = highest(data_dir, "wh_products", "product_id") + 1
+    expected = enumerate(plain.staged_products(), first)
     assert_same_rows(load_steps.write_products(spark, data_dir), expected)
 
 
