@@ -20,6 +20,7 @@ from tallyhouse.plans.screening import OK, REJECTED_FILES, validate_inbox
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.scratch import materialize
 from tallyhouse.session import build_session
+from tallyhouse.sources.archive import pack
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.store import Store
@@ -37,6 +38,10 @@ def _inbox_options(args: argparse.Namespace) -> dict:
     return {name: getattr(args, name) for name in ("rep_marker", "sales_marker", "any_depth")}
 
 
+def _load_options(args: argparse.Namespace) -> dict:
+    return {"strict": args.strict, "archived": args.archived, **_inbox_options(args)}
+
+
 def _database(args: argparse.Namespace) -> Database:
     properties = json.loads(Path(args.connection).read_text())
     return Database(build_session(), properties.pop("url"), properties)
@@ -53,9 +58,7 @@ def _validate(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Stage one: refresh the warehouse from the inbox."""
-    loaded = stages.load(
-        build_session(), args.inbox, args.warehouse, strict=args.strict, **_inbox_options(args)
-    )
+    loaded = stages.load(build_session(), args.inbox, args.warehouse, **_load_options(args))
     _show(quality.row_counts(loaded, [*WAREHOUSE_TABLES, REJECTED_FILES]))
 
 
@@ -73,18 +76,21 @@ def _reports(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run all three stages."""
-    published = stages.run_all(
-        build_session(), args.inbox, args.output, strict=args.strict, **_inbox_options(args)
-    )
+    published = stages.run_all(build_session(), args.inbox, args.output, **_load_options(args))
     _show(published.read(reports.TOP_REPS).orderBy(*reports.TOP_REPS.key))
 
 
+def _pack(args: argparse.Namespace) -> None:
+    """Copy the inbox's files into a table, which loads without being listed."""
+    pack(Inbox(build_session(), args.inbox)).write.parquet(args.archive)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Load the sales files that the store's ledger lacks."""
     spark = build_session()
     inbox, store = Inbox(spark, args.inbox, **_inbox_options(args)), Store(spark, args.store)
     if args.watch:
-        ingest_xml(inbox, store).trigger(processingTime="1 minute").start().awaitTermination()
+        ingest_xml(inbox, store).start().awaitTermination()
     else:
         print(f"{ingest_pending_files(inbox, store)} new file(s).")
 
@@ -119,6 +125,7 @@ def _query(args: argparse.Namespace) -> None:
 
 _ARGUMENTS = {
     "inbox": {"help": "folder of XML files"},
+    "archive": {"help": "new Parquet folder for the documents"},
     "warehouse": {"help": "location of the warehouse"},
     "facts": {"help": "location of the fact tables"},
     "reports": {"help": "location of the reports"},
@@ -130,6 +137,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--prefix": {"help": "what the database's table names start with", "default": ""},
     "--strict": {"help": "change nothing if any file is faulty", "action": "store_true"},
+    "--archived": {"help": "the inbox is a table made by 'pack'", "action": "store_true"},
     "--watch": {"help": "keep running, and load files as they arrive", "action": "store_true"},
     "--any-depth": {"help": "find fields however they are nested", "action": "store_true"},
     "--rep-marker": {"help": "what the names of rep files contain", "default": Inbox.rep_marker},
@@ -140,10 +148,11 @@ _INBOX = ("inbox", "--rep-marker", "--sales-marker", "--any-depth")
 
 _COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     _validate: _INBOX,
-    _load: (*_INBOX, "warehouse", "--strict"),
+    _load: (*_INBOX, "warehouse", "--strict", "--archived"),
     _facts: ("warehouse", "facts"),
     _reports: ("facts", "reports"),
-    _run: (*_INBOX, "output", "--strict"),
+    _run: (*_INBOX, "output", "--strict", "--archived"),
+    _pack: ("inbox", "archive"),
     _ingest: (*_INBOX, "store", "--watch"),
     _import: ("connection", "warehouse", "--prefix"),
     _publish: ("facts", "connection"),

@@ -22,7 +22,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def unit_price() -> Column:
     """A sale's amount per unit, in whole cents; halves go away from zero."""
-    return (F.col("total_amount") / F.col("quantity")).cast(MONEY).alias("unit_price")
+    return F.try_divide("total_amount", "quantity").cast(MONEY).alias("unit_price")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -21,12 +21,14 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``dimension`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null
     matches null. A dimension within the session's broadcast threshold is broadcast. Any other
-    is joined by a shuffle in which each hot key is salted over several tasks.
+    is joined by a shuffle in which each hot key is salted over several tasks. Hot keys are
+    found in a sample of ``rows``, or of ``sample_from`` if a cheaper table has the same ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else _join
@@ -37,7 +39,7 @@ def lookup(
     if _estimated_bytes(dimension) <= threshold:
         return join(rows, F.broadcast(dimension), keys, how)
 
-    salts = F.broadcast(_salts_of_hot_keys(rows, keys))
+    salts = F.broadcast(_salts_of_hot_keys(rows if sample_from is None else sample_from, keys))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salt_count = F.coalesce("_salts", F.lit(1))
 

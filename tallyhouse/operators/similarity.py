@@ -75,9 +75,14 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
     parts = lookup(_shared_parts(members), leaders, "set_id")
     pairs = materialize(_similar_by_parts(parts, threshold).unionByName(identical))
-    for side in ("a", "b"):
-        copies = sets.select(F.col("leader").alias(side), F.col("set_id").alias(f"copy_{side}"))
-        pairs = lookup(pairs, copies, side)
+
+    def copies(side: str) -> DataFrame:
+        return sets.select(F.col("leader").alias(side), F.col("set_id").alias(f"copy_{side}"))
+
+    # Every two copies of a set are a row of the result; many tasks share the writing of those.
+    pairs = lookup(pairs, copies("a"), "a")
+    pairs = pairs.repartition(shuffle_partitions(members.sparkSession), "copy_a")
+    pairs = lookup(pairs, copies("b"), "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
         F.least("copy_a", "copy_b").alias("set_a"),
         F.greatest("copy_a", "copy_b").alias("set_b"),

@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import sums
 
 
-def as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+def as_of(rows: DataFrame, states: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """Give each row the latest of its key's ``states`` dated on or before its day.
 
-    ``states`` has one row per key and day. Rows that precede their key's first state are dropped.
+    ``states`` has one row per key and day. The matched one's day is added as ``state_day``;
+    like its other columns, that is null for a row that precedes them all.
     """
-    values = F.struct(*(name for name in states.columns if name not in (key, day)))
+    others = (name for name in states.columns if name not in (*key, day))
+    state = F.struct(F.col(day).alias("state_day"), *others)
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        states.select(key, day, values.alias("_state"), F.lit(False).alias("_is_row")),
+        states.select(*key, day, state.alias("_state"), F.lit(False).alias("_is_row")),
         allowMissingColumns=True,
     )
-    in_order = Window.partitionBy(key).orderBy(day, "_is_row")
+    in_order = Window.partitionBy(*key).orderBy(day, "_is_row")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     filled = timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-    matched = filled.where(F.col("_is_row") & F.col("_state").isNotNull())
-    return matched.select(*rows.columns, "_state.*")
+    return filled.where("_is_row").select(*rows.columns, "_state.*")
 
 
 def trailing_distinct_changes(

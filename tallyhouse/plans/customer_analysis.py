@@ -1,4 +1,4 @@
-"""Questions about customers: concentration, retention and reordering."""
+"""Questions about customers: concentration, retention, reordering and returns."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio, sums
 from tallyhouse.functions.periods import quarter_index, year_and_quarter
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows, running_totals
 from tallyhouse.operators.statistics import frequent_keys
+from tallyhouse.operators.timelines import as_of
 from tallyhouse.plans.selections import dated, orders, with_values
 from tallyhouse.scratch import materialize
 from tallyhouse.tables import Warehouse
@@ -75,6 +77,38 @@ def reorder_gaps(sales: DataFrame) -> DataFrame:
     )
 
 
+def traced_returns(sales: DataFrame) -> DataFrame:
+    """Each day's returns of a product by a customer, against the latest order up to that day.
+
+    The status is ``no_order`` if there is none, ``exceeds_order`` if more units came back than
+    that day's orders held, and otherwise ``covered``.
+    """
+    account = ["customer_id", "product_id"]
+    returned = (
+        with_values(sales, *account, "sale_date")
+        .where(F.col("quantity") < 0)
+        .groupBy(*account, "sale_date")
+        .agg(
+            (-F.sum("quantity")).alias("returned_units"),
+            (-F.sum("total_amount")).alias("refunded_amount"),
+        )
+    )
+    all_orders = orders(sales).select(*account, "sale_date", "quantity")
+    # Few accounts have returns, so only their orders are sorted.
+    ordered = (
+        lookup(all_orders, returned.select(account).distinct(), account, "left_semi")
+        .groupBy(*account, "sale_date")
+        .agg(F.sum("quantity").alias("ordered_units"))
+    )
+    status = (
+        F.when(F.col("state_day").isNull(), "no_order")
+        .when(F.col("returned_units") > F.col("ordered_units"), "exceeds_order")
+        .otherwise("covered")
+    )
+    traced = as_of(returned, ordered, account, "sale_date").withColumn("status", status)
+    return traced.withColumnsRenamed({"sale_date": "return_date", "state_day": "order_date"})
+
+
 def heavy_accounts(sales: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
     """The pairs of customer and product with at least ``share`` of all transactions.
 

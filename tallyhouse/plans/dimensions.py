@@ -73,6 +73,9 @@ def with_product_id(txns: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(txns, products, "product_name", "left")
 
 
-def with_customer_id(txns: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer_id(
+    txns: DataFrame, customers: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Look name and country up in deduplicated ``customers``; null matches null."""
-    return lookup(txns, customers, natural_key(CUSTOMERS), "left", null_safe=True)
+    names = natural_key(CUSTOMERS)
+    return lookup(txns, customers, names, "left", null_safe=True, sample_from=sample_from)

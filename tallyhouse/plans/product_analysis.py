@@ -100,6 +100,35 @@ def quarterly_growth(product_facts: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(product_facts: DataFrame) -> DataFrame:
+    """Split each product's change in amount from one year to the next into volume and price.
+
+    ``volume_effect`` values the change in units at the earlier year's average price, and
+    ``price_effect`` is the rest. Both years must have net units above 0.
+    """
+    years = (
+        product_facts.where(F.col("quarter") != UNKNOWN_QUARTER)
+        .groupBy("product_id", "product_name", "sale_year")
+        .agg(
+            F.sum("total_amount_sold").alias("total_amount"),
+            F.sum("total_units_sold_per_region").alias("total_units"),
+        )
+        .where(F.col("total_units") > 0)
+    )
+    year_before = Window.partitionBy("product_id").orderBy("sale_year").rangeBetween(-1, -1)
+    amount, units = (F.max(name).over(year_before) for name in ("total_amount", "total_units"))
+    change = F.col("total_amount") - amount
+    volume_effect = (F.col("total_units") - units) * ratio(amount, units)
+    bridged = years.withColumns(
+        {
+            "amount_change": change,
+            "volume_effect": volume_effect,
+            "price_effect": change - volume_effect,
+        }
+    )
+    return with_values(bridged, "amount_change")
+
+
 def regional_favourites(product_facts: DataFrame, count: int = 10) -> DataFrame:
     """Each territory's ``count`` most sold products, by units.
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import reports
 from tallyhouse.plans.facts import rep_quarter_totals, totals_with_rep, with_rep
-from tallyhouse.plans.selections import dated, known
+from tallyhouse.plans.selections import dated
 from tallyhouse.scratch import materialize
 from tallyhouse.tables import Warehouse
 
@@ -115,6 +115,14 @@ def sales_trends(warehouse: Warehouse, min_quarters: int = 3) -> DataFrame:
     )
 
 
+def _placed(accounts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows of a known rep and a known customer, with the territory and the country."""
+    territories = warehouse.reps.select("rep_id", "territory")
+    countries = warehouse.customers.select("customer_id", "country")
+    accounts = lookup(accounts, territories, "rep_id", sample_from=warehouse.sales)
+    return lookup(accounts, countries, "customer_id", sample_from=warehouse.sales)
+
+
 def account_teams(warehouse: Warehouse) -> DataFrame:
     """The teams of reps that chains of shared customers tie together.
 
@@ -122,8 +130,7 @@ def account_teams(warehouse: Warehouse) -> DataFrame:
     as linking every two reps who share one.
     """
     accounts = warehouse.sales.select("rep_id", "customer_id").distinct()
-    accounts = known(known(accounts, warehouse.reps, "rep_id"), warehouse.customers, "customer_id")
-    accounts = materialize(accounts)
+    accounts = materialize(_placed(accounts, warehouse).select(*accounts.columns))
     leads = accounts.groupBy("customer_id").agg(F.min("rep_id").alias("lead_id"))
     links = lookup(accounts, leads, "customer_id").select("rep_id", "lead_id")
 
@@ -142,9 +149,8 @@ def territory_countries(warehouse: Warehouse) -> DataFrame:
     accounts = warehouse.sales.groupBy(sale_year(), "rep_id", "customer_id").agg(
         F.count("*").alias("sale_count"), *sums("total_amount")
     )
-    accounts = with_rep(accounts, warehouse.reps, "territory")
-    accounts = lookup(accounts, warehouse.customers.select("customer_id", "country"), "customer_id")
-    return accounts.groupBy("sale_year", "territory", "country").agg(
+    places = _placed(accounts, warehouse).groupBy("sale_year", "territory", "country")
+    return places.agg(
         *sums("sale_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("rep_id").alias("rep_count"),

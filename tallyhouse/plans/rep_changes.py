@@ -10,6 +10,7 @@ from tallyhouse.functions.periods import utc_date
 from tallyhouse.operators.ordering import latest_rows, number_rows, with_neighbour
 from tallyhouse.operators.timelines import as_of
 from tallyhouse.plans.cleaning import QUARANTINED_REPS, unloadable_reps
+from tallyhouse.plans.selections import with_values
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.records import ARRIVAL_ORDER, feed_reps, feed_sales
 from tallyhouse.sources.store import Update
@@ -80,7 +81,7 @@ def revenue_shifted_by_moves(txn_records: DataFrame, rep_records: DataFrame) ->
         .groupBy("rep_id", F.col("sale_date").alias("day"))
         .agg(F.count("*").alias("sale_count"), *sums("total_amount"))
     )
-    placed = as_of(daily_sales, territories, "rep_id", "day")
+    placed = with_values(as_of(daily_sales, territories, ["rep_id"], "day"), "state_day")
     moves = placed.groupBy("territory_then", "territory_now")
     return moves.agg(*sums("sale_count", "total_amount"))
 

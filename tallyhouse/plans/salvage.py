@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.ingest import INGESTED_SALES
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.records import only_records, typed_txns, xml_txns
 from tallyhouse.sources.xml import TXN_LAYOUT, ill_formed
 
@@ -21,18 +22,20 @@ _FRAGMENT = rf"(?s){_OPAQUE}|(<{_TXN}(?:[^<>]*/>|{_INSIDE_TXN}(?:</txn\s*>)?))"
 _BARE_AMPERSAND = rf"(?s)\G((?:[^&<]++|{_OPAQUE}|<|&#?\w+;)*+)&"
 
 
-def salvage_txns(documents: DataFrame) -> DataFrame:
+def salvage_txns(documents: DataFrame, *, spread: bool = False) -> DataFrame:
     """One typed row for each transaction of an ill-formed document that can still be read.
 
     The file is cut at its ``txn`` tags and each piece is parsed by itself, so damage costs only
     the transaction it lies in. ``record_no`` counts the lost ones too. A transaction that is
     cut off or wrongly closed is never guessed at; one whose only fault is a bare ``&`` is read
-    as if that were escaped, and marked ``repaired``.
+    as if that were escaped, and marked ``repaired``. ``spread`` shuffles the pieces first.
     """
     pieces = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_FRAGMENT))
     fragments = ill_formed(documents, TXN_LAYOUT).select(
         "source_file", F.posexplode(F.array_remove(pieces, "")).alias("index", "fragment")
     )
+    if spread:
+        fragments = fragments.repartition(shuffle_partitions(documents.sparkSession), "index")
     escaped = F.regexp_replace("fragment", _BARE_AMPERSAND, "$1&amp;")
     singles = fragments.select(
         "source_file",

@@ -22,6 +22,12 @@ def product_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(product_analysis.quarterly_growth(facts))
 
 
+def product_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's yearly growth came from volume, and how much from price."""
+    facts = product_facts(Dataset(spark, data_dir).warehouse)
+    return with_doubles(product_analysis.revenue_bridge(facts))
+
+
 def top_products_per_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's ten most sold products, and how much better they sell there."""
     return product_analysis.regional_favourites(product_facts(Dataset(spark, data_dir).warehouse))
@@ -98,6 +104,11 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_analysis.reorder_gaps(Dataset(spark, data_dir).sales)
 
 
+def trace_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return against the customer's latest order, to find refunds that no order covers."""
+    return with_doubles(customer_analysis.traced_returns(Dataset(spark, data_dir).sales))
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customer and product behind the most transactions, estimated in one pass."""
     return customer_analysis.heavy_accounts(Dataset(spark, data_dir).sales)

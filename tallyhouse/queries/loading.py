@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tallyhouse.queries.support import (
 )
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.archive import ArchivedInbox, archived_documents
+from tallyhouse.sources.archive import ArchivedInbox, read_archive
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import WAREHOUSE_PREFIX, Dataset
 from tallyhouse.sources.inbox import Inbox
@@ -72,15 +72,14 @@ def scan_reps_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_txns_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of all archived documents, however their fields are nested."""
-    documents = archived_documents(Dataset(spark, data_dir).xml_files)
-    txns = only_records(xml_txns(documents, any_depth=True))
+    read = partial(xml_txns, any_depth=True)
+    txns = only_records(read_archive(read, Dataset(spark, data_dir).xml_files))
     return txns.drop("currency", "product_names").withColumnRenamed("source_file", "file_path")
 
 
 def salvage_damaged_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that can still be read from ill-formed documents, for review."""
-    documents = archived_documents(Dataset(spark, data_dir).xml_files)
-    return with_doubles(salvage.salvage_txns(documents))
+    return with_doubles(read_archive(salvage.salvage_txns, Dataset(spark, data_dir).xml_files))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder, arrow_location
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.routing import XmlFiles
+from tallyhouse.sources.xml import read_evenly
 
 
 @dataclass(frozen=True)
@@ -27,16 +30,37 @@ class ArchivedInbox(XmlFiles):
     archive: DataFrame
 
     def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
-        in_subfolder = F.col("source_file").contains("/")
-        return read(archived_documents(self.archive).where(files & ~in_subfolder))
+        return read_archive(read, self.archive, files & ~F.col("source_file").contains("/"))
 
 
-def archived_documents(archive: DataFrame) -> DataFrame:
-    """The ``.xml`` entries, subfolders included, in the form that the XML readers take."""
+def read_archive(
+    read: Callable[..., DataFrame], archive: DataFrame, files: Column | None = None
+) -> DataFrame:
+    """Apply an XML reader to all ``.xml`` entries, or to those whose name meets ``files``."""
     documents = archive.where(F.col("file_path").endswith(".xml")).select(
-        F.col("file_path").alias("source_file"), F.col("xml_text").cast("binary").alias("content")
+        F.col("file_path").alias("source_file"),
+        F.octet_length("xml_text").alias("size_bytes"),
+        F.col("xml_text").cast("binary").alias("content"),
+    )
+    if files is not None:
+        documents = documents.where(files)
+    sizes = documents.select("size_bytes", F.spark_partition_id().alias("task"))
+    total, largest, tasks = sizes.agg(
+        or_zero(F.sum("size_bytes")), or_zero(F.max("size_bytes")), F.count_distinct("task")
+    ).first()
+
+    # XML compresses so well that a modest archive is too few splits to occupy all cores.
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if tasks < cores:
+        documents = documents.repartition(cores, "source_file")
+    return read_evenly(read, documents, total, largest)
+
+
+def pack(inbox: Inbox) -> DataFrame:
+    """An inbox's files as the rows of an archive. Their bytes are kept as they are."""
+    return inbox.documents().select(
+        F.col("source_file").alias("file_path"), F.col("content").cast("string").alias("xml_text")
     )
-    return _on_all_cores(documents, "source_file")
 
 
 def unpack(archive: DataFrame, folder: str | os.PathLike) -> int:
@@ -64,11 +88,3 @@ def unpack(archive: DataFrame, folder: str | os.PathLike) -> int:
 
     written = archive.select("file_path", "xml_text").mapInArrow(write_files, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
-
-
-def _on_all_cores(documents: DataFrame, key: str) -> DataFrame:
-    """XML compresses so well that an archive in few files would leave most cores idle."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) >= cores:
-        return documents
-    return documents.repartition(max(cores, documents.rdd.getNumPartitions()), key)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.filesystem import Folder, arrow_location, literal_path
 from tallyhouse.session import hand_over, sibling_session
 from tallyhouse.sources.routing import XmlFiles
+from tallyhouse.sources.xml import read_evenly
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,9 +23,6 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # several megabytes, there would be a task for every few dozen deliveries.
 _OPEN_COST_BYTES = 8 << 10
 
-# No file below this size is worth a shuffle of its records.
-_SPREAD_FROM_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class Inbox(XmlFiles):
@@ -37,6 +35,10 @@ class Inbox(XmlFiles):
         """``source_file`` and ``size_bytes`` of every file, without opening any."""
         return self._as_listing(self._sizes())
 
+    def documents(self) -> DataFrame:
+        """The listing, with each file's binary ``content``."""
+        return self._documents(self._sizes())
+
     def arriving_documents(self, files_per_batch: int) -> DataFrame:
         """The files as a stream of documents, apart from ``overlooked_documents``."""
         # A file keeps its age when it is moved in, and must be loaded however old it is.
@@ -54,19 +56,12 @@ class Inbox(XmlFiles):
 
     def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
         sizes = self._sizes()
-        documents = self._overlooked(sizes).unionByName(self._scan(lambda session: session.read))
-        documents = documents.where(files)
-
-        def records_of(chosen: DataFrame, spread: bool = False) -> DataFrame:
-            return read(chosen.drop("size_bytes"), spread=spread)
-
-        # A file larger than one core's share of the folder would hold up the whole scan.
-        share = max(sum(sizes.values()) // self._cores(), _SPREAD_FROM_BYTES)
-        if max(sizes.values(), default=0) <= share:
-            return records_of(documents)
-        oversized = F.col("size_bytes") > share
-        of_oversized = records_of(documents.where(oversized), spread=True)
-        return of_oversized.unionByName(records_of(documents.where(~oversized)))
+        documents = self._documents(sizes).where(files)
+        return read_evenly(read, documents, sum(sizes.values()), max(sizes.values(), default=0))
+
+    def _documents(self, sizes: dict[str, int]) -> DataFrame:
+        """A union belongs to the session of its left side, which here is the caller's."""
+        return self._overlooked(sizes).unionByName(self._scan(lambda session: session.read))
 
     def _scan(
         self, reader_of: Callable[[SparkSession], DataFrameReader | DataStreamReader]

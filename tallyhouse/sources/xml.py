@@ -12,6 +12,7 @@ documents are rows here, and each takes one of two routes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import permutations
 from xml.etree import ElementTree
@@ -20,7 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from tallyhouse.session import shuffle_partitions
+
+# No document below this size is worth a shuffle of its records.
+_SPREAD_FROM_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ def read_records(
         *kept, F.posexplode_outer(either).alias("position", "item")
     )
     if spread:
-        records = records.repartition("source_file", "position")
+        records = records.repartition(shuffle_partitions(records.sparkSession), "position")
     from_text = F.from_xml("item.text", layout.schema, {"ignoreSurroundingSpaces": "false"})
     return records.select(
         *kept,
@@ -77,6 +83,22 @@ def read_records(
     )
 
 
+def read_evenly(
+    read: Callable[..., DataFrame], documents: DataFrame, total_bytes: int, largest_bytes: int
+) -> DataFrame:
+    """Apply a reader to documents with ``size_bytes``, spreading those that would hold it up.
+
+    Those are the ones larger than one core's share of all.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    share = max(total_bytes // cores, _SPREAD_FROM_BYTES)
+    if largest_bytes <= share:
+        return read(documents.drop("size_bytes"))
+    oversized = F.col("size_bytes") > share
+    of_oversized = read(documents.where(oversized).drop("size_bytes"), spread=True)
+    return of_oversized.unionByName(read(documents.where(~oversized).drop("size_bytes")))
+
+
 def ill_formed(documents: DataFrame, layout: Layout) -> DataFrame:
     """The documents that are not well-formed XML."""
     routed = _routed(documents, layout, any_depth=False)
@@ -119,7 +141,7 @@ def _plain_pattern(layout: Layout, schema: StructType) -> str:
     return rf"\G(?:{start}|(?!\A))(?:{_SPACE}++|{_COMMENT})*+({record}|{end})"
 
 
-def _plain_element(tag: str, kind, record_tag: str) -> str:
+def _plain_element(tag: str, kind: DataType, record_tag: str) -> str:
     """Matches an element only in forms that ``from_xml`` reads exactly as ``kind``."""
     if not isinstance(kind, StructType):
         return rf"<{tag}(?:/>|>{_TEXT}</{tag}>)"
@@ -168,7 +190,7 @@ def _parse_strictly(content: Column, tag: str, schema: StructType, any_depth: bo
     return parse_irregular_xml(content)
 
 
-def _value_of(element: ElementTree.Element, kind, any_depth: bool, group: str = ""):
+def _value_of(element: ElementTree.Element, kind: DataType, any_depth: bool, group: str = ""):
     """An element's value, in the shape that ``from_xml`` gives to ``kind``."""
     if not isinstance(kind, StructType):
         return "".join(element.itertext())

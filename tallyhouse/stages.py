@@ -9,13 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.filesystem import literal_path
 from tallyhouse.plans import facts, reports
 from tallyhouse.plans.load import load_warehouse
+from tallyhouse.sources.archive import ArchivedInbox
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.tables import FACT_TABLES, SALES, WAREHOUSE_TABLES, Table, Warehouse
+from tallyhouse.tables import FACT_TABLES, SALES, WAREHOUSE_TABLES, XML_FILES, Table, Warehouse
 
 
 def load(
@@ -24,16 +26,24 @@ def load(
     warehouse_dir: str,
     *,
     strict: bool = False,
+    archived: bool = False,
     allow_empty: bool = False,
-    **inbox_options,
+    **routing,
 ) -> Snapshot:
-    """Refresh the warehouse from a folder of XML files. ``Inbox`` describes the other options.
+    """Refresh the warehouse from a folder of XML files, or from an ``archived`` table of them.
 
-    A folder without XML files would empty the warehouse, so it takes ``allow_empty``.
+    ``XmlFiles`` describes the ``routing`` options. An inbox without files would empty the
+    warehouse, so that takes ``allow_empty``.
     """
-    inbox, store = Inbox(spark, inbox_dir, **inbox_options), Store(spark, warehouse_dir)
-    if not allow_empty and inbox.listing().isEmpty():
+    if archived:
+        files = spark.read.schema(XML_FILES.schema).parquet(literal_path(inbox_dir))
+        inbox = ArchivedInbox(files, **routing)
+    else:
+        inbox = Inbox(spark, inbox_dir, **routing)
+        files = inbox.listing()
+    if not allow_empty and files.isEmpty():
         raise FileNotFoundError(f"{inbox_dir} holds no .xml files")
+    store = Store(spark, warehouse_dir)
     load_warehouse(inbox, store, strict=strict)
     return store.snapshot()
 

@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.labels import rep_name
 from tallyhouse.functions.measures import sum_where, sums
@@ -22,7 +21,7 @@ from tallyhouse.plans import facts, reports
 from tallyhouse.plans.selections import dated, with_values
 from tallyhouse.sources.records import feed_sales
 from tallyhouse.sources.store import Store, Update
-from tallyhouse.streaming.sink import into_store
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import MONEY_SUM, Table
 
 LIVE_PRODUCT_FACTS = Table(
@@ -67,7 +66,7 @@ BUYING_SPELLS = Table(
 )
 
 
-def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) -> DataStreamWriter:
+def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) -> StreamJob:
     """Add each batch to quarterly facts by product name, which need not be in the warehouse."""
 
     def add(update: Update, sales: DataFrame) -> None:
@@ -76,10 +75,10 @@ def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) ->
 
     needed = ["product_name", "rep_id", "sale_date", "quantity", "total_amount"]
     sales = feed_sales(txn_records).select(needed)
-    return into_store(sales, store, "keep_product_facts", add)
+    return StreamJob("keep_product_facts", sales, store, add)
 
 
-def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> DataStreamWriter:
+def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> StreamJob:
     """Publish each year's best reps after every batch.
 
     Returns can push a name off the list, so every name's total is kept beside it.
@@ -93,12 +92,12 @@ def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> D
         update.replace(LEADERBOARD, reports.top_reps(update.read(LIVE_REP_SALES)))
 
     sales = feed_sales(txn_records).select("rep_id", sale_year(), "total_amount")
-    return into_store(sales, store, "keep_leaderboard", rank)
+    return StreamJob("keep_leaderboard", sales, store, rank)
 
 
 def keep_daily_sales(
     txn_records: DataFrame, store: Store, late_after_days: int = 30
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep each day's sales, and the part of them that arrived over ``late_after_days`` later."""
     delay = F.datediff(utc_date("arrived_at"), "sale_date")
     is_late = delay > late_after_days
@@ -113,14 +112,17 @@ def keep_daily_sales(
             F.max(delay).alias("max_delay_days"),
         )
     )
-    return into_store(
-        days, store, "keep_daily_sales", lambda update, rows: update.upsert(DAILY_SALES, rows)
-    )
+
+    def upsert(update: Update, changed: DataFrame) -> None:
+        update.upsert(DAILY_SALES, changed)
+
+    # The state is one row per day, on a cluster of any size.
+    return StreamJob("keep_daily_sales", days, store, upsert, state_partitions=4)
 
 
 def keep_buying_spells(
     txn_records: DataFrame, store: Store, max_gap_days: int = 30
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep each customer's runs of sales that are at most ``max_gap_days`` apart.
 
     Each day of a batch is a spell of its own, which may extend or join the stored ones.
@@ -140,4 +142,4 @@ def keep_buying_spells(
 
     sales = with_values(feed_sales(txn_records), "customer_name", "sale_date")
     sales = sales.select(*customer, "sale_date", "total_amount")
-    return into_store(sales, store, "keep_buying_spells", extend)
+    return StreamJob("keep_buying_spells", sales, store, extend)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.periods import utc_date
 from tallyhouse.operators.joins import lookup
@@ -16,7 +15,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import LOAD_ORDER, feed_reps, feed_txns, xml_txns
 from tallyhouse.sources.store import Snapshot, Store, Update
-from tallyhouse.streaming.sink import into_store
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import REPS, TXN_RECORDS, Table
 
 UNIQUE_RECORDS = Table(
@@ -34,7 +33,7 @@ ANNOUNCED_REPS = Table(
 )
 
 
-def ingest_xml(inbox: Inbox, store: Store, files_per_batch: int = 100_000) -> DataStreamWriter:
+def ingest_xml(inbox: Inbox, store: Store, files_per_batch: int = 100_000) -> StreamJob:
     """Load each arriving sales file once. A faulty one is entered in the ledger and passed over."""
 
     def load(update: Update, documents: DataFrame) -> None:
@@ -42,10 +41,10 @@ def ingest_xml(inbox: Inbox, store: Store, files_per_batch: int = 100_000) -> Da
         ingest_files(update, xml_txns(documents.unionByName(overlooked), any_depth=inbox.any_depth))
 
     arriving = inbox.arriving_documents(files_per_batch).where(inbox.feeds_sales)
-    return into_store(arriving, store, "ingest_xml", load)
+    return StreamJob("ingest_xml", arriving, store, load)
 
 
-def store_records_once(txn_records: DataFrame, store: Store) -> DataStreamWriter:
+def store_records_once(txn_records: DataFrame, store: Store) -> StreamJob:
     """Append each feed record once, however late it is delivered again.
 
     The stored table is the only memory, so there is no state to outgrow. A redelivery is an
@@ -60,7 +59,7 @@ def store_records_once(txn_records: DataFrame, store: Store) -> DataStreamWriter
 
     day = utc_date("arrived_at")
     by_month = txn_records.withColumn("arrival_month", F.year(day) * 100 + F.month(day))
-    return into_store(by_month, store, "store_records_once", append_new)
+    return StreamJob("store_records_once", by_month, store, append_new)
 
 
 def delivery_gaps(unique_records: DataFrame) -> DataFrame:
@@ -75,17 +74,24 @@ def delivery_gaps(unique_records: DataFrame) -> DataFrame:
     )
 
 
-def keep_current_reps(rep_records: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep each rep's latest record; an older one that arrives later never replaces it."""
-    latest = latest_reps(rep_records).withColumnRenamed("arrived_at", "updated_at")
-    return into_store(
-        latest, store, "keep_current_reps", lambda update, rows: update.upsert(CURRENT_REPS, rows)
-    )
+def keep_current_reps(
+    rep_records: DataFrame, store: Store, state_partitions: int | None = None
+) -> StreamJob:
+    """Keep each rep's latest record; an older one that arrives later never replaces it.
+
+    The state is one row per rep, by default in as many partitions as there are cores.
+    """
+
+    def upsert(update: Update, changed: DataFrame) -> None:
+        update.upsert(CURRENT_REPS, changed.withColumnRenamed("arrived_at", "updated_at"))
+
+    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
+    return StreamJob("keep_current_reps", latest_reps(rep_records), store, upsert, partitions)
 
 
 def hold_for_unknown_reps(
     txn_records: DataFrame, rep_records: DataFrame, reps: DataFrame, store: Store
-) -> DataStreamWriter:
+) -> StreamJob:
     """Hold the transactions of reps that ``reps`` lacks, and note when each such rep is announced.
 
     Either feed may run arbitrarily late, so a join with a watermark would lose matches. Both
@@ -100,8 +106,8 @@ def hold_for_unknown_reps(
         unknown = orphans(batch, reps, "rep_id")
         key = list(HELD_TXNS.key)
         txns = unknown.where("is_txn").distinct().join(update.read(HELD_TXNS), key, "left_anti")
-        hires = unknown.where(~F.col("is_txn"))
-        announcements = hires.withColumnRenamed("arrived_at", "announced_at")
+        new_reps = unknown.where(~F.col("is_txn"))
+        announcements = new_reps.withColumnRenamed("arrived_at", "announced_at")
         side_by_side(
             update.spark,
             lambda: update.append(HELD_TXNS, txns),
@@ -111,7 +117,7 @@ def hold_for_unknown_reps(
     txns = HELD_TXNS.conform(feed_txns(txn_records)).withColumn("is_txn", F.lit(True))
     hires = feed_reps(rep_records).select("rep_id", "arrived_at", F.lit(False).alias("is_txn"))
     both = with_values(txns.unionByName(hires, allowMissingColumns=True), "rep_id")
-    return into_store(both, store, "hold_for_unknown_reps", hold)
+    return StreamJob("hold_for_unknown_reps", both, store, hold)
 
 
 def held_txn_status(snapshot: Snapshot, max_wait_hours: int = 720) -> DataFrame:

@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.filesystem import Folder, literal_path
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.archive import unpack
 from tallyhouse.sources.inbox import Inbox
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import Table
 
 # The parts of the history that arrive before each start of the job.
@@ -31,12 +31,7 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(literal_path(folder))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a job, let it work through all that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., DataStreamWriter]) -> None:
+def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., StreamJob]) -> None:
     """Deliver all rows of ``feeds`` to ``job``, which is given one stream per feed."""
     spark = next(iter(feeds.values())).sparkSession
     root = Folder(spark, scratch_folder(spark, "replay"))
@@ -54,14 +49,14 @@ def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., DataStream
         return read_feed(spark, table, root / arrived, files_per_part)
 
     for parts in _RUNS:
-        catch_up(job(*(deliver(table, parts) for table in feeds)))
+        job(*(deliver(table, parts) for table in feeds)).catch_up()
 
 
-def replay_files(archive: DataFrame, job: Callable[[Inbox, int], DataStreamWriter]) -> None:
+def replay_files(archive: DataFrame, job: Callable[[Inbox, int], StreamJob]) -> None:
     """Deliver all archived documents to ``job``, which is given an inbox and a batch size."""
     spark = archive.sparkSession
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
     part = F.pmod(F.xxhash64("file_path"), F.lit(_PARTS))
     for parts in _RUNS:
         arrived = unpack(archive.where(part.isin(*parts)), inbox.folder)
-        catch_up(job(inbox, arrived // len(parts) + 1))
+        job(inbox, arrived // len(parts) + 1).catch_up()

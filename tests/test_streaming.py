@@ -13,7 +13,7 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.store import Update
 from tallyhouse.streaming import aggregates, intake
-from tallyhouse.streaming.replay import catch_up, read_feed, replay_feeds
+from tallyhouse.streaming.replay import read_feed, replay_feeds
 from tallyhouse.tables import REP_RECORDS, REPS, TXN_RECORDS
 from tests.helpers import build
 from tests.helpers.build import NOON, rep_record, txn_record
@@ -67,15 +67,15 @@ def test_a_batch_cut_short_counts_once(txns, reps, store, monkeypatch, stateful,
     failure = pytest.raises(StreamingQueryException, match="made to fail")
     with monkeypatch.context() as patch, failure:
         patch.setattr(Update, "_publish", publish_and_fail)
-        catch_up(job(txns.deliver(txn_record(position=1))))
-    catch_up(job(txns.deliver(txn_record(position=2))))
+        job(txns.deliver(txn_record(position=1))).catch_up()
+    job(txns.deliver(txn_record(position=2))).catch_up()
     table = aggregates.DAILY_SALES if stateful else aggregates.LIVE_PRODUCT_FACTS
     assert_same_rows(store.read(table).select("sale_count"), [(2,)])
 
 
 def test_a_return_moves_a_name_off_the_leaderboard(txns, reps, store):
     def leaders(*rows):
-        catch_up(aggregates.keep_leaderboard(txns.deliver(*rows), reps, store))
+        aggregates.keep_leaderboard(txns.deliver(*rows), reps, store).catch_up()
         board = store.read(aggregates.LEADERBOARD).orderBy("sales_rank")
         return [row.rep_name for row in board.collect()]
 
@@ -87,7 +87,7 @@ def test_a_return_moves_a_name_off_the_leaderboard(txns, reps, store):
 def test_a_late_sale_joins_two_spells(txns, store):
     def spells(*dates):
         stream = txns.deliver(*(txn_record(date=text, country=None) for text in dates))
-        catch_up(aggregates.keep_buying_spells(stream, store))
+        aggregates.keep_buying_spells(stream, store).catch_up()
         return store.read(aggregates.BUYING_SPELLS).select("first_date", "last_date", "sale_count")
 
     first, last = date(2025, 1, 1), date(2025, 3, 2)
@@ -97,8 +97,8 @@ def test_a_late_sale_joins_two_spells(txns, store):
 
 def test_a_redelivery_is_recognized_after_a_restart(txns, store):
     old = txn_record(position=1, arrived=NOON - timedelta(days=400))
-    catch_up(intake.store_records_once(txns.deliver(old, old), store))
-    catch_up(intake.store_records_once(txns.deliver(txn_record(position=4), old), store))
+    intake.store_records_once(txns.deliver(old, old), store).catch_up()
+    intake.store_records_once(txns.deliver(txn_record(position=4), old), store).catch_up()
     gaps = intake.delivery_gaps(store.read(intake.UNIQUE_RECORDS))
     assert_same_rows(gaps.drop("last_arrived_at"), [("a.xml", 2, 1, 4, 2)])
 
@@ -106,13 +106,13 @@ def test_a_redelivery_is_recognized_after_a_restart(txns, store):
 def test_an_older_rep_record_does_not_replace_a_newer_one(hires, store):
     for arrived, territory in ((NOON, "newer"), (NOON - timedelta(hours=1), "older")):
         stream = hires.deliver(rep_record(territory, arrived=arrived, territory=territory))
-        catch_up(intake.keep_current_reps(stream, store))
+        intake.keep_current_reps(stream, store).catch_up()
     assert_same_rows(store.read(intake.CURRENT_REPS).select("territory"), [("newer",)])
 
 
 def test_a_held_transaction_is_released_after_a_restart(txns, hires, reps, store):
     def statuses():
-        catch_up(intake.hold_for_unknown_reps(txns.stream, hires.stream, reps, store))
+        intake.hold_for_unknown_reps(txns.stream, hires.stream, reps, store).catch_up()
         return intake.held_txn_status(store.snapshot()).select("rep_id", "status")
 
     txns.deliver(*(txn_record(position=n, rep_id=str(n)) for n in (1, 7, 8)))
@@ -129,7 +129,7 @@ def test_faulty_files_are_recorded_and_the_stream_goes_on(spark, tmp_path, store
     # The first two files are damaged on purpose.
     for number, text in enumerate(["", "<txns>", build.txn_file(build.txn())]):
         folder = build.write_files(tmp_path / "inbox", {f"pharmaSalesTxn-{number}.xml": text})
-        catch_up(intake.ingest_xml(Inbox(spark, folder), store))
+        intake.ingest_xml(Inbox(spark, folder), store).catch_up()
     assert_same_rows(store.read(LEDGER).select("verdict"), zip(["ill_formed", "ill_formed", "ok"]))
     assert store.read(INGESTED_SALES).count() == 1
 

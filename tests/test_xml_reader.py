@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyhouse.plans.salvage import salvage_txns
-from tallyhouse.sources import inbox as inbox_module
-from tallyhouse.sources.archive import unpack
+from tallyhouse.sources.archive import ArchivedInbox, pack, unpack
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import only_records, xml_txns
 from tallyhouse.sources.xml import TXN_LAYOUT, _routed
@@ -96,14 +95,15 @@ def test_everyday_documents_stay_in_the_jvm(spark):
     assert_same_rows(routed.selectExpr("size(text)", "parsed IS NULL"), [(2, True), (20_000, True)])
 
 
-def test_an_oversized_file_is_spread_and_keeps_its_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inbox_module, "_SPREAD_FROM_BYTES", 1000)
-    monkeypatch.setattr(Inbox, "_cores", lambda _: 4)
+@pytest.mark.parametrize("archived", [False, True])
+def test_an_oversized_file_is_spread_and_keeps_its_order(spark, tmp_path, monkeypatch, archived):
+    monkeypatch.setattr("tallyhouse.sources.xml._SPREAD_FROM_BYTES", 1000)
     files = {
         "large.xml": build.txn_file(*(build.txn(number) for number in range(1, 201))),
         "small.xml": build.txn_file(build.txn(1)),
     }
-    txns = only_records(Inbox(spark, build.write_files(tmp_path, files)).txns())
+    inbox = Inbox(spark, build.write_files(tmp_path, files))
+    txns = only_records((ArchivedInbox(pack(inbox)) if archived else inbox).txns())
     expected = [("large.xml", number, str(number)) for number in range(1, 201)]
     assert "Exchange" in plan_of(txns)
     assert_same_rows(
@@ -123,7 +123,8 @@ def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     assert not (tmp_path / "out.xml").exists()
 
 
-def test_salvage_keeps_what_is_intact(spark):
+@pytest.mark.parametrize("spread", [False, True])
+def test_salvage_keeps_what_is_intact(spark, spread):
     one, two, three = (build.txn(number) for number in (1, 2, 3))
     whole = build.txn_file(one, two, three)
     with_ampersands = two.replace("Birch", "R & D &amp; <![CDATA[& ]]>Q&A")
@@ -136,7 +137,7 @@ def test_salvage_keeps_what_is_intact(spark):
         f"<txns>{one}<!-- {two}",
         "",
     ]
-    salvaged = salvage_txns(documents(spark, [text.encode() for text in contents]))
+    salvaged = salvage_txns(documents(spark, [text.encode() for text in contents]), spread=spread)
     intact = {"1": [1, 2, 3], "2": [1, 2], "3": [1, 3], "5": [1]}
     expected = [(file, n, n, "Birch", False) for file, numbers in intact.items() for n in numbers]
     assert_same_rows(
