@@ -59,7 +59,7 @@ def regional_totals(sales: DataFrame, reps: DataFrame, product: str) -> DataFram
 def product_facts(warehouse: Warehouse) -> DataFrame:
     """The region is the rep's territory, not the customer's country. Names join after summing."""
     totals = regional_totals(warehouse.sales, warehouse.reps, "product_id")
-    return PRODUCT_FACTS.conform(with_product(totals, warehouse.products))
+    return PRODUCT_FACTS.conform(totals.join(warehouse.products, "product_id"))
 
 
 def rep_quarter_totals(sales: DataFrame) -> DataFrame:

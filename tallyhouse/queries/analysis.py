@@ -110,5 +110,5 @@ def trace_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of customer and product behind the most transactions, estimated in one pass."""
+    """The pairs of customer and product behind the most transactions, with estimated counts."""
     return customer_analysis.heavy_accounts(Dataset(spark, data_dir).sales)

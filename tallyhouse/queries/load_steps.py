@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tallyhouse.plans.ingest import INGESTED_SALES
 from tallyhouse.plans.screening import screen_txns
 from tallyhouse.queries.support import new_store, restored_inbox, stored_copy, with_doubles
 from tallyhouse.sources import records
-from tallyhouse.sources.archive import read_archive
+from tallyhouse.sources.archive import ArchivedInbox
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.records import LOAD_ORDER, only_records
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, SALES, WAREHOUSE_TABLES, Table
@@ -51,9 +49,8 @@ def xml_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_first_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reps of all archived documents, taking each field's first tag at any depth."""
-    read = partial(records.xml_reps, any_depth=True)
-    return only_records(read_archive(read, Dataset(spark, data_dir).xml_files))
+    """The records of the rep files, taking each field's first tag at any depth."""
+    return only_records(ArchivedInbox(Dataset(spark, data_dir).xml_files, any_depth=True).reps())
 
 
 def scan_products_xml(spark: SparkSession, data_dir: str) -> DataFrame:

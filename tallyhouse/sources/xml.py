@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.plain_xml import plain_pattern
 
 # No document below this size is worth a shuffle of its records.
 _SPREAD_FROM_BYTES = 2 << 20
@@ -109,7 +109,8 @@ def _routed(documents: DataFrame, layout: Layout, any_depth: bool) -> DataFrame:
     """Add a plain document's records as ``text``, and any other's already ``parsed``."""
     schema = StructType.fromDDL(layout.schema)
     content = F.col("content")
-    pieces = F.regexp_extract_all(content.cast("string"), F.lit(_plain_pattern(layout, schema)))
+    pattern = plain_pattern(layout.root, layout.tag, schema)
+    pieces = F.regexp_extract_all(content.cast("string"), F.lit(pattern))
     plain = F.try_element_at("pieces", F.lit(-1)).eqNullSafe(f"</{layout.root}>")
     routed = documents.withColumn("pieces", pieces).withColumns(
         {
@@ -120,56 +121,6 @@ def _routed(documents: DataFrame, layout: Layout, any_depth: bool) -> DataFrame:
     return routed.withColumn("well_formed", plain | F.col("parsed").isNotNull())
 
 
-# The parts of a plain document. Each admits only what is certainly well-formed; whatever they
-# leave out, such as rare character numbers, is simply read by the strict parser.
-_SPACE = r"[ \t\r\n]"
-# Listed one by one, because Java tests single characters far faster than ranges.
-_CONTROLS = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\r\n")
-_FORBIDDEN = _CONTROLS + r"\x{FFFD}-\x{FFFF}"
-_ENTITY = r"&(?:amp|lt|gt|quot|apos|#(?:[1-9][0-9]{2,3}|[1-4][0-9]{4}|[1-9][0-9]{5}));"
-_TEXT = rf"(?:[^<>&{_FORBIDDEN}]++|{_ENTITY}|<!\[CDATA\[[^\]{_FORBIDDEN}]++\]\]>)*+"
-_QUOTED = rf"""(?:"[^"<&{_FORBIDDEN}]*+"|'[^'<&{_FORBIDDEN}]*+')"""
-_COMMENT = rf"<!--(?:-?[^\-{_FORBIDDEN}]++)*+-->"
-_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")?\?>'
-
-
-def _plain_pattern(layout: Layout, schema: StructType) -> str:
-    """Matches one record after another without gaps, and at last the root's end tag."""
-    start = rf"\A(?:{_DECLARATION})?{_SPACE}*+<{layout.root}>"
-    record = _plain_element(layout.tag, schema, layout.tag)
-    end = rf"</{layout.root}>(?={_SPACE}*+\z)"
-    return rf"\G(?:{start}|(?!\A))(?:{_SPACE}++|{_COMMENT})*+({record}|{end})"
-
-
-def _plain_element(tag: str, kind: DataType, record_tag: str) -> str:
-    """Matches an element only in forms that ``from_xml`` reads exactly as ``kind``."""
-    if not isinstance(kind, StructType):
-        return rf"<{tag}(?:/>|>{_TEXT}</{tag}>)"
-
-    names = [name[1:] for name in kind.names if name.startswith("_") and name != "_VALUE"]
-    attributes = "|".join(
-        "".join(f"(?: {name}={_QUOTED})?" for name in order) for order in permutations(names)
-    )
-    if "_VALUE" in kind.names:
-        # from_xml would drop a blank text that stands beside attributes.
-        return rf"<{tag}(?:{attributes})(?:/>|>(?=</|{_SPACE}*+[!-%'-;=-~]){_TEXT}</{tag}>)"
-
-    fields = [field for field in kind if isinstance(field.dataType, ArrayType)]
-    groups = [field for field in kind if isinstance(field.dataType, StructType)]
-    known = "|".join(_plain_element(f.name, f.dataType.elementType, record_tag) for f in fields)
-    reserved = "|".join([record_tag, *(field.name for field in fields + groups)])
-
-    def any_fields(label: str) -> str:
-        unknown = rf"<(?!(?:{reserved})>)(?<{label}>[a-z]++)>{_TEXT}</\k<{label}>>"
-        return rf"(?:{_SPACE}*+(?:{known}|{unknown}))*+{_SPACE}*+"
-
-    content = any_fields(f"in{tag}")
-    for group in groups:
-        element = _plain_element(group.name, group.dataType, record_tag)
-        content += f"(?:{element}{any_fields(f'after{group.name}')})?+"
-    return rf"<{tag}(?:{attributes})>{content}</{tag}>"
-
-
 def _parse_strictly(content: Column, tag: str, schema: StructType, any_depth: bool) -> Column:
     """The records of each document; null for a null or ill-formed one."""
     arrow_type = to_arrow_type(ArrayType(schema))

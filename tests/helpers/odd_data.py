@@ -42,8 +42,8 @@ JUNK_DATES = ["2/29/2025", "13/1/2025", "2025-03-04", "1/2/25", "1/1/0000", "",
 DATES = RECENT_DATES + DISTANT_DATES + JUNK_DATES
 
 
-def write(folder):
-    draw = random.Random(7)
+def write(folder, seed=7):
+    draw = random.Random(seed)
     return build.write_tables(
         folder,
         wh_products=list(zip(PRODUCT_IDS, PRODUCT_NAMES, strict=True)),
@@ -165,6 +165,7 @@ def _xml_files(draw):
         "pharmaReps-0.xml": reps("r5", "rep-new"),
         "pharmaReps-cut.xml": reps("r6")[:-5],
         "pharmaReps-for-pharmaSalesTxn.xml": reps("r5", "r6", "r7"),
+        "pharmaReps-nested.xml": reps("r30", "r31").replace("name>", "person>"),
         "pharmaReps-none.xml": "<salesteam/>",
         "pharmaSalesTxn-a.xml": sound,
         "Copy of pharmaSalesTxn-a.xml": sound,

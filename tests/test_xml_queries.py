@@ -74,7 +74,7 @@ def test_attributes(spark, data_dir, plain):
 def test_any_layout(spark, data_dir, plain):
     txns = plain.rows(plain.archive, "txn", lambda record: raw_txn(record, any_depth=True)[:-1])
     assert_same_rows(loading.extract_txns_any_layout(spark, data_dir), txns)
-    reps = plain.rows(plain.archive, "rep", partial(raw_rep, any_depth=True))
+    reps = plain.rows(plain.rep_files, "rep", partial(raw_rep, any_depth=True))
     assert_same_rows(load_steps.xml_first_text(spark, data_dir), reps)
 
 

@@ -53,6 +53,7 @@ UNUSUAL_DOCUMENTS = [
     EVERYDAY.encode() + b"junk",
     b"\n" + EVERYDAY.encode(),
     EVERYDAY.encode("utf-8-sig"),
+    EVERYDAY.replace("?>", " standalone='yes' ?><!-- export -->").encode(),
     EVERYDAY.replace("UTF-8", "UTF-16").encode("utf-16"),
     EVERYDAY.replace("UTF-8", "ISO-8859-1").replace("phone", "télé").encode("latin-1"),
     EVERYDAY.replace("phone", "télé").encode("latin-1"),
@@ -68,6 +69,27 @@ def mutations(text, count):
         yield (text[:at] + inserted + text[at + draw.choice([0, 1, 1, 7, 10_000]) :]).encode()
 
 
+def rearrangements(count):
+    """Well-formed records with all sorts of text, whose tags are not always in their place."""
+    draw = random.Random(2)
+    texts = ["a", " ", "\r\n", "&amp;", "&#133;", "<![CDATA[ ]]>", "\N{HERB}", "null", "b" * 9000]
+    places = {"txn": ["customer", "country", "sale"], "sale": ["date", "product", "qty", "total"]}
+    any_tag = [*places["txn"], *places["sale"], "txn", "remark"]
+
+    def text():
+        return "".join(draw.choices(texts, weights=[9] * 8 + [1], k=draw.randrange(4)))
+
+    def element(tag):
+        names = {"txn": ["txnID", "repID"], "total": ["currency"]}.get(tag, [])
+        values = ["", "1", " \t", "\N{HERB}\N{HERB}", None]
+        attributes = build.attributes(**{name: draw.choice(values) for name in names})
+        tags = draw.choices(places[tag] * 9 + any_tag, k=draw.randrange(5)) if tag in places else []
+        content = "".join(map(element, tags)) if tag in places else text()
+        return f"<{tag}{attributes.replace('&#9;', chr(9))}>{content}</{tag}>"
+
+    return [build.txn_file(element("txn")).encode() for _ in range(count)]
+
+
 def documents(spark, contents):
     rows = [(str(number), content) for number, content in enumerate(contents)]
     return spark.createDataFrame(rows, "source_file string, content binary")
@@ -79,6 +101,7 @@ def test_agrees_with_a_strict_parser(spark, any_depth):
         *(build.txn_file(record).encode() for record in UNUSUAL_RECORDS),
         *UNUSUAL_DOCUMENTS,
         *mutations(EVERYDAY, 3000),
+        *rearrangements(3000),
     ]
     expected = []
     for number, content in enumerate(contents):
