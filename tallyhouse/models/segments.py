@@ -41,7 +41,7 @@ def segment_customers(warehouse: Warehouse, segments: int = 5, seed: int = 0) ->
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     scales = [F.struct(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]
     count, *scales = habits.agg(F.count("*"), *scales).first()
-    if not count:
+    if not any(spread for _, spread in scales):
         return habits.withColumn("segment", F.lit(0))
     scaled = [
         (log - mean) / spread if spread else F.lit(0.0)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pytest
@@ -136,6 +137,19 @@ def test_segments_do_not_depend_on_row_order(spark, as_if_large, odd_dir):
     assert_same_rows(segment_customers(shuffled), segments)
 
 
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 5, 90], [1, 20, 400]])
+def test_few_different_customers_fill_few_segments(spark, tmp_path, amounts):
+    data_dir = build.write_tables(
+        tmp_path,
+        wh_customers=[(key, None, None) for key in range(len(amounts))],
+        wh_sales=[
+            (key, 1, 1, 1, key, date(2024, 1, 1), 1, amount) for key, amount in enumerate(amounts)
+        ],
+    )
+    found = predictions.customer_segments(spark, data_dir).select("total_amount", "segment")
+    assert_same_rows(found, [(amount, sorted(set(amounts)).index(amount)) for amount in amounts])
+
+
 def test_estimated_totals_are_close_to_stated_ones(spark, large_dir):
     totals = predictions.estimate_txn_totals(spark, large_dir).where("stated_total != 0")
     error = F.abs(totals.estimated_total / totals.stated_total - 1)
