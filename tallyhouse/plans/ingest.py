@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.screening import OK, VERDICT_COLUMNS, screen_txns
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import LOAD_ORDER
@@ -56,14 +56,14 @@ def ingest_files(update: Update, raw_txns: DataFrame) -> None:
 
 def ingest_next_files(inbox: Inbox, store: Store, files_per_commit: int) -> int:
     """Commit the next sales files that the ledger lacks, in name order; return how many."""
-    pending = not_in_ledger(store.snapshot(), inbox.listing().where(inbox.feeds_sales))
-    name = F.col("source_file")
-    chosen = pending.orderBy(name).limit(files_per_commit)
-    count, first, last = chosen.agg(F.count("*"), F.min(name), F.max(name)).first()
-    if count:
-        with scratch_scope(store.spark), store.update() as update:
-            ingest_files(update, inbox.txns(inbox.feeds_sales & name.between(first, last)))
-    return count
+    with scratch_scope(store.spark):
+        pending = not_in_ledger(store.snapshot(), inbox.listing().where(inbox.feeds_sales))
+        files = materialize(pending.orderBy("source_file").limit(files_per_commit))
+        count = files.count()
+        if count:
+            with store.update() as update:
+                ingest_files(update, inbox.txns_of(files))
+        return count
 
 
 def ingest_pending_files(inbox: Inbox, store: Store, files_per_commit: int = 100_000) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.filesystem import Folder, arrow_location, literal_path
 from tallyhouse.session import hand_over, sibling_session
+from tallyhouse.sources.records import xml_txns
 from tallyhouse.sources.routing import XmlFiles
 from tallyhouse.sources.xml import read_evenly
 
@@ -23,6 +25,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # several megabytes, there would be a task for every few dozen deliveries.
 _OPEN_COST_BYTES = 8 << 10
 
+_FETCHED_BYTES_PER_TASK = 32 << 20
+
 
 @dataclass(frozen=True)
 class Inbox(XmlFiles):
@@ -39,6 +43,12 @@ class Inbox(XmlFiles):
         """The listing, with each file's binary ``content``."""
         return self._documents(self._sizes())
 
+    def txns_of(self, files: DataFrame) -> DataFrame:
+        """The raw transactions of some rows of the listing. No other file is opened."""
+        total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+        read = partial(xml_txns, any_depth=self.any_depth)
+        return read_evenly(read, self._fetched(files, total), total, largest)
+
     def arriving_documents(self, files_per_batch: int) -> DataFrame:
         """The files as a stream of documents, apart from ``overlooked_documents``."""
         # A file keeps its age when it is moved in, and must be loaded however old it is.
@@ -97,6 +107,13 @@ class Inbox(XmlFiles):
             for name, size in sizes.items()
             if size == 0 or name.startswith(("_", ".")) or ":" in name
         }
+        listing = self._as_listing(sizes)
+        if any(sizes.values()):
+            return self._fetched(listing, sum(sizes.values()))
+        return listing.coalesce(1).withColumn("content", F.lit(b""))
+
+    def _fetched(self, listing: DataFrame, total_bytes: int) -> DataFrame:
+        """Add each listed file's ``content``, which the tasks read by name."""
         location = self._location()
 
         @F.arrow_udf("binary")
@@ -108,9 +125,9 @@ class Inbox(XmlFiles):
                     contents.append(file.read())
             return pa.array(contents, pa.binary())
 
-        if any(sizes.values()):
-            return self._as_listing(sizes).withColumn("content", file_contents("source_file"))
-        return self._as_listing(sizes).coalesce(1).withColumn("content", F.lit(b""))
+        tasks = max(self._cores(), total_bytes // _FETCHED_BYTES_PER_TASK)
+        dealt = listing.repartition(tasks, "source_file")
+        return dealt.withColumn("content", file_contents("source_file"))
 
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
