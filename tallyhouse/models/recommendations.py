@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -13,12 +14,43 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.plans.selections import known, orders
 from tallyhouse.scratch import materialize
-from tallyhouse.tables import Warehouse
+from tallyhouse.tables import Table, Warehouse
 
 # No matrix is larger than this: neither the one broadcast, nor any that a task builds.
 MAX_MATRIX_CELLS = 4_000_000
 
-_OFFER_SCHEMA = "customer_id bigint, offer_rank bigint, product_id bigint, score double"
+OFFERS = Table(
+    "offers",
+    {"customer_id": "bigint", "offer_rank": "bigint", "product_id": "bigint", "score": "double"},
+    key=("customer_id", "offer_rank"),
+)
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The ``width`` products of the sorted ``catalog``, from ``start`` on, scored in one pass."""
+
+    catalog: np.ndarray
+    start: int
+    width: int
+
+    @property
+    def columns(self) -> slice:
+        return slice(self.start, self.start + self.width)
+
+    def order_counts(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Customer ids and their orders of each product, for ``width`` customers at a time."""
+        for batch in batches:
+            for first in range(0, len(batch), self.width):
+                customers = batch.slice(first, self.width)
+                bought = customers["bought"].flatten()
+                rows = np.repeat(np.arange(len(customers)), customers["bought"].value_lengths())
+                columns = np.searchsorted(self.catalog, bought.field("product_id"))
+                counts = np.zeros((len(customers), len(self.catalog)))
+                counts[rows, columns] = bought.field("count")
+                yield customers["customer_id"].to_numpy(), counts
 
 
 def recommend(
@@ -30,61 +62,44 @@ def recommend(
     its similarities to the customer's products, each weighted by the logarithm of how often
     it was ordered. A catalog too large for one matrix is scored in several blocks.
     """
-    past = orders(warehouse.sales).where(F.col("sale_date") < f"{before_year}-01-01")
-    purchases = past.groupBy("customer_id", "product_id").count()
-    purchases = known(purchases, warehouse.products, "product_id")
-    # A customer's list is bounded by the catalog.
-    histories = purchases.groupBy("customer_id").agg(
-        F.collect_list(F.struct("product_id", "count")).alias("bought")
-    )
-    histories = materialize(histories.join(warehouse.customers, "customer_id", "left_semi"))
-
+    histories = materialize(_histories(warehouse, before_year))
     products = histories.select(F.inline("bought")).groupBy("product_id").count()
     products = products.toArrow().sort_by("product_id")
-    catalog, buyers = products["product_id"].to_numpy(), products["count"].to_numpy()
+    catalog, norms = products["product_id"].to_numpy(), np.sqrt(products["count"].to_numpy())
     if not len(catalog):
-        return histories.sparkSession.createDataFrame([], _OFFER_SCHEMA)
+        return OFFERS.empty(histories.sparkSession)
 
     width = max(1, max_cells // len(catalog))
     offers = []
     for start in range(0, len(catalog), width):
-        block = slice(start, start + width)
-        shared = _shared_buyers(histories, catalog, block, width)
-        similarity = shared / np.outer(np.sqrt(buyers), np.sqrt(buyers[block]))
-        offers.append(_best_offers(histories, catalog, block, width, similarity, count))
+        block = _Block(catalog, start, width)
+        similarity = _shared_buyers(histories, block) / np.outer(norms, norms[block.columns])
+        offers.append(_best_offers(histories, block, similarity, count))
     if len(offers) == 1:
         return offers[0]
-    best_first = [F.desc("score"), "product_id"]
-    finalists = reduce(DataFrame.union, offers)
+    finalists, best_first = reduce(DataFrame.union, offers), [F.desc("score"), "product_id"]
     return top_rows(finalists, count, "offer_rank", best_first, within=["customer_id"])
 
 
-def _order_matrices(
-    batches: Iterator[pa.RecordBatch], catalog: np.ndarray, height: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Customer ids and their order counts by product, ``height`` customers at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), height):
-            customers = batch.slice(start, height)
-            bought = customers["bought"].flatten()
-            rows = np.repeat(np.arange(len(customers)), customers["bought"].value_lengths())
-            counts = np.zeros((len(customers), len(catalog)))
-            columns = np.searchsorted(catalog, bought.field("product_id"))
-            counts[rows, columns] = bought.field("count")
-            yield customers["customer_id"].to_numpy(), counts
-
-
-def _shared_buyers(
-    histories: DataFrame, catalog: np.ndarray, block: slice, height: int
-) -> np.ndarray:
+def _histories(warehouse: Warehouse, before_year: int) -> DataFrame:
+    """What each customer ``bought``, and how often. The catalog bounds that list."""
+    past = orders(warehouse.sales).where(F.col("sale_date") < f"{before_year}-01-01")
+    purchases = past.groupBy("customer_id", "product_id").count()
+    purchases = known(purchases, warehouse.products, "product_id")
+    bought = F.collect_list(F.struct("product_id", "count")).alias("bought")
+    histories = purchases.groupBy("customer_id").agg(bought)
+    return histories.join(warehouse.customers, "customer_id", "left_semi")
+
+
+def _shared_buyers(histories: DataFrame, block: _Block) -> np.ndarray:
     """How many customers bought both, for every product and each one in ``block``."""
-    shape = (len(catalog), len(catalog[block]))
+    shape = (len(block.catalog), len(block.catalog[block.columns]))
 
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_task(batches: Batches) -> Batches:
         shared = np.zeros(shape)
-        for _, counts in _order_matrices(batches, catalog, height):
+        for _, counts in block.order_counts(batches):
             bought = np.sign(counts)
-            shared += bought.T @ bought[:, block]
+            shared += bought.T @ bought[:, block.columns]
         cells = np.flatnonzero(shared)
         yield pa.record_batch({"cell": cells, "buyers": shared.flat[cells]})
 
@@ -96,21 +111,16 @@ def _shared_buyers(
 
 
 def _best_offers(
-    histories: DataFrame,
-    catalog: np.ndarray,
-    block: slice,
-    height: int,
-    similarity: np.ndarray,
-    count: int,
+    histories: DataFrame, block: _Block, similarity: np.ndarray, count: int
 ) -> DataFrame:
     """Each customer's ``count`` best new products within ``block``; ties go to the lower id."""
     model = histories.sparkSession.sparkContext.broadcast(similarity)
 
-    def offer_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for customer_ids, counts in _order_matrices(batches, catalog, height):
+    def offer_in_task(batches: Batches) -> Batches:
+        for customer_ids, counts in block.order_counts(batches):
             # The last digits of a matrix product can vary with the batch; ranks must not.
             scores = (np.log1p(counts) @ model.value).round(9)
-            scores[counts[:, block] > 0] = -np.inf
+            scores[counts[:, block.columns] > 0] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
             rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
             columns = best[rows, places]
@@ -118,9 +128,9 @@ def _best_offers(
                 {
                     "customer_id": customer_ids[rows],
                     "offer_rank": places + 1,
-                    "product_id": catalog[block][columns],
+                    "product_id": block.catalog[block.columns][columns],
                     "score": scores[rows, columns],
                 }
             )
 
-    return histories.mapInArrow(offer_in_task, _OFFER_SCHEMA)
+    return histories.mapInArrow(offer_in_task, OFFERS.schema)

@@ -27,6 +27,7 @@ def one_edit_links(texts: DataFrame, id_column: str, text: str, within: Sequence
     text that it meets, which connects the same texts as all pairs would.
     """
     whole = F.col(text)
+    # The position left out, from 1; with 0 the text stays whole.
     cut = F.col("_cut")
     shortened = F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1))
     # A fixed number of tasks, since Spark would size them by the texts before these multiply.

@@ -57,9 +57,11 @@ def read_archive(
 
 
 def pack(inbox: Inbox) -> DataFrame:
-    """An inbox's files as the rows of an archive. Their bytes are kept as they are."""
+    """An inbox's files as rows that arrive in an archive now. Their bytes are kept as they are."""
     return inbox.documents().select(
-        F.col("source_file").alias("file_path"), F.col("content").cast("string").alias("xml_text")
+        F.col("source_file").alias("file_path"),
+        F.current_timestamp().alias("arrived_at"),
+        F.col("content").cast("string").alias("xml_text"),
     )
 
 

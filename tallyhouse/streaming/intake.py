@@ -11,6 +11,7 @@ from tallyhouse.operators.keys import orphans
 from tallyhouse.plans.ingest import INGESTED_SALES, ingest_files, not_in_ledger
 from tallyhouse.plans.rep_changes import latest_reps
 from tallyhouse.plans.selections import with_values
+from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import LOAD_ORDER, feed_reps, feed_txns, xml_txns
@@ -103,9 +104,9 @@ def hold_for_unknown_reps(
         return stored.unionByName(changes).groupBy("rep_id").agg(first)
 
     def hold(update: Update, batch: DataFrame) -> None:
-        unknown = orphans(batch, reps, "rep_id")
+        unknown = materialize(orphans(batch, reps, "rep_id").distinct())
         key = list(HELD_TXNS.key)
-        txns = unknown.where("is_txn").distinct().join(update.read(HELD_TXNS), key, "left_anti")
+        txns = unknown.where("is_txn").join(update.read(HELD_TXNS), key, "left_anti")
         new_reps = unknown.where(~F.col("is_txn"))
         announcements = new_reps.withColumnRenamed("arrived_at", "announced_at")
         side_by_side(

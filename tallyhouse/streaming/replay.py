@@ -53,10 +53,14 @@ def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., StreamJob]
 
 
 def replay_files(archive: DataFrame, job: Callable[[Inbox, int], StreamJob]) -> None:
-    """Deliver all archived documents to ``job``, which is given an inbox and a batch size."""
+    """Deliver all archived documents to ``job``, which is given an inbox and a batch size.
+
+    The job is restarted once the earliest part of them has arrived.
+    """
     spark = archive.sparkSession
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
-    part = F.pmod(F.xxhash64("file_path"), F.lit(_PARTS))
-    for parts in _RUNS:
-        arrived = unpack(archive.where(part.isin(*parts)), inbox.folder)
-        job(inbox, arrived // len(parts) + 1).catch_up()
+    arrival = F.unix_micros("arrived_at")
+    count, restart = archive.agg(F.count("*"), F.percentile_approx(arrival, 1 / _PARTS)).first()
+    for arrived in (arrival <= F.lit(restart), arrival > F.lit(restart)):
+        unpack(archive.where(arrived), inbox.folder)
+        job(inbox, count // _PARTS + 1).catch_up()

@@ -55,7 +55,7 @@ def write(folder, seed=7):
         wh_sales=_sales(draw),
         txn_records=_txn_records(draw),
         rep_records=_rep_records(draw),
-        xml_files=[(name, build.NOON, text) for name, text in _xml_files(draw).items()],
+        xml_files=[(name, _arrival(draw), text) for name, text in _xml_files(draw).items()],
     )
 
 

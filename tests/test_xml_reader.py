@@ -139,6 +139,14 @@ def test_the_inbox_may_have_any_name(spark, tmp_path):
     assert Inbox(spark, folder + "/").txns().count() == 1
 
 
+def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
+    files = {f"{number} ü.xml": content for number, content in enumerate(UNUSUAL_DOCUMENTS)}
+    files |= {"_first.xml": b"<a/>", ".second.xml": b"<b/>", "10:30.xml": b"<c/>"}
+    archive = pack(Inbox(spark, build.write_files(tmp_path / "inbox", files)))
+    assert unpack(archive, tmp_path / "copy") == len(files)
+    assert {file.name: file.read_bytes() for file in (tmp_path / "copy").iterdir()} == files
+
+
 def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../out.xml", "<a/>")], "file_path string, xml_text string")
     with pytest.raises(PythonException, match="outside the folder"):
