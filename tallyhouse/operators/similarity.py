@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals
+from tallyhouse.operators.spreading import across_tasks
 from tallyhouse.scratch import materialize
-from tallyhouse.session import shuffle_partitions
 
 
 def digest(*values: Column | str) -> Column:
@@ -30,11 +30,9 @@ def one_edit_links(texts: DataFrame, id_column: str, text: str, within: Sequence
     # The position left out, from 1; with 0 the text stays whole.
     cut = F.col("_cut")
     shortened = F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1))
-    # A fixed number of tasks, since Spark would size them by the texts before these multiply.
-    tasks = shuffle_partitions(texts.sparkSession)
     variants = (
         texts.select(id_column, text, digest(*within).alias("_group"))
-        .repartition(tasks, id_column)
+        .transform(across_tasks, id_column)
         .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(whole))))
         .select(id_column, "_cut", "_group", shortened.alias("_variant"))
     )
@@ -82,8 +80,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
     # Every two copies of a set are a row of the result; many tasks share the writing of those.
     pairs = lookup(pairs, copies("a"), "a")
-    pairs = pairs.repartition(shuffle_partitions(members.sparkSession), "copy_a")
-    pairs = lookup(pairs, copies("b"), "b")
+    pairs = lookup(across_tasks(pairs, "copy_a"), copies("b"), "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
         F.least("copy_a", "copy_b").alias("set_a"),
         F.greatest("copy_a", "copy_b").alias("set_b"),
@@ -119,7 +116,7 @@ def _similar_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
     telling = parts.where(F.col("reach") / F.col("size") >= threshold)
     telling = telling.select("part", "set_id", "size")
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    meetings = lookup(as_side(telling, "a"), as_side(telling, "b"), "part")
+    meetings = lookup(across_tasks(as_side(telling, "a"), "a"), as_side(telling, "b"), "part")
     candidates = meetings.where((F.col("a") < F.col("b")) & sizes_allow).drop("part").distinct()
 
     overlaps = (

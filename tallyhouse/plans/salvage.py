@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.spreading import across_tasks
 from tallyhouse.plans.ingest import INGESTED_SALES
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.records import only_records, typed_txns, xml_txns
 from tallyhouse.sources.xml import TXN_LAYOUT, ill_formed
 
@@ -35,7 +35,7 @@ def salvage_txns(documents: DataFrame, *, spread: bool = False) -> DataFrame:
         "source_file", F.posexplode(F.array_remove(pieces, "")).alias("index", "fragment")
     )
     if spread:
-        fragments = fragments.repartition(shuffle_partitions(documents.sparkSession), "index")
+        fragments = across_tasks(fragments, "index")
     escaped = F.regexp_replace("fragment", _BARE_AMPERSAND, "$1&amp;")
     singles = fragments.select(
         "source_file",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.spreading import across_tasks
 from tallyhouse.sources.plain_xml import plain_pattern
 
 # No document below this size is worth a shuffle of its records.
@@ -74,7 +74,7 @@ def read_records(
         *kept, F.posexplode_outer(either).alias("position", "item")
     )
     if spread:
-        records = records.repartition(shuffle_partitions(records.sparkSession), "position")
+        records = across_tasks(records, "position")
     from_text = F.from_xml("item.text", layout.schema, {"ignoreSurroundingSpaces": "false"})
     return records.select(
         *kept,
