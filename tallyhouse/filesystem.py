@@ -47,11 +47,14 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new(name, text.encode())
+
+    def write_new(self, name: str, content: bytes) -> None:
         """Make a file appear whole. Raises ``FileExistsError`` if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(self / draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,14 +18,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may go without."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -54,3 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
+    """Give every executor, present or future, a file; returns its name for ``SparkFiles.get``.
+
+    Spark cannot take such a file back, so it outlasts any ``scratch_scope``.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    folder.write_new(name, content)
+    spark.sparkContext.addFile(folder / name)
+    return name
