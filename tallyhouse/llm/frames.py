@@ -63,10 +63,13 @@ def whole_row() -> Column:
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of ``row`` and the ``results``, which replace fields of the same name."""
+    # Computed first, because Spark lets an expression see the names given out beside it.
+    both = rows.select("row", *(column.alias(f"new_{name}") for name, column in results.items()))
     names = rows.schema["row"].dataType.names
     names = [name.lower() if name.lower() in results else name for name in names]
-    columns = {name: F.col("row")[name] for name in names} | dict(results)
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    columns = {name: F.col("row")[name] for name in names}
+    columns |= {name: F.col(f"new_{name}") for name in results}
+    return both.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -54,7 +54,7 @@ def top_inner_products(
         own = F.pmod(F.xxhash64("row"), F.lit(parts[into])).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(parts[across] - 1)))
         side = side.select("row", "vec_id", "vector", own.alias(into), every.alias(across))
-        return across_tasks(side.toDF(*side.columns), *parts)
+        return across_tasks(side, *parts)
 
     queries = dealt(rows.where("is_query"), "block", "shard").groupBy(*parts)
     found = queries.cogroup(dealt(rows, "shard", "block").groupBy(*parts)).applyInArrow(
@@ -98,12 +98,12 @@ class SortedLists:
             fresh = np.flatnonzero(met & ~seen)
             seen |= met
 
-            standings = weights @ self._matrix[fresh].T * size - fresh
+            standings = _saturated(weights @ self._matrix[fresh].T) * size - fresh
             standings[own_rows[active, None] == fresh] = -np.inf
             best[active] = np.partition(np.hstack([best[active], standings]), -k)[:, -k:]
 
             last_read = np.where(weights > 0, self._values[-depth], self._values[depth - 1])
-            threshold = (weights * last_read).sum(axis=1) * size - depth
+            threshold = _saturated((weights * last_read).sum(axis=1)) * size - depth
             active = active[best[active].min(axis=1) < threshold]
         return best, depth
 
@@ -126,7 +126,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
             "query_row": queries["row"].take(query),
             "query_id": queries["vec_id"].take(query),
             "vec_id": shard["vec_id"].take(rows.astype(np.int64)),
-            "score": scores.clip(_LONG.min, _LONG.max).astype(np.int64),
+            "score": scores.astype(np.int64),
         }
     )
 
@@ -140,3 +140,7 @@ def _exact_matrices(queries: pa.ChunkedArray, shard: pa.ChunkedArray) -> list[np
     doubles = matrix.astype(np.float64)
     highest = (np.square(doubles).sum(axis=1).max(initial=0) + 1) * matrix.shape[1] * len(shard)
     return np.split(doubles if highest < 2.0**52 else matrix.astype(object), [len(queries)])
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(_LONG.min, _LONG.max)
