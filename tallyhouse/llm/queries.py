@@ -21,6 +21,25 @@ from tallyhouse.llm.frames import settle
 from tallyhouse.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from tallyhouse.sources.dataset import Dataset
 
+# What ``nearest_vectors`` returns, stated by brute force for DuckDB.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT queries.vec_id AS query_id, others.vec_id,
+           list_inner_product(queries.components, others.components)::BIGINT AS score
+    FROM vectors AS queries JOIN vectors AS others ON others.vec_id <> queries.vec_id
+    WHERE queries.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INTEGER AS rank, vec_id, score
+FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
