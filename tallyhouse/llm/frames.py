@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextvars import copy_context
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import BLOCK_BYTES, block_slices
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import temporary_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +29,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def distil(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps``, and free all the tables that they stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, steps())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import WORD, document_key, let, settle, unpacked, whole_row
+from tallyhouse.llm.frames import WORD, distil, document_key, let, settle, unpacked, whole_row
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import across_tasks
@@ -28,8 +28,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     Every row stays, with its other columns unless they bear those two names. A null text stays
     null and has no lines; a text that loses all its lines becomes empty.
     """
-    dropped = repeated_lines(docs, max_edits, min_chars).groupBy("document")
-    dropped = settle(dropped.agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
+
+    def by_document() -> DataFrame:
+        repeated = repeated_lines(docs, max_edits, min_chars).groupBy("document")
+        return repeated.agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+
+    dropped = distil(docs.sparkSession, by_document)
     keyed = docs.select(whole_row(), document_key().alias("document"))
     text, numbers = F.col("row.text"), F.coalesce("dropped", F.array().cast("array<int>"))
 

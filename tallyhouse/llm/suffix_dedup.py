@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import document_key, let, settle, unpacked, whole_row
+from tallyhouse.llm.frames import distil, document_key, let, settle, unpacked, whole_row
 from tallyhouse.llm.segments import shared_segments
 from tallyhouse.llm.suffix_array import SuffixArray
 from tallyhouse.operators.joins import lookup
@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
     bytes and stays null. Ids play no part, so a repeated row is a copy like any other.
     ``bucket_segments`` bounds a task's memory and never changes the result.
     """
-    spans = settle(_repeated_spans(docs, min_bytes, bucket_segments))
+    spans = distil(docs.sparkSession, lambda: _repeated_spans(docs, min_bytes, bucket_segments))
     keyed = docs.select(whole_row(), document_key().alias("document"))
     text = F.col("row.text")
     data = F.coalesce(text, F.lit("")).cast("binary")
