@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import Store
 from tests.helpers import odd_data
+from tests.helpers.plans import recorded_plans
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +49,16 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def executed_plans():
+    with recorded_plans() as plans:
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
