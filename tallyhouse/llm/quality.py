@@ -106,7 +106,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
-            return window["content"].isin(*(F.get(ordered, place + by)["content"] for by in (-1, 1)))
+            neighbours = (F.get(ordered, place + step)["content"] for step in (-1, 1))
+            return window["content"].isin(*neighbours)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -46,8 +46,9 @@ class SuffixArray:
         starts = bounds[self.string] + self.offset
         self._lengths = bounds[self.string + 1] - starts
         shorter = np.minimum(self._lengths[:-1], self._lengths[1:])
-        self._common_with_next = np.append(common_prefixes(data, starts[:-1], starts[1:], shorter), 0)
-        # Nothing precedes a string's start, so each start gets a left byte that is unlike all others.
+        common = common_prefixes(data, starts[:-1], starts[1:], shorter)
+        self._common_with_next = np.append(common, 0)
+        # Nothing precedes a string's start, so each start gets a left byte unlike all others.
         left = np.where(self.offset > 0, data[starts - 1], 256 + self.string)
         self._left_changes = offsets_of(left[:-1] != left[1:])
         self._repeated_whole = np.flatnonzero((self.offset == 0) & (counts[self.string] > 1))
