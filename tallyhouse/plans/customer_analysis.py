@@ -80,19 +80,21 @@ def reorder_gaps(sales: DataFrame) -> DataFrame:
 def traced_returns(sales: DataFrame) -> DataFrame:
     """Each day's returns of a product by a customer, against the latest order up to that day.
 
-    The status is ``no_order`` if there is none, ``exceeds_order`` if more units came back than
-    that day's orders held, and otherwise ``covered``.
+    Every return is in the result. Its status is ``untraceable`` if it lacks a customer, product
+    or date, and ``no_order`` if no order precedes it. It is ``exceeds_order`` once the units
+    ``returned_since_order`` are more than that day's orders held, and otherwise ``covered``.
     """
     account = ["customer_id", "product_id"]
-    returned = (
-        with_values(sales, *account, "sale_date")
-        .where(F.col("quantity") < 0)
+    all_returns = materialize(
+        sales.where(F.col("quantity") < 0)
         .groupBy(*account, "sale_date")
         .agg(
             (-F.sum("quantity")).alias("returned_units"),
             (-F.sum("total_amount")).alias("refunded_amount"),
         )
     )
+    untraceable = F.isnull("customer_id") | F.isnull("product_id") | F.isnull("sale_date")
+    returned = all_returns.where(~untraceable)
     all_orders = orders(sales).select(*account, "sale_date", "quantity")
     # Few accounts have returns, so only their orders are sorted.
     ordered = (
@@ -100,13 +102,21 @@ def traced_returns(sales: DataFrame) -> DataFrame:
         .groupBy(*account, "sale_date")
         .agg(F.sum("quantity").alias("ordered_units"))
     )
+    same_order = Window.partitionBy(*account, "state_day").orderBy("sale_date")
+    since_order = F.when(F.isnotnull("state_day"), F.sum("returned_units").over(same_order))
     status = (
-        F.when(F.col("state_day").isNull(), "no_order")
-        .when(F.col("returned_units") > F.col("ordered_units"), "exceeds_order")
+        F.when(untraceable, "untraceable")
+        .when(F.isnull("state_day"), "no_order")
+        .when(F.col("returned_since_order") > F.col("ordered_units"), "exceeds_order")
         .otherwise("covered")
     )
-    traced = as_of(returned, ordered, account, "sale_date").withColumn("status", status)
-    return traced.withColumnsRenamed({"sale_date": "return_date", "state_day": "order_date"})
+    return (
+        as_of(returned, ordered, account, "sale_date")
+        .withColumn("returned_since_order", since_order)
+        .unionByName(all_returns.where(untraceable), allowMissingColumns=True)
+        .withColumn("status", status)
+        .withColumnsRenamed({"sale_date": "return_date", "state_day": "order_date"})
+    )
 
 
 def heavy_accounts(sales: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:

@@ -82,6 +82,13 @@ def test_audit_sample(spark, data_dir):
     assert 0.48 < sum((place - 0.5) / size for *_, size, place in drawn) / len(drawn) < 0.52
 
 
+def test_a_stratum_of_unlucky_ids_still_yields_its_fifty(spark, odd_dir):
+    unlucky = spark.range(20_000).where("xxhash64(0, id) > 8e18").toDF("sale_id")
+    sales = unlucky.selectExpr("*", "1L AS rep_id", "DATE(NULL) AS sale_date", "1 AS total_amount")
+    warehouse = Dataset(spark, odd_dir).warehouse._replace(sales=sales)
+    assert quality.audit_sample(warehouse).count() == 50
+
+
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_dir):
     warehouse = Dataset(spark, odd_dir).warehouse
     shuffled = warehouse._replace(sales=warehouse.sales.repartition(7, "txn_id"))
