@@ -51,9 +51,13 @@ class Snapshot:
         contents = json.loads(root.read_text(_version_file(version))) if version else {}
         self._folders: dict[str, list[str]] = contents.get("tables", {})
         self._applied: dict[str, int] = contents.get("applied", {})
+        # Per source, the runs of numbers below its highest one that were never applied.
+        self._skipped: dict[str, list[list[int]]] = contents.get("skipped", {})
 
     def has_applied(self, delivery: Delivery) -> bool:
-        return self._applied.get(delivery.source, -1) >= delivery.number
+        source, number = delivery
+        is_skipped = any(number in range(*run) for run in self._skipped.get(source, []))
+        return self._applied.get(source, -1) >= number and not is_skipped
 
     def has_table(self, table: Table) -> bool:
         return table.name in self._folders
@@ -97,21 +101,20 @@ class Update(Snapshot):
 
     def merge(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Store ``combine(stored rows, changes)``.
+    ) -> DataFrame:
+        """Store ``combine(stored rows, changes)``, and return the rows that were written.
 
         Of a partitioned table, only the partitions that ``changes`` touch are read and written.
         """
         changes = materialize(table.conform(changes))
         if not table.partition:
-            self.replace(table, combine(self.read(table), changes))
-            return
+            return self.replace(table, combine(self.read(table), changes))
         touched = [row[0] for row in changes.select(table.partition).distinct().collect()]
         stored = self.read(table).where(F.col(table.partition).isin(touched))
         outdated = {f"{table.partition}={value}" for value in touched}
         folders = self._folders.get(table.name, [])
-        kept = [folder for folder in folders if basename(folder) not in outdated]
-        self._folders[table.name] = kept + self._write(table, combine(stored, changes))
+        self._folders[table.name] = [name for name in folders if basename(name) not in outdated]
+        return self.append(table, combine(stored, changes))
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Store ``changes`` in place of the rows that have the same key."""
@@ -122,16 +125,25 @@ class Update(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(self._root / folder, partitionBy=table.partition)
-        if table.partition:
-            return [f"{folder}/{partition}" for partition in self._root.names(folder)]
-        return [folder]
+        if not table.partition:
+            table.conform(rows).write.parquet(self._root / folder)
+            return [folder]
+        # Otherwise every task would write a small file into every partition.
+        gathered = table.conform(rows).hint("rebalance", table.partition)
+        gathered.write.parquet(self._root / folder, partitionBy=table.partition)
+        return [f"{folder}/{partition}" for partition in self._root.names(folder)]
 
     def _publish(self, delivery: Delivery | None) -> None:
         if delivery:
-            self._applied[delivery.source] = delivery.number
-        contents = json.dumps({"tables": self._folders, "applied": self._applied}, indent=1)
-        self._root.write_new_text(_version_file(self.version + 1), contents)
+            source, number = delivery
+            highest = self._applied.get(source, -1)
+            runs = [*self._skipped.get(source, []), [highest + 1, number]]
+            below = ([start, min(stop, number)] for start, stop in runs)
+            above = ([max(start, number + 1), stop] for start, stop in runs)
+            self._skipped[source] = [run for run in (*below, *above) if run[0] < run[1]]
+            self._applied[source] = max(highest, number)
+        contents = {"tables": self._folders, "applied": self._applied, "skipped": self._skipped}
+        self._root.write_new_text(_version_file(self.version + 1), json.dumps(contents, indent=1))
 
 
 class Store:
@@ -182,9 +194,8 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have fragmented into files of a good size."""
-        by_partition = [table.partition] if table.partition else []
         with self.update() as update:
-            update.replace(table, update.read(table).hint("rebalance", *by_partition))
+            update.replace(table, update.read(table).hint("rebalance"))
 
     def obsolete_folders(self, table: Table, versions_kept: int = 1) -> list[str]:
         """The table's written folders that none of the last ``versions_kept`` versions reads.

@@ -69,10 +69,17 @@ def test_deliveries_are_recorded_with_the_commit(store):
         raise KeyError
     with store.update(Delivery("feed", 3)):
         pass
-    assert [store.has_applied(Delivery("feed", n)) for n in (2, 3, 4)] == [True, True, False]
+    assert [store.has_applied(Delivery("feed", n)) for n in (2, 3, 5)] == [False, True, False]
     assert not store.has_applied(Delivery("other"))
 
 
+def test_deliveries_in_any_order_are_each_applied_once(store):
+    applied = []
+    for number in (5, 4, 5, 1, 9, 0, 4, 2, 7, 3, 1, 9):
+        store.apply(Delivery("feed", number), lambda _, number: applied.append(number), number)
+    assert applied == [5, 4, 1, 9, 0, 2, 7, 3]
+
+
 def test_compaction_makes_the_fragments_obsolete(store, notes):
     for year in (1, 2):
         with store.update() as update:
