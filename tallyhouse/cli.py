@@ -108,6 +108,18 @@ def _publish(args: argparse.Namespace) -> None:
     _show(facts.published_totals(database).orderBy("fact_table", "sale_year"))
 
 
+def _report_from(args: argparse.Namespace) -> None:
+    """Stage three from the facts in a relational database."""
+    published = stages.run_reports_from(_database(args), args.reports)
+    _show(published.read(reports.TOP_REPS).orderBy(*reports.TOP_REPS.key))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write the warehouse into an inbox, so that a full refresh keeps its history."""
+    left_out = stages.export_xml(build_session(), args.warehouse, args.inbox, args.records_per_file)
+    print(f"{left_out.count()} record(s) quarantined.")
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the ready-to-run queries."""
     for name, query in all_queries().items():
@@ -136,6 +148,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds each input table as NAME.parquet"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--prefix": {"help": "what the database's table names start with", "default": ""},
+    "--records-per-file": {"help": "the most records in a file", "type": int, "default": 10_000},
     "--strict": {"help": "change nothing if any file is faulty", "action": "store_true"},
     "--archived": {"help": "the inbox is a table made by 'pack'", "action": "store_true"},
     "--watch": {"help": "keep running, and load files as they arrive", "action": "store_true"},
@@ -156,6 +169,8 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     _ingest: (*_INBOX, "store", "--watch"),
     _import: ("connection", "warehouse", "--prefix"),
     _publish: ("facts", "connection"),
+    _report_from: ("connection", "reports"),
+    _export: ("warehouse", "inbox", "--records-per-file"),
     _list: (),
     _query: ("name", "data_dir", "--output"),
 }
@@ -165,8 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, arguments in _COMMANDS.items():
-        summary = action.__doc__
-        command = commands.add_parser(action.__name__[1:], help=summary, description=summary)
+        name, summary = action.__name__[1:].replace("_", "-"), action.__doc__
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(action=action)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -13,10 +13,11 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.keys import highest_id
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.cleaning import QUARANTINED_TXNS, unloadable_txns
+from tallyhouse.plans.cleaning import QUARANTINED_TXNS, split_txns
+from tallyhouse.plans.ingest import INGESTED_SALES
 from tallyhouse.plans.screening import OK, REJECTED_FILES, screen_reps
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.records import LOAD_ORDER, feed_sales
+from tallyhouse.sources.records import LOAD_ORDER
 from tallyhouse.sources.store import Update
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, REPS, SALES, Table, Warehouse
 
@@ -58,8 +59,7 @@ def next_sales(warehouse: Warehouse, txns: DataFrame) -> DataFrame:
 
     Names become the lowest matching ids, or null: the dimensions are not extended.
     """
-    kept = ["txn_id", "rep_id", "sale_date", "quantity", "total_amount"]
-    named = txns.select(*LOAD_ORDER, *kept, "product_name", "customer_name", "country")
+    named = INGESTED_SALES.conform(txns)
     numbered = number_rows(named, "sale_id", LOAD_ORDER, after=highest_id(SALES, warehouse.sales))
     products = dimensions.lowest_ids(PRODUCTS, warehouse.products)
     customers = dimensions.lowest_ids(CUSTOMERS, warehouse.customers)
@@ -72,9 +72,10 @@ def append_sales(update: Update, txn_records: DataFrame) -> DataFrame:
 
     Returns the added sales.
     """
+    sales, unloadable = split_txns(txn_records)
     added, _ = side_by_side(
         update.spark,
-        lambda: update.append(SALES, next_sales(update.warehouse(), feed_sales(txn_records))),
-        lambda: update.append(QUARANTINED_TXNS, unloadable_txns(txn_records)),
+        lambda: update.append(SALES, next_sales(update.warehouse(), sales)),
+        lambda: update.append(QUARANTINED_TXNS, unloadable),
     )
     return added

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
 from tallyhouse.functions.periods import sale_month, sale_quarter, sale_year
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import records
 from tallyhouse.sources.store import Store
 from tallyhouse.tables import MONEY, REP_RECORDS, TXN_RECORDS, Table
@@ -54,6 +55,15 @@ def unloadable_txns(txn_records: DataFrame) -> DataFrame:
     return _lacking(txn_records, required)
 
 
+def split_txns(txn_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed's typed sales and its ``unloadable_txns``, from a single pass over the feed."""
+    typed = records.typed_txns(records.raw_feed_txns(txn_records, F.struct("*").alias("original")))
+    if_unloadable = F.when(~F.col("loadable"), F.col("original"))
+    stored = materialize(typed.withColumn("original", if_unloadable))
+    unloadable = stored.where(~F.col("loadable")).select("original.*")
+    return stored.where("loadable").drop("original", "loadable"), unloadable_txns(unloadable)
+
+
 def unloadable_reps(rep_records: DataFrame) -> DataFrame:
     """The feed rows without a readable id or commission, as they came."""
     raw = records.feed_rep_fields()

@@ -116,9 +116,9 @@ def revise_facts(
 
 
 def publish_facts(facts: Snapshot, database: Database) -> None:
-    """Drop and recreate both fact tables in a reporting database."""
+    """Drop and recreate both fact tables, with their keys, in a reporting database."""
     for table in FACT_TABLES:
-        database.publish(table, facts.read(table))
+        database.publish_with_key(table, facts.read(table))
 
 
 def published_totals(database: Database) -> DataFrame:

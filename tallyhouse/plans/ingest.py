@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.screening import OK, VERDICT_COLUMNS, screen_txns
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import side_by_side
@@ -35,18 +37,39 @@ INGESTED_SALES = Table(
 )
 
 
-def not_in_ledger(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` has been neither loaded nor rejected yet."""
-    return lookup(rows, snapshot.read(LEDGER).select("source_file"), "source_file", "left_anti")
+def ingest_in_commits(inbox: Inbox, store: Store, files_per_commit: int) -> Iterator[int]:
+    """Commit the sales files that the ledger lacks, in name order; yields each commit's size.
+
+    The folder is listed and the ledger is read once, however many commits follow.
+    """
+    delivered = inbox.pinned().listing().where(inbox.feeds_sales)
+    pending = materialize(delivered.join(store.read(LEDGER), "source_file", "left_anti"))
+    if not (count := pending.count()):
+        return
+    # Stored in this order, the files of one commit lie together, and a scan skips the others.
+    numbered = materialize(number_rows(pending, "file_no", ["source_file"]))
+    for done in range(0, count, files_per_commit):
+        files = numbered.where(F.col("file_no").between(done + 1, done + files_per_commit))
+        with scratch_scope(store.spark), store.update() as update:
+            _ingest(update, inbox.limited_to(files.drop("file_no")).txns(inbox.feeds_sales))
+        yield min(files_per_commit, count - done)
+
+
+def ingest_pending_files(inbox: Inbox, store: Store, files_per_commit: int = 100_000) -> int:
+    """Commit all sales files that the ledger lacks; return how many.
+
+    It can be stopped at any moment. A rerun repeats at most one commit's work.
+    """
+    with scratch_scope(store.spark):
+        return sum(ingest_in_commits(inbox, store, files_per_commit))
 
 
-def ingest_files(update: Update, raw_txns: DataFrame) -> None:
+def _ingest(update: Update, raw_txns: DataFrame) -> None:
     """Store the sales of the sound files, and enter every file in the ledger.
 
     Both belong to one commit, so a file is in the ledger exactly if its sales are stored.
-    Files that are in it already are passed over.
     """
-    txns = screen_txns(raw_txns).without(update.read(LEDGER))
+    txns = screen_txns(raw_txns)
     side_by_side(
         update.spark,
         lambda: update.append(INGESTED_SALES, txns.accepted_records()),
@@ -54,31 +77,6 @@ def ingest_files(update: Update, raw_txns: DataFrame) -> None:
     )
 
 
-def ingest_next_files(inbox: Inbox, store: Store, files_per_commit: int) -> int:
-    """Commit the next sales files that the ledger lacks, in name order; return how many."""
-    with scratch_scope(store.spark):
-        pending = not_in_ledger(store.snapshot(), inbox.listing().where(inbox.feeds_sales))
-        files = materialize(pending.orderBy("source_file").limit(files_per_commit))
-        count = files.count()
-        if count:
-            with store.update() as update:
-                ingest_files(update, inbox.txns_of(files))
-        return count
-
-
-def ingest_pending_files(inbox: Inbox, store: Store, files_per_commit: int = 100_000) -> int:
-    """Commit all sales files that the ledger lacks; return how many.
-
-    It can be stopped at any moment. A rerun repeats at most one commit's work.
-    """
-    total = 0
-    while True:
-        count = ingest_next_files(inbox, store, files_per_commit)
-        total += count
-        if count < files_per_commit:
-            return total
-
-
 def ledger_report(snapshot: Snapshot) -> DataFrame:
     """Each file's status, with the number and amount of the sales that are stored from it."""
     stored = (

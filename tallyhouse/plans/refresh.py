@@ -76,9 +76,11 @@ def apply_delivery(update: Update, txn_records: DataFrame, rep_records: DataFram
 
 def _sales_to_restate(before: Warehouse, after: Warehouse) -> DataFrame:
     def changed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-        return new.subtract(old).select(key, F.lit(True).alias(f"changed_{key}"))
+        return materialize(new.subtract(old).select(key, F.lit(True).alias(f"changed_{key}")))
 
     products = changed(before.products, after.products, "product_id")
     reps = changed(before.reps.drop("commission"), after.reps.drop("commission"), "rep_id")
+    if products.isEmpty() and reps.isEmpty():
+        return before.sales.limit(0)
     marked = lookup(lookup(before.sales, products, "product_id", "left"), reps, "rep_id", "left")
     return SALES.conform(marked.where(F.col("changed_product_id") | F.col("changed_rep_id")))

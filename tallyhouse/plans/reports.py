@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import product_chart_title, rep_chart_title
 from tallyhouse.functions.measures import or_zero, ratio
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.plans.charts import year_axis
 from tallyhouse.sources.store import Snapshot, Store
@@ -94,39 +95,41 @@ def rep_average_by_year(rep_facts: DataFrame) -> DataFrame:
     return totals.withColumn("average_sales", ratio("total_sales", "number_of_sales"))
 
 
-def run_reports(facts: Snapshot, store: Store) -> None:
-    """Publish the four reports and the top reps together, each as a table of its own."""
+def standard_reports(facts: Snapshot) -> dict[Table, DataFrame]:
+    """The four reports and the top reps, each as a table of its own."""
     reps, products = facts.read(REP_FACTS), facts.read(PRODUCT_FACTS)
-    store.publish(
-        {
-            REP_SALES: rep_sales_by_year(reps).orderBy(rep_sales_order()),
-            TOP_REPS: top_reps(rep_sales_by_year(reps)),
-            PRODUCT_SALES: product_sales_by_quarter(products),
-            PRODUCT_UNITS: product_units_by_region(products),
-            REP_AVERAGE: rep_average_by_year(reps).orderBy(*REP_AVERAGE.key),
-        }
-    )
+    return {
+        REP_SALES: rep_sales_by_year(reps).orderBy(rep_sales_order()),
+        TOP_REPS: top_reps(rep_sales_by_year(reps)),
+        PRODUCT_SALES: product_sales_by_quarter(products),
+        PRODUCT_UNITS: product_units_by_region(products),
+        REP_AVERAGE: rep_average_by_year(reps).orderBy(*REP_AVERAGE.key),
+    }
 
 
-def as_one_table(reports: Snapshot) -> DataFrame:
-    """The four stored reports in long form; a column that a report lacks is null."""
-    measures = {
-        REP_SALES: "total_sales",
-        PRODUCT_SALES: "total_sold",
-        PRODUCT_UNITS: "total_units_sold",
-        REP_AVERAGE: "average_sales",
-    }
+def as_one_table(reports: Snapshot, facts: Snapshot | None = None) -> DataFrame:
+    """The four stored reports in long form; a column that a report lacks is null.
+
+    With ``facts``, each row also tells how many ``fact_rows`` it was drawn from.
+    """
+
+    def long_form(table: Table, measure: str, source: Table) -> DataFrame:
+        value = F.col(measure).cast("double").alias("measure")
+        rows = reports.read(table).select(F.lit(table.name).alias("report"), *table.key, value)
+        if facts:
+            sizes = facts.read(source).groupBy(*table.key).agg(F.count("*").alias("fact_rows"))
+            rows = join_null_safe(rows, sizes, table.key, "left")
+        return rows.withColumnRenamed(table.key[0], "subject")
+
     parts = (
-        reports.read(table).select(
-            F.lit(table.name).alias("report"),
-            F.col(table.key[0]).alias("subject"),
-            *table.key[1:],
-            F.col(measure).cast("double").alias("measure"),
-        )
-        for table, measure in measures.items()
+        long_form(REP_SALES, "total_sales", REP_FACTS),
+        long_form(PRODUCT_SALES, "total_sold", PRODUCT_FACTS),
+        long_form(PRODUCT_UNITS, "total_units_sold", PRODUCT_FACTS),
+        long_form(REP_AVERAGE, "average_sales", REP_FACTS),
     )
     combined = reduce(lambda all_, part: all_.unionByName(part, allowMissingColumns=True), parts)
-    return combined.select("report", "subject", "sale_year", "quarter", "territory", "measure")
+    group = ["report", "subject", "sale_year", "quarter", "territory"]
+    return combined.select(*group, *combined.drop(*group).columns)
 
 
 def export_by_year(rep_facts: DataFrame, product_facts: DataFrame, store: Store) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.spreading import across_tasks
 from tallyhouse.plans.ingest import INGESTED_SALES
 from tallyhouse.sources.records import only_records, typed_txns, xml_txns
-from tallyhouse.sources.xml import TXN_LAYOUT, ill_formed
+from tallyhouse.sources.xml import ill_formed
 
 # A comment or CDATA section, which may run to the end of a file that was cut off.
 _OPAQUE = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
@@ -31,7 +31,7 @@ def salvage_txns(documents: DataFrame, *, spread: bool = False) -> DataFrame:
     as if that were escaped, and marked ``repaired``. ``spread`` shuffles the pieces first.
     """
     pieces = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_FRAGMENT))
-    fragments = ill_formed(documents, TXN_LAYOUT).select(
+    fragments = ill_formed(documents).select(
         "source_file", F.posexplode(F.array_remove(pieces, "")).alias("index", "fragment")
     )
     if spread:

@@ -68,23 +68,31 @@ def file_verdicts(typed: DataFrame, *aggregates: Column) -> DataFrame:
     return files.drop("well_formed")
 
 
-def screen_txns(raw: DataFrame) -> Screened:
+def screen_txns(raw: DataFrame, *aggregates: Column) -> Screened:
     """Reject ill-formed files, and those with an unreadable quantity or total."""
     records = materialize(typed_txns(raw))
-    return Screened(records, materialize(file_verdicts(records)))
+    return Screened(records, materialize(file_verdicts(records, *aggregates)))
 
 
 def screen_reps(raw: DataFrame, stored_reps: DataFrame | None = None) -> Screened:
-    """Reject ill-formed files, those with an unreadable id or commission, and key clashes.
+    """Reject ill-formed files, those with an unreadable id or commission, and key clashes."""
+    return reject_clashes(screen_rep_values(raw), stored_reps)
 
-    A file clashes if one of its ids is in ``stored_reps``, or in an otherwise sound file of an
-    earlier name, even one that clashes itself. An id may repeat within a file; the verdicts
-    count each file's ``distinct_reps``.
-    """
+
+def screen_rep_values(raw: DataFrame) -> Screened:
+    """An id may repeat within a file; the verdicts count each file's ``distinct_reps``."""
     records = materialize(typed_reps(raw))
     distinct_reps = F.count_distinct("rep_id").alias("distinct_reps")
-    verdicts = materialize(file_verdicts(records, distinct_reps))
-    claims = Screened(records, verdicts).accepted_records()
+    return Screened(records, materialize(file_verdicts(records, distinct_reps)))
+
+
+def reject_clashes(reps: Screened, stored_reps: DataFrame | None = None) -> Screened:
+    """Reject each file that has an id of ``stored_reps``, or of an earlier-named sound file.
+
+    That earlier file counts even if it clashes itself.
+    """
+    records, verdicts = reps
+    claims = reps.accepted_records()
     first_claims = claims.groupBy("rep_id").agg(F.min("source_file").alias("source_file"))
     if stored_reps is not None:
         first_claims = first_claims.join(stored_reps, "rep_id", "left_anti")
@@ -98,13 +106,14 @@ def screen_reps(raw: DataFrame, stored_reps: DataFrame | None = None) -> Screene
 
 def validate_inbox(inbox: Inbox) -> DataFrame:
     """The verdict that a load would give each file, without loading anything."""
+    inbox = inbox.pinned()
     of_rep_files = screen_reps(inbox.reps()).verdicts.select(*VERDICT_COLUMNS)
     return file_verdicts(typed_txns(inbox.txns())).unionByName(of_rep_files)
 
 
 def route_files(inbox: Inbox) -> DataFrame:
     """The inbox's files, numbered in load order, with the tables that each one feeds."""
-    return number_rows(inbox.listing(), "file_no", ["source_file"]).select(
+    return number_rows(inbox.pinned().listing(), "file_no", ["source_file"]).select(
         "source_file",
         "file_no",
         "size_bytes",

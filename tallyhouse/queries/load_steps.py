@@ -32,13 +32,13 @@ def _append_staged(spark: SparkSession, data_dir: str, table: Table) -> DataFram
 
 def xml_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox's files and their sizes, in name order."""
-    listing = restored_inbox(spark, data_dir).listing()
+    listing = restored_inbox(spark, data_dir).pinned().listing()
     return listing.withColumnRenamed("source_file", "file_name").orderBy("file_name")
 
 
 def xml_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id attributes of every XML record as written, one per row; null where absent."""
-    inbox = restored_inbox(spark, data_dir)
+    inbox = restored_inbox(spark, data_dir).pinned()
 
     def attributes(raw: DataFrame, names: dict[str, str]) -> DataFrame:
         renamed = only_records(raw).withColumnsRenamed(names)
@@ -54,8 +54,8 @@ def xml_first_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_products_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product tag of the well-formed files, repeats included."""
-    return dimensions.product_mentions(restored_inbox(spark, data_dir).txns())
+    """Every product tag, at any depth, of the well-formed files that feed products."""
+    return restored_inbox(spark, data_dir).product_tags()
 
 
 def scan_customers_xml(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import stages
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import ingest, load, quality, salvage, screening
+from tallyhouse.plans import ingest, layouts, load, quality, salvage, screening
 from tallyhouse.queries.support import (
     given_or_embedded,
     new_store,
@@ -82,6 +82,11 @@ def salvage_damaged_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(read_archive(salvage.salvage_txns, Dataset(spark, data_dir).xml_files))
 
 
+def profile_xml_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element and attribute path in the archive, to reveal fields that a load ignores."""
+    return layouts.profile_layouts(Dataset(spark, data_dir).xml_files)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all four tables from the inbox; returns the stored sales with their names."""
     inbox, warehouse_dir = restored_inbox(spark, data_dir), scratch_folder(spark, "warehouse")
@@ -146,13 +151,25 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a file-by-file load halfway, resume it and run it again; returns its ledger."""
     inbox, store = restored_inbox(spark, data_dir), new_store(spark)
-    half = max(1, inbox.listing().where(inbox.feeds_sales).count() // 2)
-    ingest.ingest_next_files(inbox, store, files_per_commit=half)
+    listed = inbox.pinned()
+    half = max(1, listed.listing().where(inbox.feeds_sales).count() // 2)
+    next(ingest.ingest_in_commits(listed, store, files_per_commit=half), None)
     ingest.ingest_pending_files(inbox, store)
     ingest.ingest_pending_files(inbox, store)
     return with_doubles(ingest.ledger_report(store.snapshot()))
 
 
+def export_warehouse_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse out as XML and load that anew; returns the reloaded sales and reps."""
+    folder = scratch_folder(spark, "export")
+    stages.export_xml(spark, data_dir, f"{folder}/inbox")
+    loaded = stages.load(
+        spark, f"{folder}/inbox", f"{folder}/warehouse", strict=True, allow_empty=True
+    )
+    sales, reps = _sales_with_names(loaded), loaded.read(REPS)
+    return lookup(sales, reps, "rep_id", "left").select(*sales.columns, *reps.columns[1:])
+
+
 def scan_warehouse_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

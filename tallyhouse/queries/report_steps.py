@@ -91,7 +91,7 @@ def publish_facts(
     """Publish both fact tables to a database, and read the rep facts back from it."""
     with given_or_embedded(spark, database) as target:
         facts.publish_facts(stored_facts(spark, data_dir, *FACT_TABLES), target)
-        return with_doubles(materialize(REP_FACTS.conform(target.query("SELECT * FROM rep_facts"))))
+        return with_doubles(materialize(target.read(REP_FACTS)))
 
 
 def scan_database(
@@ -100,7 +100,7 @@ def scan_database(
     """Publish the product facts, and have the database itself sum each product's yearly amount."""
     with given_or_embedded(spark, database) as source:
         stored = stored_facts(spark, data_dir, PRODUCT_FACTS)
-        source.publish(PRODUCT_FACTS, stored.read(PRODUCT_FACTS))
+        source.publish_with_key(PRODUCT_FACTS, stored.read(PRODUCT_FACTS))
         product, year, amount = map(source.quote, ("product_id", "sale_year", "total_amount_sold"))
         totals = source.query(
             f"SELECT {product}, {year}, SUM({amount}) AS {amount}"

@@ -64,6 +64,19 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.as_one_table(stages.run_reports(spark, f"{output}/facts", f"{output}/reports"))
 
 
+def reports_from_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish the facts to a database, and store the four reports drawn from it alone.
+
+    Returns those as one long table. Without ``database``, an embedded one is used.
+    """
+    with given_or_embedded(spark, database) as target:
+        facts.publish_facts(stored_facts(spark, data_dir, *FACT_TABLES), target)
+        stored = stages.run_reports_from(target, scratch_folder(spark, "reports"))
+    return reports.as_one_table(stored, facts=stored)
+
+
 def rep_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report one: every rep's yearly total, numbered by year and then from the best down."""
     report = reports.rep_sales_by_year(_stored(spark, data_dir, REP_FACTS))

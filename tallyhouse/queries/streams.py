@@ -17,10 +17,7 @@ from tallyhouse.tables import REP_RECORDS, TXN_RECORDS
 def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the arriving XML files, each file loaded exactly once."""
     store = new_store(spark)
-    replay_files(
-        Dataset(spark, data_dir).xml_files,
-        lambda inbox, files_per_batch: intake.ingest_xml(inbox, store, files_per_batch),
-    )
+    replay_files(Dataset(spark, data_dir).xml_files, partial(intake.ingest_xml, store=store))
     return with_doubles(store.read(INGESTED_SALES))
 
 
@@ -52,7 +49,7 @@ def stream_customer_buying_spells(spark: SparkSession, data_dir: str) -> DataFra
     data, store = Dataset(spark, data_dir), new_store(spark)
     job = partial(aggregates.keep_buying_spells, store=store)
     replay_feeds({TXN_RECORDS: data.txn_records}, job)
-    return with_doubles(store.read(aggregates.BUYING_SPELLS))
+    return with_doubles(aggregates.buying_spells().read(store.snapshot()))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def stream_current_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's current record, although changes arrive out of order."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     replay_feeds({REP_RECORDS: data.rep_records}, partial(intake.keep_current_reps, store=store))
-    return store.read(intake.CURRENT_REPS)
+    return intake.CURRENT_REPS.read(store.snapshot()).drop("source_file", "record_no")
 
 
 def stream_txns_awaiting_rep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """XML documents kept as the rows of a table (``file_path``, ``xml_text``).
 
-One process has to list a folder, which takes about a minute per million files. A table of
-documents needs no listing and splits like any other, so the largest histories are kept this way.
+A folder has to be listed, and each of its files opened. A table of documents needs neither and
+splits like any other, so the largest histories are kept this way.
 """
 
 from __future__ import annotations

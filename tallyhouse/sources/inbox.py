@@ -1,119 +1,99 @@
-"""The folder in which XML deliveries land."""
+"""The folder in which XML deliveries land.
+
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, cannot open
+a name with a colon, and keep the whole listing in one process. A load has to account for every
+file, so tasks list the folder into a table, and other tasks then read the files by name.
+"""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.filesystem import Folder, arrow_location, literal_path
-from tallyhouse.session import hand_over, sibling_session
-from tallyhouse.sources.records import xml_txns
+from tallyhouse.filesystem import Folder, arrow_location
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.routing import XmlFiles
 from tallyhouse.sources.xml import read_evenly
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FETCHED_BYTES_PER_TASK = 32 << 20
+_FILES_PER_BATCH = 10_000
+
+# Each of these tasks goes through all names of a mounted folder, but asks for few files' sizes.
+_MAX_LISTING_TASKS = 16
 
-# Opening a file costs about as much as parsing this many bytes. With Spark's assumption of
-# several megabytes, there would be a task for every few dozen deliveries.
-_OPEN_COST_BYTES = 8 << 10
 
-_FETCHED_BYTES_PER_TASK = 32 << 20
+class Listing(NamedTuple):
+    """A stored table of ``source_file`` and ``size_bytes``, and what it adds up to."""
+
+    files: DataFrame
+    count: int
+    total_bytes: int
+    largest_bytes: int
 
 
 @dataclass(frozen=True)
 class Inbox(XmlFiles):
-    """The ``.xml`` files directly inside ``folder``. They should be moved in once complete."""
+    """The ``.xml`` files directly inside ``folder``. They should be moved in once complete.
+
+    Each read lists the folder anew, unless the inbox is held to the files ``listed`` earlier.
+    """
 
     spark: SparkSession
     folder: str | os.PathLike
+    listed: Listing | None = None
 
     def listing(self) -> DataFrame:
         """``source_file`` and ``size_bytes`` of every file, without opening any."""
-        return self._as_listing(self._sizes())
+        if self.listed:
+            return self.listed.files
+        tasks = self._listing_tasks()
+        return self._list_shares(self.spark.range(tasks, numPartitions=tasks))
+
+    def listings(self) -> DataFrame:
+        """A stream in which each batch is the whole listing of that moment."""
+        ticks = self.spark.readStream.format("rate-micro-batch")
+        tasks = self._listing_tasks()
+        shares = ticks.options(rowsPerBatch=tasks, numPartitions=tasks).load()
+        return self._list_shares(shares.select(F.col("value") % tasks))
+
+    def pinned(self) -> Inbox:
+        return self if self.listed else self.limited_to(materialize(self.listing()))
+
+    def limited_to(self, files: DataFrame) -> Inbox:
+        """Only some rows of a stored listing. No other file is opened."""
+        sizes = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+        return replace(self, listed=Listing(files, *sizes))
 
     def documents(self) -> DataFrame:
         """The listing, with each file's binary ``content``."""
-        return self._documents(self._sizes())
+        return self._fetched(self.pinned().listed, F.lit(True))
 
-    def txns_of(self, files: DataFrame) -> DataFrame:
-        """The raw transactions of some rows of the listing. No other file is opened."""
-        total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-        read = partial(xml_txns, any_depth=self.any_depth)
-        return read_evenly(read, self._fetched(files, total), total, largest)
+    def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
+        listed = self.pinned().listed
+        documents = self._fetched(listed, files)
+        return read_evenly(read, documents, listed.total_bytes, listed.largest_bytes)
 
-    def arriving_documents(self, files_per_batch: int) -> DataFrame:
-        """The files as a stream of documents, apart from ``overlooked_documents``."""
-        # A file keeps its age when it is moved in, and must be loaded however old it is.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        stream = self._scan(lambda session: session.readStream.options(**options))
-        return hand_over(stream, self.spark)
+    def _list_shares(self, shares: DataFrame) -> DataFrame:
+        location, tasks = self._location(), self._listing_tasks()
 
-    def overlooked_documents(self) -> DataFrame:
-        """The files that Spark's file sources pass over or cannot open.
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for share in (share for batch in batches for share in batch[0].to_pylist()):
+                entries = _xml_entries(location, share, tasks)
+                while some := list(islice(entries, _FILES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), ["source_file", "size_bytes"])
 
-        Those are empty files, and names that start with ``_`` or ``.`` or contain a colon. A
-        load has to account for them like any other.
-        """
-        return self._overlooked(self._sizes())
+        return shares.mapInArrow(list_files, "source_file string, size_bytes bigint")
 
-    def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
-        sizes = self._sizes()
-        documents = self._documents(sizes).where(files)
-        return read_evenly(read, documents, sum(sizes.values()), max(sizes.values(), default=0))
-
-    def _documents(self, sizes: dict[str, int]) -> DataFrame:
-        """A union belongs to the session of its left side, which here is the caller's."""
-        return self._overlooked(sizes).unionByName(self._scan(lambda session: session.read))
-
-    def _scan(
-        self, reader_of: Callable[[SparkSession], DataFrameReader | DataStreamReader]
-    ) -> DataFrame:
-        """The documents that Spark's ``binaryFile`` source finds.
-
-        A file scan keeps the settings of the session that declared it, so it can be tuned for
-        small files without changing the caller's session. Conditions on ``_metadata`` are
-        applied to the listing, before any file is read.
-        """
-        small_files = {
-            "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
-            "spark.sql.files.minPartitionNum": 2 * self._cores(),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores(),
-        }
-        location = self._location()
-        files = (
-            reader_of(sibling_session(self.spark, small_files))
-            .format("binaryFile")
-            .schema(_BINARY_FILE_SCHEMA)
-            .options(pathGlobFilter="*.xml", recursiveFileLookup=True)
-            .load(literal_path(location))
-        )
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        depth = F.size(F.split("_metadata.file_path", "/"))
-        return files.where((depth == location.count("/") + 2) & ~name.contains(":")).select(
-            name.alias("source_file"), F.col("_metadata.file_size").alias("size_bytes"), "content"
-        )
-
-    def _overlooked(self, sizes: dict[str, int]) -> DataFrame:
-        sizes = {
-            name: size
-            for name, size in sizes.items()
-            if size == 0 or name.startswith(("_", ".")) or ":" in name
-        }
-        listing = self._as_listing(sizes)
-        if any(sizes.values()):
-            return self._fetched(listing, sum(sizes.values()))
-        return listing.coalesce(1).withColumn("content", F.lit(b""))
-
-    def _fetched(self, listing: DataFrame, total_bytes: int) -> DataFrame:
-        """Add each listed file's ``content``, which the tasks read by name."""
+    def _fetched(self, listed: Listing, files: Column) -> DataFrame:
         location = self._location()
 
         @F.arrow_udf("binary")
@@ -125,24 +105,34 @@ class Inbox(XmlFiles):
                     contents.append(file.read())
             return pa.array(contents, pa.binary())
 
-        tasks = max(self._cores(), total_bytes // _FETCHED_BYTES_PER_TASK)
-        dealt = listing.repartition(tasks, "source_file")
+        tasks = max(self._cores(), listed.total_bytes // _FETCHED_BYTES_PER_TASK)
+        dealt = listed.files.where(files).repartition(tasks, "source_file")
         return dealt.withColumn("content", file_contents("source_file"))
 
+    def _listing_tasks(self) -> int:
+        """A remote store sends names and sizes in one answer, which cannot be shared out."""
+        is_mounted = self._location().startswith("file:")
+        return min(self._cores(), _MAX_LISTING_TASKS) if is_mounted else 1
+
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
     def _location(self) -> str:
         return Folder(self.spark, self.folder).location
 
-    def _sizes(self) -> dict[str, int]:
-        filesystem, path = arrow_location(self._location())
-        return {
-            entry.base_name: entry.size
-            for entry in filesystem.get_file_info(arrow_fs.FileSelector(path))
-            if entry.is_file and entry.base_name.endswith(".xml")
-        }
-
-    def _as_listing(self, sizes: dict[str, int]) -> DataFrame:
-        names, lengths = pa.array(list(sizes), pa.string()), pa.array(sizes.values(), pa.int64())
-        return self.spark.createDataFrame(pa.table({"source_file": names, "size_bytes": lengths}))
+
+def _xml_entries(location: str, share: int, shares: int) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in one share of a folder. Subfolders are not entered."""
+
+    def is_wanted(name: str) -> bool:
+        return name.endswith(".xml") and zlib.crc32(os.fsencode(name)) % shares == share
+
+    filesystem, path = arrow_location(location)
+    if isinstance(filesystem, arrow_fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            wanted = (entry for entry in entries if is_wanted(entry.name) and entry.is_file())
+            yield from ((entry.name, entry.stat().st_size) for entry in wanted)
+    else:
+        entries = filesystem.get_file_info(arrow_fs.FileSelector(path))
+        wanted = (entry for entry in entries if is_wanted(entry.base_name) and entry.is_file)
+        yield from ((entry.base_name, entry.size) for entry in wanted)

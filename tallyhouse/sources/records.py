@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
-from tallyhouse.sources.xml import REP_LAYOUT, TXN_LAYOUT, read_records
+from tallyhouse.sources.xml import PRODUCT_LAYOUT, REP_LAYOUT, TXN_LAYOUT, read_records
 
 # Where a record stands in a load, and in the sequence of deliveries.
 LOAD_ORDER = ("source_file", "record_no")
@@ -55,6 +55,15 @@ def xml_reps(documents: DataFrame, **options: bool) -> DataFrame:
     return read_records(documents, REP_LAYOUT, **options).withColumns(fields).drop("record")
 
 
+def xml_product_tags(documents: DataFrame, **options: bool) -> DataFrame:
+    """Each product tag of the well-formed documents, with its ``tag_no`` in the file."""
+    return only_records(read_records(documents, PRODUCT_LAYOUT, **options)).select(
+        "source_file",
+        F.col("record_no").alias("tag_no"),
+        F.coalesce("record._VALUE", F.lit("")).alias("product_name"),
+    )
+
+
 def only_records(scanned: DataFrame) -> DataFrame:
     """Drop the rows that merely stand for a document without records."""
     return scanned.where(F.col("record_no").isNotNull()).drop("well_formed")
@@ -94,8 +103,8 @@ def feed_txn_identity() -> Column:
     return F.struct(*_named(fields))
 
 
-def raw_feed_txns(txn_records: DataFrame) -> DataFrame:
-    return txn_records.select(*ARRIVAL_ORDER, *_named(feed_txn_fields()))
+def raw_feed_txns(txn_records: DataFrame, *others: Column) -> DataFrame:
+    return txn_records.select(*ARRIVAL_ORDER, *_named(feed_txn_fields()), *others)
 
 
 def raw_feed_reps(rep_records: DataFrame) -> DataFrame:

@@ -10,16 +10,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.records import xml_reps, xml_txns
+from tallyhouse.sources.records import xml_product_tags, xml_reps, xml_txns
 
 
 @dataclass(frozen=True, kw_only=True)
 class XmlFiles(ABC):
     """Delivered XML files, wherever they are kept.
 
-    A name that contains ``rep_marker`` feeds reps; any other feeds products and customers, and
-    also sales if it contains ``sales_marker``. With ``any_depth``, a record's fields are found
-    however they are nested.
+    A name that contains ``rep_marker`` feeds reps, and any other feeds products and customers.
+    Either also feeds sales if it contains ``sales_marker``. With ``any_depth``, a record's fields
+    are found however they are nested.
     """
 
     rep_marker: str = "pharmaReps"
@@ -34,6 +34,10 @@ class XmlFiles(ABC):
     def feeds_sales(self) -> Column:
         return F.col("source_file").contains(self.sales_marker)
 
+    def pinned(self) -> XmlFiles:
+        """The files that are there now, so that several reads see the same ones."""
+        return self
+
     def reps(self) -> DataFrame:
         """The raw records of the rep files."""
         return self._records(partial(xml_reps, any_depth=self.any_depth), self.feeds_reps)
@@ -46,6 +50,10 @@ class XmlFiles(ABC):
         files = ~self.feeds_reps if files is None else files
         return self._records(partial(xml_txns, any_depth=self.any_depth), files)
 
+    def product_tags(self) -> DataFrame:
+        """The product tags of all but the rep files, wherever in a file they stand."""
+        return self._records(xml_product_tags, ~self.feeds_reps)
+
     @abstractmethod
     def _records(self, read: Callable[..., DataFrame], files: Column) -> DataFrame:
         """Apply ``read`` to the documents that meet ``files``."""

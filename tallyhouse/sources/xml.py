@@ -56,6 +56,8 @@ REP_LAYOUT = Layout(
     " territory array<string>, commission array<string>",
 )
 
+PRODUCT_LAYOUT = Layout(root="txns", tag="product", schema="_VALUE string")
+
 
 def read_records(
     documents: DataFrame, layout: Layout, *, any_depth: bool = False, spread: bool = False
@@ -99,28 +101,36 @@ def read_evenly(
     return of_oversized.unionByName(read(documents.where(~oversized).drop("size_bytes")))
 
 
-def ill_formed(documents: DataFrame, layout: Layout) -> DataFrame:
-    """The documents that are not well-formed XML."""
-    routed = _routed(documents, layout, any_depth=False)
-    return routed.where(~F.col("well_formed")).select(*documents.columns)
+def ill_formed(documents: DataFrame) -> DataFrame:
+    """The documents that are not well-formed XML. A plain one of either layout is not parsed."""
+    plain = _is_plain(_pieces(TXN_LAYOUT), TXN_LAYOUT) | _is_plain(_pieces(REP_LAYOUT), REP_LAYOUT)
+    no_fields = StructType.fromDDL("_none string")
+    parsed = _parse_strictly(F.col("content"), TXN_LAYOUT.root, no_fields, any_depth=False)
+    return documents.where(~plain).where(parsed.isNull())
 
 
 def _routed(documents: DataFrame, layout: Layout, any_depth: bool) -> DataFrame:
     """Add a plain document's records as ``text``, and any other's already ``parsed``."""
-    schema = StructType.fromDDL(layout.schema)
-    content = F.col("content")
-    pattern = plain_pattern(layout.root, layout.tag, schema)
-    pieces = F.regexp_extract_all(content.cast("string"), F.lit(pattern))
-    plain = F.try_element_at("pieces", F.lit(-1)).eqNullSafe(f"</{layout.root}>")
-    routed = documents.withColumn("pieces", pieces).withColumns(
+    schema, plain = StructType.fromDDL(layout.schema), _is_plain(F.col("pieces"), layout)
+    irregular = F.when(~plain, F.col("content"))
+    routed = documents.withColumn("pieces", _pieces(layout)).withColumns(
         {
             "text": F.when(plain, F.slice("pieces", 1, F.size("pieces") - 1)),
-            "parsed": _parse_strictly(F.when(~plain, content), layout.tag, schema, any_depth),
+            "parsed": _parse_strictly(irregular, layout.tag, schema, any_depth),
         }
     )
     return routed.withColumn("well_formed", plain | F.col("parsed").isNotNull())
 
 
+def _pieces(layout: Layout) -> Column:
+    pattern = plain_pattern(layout.root, layout.tag, StructType.fromDDL(layout.schema))
+    return F.regexp_extract_all(F.col("content").cast("string"), F.lit(pattern))
+
+
+def _is_plain(pieces: Column, layout: Layout) -> Column:
+    return F.try_element_at(pieces, F.lit(-1)).eqNullSafe(f"</{layout.root}>")
+
+
 def _parse_strictly(content: Column, tag: str, schema: StructType, any_depth: bool) -> Column:
     """The records of each document; null for a null or ill-formed one."""
     arrow_type = to_arrow_type(ArrayType(schema))

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import literal_path
-from tallyhouse.plans import facts, reports
+from tallyhouse.plans import export, facts, reports
 from tallyhouse.plans.load import load_warehouse
 from tallyhouse.sources.archive import ArchivedInbox
 from tallyhouse.sources.database import Database
@@ -39,7 +39,7 @@ def load(
         files = spark.read.schema(XML_FILES.schema).parquet(literal_path(inbox_dir))
         inbox = ArchivedInbox(files, **routing)
     else:
-        inbox = Inbox(spark, inbox_dir, **routing)
+        inbox = Inbox(spark, inbox_dir, **routing).pinned()
         files = inbox.listing()
     if not allow_empty and files.isEmpty():
         raise FileNotFoundError(f"{inbox_dir} holds no .xml files")
@@ -63,6 +63,14 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return _open_store(spark, warehouse_dir, WAREHOUSE_TABLES).warehouse()
 
 
+def export_xml(
+    spark: SparkSession, warehouse_dir: str, inbox_dir: str, records_per_file: int = 10_000
+) -> DataFrame:
+    """Write the warehouse as XML files for a later load; returns the quarantined records."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return export.export_warehouse(warehouse, inbox_dir, records_per_file)
+
+
 def build_facts(
     spark: SparkSession, warehouse_dir: str, facts_dir: str, tables: Sequence[Table] = FACT_TABLES
 ) -> Snapshot:
@@ -79,7 +87,19 @@ def open_facts(spark: SparkSession, facts_dir: str) -> Snapshot:
 def run_reports(spark: SparkSession, facts_dir: str, reports_dir: str) -> Snapshot:
     """Run the standard reports on the stored facts."""
     store = Store(spark, reports_dir)
-    reports.run_reports(open_facts(spark, facts_dir), store)
+    store.publish(reports.standard_reports(open_facts(spark, facts_dir)))
+    return store.snapshot()
+
+
+def run_reports_from(database: Database, reports_dir: str) -> Snapshot:
+    """Run the standard reports on the facts in a reporting database.
+
+    Each fact table is fetched once, and stored beside the reports that were drawn from it.
+    """
+    store = Store(database.spark, reports_dir)
+    with store.update() as update:
+        update.replace_all({table: database.read(table) for table in FACT_TABLES})
+        update.replace_all(reports.standard_reports(update))
     return store.snapshot()
 
 

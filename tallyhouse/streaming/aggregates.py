@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import rep_name
 from tallyhouse.functions.measures import sum_where, sums
 from tallyhouse.functions.periods import sale_year, utc_date
-from tallyhouse.operators.merging import added_up
+from tallyhouse.operators.merging import added_up, upserted
 from tallyhouse.operators.timelines import merge_spans
 from tallyhouse.plans import facts, reports
 from tallyhouse.plans.selections import dated, with_values
 from tallyhouse.sources.records import feed_sales
 from tallyhouse.sources.store import Store, Update
+from tallyhouse.streaming.changes import ChangeLog
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import MONEY_SUM, Table
 
@@ -64,6 +65,7 @@ BUYING_SPELLS = Table(
     },
     key=("customer_name", "country", "first_date"),
 )
+_CUSTOMER = ("customer_name", "country")
 
 
 def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) -> StreamJob:
@@ -81,15 +83,16 @@ def keep_product_facts(txn_records: DataFrame, reps: DataFrame, store: Store) ->
 def keep_leaderboard(txn_records: DataFrame, reps: DataFrame, store: Store) -> StreamJob:
     """Publish each year's best reps after every batch.
 
-    Returns can push a name off the list, so every name's total is kept beside it.
+    Returns can push a name off the list, so every name's total is kept beside it. Only the years
+    in a batch are ranked again.
     """
 
     def rank(update: Update, sales: DataFrame) -> None:
         total = F.sum("total_amount").alias("total_sales")
         by_rep = sales.groupBy("rep_id", "sale_year").agg(total)
         named = facts.totals_with_rep(by_rep, reps, rep_name())
-        update.merge(LIVE_REP_SALES, named, partial(added_up, measures=["total_sales"]))
-        update.replace(LEADERBOARD, reports.top_reps(update.read(LIVE_REP_SALES)))
+        changed = update.merge(LIVE_REP_SALES, named, partial(added_up, measures=["total_sales"]))
+        update.merge(LEADERBOARD, reports.top_reps(changed), partial(upserted, key=["sale_year"]))
 
     sales = feed_sales(txn_records).select("rep_id", sale_year(), "total_amount")
     return StreamJob("keep_leaderboard", sales, store, rank)
@@ -120,26 +123,24 @@ def keep_daily_sales(
     return StreamJob("keep_daily_sales", days, store, upsert, state_partitions=4)
 
 
-def keep_buying_spells(
-    txn_records: DataFrame, store: Store, max_gap_days: int = 30
-) -> StreamJob:
-    """Keep each customer's runs of sales that are at most ``max_gap_days`` apart.
+def buying_spells(max_gap_days: int = 30) -> ChangeLog:
+    """Each customer's runs of sales that are at most ``max_gap_days`` apart."""
+    measures = ["sale_count", "total_amount"]
+    fold = partial(merge_spans, key=_CUSTOMER, max_gap=max_gap_days, measures=measures)
+    return ChangeLog(BUYING_SPELLS, fold)
 
-    Each day of a batch is a spell of its own, which may extend or join the stored ones.
-    """
-    customer = ["customer_name", "country"]
 
-    def joined(stored: DataFrame, days: DataFrame) -> DataFrame:
-        spans = stored.unionByName(days)
-        return merge_spans(spans, customer, max_gap_days, ["sale_count", "total_amount"])
+def keep_buying_spells(txn_records: DataFrame, store: Store, max_gap_days: int = 30) -> StreamJob:
+    """Add each batch's own spells to ``buying_spells``, where they extend or join earlier ones."""
 
     def extend(update: Update, sales: DataFrame) -> None:
-        days = sales.groupBy(*customer, "sale_date").agg(
-            F.count("*").alias("sale_count"), *sums("total_amount")
+        days = sales.groupBy(*_CUSTOMER, F.col("sale_date").alias("first_date")).agg(
+            F.max("sale_date").alias("last_date"),
+            F.count("*").alias("sale_count"),
+            *sums("total_amount"),
         )
-        day = F.col("sale_date")
-        update.merge(BUYING_SPELLS, days.withColumns({"first_date": day, "last_date": day}), joined)
+        buying_spells(max_gap_days).add(update, days)
 
     sales = with_values(feed_sales(txn_records), "customer_name", "sale_date")
-    sales = sales.select(*customer, "sale_date", "total_amount")
+    sales = sales.select(*_CUSTOMER, "sale_date", "total_amount")
     return StreamJob("keep_buying_spells", sales, store, extend)

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import utc_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import orphans
-from tallyhouse.plans.ingest import INGESTED_SALES, ingest_files, not_in_ledger
-from tallyhouse.plans.rep_changes import latest_reps
+from tallyhouse.operators.ordering import latest_rows
+from tallyhouse.plans.ingest import INGESTED_SALES, ingest_pending_files
 from tallyhouse.plans.selections import with_values
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.records import LOAD_ORDER, feed_reps, feed_txns, xml_txns
+from tallyhouse.sources.records import LOAD_ORDER, feed_reps, feed_txns
 from tallyhouse.sources.store import Snapshot, Store, Update
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.changes import ChangeLog
+from tallyhouse.streaming.job import RepeatableJob, StreamJob
 from tallyhouse.tables import REPS, TXN_RECORDS, Table
 
 UNIQUE_RECORDS = Table(
@@ -25,24 +26,35 @@ UNIQUE_RECORDS = Table(
     key=LOAD_ORDER,
     partition="arrival_month",
 )
-CURRENT_REPS = Table("current_reps", {**REPS.columns, "updated_at": "timestamp"}, key=REPS.key)
-HELD_TXNS = Table(
-    "held_txns", {**INGESTED_SALES.columns, "arrived_at": "timestamp"}, key=LOAD_ORDER
+CURRENT_REPS = ChangeLog(
+    Table(
+        "current_reps",
+        {**REPS.columns, "updated_at": "timestamp", "source_file": "string", "record_no": "bigint"},
+        key=REPS.key,
+    ),
+    fold=lambda records: latest_rows(records, REPS.key, ["updated_at", *LOAD_ORDER]),
 )
-ANNOUNCED_REPS = Table(
-    "announced_reps", {"rep_id": "bigint", "announced_at": "timestamp"}, key=REPS.key
+HELD_TXNS = ChangeLog(
+    Table("held_txns", {**INGESTED_SALES.columns, "arrived_at": "timestamp"}, key=LOAD_ORDER),
+    fold=lambda txns: txns.distinct(),
 )
+ANNOUNCED_REPS = ChangeLog(
+    Table("announced_reps", {"rep_id": "bigint", "announced_at": "timestamp"}, key=REPS.key),
+    fold=lambda hires: hires.groupBy("rep_id").agg(F.min("announced_at").alias("announced_at")),
+)
+
 
+def ingest_xml(inbox: Inbox, store: Store, files_per_commit: int = 100_000) -> StreamJob:
+    """Load each arriving sales file once. A faulty one is entered in the ledger and passed over.
 
-def ingest_xml(inbox: Inbox, store: Store, files_per_batch: int = 100_000) -> StreamJob:
-    """Load each arriving sales file once. A faulty one is entered in the ledger and passed over."""
+    Each batch lists the folder, and the ledger alone decides what is new. So no file is missed,
+    whatever its name, size or age, and the stream itself remembers no names.
+    """
 
-    def load(update: Update, documents: DataFrame) -> None:
-        overlooked = not_in_ledger(update, inbox.overlooked_documents().where(inbox.feeds_sales))
-        ingest_files(update, xml_txns(documents.unionByName(overlooked), any_depth=inbox.any_depth))
+    def load(store: Store, listing: DataFrame) -> None:
+        ingest_pending_files(inbox.limited_to(materialize(listing)), store, files_per_commit)
 
-    arriving = inbox.arriving_documents(files_per_batch).where(inbox.feeds_sales)
-    return StreamJob("ingest_xml", arriving, store, load)
+    return RepeatableJob("watch_inbox", inbox.listings(), store, load)
 
 
 def store_records_once(txn_records: DataFrame, store: Store) -> StreamJob:
@@ -75,19 +87,10 @@ def delivery_gaps(unique_records: DataFrame) -> DataFrame:
     )
 
 
-def keep_current_reps(
-    rep_records: DataFrame, store: Store, state_partitions: int | None = None
-) -> StreamJob:
-    """Keep each rep's latest record; an older one that arrives later never replaces it.
-
-    The state is one row per rep, by default in as many partitions as there are cores.
-    """
-
-    def upsert(update: Update, changed: DataFrame) -> None:
-        update.upsert(CURRENT_REPS, changed.withColumnRenamed("arrived_at", "updated_at"))
-
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    return StreamJob("keep_current_reps", latest_reps(rep_records), store, upsert, partitions)
+def keep_current_reps(rep_records: DataFrame, store: Store) -> StreamJob:
+    """Upsert each rep's latest record; an older one that arrives later never replaces it."""
+    records = feed_reps(rep_records).where("loadable").withColumnRenamed("arrived_at", "updated_at")
+    return StreamJob("keep_current_reps", records, store, CURRENT_REPS.add)
 
 
 def hold_for_unknown_reps(
@@ -99,23 +102,16 @@ def hold_for_unknown_reps(
     sides are stored instead, and ``held_txn_status`` reads them together.
     """
 
-    def earliest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        first = F.min("announced_at").alias("announced_at")
-        return stored.unionByName(changes).groupBy("rep_id").agg(first)
-
     def hold(update: Update, batch: DataFrame) -> None:
-        unknown = materialize(orphans(batch, reps, "rep_id").distinct())
-        key = list(HELD_TXNS.key)
-        txns = unknown.where("is_txn").join(update.read(HELD_TXNS), key, "left_anti")
-        new_reps = unknown.where(~F.col("is_txn"))
-        announcements = new_reps.withColumnRenamed("arrived_at", "announced_at")
+        unknown = materialize(orphans(batch, reps, "rep_id"))
+        new_reps = unknown.where(~F.col("is_txn")).withColumnRenamed("arrived_at", "announced_at")
         side_by_side(
             update.spark,
-            lambda: update.append(HELD_TXNS, txns),
-            lambda: update.merge(ANNOUNCED_REPS, announcements, earliest),
+            lambda: HELD_TXNS.add(update, unknown.where("is_txn")),
+            lambda: ANNOUNCED_REPS.add(update, new_reps),
         )
 
-    txns = HELD_TXNS.conform(feed_txns(txn_records)).withColumn("is_txn", F.lit(True))
+    txns = HELD_TXNS.table.conform(feed_txns(txn_records)).withColumn("is_txn", F.lit(True))
     hires = feed_reps(rep_records).select("rep_id", "arrived_at", F.lit(False).alias("is_txn"))
     both = with_values(txns.unionByName(hires, allowMissingColumns=True), "rep_id")
     return StreamJob("hold_for_unknown_reps", both, store, hold)
@@ -127,7 +123,7 @@ def held_txn_status(snapshot: Snapshot, max_wait_hours: int = 720) -> DataFrame:
     ``known``: the rep had been announced when the transaction arrived. ``released``: the
     announcement followed within ``max_wait_hours``. ``unmatched``: it did not.
     """
-    held = lookup(snapshot.read(HELD_TXNS), snapshot.read(ANNOUNCED_REPS), "rep_id", "left")
+    held = lookup(HELD_TXNS.read(snapshot), ANNOUNCED_REPS.read(snapshot), "rep_id", "left")
     wait = F.unix_micros("announced_at") - F.unix_micros("arrived_at")
     in_time = wait <= max_wait_hours * 3_600_000_000
     return held.withColumns(

@@ -52,3 +52,14 @@ class StreamJob:
             return
         with scratch_scope(self.store.spark), self.store.update(delivery) as update:
             self.apply(update, batch)
+
+
+@dataclass(frozen=True)
+class RepeatableJob(StreamJob):
+    """Runs ``apply(store, batch)``, which commits by itself and does no work twice."""
+
+    apply: Callable[[Store, DataFrame], None]
+
+    def _commit(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.store.spark):
+            self.apply(self.store, batch)

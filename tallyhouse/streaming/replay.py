@@ -52,15 +52,10 @@ def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., StreamJob]
         job(*(deliver(table, parts) for table in feeds)).catch_up()
 
 
-def replay_files(archive: DataFrame, job: Callable[[Inbox, int], StreamJob]) -> None:
-    """Deliver all archived documents to ``job``, which is given an inbox and a batch size.
-
-    The job is restarted once the earliest part of them has arrived.
-    """
+def replay_files(archive: DataFrame, job: Callable[[Inbox], StreamJob]) -> None:
+    """Deliver all archived documents to an inbox in parts, and restart ``job`` after each."""
     spark = archive.sparkSession
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
-    arrival = F.unix_micros("arrived_at")
-    count, restart = archive.agg(F.count("*"), F.percentile_approx(arrival, 1 / _PARTS)).first()
-    for arrived in (arrival <= F.lit(restart), arrival > F.lit(restart)):
-        unpack(archive.where(arrived), inbox.folder)
-        job(inbox, count // _PARTS + 1).catch_up()
+    for part in range(_PARTS):
+        unpack(archive.where(F.pmod(F.xxhash64("file_path"), F.lit(_PARTS)) == part), inbox.folder)
+        job(inbox).catch_up()

@@ -1,5 +1,7 @@
 """What the maintenance jobs leave in the store: after a run, a repeat and a failure."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,7 +154,7 @@ def test_a_load_that_fails_midway_resumes_from_its_ledger(spark, tmp_path, store
         files = {f"pharmaSalesTxn-{n}.xml": build.txn_file(*[build.txn()] * n) for n in numbers}
         return Inbox(spark, build.write_files(tmp_path / "inbox", files))
 
-    assert ingest.ingest_next_files(deliver(2, 4, 5), store, files_per_commit=2) == 2
+    assert next(ingest.ingest_in_commits(deliver(2, 4, 5), store, files_per_commit=2)) == 2
     inbox = deliver(1, 3)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
         fail_on_append_to(patch, ingest.LEDGER)
@@ -161,3 +163,44 @@ def test_a_load_that_fails_midway_resumes_from_its_ledger(spark, tmp_path, store
     assert ingest.ingest_pending_files(inbox, store) == 0
     expected = [(f"pharmaSalesTxn-{n}.xml", "loaded", n, n) for n in range(1, 6)]
     assert_same_rows(ingest.ledger_report(store.snapshot()), expected)
+
+
+@pytest.mark.parametrize("commits", [1, 2, 3])
+def test_the_ledger_is_the_same_wherever_a_load_stops(
+    spark, tmp_path, store, executed_plans, commits
+):
+    files = {f"pharmaSalesTxn-{n}.xml": build.txn_file(*[build.txn()] * n) for n in range(5)}
+    inbox = Inbox(spark, build.write_files(tmp_path / "inbox", files))
+    done = sum(islice(ingest.ingest_in_commits(inbox, store, files_per_commit=2), commits))
+    assert len(executed_plans.having("list_files")) == 1
+    assert not executed_plans.having("Limit|TakeOrdered")
+    assert ingest.ingest_pending_files(inbox, store) == 5 - done
+    expected = [(name, "loaded", n, n) for n, name in enumerate(files)]
+    assert_same_rows(ingest.ledger_report(store.snapshot()), expected)
+
+
+def test_one_product_per_name_is_stored(spark, tmp_path, store):
+    products = [(7, "A"), (3, "A"), (4, "a"), (6, None), (5, None)]
+    data = Dataset(spark, build.write_tables(tmp_path, wh_products=products))
+    duplicates.deduplicate(PRODUCTS, data.warehouse, store)
+    assert_same_rows(store.read(PRODUCTS), [(3, "A"), (4, "a"), (5, None)])
+
+
+def test_a_first_delivery_is_kept_in_full(spark, tmp_path):
+    first = build.txn_record("a.xml", product=["Alpha", "Beta"], currency="EUR")
+    data = Dataset(
+        spark, build.write_tables(tmp_path, txn_records=[build.txn_record("b.xml"), first])
+    )
+    expected = data.txn_records.where("source_file = 'a.xml'").selectExpr("*", "2 AS a", "2 AS b")
+    assert_same_rows(cleaning.first_deliveries(data.txn_records), expected)
+
+
+def test_a_delivery_that_changes_no_rep_or_product_reads_no_old_amounts(
+    spark, tmp_path, executed_plans
+):
+    tables = {"wh_products": [(1, "Alpha")], "txn_records": [build.txn_record()]}
+    data = Dataset(spark, build.write_tables(tmp_path, **tables))
+    stored_copy(data, *WAREHOUSE_TABLES).apply(
+        MARCH, apply_delivery, data.txn_records, data.rep_records
+    )
+    assert not executed_plans.having(r"(?s)changed_rep_id.*sale_id#")

@@ -1,17 +1,21 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from tallyhouse import stages
 from tallyhouse.plans import facts, reports
+from tallyhouse.plans.screening import REJECTED_FILES
 from tallyhouse.queries import report_steps
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.records import feed_sales
 from tallyhouse.tables import REP_FACTS
 from tests.helpers import build
-from tests.helpers.compare import plan_of
+from tests.helpers.compare import assert_same_rows, plan_of
+from tests.helpers.plans import UNSCALABLE
 
 
 @pytest.fixture
@@ -49,11 +53,21 @@ def test_large_dimensions_are_not_broadcast(configure, warehouse):
     assert set(broadcast_keys) == {"_key_hash"}
 
 
-def test_small_files_share_tasks_and_unwanted_ones_get_none(spark, tmp_path):
+def test_small_files_share_tasks_and_unwanted_ones_stay_unopened(spark, tmp_path):
     files = {f"orders-{number}.xml": build.txn_file(build.txn()) for number in range(3000)}
-    inbox = Inbox(spark, build.write_files(tmp_path, files))
+    inbox = Inbox(spark, build.write_files(tmp_path, files)).pinned()
     assert inbox.txns().rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism + 1
-    assert inbox.reps().rdd.getNumPartitions() == 0
+    assert replace(inbox, folder=tmp_path / "nothing to open here").reps().count() == 0
+
+
+def test_tasks_list_the_inbox_once_per_load(spark, tmp_path, executed_plans):
+    files = {
+        name: "" for name in ("a.xml", "_b.xml", ".c.xml", "1:2.xml", "sub.xml/d.xml", "e.txt")
+    }
+    loaded = stages.load(spark, build.write_files(tmp_path / "in", files), tmp_path / "out")
+    assert_same_rows(loaded.read(REJECTED_FILES).select("source_file"), zip(list(files)[:4]))
+    assert len(executed_plans.having("list_files")) == 1
+    assert not executed_plans.having(rf"{UNSCALABLE}|LocalTableScan \[source_file")
 
 
 def test_sorted_reports_come_in_order(spark, odd_dir):

@@ -1,5 +1,8 @@
 """The streams, batch by batch: late rows, restarts, and failures around a commit."""
 
+import time
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -88,7 +91,8 @@ def test_a_late_sale_joins_two_spells(txns, store):
     def spells(*dates):
         stream = txns.deliver(*(txn_record(date=text, country=None) for text in dates))
         aggregates.keep_buying_spells(stream, store).catch_up()
-        return store.read(aggregates.BUYING_SPELLS).select("first_date", "last_date", "sale_count")
+        current = aggregates.buying_spells().read(store.snapshot())
+        return current.select("first_date", "last_date", "sale_count")
 
     first, last = date(2025, 1, 1), date(2025, 3, 2)
     assert_same_rows(spells("1/1/2025", "3/2/2025"), [(first, first, 1), (last, last, 1)])
@@ -107,7 +111,7 @@ def test_an_older_rep_record_does_not_replace_a_newer_one(hires, store):
     for arrived, territory in ((NOON, "newer"), (NOON - timedelta(hours=1), "older")):
         stream = hires.deliver(rep_record(territory, arrived=arrived, territory=territory))
         intake.keep_current_reps(stream, store).catch_up()
-    assert_same_rows(store.read(intake.CURRENT_REPS).select("territory"), [("newer",)])
+    assert_same_rows(intake.CURRENT_REPS.read(store.snapshot()).select("territory"), [("newer",)])
 
 
 def test_a_held_transaction_is_released_after_a_restart(txns, hires, reps, store):
@@ -134,6 +138,65 @@ def test_faulty_files_are_recorded_and_the_stream_goes_on(spark, tmp_path, store
     assert store.read(INGESTED_SALES).count() == 1
 
 
+ODD_NAMES = ["_pharmaSalesTxn.xml", ".pharmaSalesTxn.xml", "pharmaSalesTxn-10:30.xml"]
+
+
+@pytest.mark.parametrize("running", [False, True])
+def test_odd_files_are_entered_although_they_arrive_last_and_alone(spark, tmp_path, store, running):
+    sound = build.txn_file(build.txn())
+    files = dict.fromkeys(["pharmaSalesTxn.xml", *ODD_NAMES], sound) | {"pharmaSalesTxn-0.xml": ""}
+    build.write_files(tmp_path / "outside", files)
+    (tmp_path / "inbox").mkdir()
+    job = intake.ingest_xml(Inbox(spark, tmp_path / "inbox"), store)
+    with ExitStack() as cleanup:
+        if running:
+            cleanup.callback(job.start(every="200 milliseconds").stop)
+        for commits, name in enumerate(files, 1):
+            (tmp_path / "inbox" / name).hardlink_to(tmp_path / "outside" / name)
+            if not running:
+                job.catch_up()
+            deadline = time.monotonic() + 90
+            while store.snapshot().version < commits and running and time.monotonic() < deadline:
+                time.sleep(0.2)
+            assert store.snapshot().version == commits
+    verdicts = [(name, "ok" if text else "ill_formed") for name, text in files.items()]
+    assert_same_rows(store.read(LEDGER).select("source_file", "verdict"), verdicts)
+    assert store.read(INGESTED_SALES).count() == 4
+
+
+@pytest.mark.parametrize("kind", ["spells", "reps", "held"])
+def test_a_batch_neither_reads_nor_rewrites_history(txns, hires, reps, store, executed_plans, kind):
+    log, job = {
+        "spells": (aggregates.buying_spells(), aggregates.keep_buying_spells(txns.stream, store)),
+        "reps": (intake.CURRENT_REPS, intake.keep_current_reps(hires.stream, store)),
+        "held": (
+            intake.HELD_TXNS, intake.hold_for_unknown_reps(txns.stream, hires.stream, reps, store)
+        ),
+    }[kind]
+    for numbers in (range(100, 2100), [99]):
+        txns.deliver(*(txn_record(position=n, rep_id=str(n), customer=str(n)) for n in numbers))
+        hires.deliver(*(rep_record(position=n, rid=str(n)) for n in numbers))
+        job.catch_up()
+    history, added = store.snapshot().folders(log.table)
+    assert [history] == store.snapshot(1).folders(log.table)
+    assert store.spark.read.parquet(added).count() == 1
+    assert not executed_plans.having("write#")
+    assert log.read(store.snapshot()).count() == 2001
+    assert executed_plans.having("write#", log.read(store.snapshot()))
+
+
+def test_a_long_change_log_is_folded(spark, store):
+    log = replace(intake.ANNOUNCED_REPS, max_parts=3)
+    for hours in (2, 1, 3, 4):
+        with store.update() as update:
+            log.add(
+                update,
+                spark.createDataFrame([(1, NOON + timedelta(hours=hours))], log.table.schema),
+            )
+    assert store.read(log.table).count() == len(store.snapshot().folders(log.table)) == 2
+    assert_same_rows(log.read(store.snapshot()).selectExpr("hour(announced_at)"), [(13,)])
+
+
 def test_a_replay_has_several_batches_and_a_restart(spark, odd_dir, store):
     versions_at_start = []
 

@@ -53,15 +53,23 @@ def test_raw_reps(spark, data_dir, plain):
 
 
 def test_product_tags(spark, data_dir, plain):
-    rows = plain.rows(plain.txn_files, "txn", lambda record: record.findall("sale/product"))
-    expected = [
-        (name, place, tag_no, text_of(tag))
-        for name, place, *tags in rows
-        for tag_no, tag in enumerate(tags, 1)
-    ]
+    expected = plain.rows(plain.txn_files, "product", lambda tag: [text_of(tag)])
     assert_same_rows(load_steps.scan_products_xml(spark, data_dir), expected)
 
 
+def test_product_tags_at_any_depth(spark, tmp_path):
+    nested = build.txn_file(
+        "<txn><sale><product>A</product></sale><product/></txn>", "<product> C</product>"
+    )
+    files = [
+        ("a.xml", build.NOON, nested),
+        ("b.xml", build.NOON, build.txn_file(build.tags("product", ["", "D"]))),
+    ]
+    found = load_steps.scan_products_xml(spark, build.write_tables(tmp_path, xml_files=files))
+    expected = [("a.xml", 1, "A"), ("a.xml", 2, ""), ("a.xml", 3, " C")]
+    assert_same_rows(found, [*expected, ("b.xml", 1, ""), ("b.xml", 2, "D")])
+
+
 def test_attributes(spark, data_dir, plain):
     expected = [
         *plain.rows(plain.txn_files, "txn", lambda record: ("txnID", record.get("txnID"))),
