@@ -21,6 +21,7 @@ from tallyhouse.llm.arrays import block_slices, split_words
 from tallyhouse.llm.frames import blockwise, settle, tokenizer_file, with_fields
 from tallyhouse.llm.piece_lattice import PieceLattice
 from tallyhouse.operators.batches import in_chunks
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.spreading import across_tasks
 
@@ -76,15 +77,19 @@ def learn_profiles(
     *,
     texts_per_language: int = 1000,
     iterations: int = 3,
+    max_languages: int = 250,
 ) -> LanguageProfiles:
     """Learn from at most ``texts_per_language`` distinct whole texts of each ``lang``.
 
     They are chosen by a hash of the text, so copies count once and row order does not matter.
     Rows with a null or ``und`` language or with no letter are not used; without any other row,
-    no language is learned.
+    no language is learned. The profiles travel to every task, so more than ``max_languages``
+    different labels raise ``ValueError``.
     """
     words = settle(_word_counts(_sample(labelled, texts_per_language)))
-    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
+    languages = sorted(row.lang for row in words.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages")
     probabilities = np.full((len(languages), len(lattice.pieces)), 1 / len(lattice.pieces))
     for _ in range(iterations if languages else 0):
         uses = _expected_uses(words, LanguageProfiles(lattice, languages, probabilities))
@@ -106,13 +111,13 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Only hashes are ranked. The highest chosen hash of each language is broadcast."""
+    """Only hashes are ranked, and only the chosen texts are shuffled."""
     usable = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     drawn = top_rows(usable.drop("text").distinct(), size, "place", ["draw"], within=["lang"])
     highest = settle(drawn.groupBy("lang").agg(F.max("draw").alias("highest")))
-    chosen = usable.join(F.broadcast(highest), "lang").where(F.col("draw") <= F.col("highest"))
-    return across_tasks(chosen.select("lang", "text"), "text").distinct()
+    chosen = lookup(usable, highest, "lang").where(F.col("draw") <= F.col("highest"))
+    return across_tasks(chosen.distinct(), "draw")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

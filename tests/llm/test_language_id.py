@@ -82,6 +82,12 @@ def test_an_empty_table_teaches_no_language(spark, pieces):
     assert_same_rows(found.select("lang_pred", "score"), [("und", 0.0)])
 
 
+def test_the_number_of_languages_is_bounded(spark, pieces):
+    labelled = frame(spark, [(1, "text", lang) for lang in SYLLABLES], SCHEMA)
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        language_id.learn_profiles(labelled, pieces, max_languages=3)
+
+
 def test_held_out_accuracy_on_a_corpus(spark, corpus_dir):
     truth = {row["doc_id"]: row["lang"] for row in build.read_table(corpus_dir, "documents")}
     found = queries.predicted_languages(spark, corpus_dir).collect()
