@@ -124,7 +124,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         return F.transform("numbers", line)
 
     texts = docs.select(document_key().alias("document"), "text").join(wanted, "document")
-    return texts.select(F.inline(let(F.split("text", "\n"), wanted_lines)))
+    return texts.select(F.inline(let(F.split("text", "\n"), wanted_lines))).distinct()
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
