@@ -27,7 +27,7 @@ def number_rows(
     """Add ``name``, counting each group's rows from ``after + 1`` without gaps."""
     ranged = _in_ranges(rows, order_by, within).sortWithinPartitions(*within, *order_by)
     ranged = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    blocks = ranged.groupBy(_BLOCK).agg(F.count("*").alias("_rows"), F.min("_place").alias("_from"))
+    blocks = _blocks(ranged, within, F.count("*").alias("_rows"), F.min("_place").alias("_from"))
     shift = _sum_of_earlier_ranges("_rows") - F.col("_from") + (after + 1)
     shifted = _with_carried(ranged, blocks.select(*_BLOCK, shift.alias("_shift")), within)
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
@@ -38,7 +38,7 @@ def running_totals(
 ) -> DataFrame:
     """Add a column for each of ``totals``: its sum from the group's first row through this one."""
     ranged = materialize(_in_ranges(rows.withColumns(dict(totals)), order_by, within))
-    blocks = ranged.groupBy(_BLOCK).agg(*(F.sum(name).alias(name) for name in totals))
+    blocks = _blocks(ranged, within, *(F.sum(name).alias(name) for name in totals))
     carried = blocks.select(
         *_BLOCK, *(_sum_of_earlier_ranges(name).alias(f"_before_{name}") for name in totals)
     )
@@ -112,6 +112,12 @@ def _in_ranges(rows: DataFrame, order_by: Order, within: Sequence[str]) -> DataF
     )
 
 
+def _blocks(ranged: DataFrame, within: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Without groups there is one row per range; finishing them in one task saves a shuffle."""
+    blocks = ranged.groupBy(_BLOCK).agg(*aggregates)
+    return blocks if within else blocks.coalesce(1)
+
+
 def _with_carried(ranged: DataFrame, carried: DataFrame, within: Sequence[str]) -> DataFrame:
     """Without groups, ``carried`` has one row per shuffle partition, which bounds its broadcast."""
     return lookup(ranged, carried, _BLOCK) if within else ranged.join(F.broadcast(carried), _BLOCK)

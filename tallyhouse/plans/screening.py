@@ -75,15 +75,13 @@ def screen_txns(raw: DataFrame, *aggregates: Column) -> Screened:
 
 
 def screen_reps(raw: DataFrame, stored_reps: DataFrame | None = None) -> Screened:
-    """Reject ill-formed files, those with an unreadable id or commission, and key clashes."""
-    return reject_clashes(screen_rep_values(raw), stored_reps)
+    """Reject ill-formed files, those with an unreadable id or commission, and key clashes.
 
-
-def screen_rep_values(raw: DataFrame) -> Screened:
-    """An id may repeat within a file; the verdicts count each file's ``distinct_reps``."""
+    An id may repeat within a file; the verdicts count each file's ``distinct_reps``.
+    """
     records = materialize(typed_reps(raw))
-    distinct_reps = F.count_distinct("rep_id").alias("distinct_reps")
-    return Screened(records, materialize(file_verdicts(records, distinct_reps)))
+    verdicts = file_verdicts(records, F.count_distinct("rep_id").alias("distinct_reps"))
+    return reject_clashes(Screened(records, materialize(verdicts)), stored_reps)
 
 
 def reject_clashes(reps: Screened, stored_reps: DataFrame | None = None) -> Screened:
