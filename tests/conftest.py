@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,24 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Forgets all shuffle output again and again, as Spark does when it loses an executor."""
+    environment, done = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture
 def executed_plans():
     with recorded_plans() as plans:

@@ -1,6 +1,5 @@
 """Jobs that sample, salt or number rows give the same result when shuffle output is lost."""
 
-import threading
 from types import SimpleNamespace
 
 import pytest
@@ -11,24 +10,6 @@ from tallyhouse.scratch import scratch_folder
 from tests.helpers.compare import assert_same_rows, sql_over
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Forgets all shuffle output again and again, as Spark does when it loses an executor."""
-    environment, done = spark._jsc.sc().env(), threading.Event()
-
-    def lose():
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize("name", ["append_sales", "customer_pareto"])
 def test_results_survive(spark, odd_dir, name):
