@@ -49,6 +49,7 @@ def test_each_stage_drops_its_own_cases_and_leaves_clean_documents(spark):
     assert all(row.n_chars == len(row.text) and row.lang for row in rows)
 
 
+@pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize(("rows", "left"), [(ROWS, LEFT), ([], {})], ids=["planted", "empty"])
 def test_the_sequences_hold_all_that_is_left(spark, tmp_path, library_ids, rows, left):
     pieces = corpus_pipeline.run(spark, write_documents(tmp_path, rows)).orderBy("piece").collect()
