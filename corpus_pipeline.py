@@ -7,12 +7,15 @@ through as an empty table, and no stage needs ``doc_id`` to be unique or present
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, language_id, line_dedup, packing, simhash, suffix_dedup
 from tallyhouse.llm.frames import WORD, settle
 from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.session import build_session
 from tallyhouse.sources.dataset import Dataset
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_words_left(docs: DataFrame) -> DataFrame:
     kept = docs.where(F.col("text").rlike(WORD))
     return DOCUMENTS.conform(kept.withColumn("n_chars", F.length("text")))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble(run(build_session(), args.data_dir)).write.parquet(args.output)
