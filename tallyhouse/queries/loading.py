@@ -122,11 +122,14 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a strict refresh, then retry without the faulty files; counts the tables after each."""
+    """Try a strict refresh, then retry without the faulty files; counts the tables after each.
+
+    Rep files give only reps here, whatever else their names say.
+    """
     store, inbox = side_by_side(
         spark,
         lambda: stored_copy(Dataset(spark, data_dir), *WAREHOUSE_TABLES),
-        lambda: restored_inbox(spark, data_dir),
+        lambda: replace(restored_inbox(spark, data_dir), mixed_files=False),
     )
     outcomes, faulty = [], None
     for attempt in (1, 2):

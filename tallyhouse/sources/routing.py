@@ -18,12 +18,13 @@ class XmlFiles(ABC):
     """Delivered XML files, wherever they are kept.
 
     A name that contains ``rep_marker`` feeds reps, and any other feeds products and customers.
-    Either also feeds sales if it contains ``sales_marker``. With ``any_depth``, a record's fields
-    are found however they are nested.
+    Either also feeds sales if it contains ``sales_marker``, the former only with ``mixed_files``.
+    With ``any_depth``, a record's fields are found however they are nested.
     """
 
     rep_marker: str = "pharmaReps"
     sales_marker: str = "pharmaSalesTxn"
+    mixed_files: bool = True
     any_depth: bool = False
 
     @property
@@ -32,7 +33,8 @@ class XmlFiles(ABC):
 
     @property
     def feeds_sales(self) -> Column:
-        return F.col("source_file").contains(self.sales_marker)
+        marked = F.col("source_file").contains(self.sales_marker)
+        return marked if self.mixed_files else marked & ~self.feeds_reps
 
     def pinned(self) -> XmlFiles:
         """The files that are there now, so that several reads see the same ones."""

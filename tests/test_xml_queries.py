@@ -132,6 +132,12 @@ def test_strict_load_and_retry(spark, data_dir, plain):
     assert_same_rows(loading.load_all_or_nothing(spark, data_dir), expected)
 
 
+def test_a_strict_load_takes_only_reps_from_a_name_with_both_markers(spark, tmp_path):
+    file = "pharmaReps-pharmaSalesTxn.xml", build.NOON, build.txn_file(build.rep(), build.txn())
+    counts = loading.load_all_or_nothing(spark, build.write_tables(tmp_path, xml_files=[file]))
+    assert_same_rows(counts.where("row_count > 0"), [(1, "reps", True, 1), (2, "reps", True, 1)])
+
+
 def test_ledger_after_a_stop(spark, data_dir, plain):
     counts, amounts = Counter(), Counter()
     for name, *_, amount in plain.sales():
