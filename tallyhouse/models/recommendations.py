@@ -133,4 +133,7 @@ def _best_offers(
                 }
             )
 
-    return histories.mapInArrow(offer_in_task, OFFERS.schema)
+    offers = materialize(histories.mapInArrow(offer_in_task, OFFERS.schema))
+    # So only one block's matrix is alive at a time.
+    model.destroy()
+    return offers

@@ -121,7 +121,7 @@ def _similar_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
 
     overlaps = (
         lookup(candidates, as_side(parts, "a").select("a", "part", "weight"), "a")
-        .join(as_side(parts, "b"), ["b", "part"], "left_semi")
+        .transform(lookup, as_side(parts, "b").select("b", "part"), ["b", "part"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum("weight").alias("shared"))
     )

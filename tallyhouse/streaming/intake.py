@@ -61,14 +61,19 @@ def store_records_once(txn_records: DataFrame, store: Store) -> StreamJob:
     """Append each feed record once, however late it is delivered again.
 
     The stored table is the only memory, so there is no state to outgrow. A redelivery is an
-    exact copy, arrival time included; only the months in a batch have to be searched.
+    exact copy, arrival time included, so only a batch's own months and range of file names are
+    searched, and only the stored keys of its own files are shuffled.
     """
 
     def append_new(update: Update, batch: DataFrame) -> None:
-        months = [row[0] for row in batch.select("arrival_month").distinct().collect()]
-        stored = update.read(UNIQUE_RECORDS).where(F.col("arrival_month").isin(months))
+        files = materialize(batch.select("arrival_month", "source_file").distinct())
+        name = F.col("source_file")
+        months, *names = files.agg(F.collect_set("arrival_month"), F.min(name), F.max(name)).first()
+        nearby = F.col("arrival_month").isin(months) & name.between(*map(F.lit, names))
         key = list(UNIQUE_RECORDS.key)
-        update.append(UNIQUE_RECORDS, batch.distinct().join(stored.select(key), key, "left_anti"))
+        stored = update.read(UNIQUE_RECORDS).where(nearby).select(key)
+        stored = lookup(stored, files.select(name), "source_file", "left_semi")
+        update.append(UNIQUE_RECORDS, batch.distinct().join(stored, key, "left_anti"))
 
     day = utc_date("arrived_at")
     by_month = txn_records.withColumn("arrival_month", F.year(day) * 100 + F.month(day))
