@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import distil, document_key, let, settle, unpacked, whole_row
@@ -59,9 +59,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
 def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 512) -> DataFrame:
     """The repeats behind ``remove_repeats``: ``repeat_id``, ``length``, ``doc_id`` and ``start``.
 
-    There is one row for every occurrence of a repeat, and ``repeat_id`` is the MD5 of its bytes.
-    Repeats are maximal within segments, so a passage that is longer than those appears as a
-    chain of overlapping repeats. Repeated rows are reported once.
+    There is one row for every occurrence of a repeat. The scan finds repeats that are maximal
+    within segments, and those that continue each other in all their occurrences are joined. So a
+    passage is reported whole, however long, but it is broken where it contains a long stretch
+    that occurs in further places and is a repeat of its own. Repeated rows are reported once.
     """
 
     def groups(array: SuffixArray, strings: pa.Array) -> Iterator[dict]:
@@ -78,7 +79,36 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
     found = _scan(docs, min_bytes, bucket_segments, groups, "repeat_id string")
     each_time = found.withColumn("time", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     start = F.col("start") + F.col("offset") + F.col("time") * F.col("stride")
-    return each_time.select("repeat_id", "length", "document.doc_id", start.alias("start"))
+    pieces = settle(each_time.select("repeat_id", "length", "document", start.alias("start")))
+    leading = lookup(pieces.drop("length"), _chains(pieces), "repeat_id")
+    return leading.select("repeat_id", "length", "document.doc_id", "start")
+
+
+def _chains(pieces: DataFrame) -> DataFrame:
+    """The first piece, and the whole ``length``, of each run of pieces that occur alike.
+
+    Pieces occur alike if all their occurrences lie the same way relative to their first one.
+    """
+    first = F.min(F.struct("document", "start")).alias("first")
+    placed = lookup(pieces, pieces.groupBy("repeat_id").agg(first), "repeat_id")
+    pattern = F.bit_xor(F.xxhash64("document", F.col("start") - F.col("first.start")))
+    firsts = placed.groupBy("repeat_id", "first", "length").agg(pattern.alias("pattern"))
+    end = F.col("first.start") + F.col("length")
+    runs = _runs(firsts.select("repeat_id", "pattern", "first.*", end.alias("end")), "pattern")
+    leader = F.min(F.struct("start", "repeat_id"))["repeat_id"].alias("repeat_id")
+    chains = runs.agg(leader, (F.max("end") - F.min("start")).alias("length"))
+    return chains.select("repeat_id", "length")
+
+
+def _runs(spans: DataFrame, *within: str) -> GroupedData:
+    """Group the spans of a document that overlap or touch, directly or through others."""
+    in_order = Window.partitionBy("document", *within).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("document", *within, "run")
+    )
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
@@ -99,16 +129,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> Da
     start = F.col("start") + F.col("offset")
     end = start + F.col("length") + (F.col("times") - 1) * F.col("stride")
     pieces = _scan(docs, min_bytes, bucket_segments, coverage)
-    pieces = pieces.select("document", start.alias("start"), end.alias("end"))
-
-    in_order = Window.partitionBy("document").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        pieces.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("document", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    )
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
+    runs = _runs(pieces.select("document", start.alias("start"), end.alias("end"))).agg(span)
     return runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 

@@ -110,10 +110,9 @@ def test_groups_list_every_occurrence(spark):
     groups = defaultdict(set)
     for row in suffix_dedup.repeat_groups(frame(spark, tangled_rows(24)), 24).collect():
         content = texts[row.doc_id][row.start : row.start + row.length]
-        assert hashlib.md5(content).hexdigest() == row.repeat_id
-        groups[content].add((row.doc_id, row.start))
-    assert groups
-    for content, places in groups.items():
+        groups[row.repeat_id, content].add((row.doc_id, row.start))
+    assert len(dict(groups.keys())) == len(groups) > 0
+    for (_, content), places in groups.items():
         pattern = re.compile(b"(?=" + re.escape(content) + b")")
         assert places == {
             (n, m.start()) for n, text in texts.items() for m in pattern.finditer(text)
@@ -121,6 +120,14 @@ def test_groups_list_every_occurrence(spark):
         assert len(places) > 1
 
 
+def test_a_long_passage_is_one_group(spark):
+    passage, other = prose(0, 2000), prose(1, 100)
+    rows = [(1, f"1{passage}1"), (2, f"22{passage}2{other}"), (3, f"{other}3")]
+    groups = suffix_dedup.repeat_groups(frame(spark, rows)).select("length", "doc_id", "start")
+    long, short = len(passage), len(other)
+    assert_same_rows(groups, [(long, 1, 1), (long, 2, 2), (short, 2, long + 3), (short, 3, 0)])
+
+
 def test_an_empty_table(spark):
     assert removed(spark, []) == []
 
