@@ -148,7 +148,22 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
     partners = lines.select(F.col("rank").alias("partner"), F.col("line").alias("other"))
     pairs = met.join(lines, "rank").join(partners, "partner")
-    return pairs.where(F.levenshtein("line", "other", max_edits) >= 0)
+    return pairs.where(_within(F.array("line", "other"), max_edits))
+
+
+def _within(pair: Column, max_edits: int) -> Column:
+    """Spark's edit distance takes quadratic time, so what both lines share at an end is cut off."""
+
+    def reversed_rests(pair: Column) -> Column:
+        def extended(same: Column, step: Column) -> Column:
+            one, other = (F.substring(pair[side], same + 1, step) for side in (0, 1))
+            return same + F.when((one == other) & (F.length(one) == step), step).otherwise(0)
+
+        same = F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extended)
+        return F.transform(pair, lambda line: F.reverse(F.substr(line, same + 1)))
+
+    middles = let(let(pair, reversed_rests), reversed_rests)
+    return let(middles, lambda pair: F.levenshtein(pair[0], pair[1], max_edits) >= 0)
 
 
 def _hashed_variants(lines: DataFrame, max_edits: int) -> DataFrame:
