@@ -30,6 +30,9 @@ UNDETERMINED = "und"
 # The share of each language's probability that is spread evenly, for pieces it was not seen with.
 _SMOOTHING = 0.001
 
+# The backward pass keeps a word's whole lattice, so longer runs of bytes are not learned from.
+_LONGEST_TRAINING_WORD = 10_000
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -131,6 +134,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                 yield from groups.aggregate([([], "count_all")]).to_batches()
 
     counted = texts.mapInArrow(count, "lang string, word string, count_all long")
+    counted = counted.where(F.octet_length("word") <= _LONGEST_TRAINING_WORD)
     return counted.groupBy("lang", "word").agg(F.sum("count_all").alias("count"))
 
 
