@@ -22,7 +22,7 @@ from tallyhouse.llm.frames import blockwise, settle, tokenizer_file, with_fields
 from tallyhouse.llm.piece_lattice import PieceLattice
 from tallyhouse.operators.batches import in_chunks
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import top_rows
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import across_tasks
 
 UNDETERMINED = "und"
@@ -117,7 +117,8 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Only hashes are ranked, and only the chosen texts are shuffled."""
     usable = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    drawn = top_rows(usable.drop("text").distinct(), size, "place", ["draw"], within=["lang"])
+    ranked = number_rows(usable.drop("text").distinct(), "place", ["draw"], within=["lang"])
+    drawn = ranked.where(F.col("place") <= size)
     highest = settle(drawn.groupBy("lang").agg(F.max("draw").alias("highest")))
     chosen = lookup(usable, highest, "lang").where(F.col("draw") <= F.col("highest"))
     return across_tasks(chosen.distinct(), "draw")
