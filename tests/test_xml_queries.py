@@ -8,7 +8,15 @@ import pytest
 from tallyhouse.queries import load_steps, loading, reporting, streams
 from tests.helpers import build
 from tests.helpers.compare import assert_same_rows
-from tests.helpers.plain_load import PlainLoad, first_numbers, raw_rep, raw_txn, text_of, typed_txn
+from tests.helpers.plain_load import (
+    PlainLoad,
+    first_numbers,
+    raw_rep,
+    raw_txn,
+    records,
+    text_of,
+    typed_txn,
+)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +94,26 @@ def test_any_layout(spark, data_dir, plain):
     assert_same_rows(load_steps.xml_first_text(spark, data_dir), reps)
 
 
+def test_layout_counts_of_a_full_archive(spark, data_root):
+    data_dir, nodes, empty = str(data_root / "sf0.01"), Counter(), Counter()
+
+    def visit(element, parent):
+        path = f"{parent}/{element.tag}"
+        found = {f"{path}/@{name}": value for name, value in element.attrib.items()}
+        found[path] = element.text or len(element)
+        nodes.update(found.keys())
+        empty.update(name for name, content in found.items() if not content)
+        for child in element:
+            visit(child, path)
+
+    for document in PlainLoad(data_dir).archive.values():
+        for root in (records(document, "*") or [])[:1]:
+            visit(root, "")
+    profile = loading.profile_xml_layouts(spark, data_dir)
+    expected = [(path, count, empty[path]) for path, count in nodes.items()]
+    assert_same_rows(profile.select("node_path", "node_count", "empty_count"), expected)
+
+
 def test_union_of_files_and_feed(spark, data_dir, plain):
     both = load_steps.union_files(spark, data_dir)
     from_files = plain.rows(plain.sales_files, "txn", typed_txn)
