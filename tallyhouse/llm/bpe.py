@@ -21,11 +21,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, block_slices, flat_map, interleave, offsets_of
-from tallyhouse.llm.arrays import split_words as split_chunks
-from tallyhouse.llm.frames import blockwise, tokenizer_file, with_fields
+from tallyhouse.llm.arrays import (
+    as_lists,
+    block_slices,
+    flat_map,
+    interleave,
+    offsets_of,
+    split_words,
+)
+from tallyhouse.llm.frames import blockwise, settle, tokenizer_file, with_fields
 from tallyhouse.llm.lexicon import Transducer, compile_transducer
 from tallyhouse.llm.merges import Merges
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.scratch import distribute
 
 # Printable Latin characters. They are in normal form in any order, have no context-dependent
@@ -64,7 +71,7 @@ class Vocabulary:
         """No token spans white space, so each distinct run between spaces is encoded once."""
         encode_words = partial(self.encode_words, lexicon=lexicon)
         return flat_map(
-            split_chunks(texts), lambda chunks: flat_map(self._words_of(chunks), encode_words)
+            split_words(texts), lambda chunks: flat_map(self._words_of(chunks), encode_words)
         )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -89,7 +96,7 @@ class Vocabulary:
         return interleave(special, ids.take(which.drop_null()), merged)
 
     def count_words(self, texts: pa.Array) -> pa.RecordBatch:
-        chunks, counts = split_chunks(texts).values.value_counts().flatten()
+        chunks, counts = split_words(texts).values.value_counts().flatten()
         words = self._words_of(chunks)
         weights = counts.take(pc.list_parent_indices(words)).to_numpy()
         distinct = words.values.dictionary_encode()
@@ -150,8 +157,9 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_
     gives a lexicon that knows none.
     """
     counts = word_counts(docs, vocabulary).where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-    frequent = counts.orderBy(F.desc("count"), "word").limit(max_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    # A sort with a limit would send that many words from every partition to a single task.
+    ranked = number_rows(settle(counts), "place", [F.desc("count"), "word"])
+    words = ranked.where(F.col("place") <= max_words).toArrow()["word"].combine_chunks()
     entries = zip(words.to_pylist(), vocabulary.encode_words(words).to_pylist(), strict=True)
     return distribute(docs.sparkSession, "lexicon", compile_transducer(dict(entries)))
 
