@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
+    BLOCK_BYTES,
     as_lists,
     block_slices,
     flat_map,
@@ -193,7 +194,9 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = No
         ids = vocabulary.encode(texts, _mapped(lexicon))
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
-    return with_fields(docs, blockwise(compute, F.col("text"), "ids array<int>, decoded string"))
+    # Ids and decoded text together are four times the size of their block.
+    both = blockwise(compute, F.col("text"), "ids array<int>, decoded string", BLOCK_BYTES // 2)
+    return with_fields(docs, both)
 
 
 def _mapped(lexicon: str | None) -> Transducer | None:
