@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,10 @@ from tallyhouse.llm.arrays import IntMap, flat_bytes
 
 _WORDS_AT_ONCE = 16_384
 
+# Words advance side by side, a byte per step. One that is longer than this would soon be alone.
+_LONG_WORD = 1024
+_SECTION_BYTES = 128**2
+
 
 class _Step(NamedTuple):
     """The pieces that end at one byte position, over all words that are so long."""
@@ -36,18 +42,24 @@ class PieceLattice:
         # A prefix that is no piece points past the pieces, to a probability of zero.
         self._piece_at = np.full(len(nodes), len(self.pieces))
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._longest_piece = max(map(len, self.pieces))
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """Models by words: the log of the summed probability of all the word's segmentations.
 
         ``probabilities`` is models by pieces.
         """
+        data, offsets = flat_bytes(words)
+        is_long = np.diff(offsets) > _LONG_WORD
         result = np.zeros((len(probabilities), len(words)))
-        for batch, steps in self._in_batches(words, probabilities):
+        for word in np.flatnonzero(is_long):
+            result[:, word] = self._chained(data[offsets[word] : offsets[word + 1]], probabilities)
+        short = np.flatnonzero(~is_long)
+        for batch, steps in self._in_batches(words.take(short), probabilities):
             totals = np.zeros((len(probabilities), len(batch)))
             for step in steps:
                 totals[:, : step.growth.shape[1]] += np.log(step.growth)
-            result[:, batch] = totals
+            result[:, short[batch]] = totals
         return result
 
     def expected_uses(
@@ -74,20 +86,14 @@ class PieceLattice:
     ) -> Iterator[tuple[np.ndarray, Iterator[_Step]]]:
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
-        trie = IntMap(self._arcs, np.arange(len(self._arcs)) + 1, default=0)
         padded = np.pad(probabilities, [(0, 0), (0, 1)])
         longest_first = np.argsort(-lengths, kind="stable")
         for begin in range(0, len(words), _WORDS_AT_ONCE):
             batch = longest_first[begin : begin + _WORDS_AT_ONCE]
-            yield batch, self._forward(data, offsets[batch], lengths[batch], trie, padded)
+            yield batch, self._forward(data, offsets[batch], lengths[batch], padded)
 
     def _forward(
-        self,
-        data: np.ndarray,
-        offsets: np.ndarray,
-        lengths: np.ndarray,
-        trie: IntMap,
-        probabilities: np.ndarray,
+        self, data: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, probabilities: np.ndarray
     ) -> Iterator[_Step]:
         """The forward algorithm, one byte of all words at a time; longer words come first.
 
@@ -104,7 +110,7 @@ class PieceLattice:
             nodes = np.concatenate([nodes, np.zeros(count, np.int64)])
             weights = np.concatenate([weights, np.ones((models, count))], axis=1)
 
-            nodes = trie[nodes << 8 | data.take(offsets[words] + position, mode="clip")]
+            nodes = self._trie[nodes << 8 | data.take(offsets[words] + position, mode="clip")]
             alive = np.flatnonzero((nodes > 0) & (words < count))
             words, starts, nodes = words[alive], starts[alive], nodes[alive]
             weights, pieces = weights.take(alive, axis=1), self._piece_at[nodes]
@@ -113,3 +119,66 @@ class PieceLattice:
             growth = np.array([np.bincount(words, row, count) for row in weights * emitted])
             weights /= growth.take(words, axis=1)
             yield _Step(words, starts, pieces, weights * emitted, growth)
+
+    def _chained(self, word: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+        """Each model's log-likelihood of one long word, such as a text in a script without spaces.
+
+        The forward recurrence is linear, so a stretch of bytes acts as a matrix on the
+        probabilities of the latest prefixes. The matrices of many stretches are found side by
+        side and then applied in turn, which sums the same segmentations in far fewer steps.
+        """
+        reach = max(len(ending) for ending in self._pieces_by_end(word))
+        padded = np.pad(probabilities, [(0, 0), (0, 1)])
+        latest, total = np.zeros((len(padded), reach, 1)), np.zeros(len(padded))
+        latest[:, 0] = 1
+        for ending in self._pieces_by_end(word):
+            absent = [(0, reach - len(ending)), (0, 0)]
+            by_model = (np.pad(model[ending], absent) for model in padded)
+            matrices, log_scales = zip(*map(_stretch_matrices, by_model))
+            total += log_scales
+            for matrix in np.stack(matrices, axis=1):
+                latest = matrix @ latest
+                scale = latest.max(axis=(1, 2))
+                latest /= scale[:, None, None]
+                total += np.log(scale)
+        return total + np.log(latest[:, 0, 0])
+
+    def _pieces_by_end(self, word: np.ndarray) -> Iterator[np.ndarray]:
+        """For each section of a word, lengths by bytes: the piece so long that ends there."""
+        for begin in range(0, len(word), _SECTION_BYTES):
+            overlap = min(begin, self._longest_piece - 1)
+            section = word[begin - overlap : begin + _SECTION_BYTES]
+            ends, nodes, rows = np.arange(len(section)), self._trie[section.astype(np.int64)], []
+            while len(ends):
+                rows.append(np.full(len(section), len(self.pieces)))
+                rows[-1][ends] = self._piece_at[nodes]
+                nodes = self._trie[nodes << 8 | section.take(ends + 1, mode="clip")]
+                alive = (nodes > 0) & (ends + 1 < len(section))
+                ends, nodes = ends[alive] + 1, nodes[alive]
+            yield np.array(rows)[:, overlap:]
+
+    @cached_property
+    def _trie(self) -> IntMap:
+        return IntMap(self._arcs, np.arange(len(self._arcs)) + 1, default=0)
+
+
+def _stretch_matrices(ending: np.ndarray) -> tuple[np.ndarray, float]:
+    """A rescaled matrix for each stretch of a section, and the log of all their scales.
+
+    ``ending`` is lengths by bytes: the probability of the piece so long that ends there. Only a
+    word's last section is no square number of bytes; bytes of probability 1 fill it up.
+    """
+    reach, size = ending.shape
+    steps = math.isqrt(size)
+    filled = np.pad(ending, [(0, 0), (0, -size % steps)])
+    filled[0, size:] = 1
+    by_step = filled.reshape(reach, -1, steps).transpose(2, 0, 1).copy()
+    # Latest prefixes, by the prefixes before the stretch, by stretches.
+    matrices, log_scale = np.repeat(np.eye(reach)[:, :, None], by_step.shape[2], axis=2), 0.0
+    for pieces in by_step:
+        longest = np.einsum("ls,lbs->bs", pieces, matrices)
+        matrices = np.concatenate([longest[None], matrices[:-1]])
+        scales = matrices.max(axis=(0, 1))
+        matrices /= scales
+        log_scale += np.log(scales).sum()
+    return matrices.transpose(2, 0, 1), log_scale

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 
 import numpy as np
@@ -51,6 +52,30 @@ def test_a_long_word_does_not_underflow():
     assert likelihood == pytest.approx(3000 * math.log(0.001))
 
 
+def plain_forward(lattice, word, models):
+    logs, prefixes = dict(zip(lattice.pieces, np.log(models).T)), [np.zeros(len(models))]
+    longest = max(map(len, logs))
+    for end in range(1, len(word) + 1):
+        starts = (start for start in range(max(0, end - longest), end) if word[start:end] in logs)
+        prefixes.append(np.logaddexp.reduce([prefixes[at] + logs[word[at:end]] for at in starts]))
+    return prefixes[-1]
+
+
+@pytest.mark.parametrize("length", [1024, 1025, 16_384, 16_385, 33_000])
+def test_text_without_spaces_sums_the_same_segmentations(pieces, length):
+    draw = random.Random(length)
+    words = [
+        "short",
+        "-" * length,
+        prose(length, length).replace(" ", "")[:length],
+        "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(length // 3 + 1)),
+    ]
+    # Most pieces are left with next to no probability, as in a language of another script.
+    models = np.random.default_rng(0).dirichlet(np.full(len(pieces.pieces), 0.05), size=2) + 1e-8
+    expected = np.array([plain_forward(pieces, word.encode(), models) for word in words]).T
+    assert pieces.log_likelihoods(pa.array(words), models) == pytest.approx(expected, rel=1e-10)
+
+
 def test_odd_long_and_repeated_rows(spark, pieces):
     labelled = [(n, prose(n, 50, lang), lang) for n in range(8) for lang in SYLLABLES]
     labelled += [(None, None, "fr"), (1, "123", "fr"), (2, "text", None), (3, "text", "und")]
