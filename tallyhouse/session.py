@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than Spark keeps by default, and a stream gets a class loader
+    # of its own. Either would have the same code compiled again for batch after batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _changing_settings = threading.Lock()
