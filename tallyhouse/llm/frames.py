@@ -41,6 +41,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def common_prefix(pair: Column) -> Column:
+    """How many first characters an array's two strings share, found by binary search."""
+
+    def extended(same: Column, step: Column) -> Column:
+        one, other = (F.substring(pair[side], same + 1, step) for side in (0, 1))
+        return same + F.when((one == other) & (F.length(one) == step), step).otherwise(0)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extended)
+
+
 def blockwise(
     compute: Callable[[pa.Array], pa.Array],
     values: Column,

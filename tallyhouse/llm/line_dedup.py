@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import WORD, distil, document_key, let, settle, unpacked, whole_row
+from tallyhouse.llm.frames import (
+    WORD,
+    common_prefix,
+    distil,
+    document_key,
+    let,
+    settle,
+    unpacked,
+    whole_row,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import across_tasks
@@ -155,11 +164,7 @@ def _within(pair: Column, max_edits: int) -> Column:
     """Spark's edit distance takes quadratic time, so what both lines share at an end is cut off."""
 
     def reversed_rests(pair: Column) -> Column:
-        def extended(same: Column, step: Column) -> Column:
-            one, other = (F.substring(pair[side], same + 1, step) for side in (0, 1))
-            return same + F.when((one == other) & (F.length(one) == step), step).otherwise(0)
-
-        same = F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extended)
+        same = common_prefix(pair)
         return F.transform(pair, lambda line: F.reverse(F.substr(line, same + 1)))
 
     middles = let(let(pair, reversed_rests), reversed_rests)

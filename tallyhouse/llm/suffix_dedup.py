@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.extension import made_maximal
 from tallyhouse.llm.frames import distil, document_key, let, settle, unpacked, whole_row
 from tallyhouse.llm.segments import shared_segments
 from tallyhouse.llm.suffix_array import SuffixArray
@@ -59,12 +60,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
 def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 512) -> DataFrame:
     """The repeats behind ``remove_repeats``: ``repeat_id``, ``length``, ``doc_id`` and ``start``.
 
-    There is one row for every occurrence of a repeat. The scan finds repeats that are maximal
-    within segments, and those that continue each other in all their occurrences are joined. So a
-    passage is reported whole, however long, but it is broken where it contains a long stretch
-    that occurs in further places and is a repeat of its own. Repeated rows are reported once.
+    Each is a maximal repeat of the whole texts, with one row for every occurrence. For every
+    repeated string of ``min_bytes``, the maximal repeat with just its occurrences is among them,
+    so they cover all removed bytes. One that only arises where others overlap may be absent,
+    since near copies make quadratically many of those. Repeated rows are reported once.
     """
 
+    def steps() -> DataFrame:
+        return made_maximal(docs, _chained_repeats(docs, min_bytes, bucket_segments))
+
+    return distil(docs.sparkSession, steps)
+
+
+def _chained_repeats(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
+    """The maximal repeats of the segments, joined where they continue each other everywhere."""
+
     def groups(array: SuffixArray, strings: pa.Array) -> Iterator[dict]:
         for begin, end, length in array.maximal_repeats(min_bytes):
             first = array.offset[begin]
@@ -80,8 +90,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
     each_time = found.withColumn("time", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     start = F.col("start") + F.col("offset") + F.col("time") * F.col("stride")
     pieces = settle(each_time.select("repeat_id", "length", "document", start.alias("start")))
-    leading = lookup(pieces.drop("length"), _chains(pieces), "repeat_id")
-    return leading.select("repeat_id", "length", "document.doc_id", "start")
+    return settle(lookup(pieces.drop("length"), _chains(pieces), "repeat_id"))
 
 
 def _chains(pieces: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def test_odd_long_and_repeated_rows(spark, as_if_large):
     assert_same_rows(removed(spark, rows), brute_force(rows, 200))
 
 
-def test_groups_list_every_occurrence(spark):
+def test_groups_are_maximal_and_list_every_occurrence(spark):
     texts = {doc_id: text.encode() for doc_id, text in tangled_rows(24)}
     groups = defaultdict(set)
     for row in suffix_dedup.repeat_groups(frame(spark, tangled_rows(24)), 24).collect():
@@ -118,6 +118,17 @@ def test_groups_list_every_occurrence(spark):
             (n, m.start()) for n, text in texts.items() for m in pattern.finditer(text)
         }
         assert len(places) > 1
+        before = [texts[n][:start][-1:] for n, start in places]
+        after = [texts[n][start + len(content) :][:1] for n, start in places]
+        assert all(len(set(side)) > 1 or b"" in side for side in (before, after))
+    assert len({content for _, content in groups}) == len(groups)
+
+    def windows(data):
+        return (data[at : at + 24] for at in range(len(data) - 23))
+
+    counts = Counter(window for text in texts.values() for window in windows(text))
+    reported = {(part, len(found)) for (_, data), found in groups.items() for part in windows(data)}
+    assert {item for item in counts.items() if item[1] > 1} <= reported
 
 
 def test_a_long_passage_is_one_group(spark):
@@ -128,8 +139,19 @@ def test_a_long_passage_is_one_group(spark):
     assert_same_rows(groups, [(long, 1, 1), (long, 2, 2), (short, 2, long + 3), (short, 3, 0)])
 
 
+def test_a_passage_stays_whole_around_a_quotation(spark):
+    quotation = prose("quotation", 300, "ru")
+    passage = f"{prose(0)}<{quotation}>{prose(1)}"
+    rows = [(1, passage), (None, f"é{passage}2"), (3, f"3{quotation}3"), (4, None), (5, "")]
+    groups = suffix_dedup.repeat_groups(frame(spark, rows)).select("length", "doc_id", "start")
+    whole, part, at = len(passage.encode()), len(quotation.encode()), len(prose(0)) + 1
+    quoted = [(part, 1, at), (part, None, at + 2), (part, 3, 1)]
+    assert_same_rows(groups, [(whole, 1, 0), (whole, None, 2), *quoted])
+
+
 def test_an_empty_table(spark):
     assert removed(spark, []) == []
+    assert suffix_dedup.repeat_groups(frame(spark, [])).collect() == []
 
 
 def test_digests_of_a_corpus(spark, corpus_dir):
