@@ -152,6 +152,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
         self.root = Folder(spark, location)
+        self._last_seen = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables: the latest version, or an earlier one."""
@@ -210,8 +211,15 @@ class Store:
         return [folder for folder in written if folder not in in_use]
 
     def _latest(self) -> int:
-        name = self.root.last_name("_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """A stream adds a version per batch, so they are listed once and then counted on."""
+        version = self._last_seen
+        if not self.root.has(_version_file(version)):
+            name = self.root.last_name("_versions/*.json")
+            version = int(name.removesuffix(".json")) if name else 0
+        while self.root.has(_version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
 
 def _version_file(version: int) -> str:

@@ -80,6 +80,16 @@ def test_deliveries_in_any_order_are_each_applied_once(store):
     assert applied == [5, 4, 1, 9, 0, 2, 7, 3]
 
 
+def test_an_open_store_finds_later_versions_without_listing_them(spark, store, monkeypatch):
+    store.reset(NOTES)
+    assert store.snapshot().version == 1
+    monkeypatch.setattr(store.root, "last_name", lambda _: pytest.fail("listed again"))
+    other = Store(spark, store.root.location)
+    for writer in (other, other, store, other):
+        writer.reset(NOTES)
+    assert store.snapshot().version == Store(spark, store.root.location).snapshot().version == 5
+
+
 def test_compaction_makes_the_fragments_obsolete(store, notes):
     for year in (1, 2):
         with store.update() as update:
