@@ -25,7 +25,7 @@ def stream_product_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly product facts, with old quarters revised as late sales arrive."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     job = partial(aggregates.keep_product_facts, reps=data.reps, store=store)
-    replay_feeds({TXN_RECORDS: data.txn_records}, job)
+    replay_feeds({TXN_RECORDS: data.txn_records.select("rep_id", "sale")}, job)
     return with_doubles(store.read(aggregates.LIVE_PRODUCT_FACTS).drop("sale_count"))
 
 
@@ -33,14 +33,15 @@ def stream_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard of each year's five best reps."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     job = partial(aggregates.keep_leaderboard, reps=data.reps, store=store)
-    replay_feeds({TXN_RECORDS: data.txn_records}, job)
+    replay_feeds({TXN_RECORDS: data.txn_records.select("rep_id", "sale")}, job)
     return with_doubles(store.read(aggregates.LEADERBOARD))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales, and how much of them was reported over thirty days late."""
     data, store = Dataset(spark, data_dir), new_store(spark)
-    replay_feeds({TXN_RECORDS: data.txn_records}, partial(aggregates.keep_daily_sales, store=store))
+    job = partial(aggregates.keep_daily_sales, store=store)
+    replay_feeds({TXN_RECORDS: data.txn_records.select("arrived_at", "sale")}, job)
     return with_doubles(store.read(aggregates.DAILY_SALES))
 
 
@@ -48,7 +49,7 @@ def stream_customer_buying_spells(spark: SparkSession, data_dir: str) -> DataFra
     """Each customer's spells of steady buying, which show when the customer went quiet."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     job = partial(aggregates.keep_buying_spells, store=store)
-    replay_feeds({TXN_RECORDS: data.txn_records}, job)
+    replay_feeds({TXN_RECORDS: data.txn_records.select("customer_name", "country", "sale")}, job)
     return with_doubles(aggregates.buying_spells().read(store.snapshot()))
 
 

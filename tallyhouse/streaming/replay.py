@@ -32,7 +32,10 @@ def read_feed(
 
 
 def replay_feeds(feeds: Mapping[Table, DataFrame], job: Callable[..., StreamJob]) -> None:
-    """Deliver all rows of ``feeds`` to ``job``, which is given one stream per feed."""
+    """Deliver all rows of ``feeds`` to ``job``, which is given one stream per feed.
+
+    The rows are copied, so leave out the columns that the job does not read; they arrive as null.
+    """
     spark = next(iter(feeds.values())).sparkSession
     root = Folder(spark, scratch_folder(spark, "replay"))
     for table, rows in feeds.items():
