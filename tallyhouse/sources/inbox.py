@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
@@ -25,6 +25,7 @@ from tallyhouse.sources.routing import XmlFiles
 from tallyhouse.sources.xml import read_evenly
 
 _FETCHED_BYTES_PER_TASK = 32 << 20
+_FETCHED_BYTES_PER_BATCH = 1 << 20
 _FILES_PER_BATCH = 10_000
 
 # Each of these tasks goes through all names of a mounted folder, but asks for few files' sizes.
@@ -97,13 +98,10 @@ class Inbox(XmlFiles):
         location = self._location()
 
         @F.arrow_udf("binary")
-        def file_contents(names: pa.Array) -> pa.Array:
+        def file_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             filesystem, path = arrow_location(location)
-            contents = []
-            for name in names.to_pylist():
-                with filesystem.open_input_file(f"{path}/{name}") as file:
-                    contents.append(file.read())
-            return pa.array(contents, pa.binary())
+            for names in batches:
+                yield from _read_files(filesystem, (f"{path}/{name}" for name in names.to_pylist()))
 
         tasks = max(self._cores(), listed.total_bytes // _FETCHED_BYTES_PER_TASK)
         dealt = listed.files.where(files).repartition(tasks, "source_file")
@@ -121,6 +119,25 @@ class Inbox(XmlFiles):
         return Folder(self.spark, self.folder).location
 
 
+def _read_files(filesystem: arrow_fs.FileSystem, paths: Iterable[str]) -> Iterator[pa.Array]:
+    """The files' contents in order, in small batches. A larger file goes alone, without a copy."""
+    held, size = [], 0
+    for path in paths:
+        with filesystem.open_input_file(path) as file:
+            content = file.read()
+        if held and size + len(content) > _FETCHED_BYTES_PER_BATCH:
+            yield pa.array(held, pa.binary())
+            held, size = [], 0
+        if len(content) > _FETCHED_BYTES_PER_BATCH:
+            offsets = pa.array([0, len(content)], pa.int32()).buffers()[1]
+            yield pa.Array.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(content)])
+        else:
+            held.append(content)
+            size += len(content)
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def _xml_entries(location: str, share: int, shares: int) -> Iterator[tuple[str, int]]:
     """The name and size of each file in one share of a folder. Subfolders are not entered."""
 
