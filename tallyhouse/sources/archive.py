@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder, arrow_location
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.routing import XmlFiles
 from tallyhouse.sources.xml import read_evenly
 
+# Spark would otherwise hand a Python task thousands of whole documents at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
+
 
 @dataclass(frozen=True)
 class ArchivedInbox(XmlFiles):
@@ -89,4 +93,5 @@ def unpack(archive: DataFrame, folder: str | os.PathLike) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = archive.select("file_path", "xml_text").mapInArrow(write_files, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    with temporary_settings(archive.sparkSession, _SMALL_BATCHES):
+        return written.agg(F.sum("files")).first()[0] or 0

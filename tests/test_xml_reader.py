@@ -147,6 +147,24 @@ def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
     assert {file.name: file.read_bytes() for file in (tmp_path / "copy").iterdir()} == files
 
 
+def test_unpacking_holds_few_documents_at_a_time(spark, tmp_path, monkeypatch):
+    archive = spark.range(100, numPartitions=1).selectExpr(
+        "id || '.xml' AS file_path", "repeat(id, 100000) AS xml_text"
+    )
+    map_in_arrow = type(archive).mapInArrow
+
+    def watched(rows, write, schema):
+        def small(batch):
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: write(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(archive), "mapInArrow", watched)
+    assert unpack(archive, tmp_path) == 100
+
+
 def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../out.xml", "<a/>")], "file_path string, xml_text string")
     with pytest.raises(PythonException, match="outside the folder"):
