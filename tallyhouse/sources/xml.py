@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ from tallyhouse.sources.plain_xml import plain_pattern
 # No document below this size is worth a shuffle of its records.
 _SPREAD_FROM_BYTES = 2 << 20
 
+_PARSED_BYTES_AT_ONCE = 128 << 10
+_RECORDS_AT_ONCE = 1000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -133,24 +137,61 @@ def _is_plain(pieces: Column, layout: Layout) -> Column:
 
 def _parse_strictly(content: Column, tag: str, schema: StructType, any_depth: bool) -> Column:
     """The records of each document; null for a null or ill-formed one."""
-    arrow_type = to_arrow_type(ArrayType(schema))
+    record_type = to_arrow_type(schema)
 
-    def records_of(document: bytes | None) -> list[dict] | None:
-        if document is None:
+    def records_of(document: pa.Scalar) -> list[pa.Array] | None:
+        if not document.is_valid:
             return None
+        elements = _elements(document.as_buffer(), tag)
+        records, parts = (_value_of(element, schema, any_depth) for element in elements), []
         try:
-            root = ElementTree.fromstring(document)
-        except (ElementTree.ParseError, LookupError, ValueError):
+            while some := list(islice(records, _RECORDS_AT_ONCE)):
+                parts.append(pa.array(some, record_type))
+        except _IllFormedError:
             return None
-        return [_value_of(record, schema, any_depth) for record in root.iter(tag)]
+        return parts
 
     @F.arrow_udf(ArrayType(schema))
     def parse_irregular_xml(documents: pa.Array) -> pa.Array:
-        return pa.array([records_of(document.as_py()) for document in documents], arrow_type)
+        parsed = [records_of(document) for document in documents]
+        offsets = accumulate((sum(map(len, parts or ())) for parts in parsed), initial=0)
+        records = [pa.array([], record_type), *(part for parts in parsed for part in parts or ())]
+        return pa.ListArray.from_arrays(
+            pa.array(offsets, pa.int32()),
+            pa.concat_arrays(records),
+            mask=pa.array([parts is None for parts in parsed], pa.bool_()),
+        )
 
     return parse_irregular_xml(content)
 
 
+class _IllFormedError(Exception):
+    """A document is not XML, or is in an encoding that cannot be read."""
+
+
+def _elements(document: pa.Buffer, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements named ``tag``, in document order. A fault is raised when it is reached.
+
+    A tree takes many times the memory of its text, so finished branches are cut off as it grows.
+    """
+    builder = ElementTree.TreeBuilder()
+    above_root, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
+    try:
+        for start in range(0, len(document), _PARSED_BYTES_AT_ONCE):
+            parser.feed(document[start : start + _PARSED_BYTES_AT_ONCE])
+            branch = above_root
+            # Only an element's last child can still be open.
+            while branch.tag != tag and len(branch):
+                for finished in branch[:-1]:
+                    yield from finished.iter(tag)
+                del branch[:-1]
+                branch = branch[0]
+        parser.close()
+    except (ElementTree.ParseError, LookupError, ValueError) as error:
+        raise _IllFormedError from error
+    yield from above_root.iter(tag)
+
+
 def _value_of(element: ElementTree.Element, kind: DataType, any_depth: bool, group: str = ""):
     """An element's value, in the shape that ``from_xml`` gives to ``kind``."""
     if not isinstance(kind, StructType):
