@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A segment holds ``windows`` windows from ``start``, and its anchor stands ``lead`` bytes in.
 # In periodic text the same segment follows itself; one row then stands for ``times`` of them.
 _PLACE = ["bucket", "start", "windows", "lead", "times"]
+_WHOLE = "struct<bucket: long, content_hash: long>"
 
 
 def shared_segments(docs: DataFrame, window: int, bucket_segments: int) -> DataFrame:
@@ -36,9 +37,16 @@ def shared_segments(docs: DataFrame, window: int, bucket_segments: int) -> DataF
     Returns ``document``, ``start``, ``bucket`` and ``content``. A row stands for ``times``
     segments, ``stride`` bytes apart, in each of the ``copies`` of its document. No bucket has
     more than ``bucket_segments`` distinct contents.
+
+    Each content of a bucket that had more is in a bucket of its own, and ``is_split``. Its pieces
+    are listed once, however often it occurs. They are rows of the next ``depth``, and ``start``
+    in the ``whole`` (a ``bucket`` and ``content_hash``) instead of in a document.
     """
     texts = docs.select(document_key().alias("document"), "text")
     segments = settle(_with_content(texts, _shared_places(texts, window), window))
+    segments = segments.withColumns(
+        {"depth": F.lit(0), "is_split": F.lit(False), "whole": F.lit(None).cast(_WHOLE)}
+    )
     leads = window - _anchor_bytes(window) + 1
     settled = []
     for band in (math.isqrt(leads - 1) + 1, 1):
@@ -47,9 +55,12 @@ def shared_segments(docs: DataFrame, window: int, bucket_segments: int) -> DataF
         crowded = settle(sizes.where(F.col("contents") > bucket_segments).select("bucket"))
         if crowded.isEmpty():
             break
-        settled.append(lookup(segments, crowded, "bucket", "left_anti"))
-        segments = settle(_split(lookup(segments, crowded, "bucket", "left_semi"), band, window))
-    return reduce(DataFrame.unionByName, [*settled, segments])
+        wholes = lookup(segments, crowded, "bucket", "left_semi").withColumns(
+            {"bucket": F.xxhash64("bucket", "content"), "is_split": F.lit(True)}
+        )
+        settled += [lookup(segments, crowded, "bucket", "left_anti"), wholes]
+        segments = settle(_split(wholes, band, window))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*settled, segments])
 
 
 def _shared_places(texts: DataFrame, window: int) -> DataFrame:
@@ -92,7 +103,7 @@ def _with_content(texts: DataFrame, places: DataFrame, window: int) -> DataFrame
 
 
 def _split(segments: DataFrame, band: int, window: int) -> DataFrame:
-    """Split crowded buckets by the distance of each window from its anchor, in bands.
+    """Split each distinct content by the distance of each window from its anchor, in bands.
 
     All windows of a band contain a core that is only ``band - 1`` bytes shorter than they are,
     and that core names the new bucket. With a band of 1, a bucket has a single content.
@@ -103,13 +114,17 @@ def _split(segments: DataFrame, band: int, window: int) -> DataFrame:
     new_lead = F.least(lead, nearest + band - 1)
     windows = new_lead - F.greatest(last_lead, nearest) + 1
     core = F.substring("content", lead - nearest + 1, window - band + 1)
-    return segments.withColumn("band", bands).select(
-        "document",
+    distinct = segments.groupBy("bucket", "content", "lead", "windows", "depth").agg(
+        F.sum(F.col("times") * F.col("copies")).alias("copies")
+    )
+    return distinct.withColumn("band", bands).select(
+        F.struct("bucket", F.xxhash64("content").alias("content_hash")).alias("whole"),
+        (F.col("depth") + 1).alias("depth"),
+        F.lit(False).alias("is_split"),
         "copies",
-        "times",
-        "stride",
-        F.xxhash64("bucket", "band", core).alias("bucket"),
-        (F.col("start") + lead - new_lead).alias("start"),
+        F.lit(1).alias("times"),
+        F.xxhash64("depth", "band", core).alias("bucket"),
+        (lead - new_lead).alias("start"),
         windows.alias("windows"),
         new_lead.alias("lead"),
         F.substring("content", lead - new_lead + 1, windows + window - 1).alias("content"),

@@ -25,6 +25,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.spreading import across_tasks
 
 _SEGMENTS_AT_ONCE = 512
+_IDENTITY = ["bucket", "content_hash"]
 
 # Turns a suffix array and its strings into arrays of string numbers, offsets, lengths and more.
 _Report = Callable[[SuffixArray, pa.Array], Iterator[dict[str, np.ndarray | pa.Array]]]
@@ -135,18 +136,30 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> Da
         covered = np.flatnonzero(last)
         yield {"string": covered, "offset": first[covered], "length": (last - first)[covered]}
 
+    def as_one_run(found: DataFrame) -> DataFrame:
+        first, last = F.min("offset"), F.max(F.col("offset") + F.col("length"))
+        return found.groupBy(_IDENTITY).agg((last - first).alias("length"), first.alias("offset"))
+
     start = F.col("start") + F.col("offset")
     end = start + F.col("length") + (F.col("times") - 1) * F.col("stride")
-    pieces = _scan(docs, min_bytes, bucket_segments, coverage)
+    pieces = _scan(docs, min_bytes, bucket_segments, coverage, combine=as_one_run)
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
     runs = _runs(pieces.select("document", start.alias("start"), end.alias("end"))).agg(span)
     return runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def _scan(
-    docs: DataFrame, min_bytes: int, bucket_segments: int, report: _Report, *more_fields: str
+    docs: DataFrame,
+    min_bytes: int,
+    bucket_segments: int,
+    report: _Report,
+    *more_fields: str,
+    combine: Callable[[DataFrame], DataFrame] = lambda found: found,
 ) -> DataFrame:
-    """Join each segment of the documents to what ``report`` says about its content."""
+    """Join each segment of the documents to what ``report`` says about its content.
+
+    A content that was split gets the reports of its pieces, which ``combine`` may reduce.
+    """
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
 
@@ -159,14 +172,14 @@ def _scan(
             suffixes = np.where(sizes[bucket] > 1, windows, 1)
             array = SuffixArray(contents, chunk["count"].to_numpy(), suffixes)
             for found in report(array, contents):
-                names = chunk.select(identity).take(found.pop("string"))
-                yield pa.record_batch({name: names[name] for name in identity} | found)
+                names = chunk.select(_IDENTITY).take(found.pop("string"))
+                yield pa.record_batch({name: names[name] for name in _IDENTITY} | found)
 
-    identity = ["bucket", "content_hash"]
     fields = ["bucket long", "content_hash long", "offset long", "length long", *more_fields]
     segments = shared_segments(docs, min_bytes, bucket_segments)
-    found = (
-        segments.groupBy("bucket", "content")
+    found = settle(
+        segments.where(~F.col("is_split"))
+        .groupBy("bucket", "content")
         .agg(F.sum(F.col("times") * F.col("copies")).alias("count"))
         .withColumn("content_hash", F.xxhash64("content"))
         .transform(across_tasks, "bucket")
@@ -174,8 +187,15 @@ def _scan(
         .mapInArrow(scan, ", ".join(fields))
     )
     places = segments.withColumn("content_hash", F.xxhash64("content"))
-    places = places.select(*identity, "document", "start", "times", "stride")
-    return lookup(places, settle(found), identity)
+    for depth in range(segments.agg(F.max("depth")).first()[0] or 0, 0, -1):
+        pieces = places.where(F.col("depth") == depth).select(*_IDENTITY, "whole", "start")
+        in_whole = {name: F.col("whole")[name] for name in _IDENTITY}
+        in_whole["offset"] = F.col("start") + F.col("offset")
+        of_wholes = lookup(pieces, found, _IDENTITY).withColumns(in_whole).select(found.columns)
+        found = found.unionByName(settle(combine(of_wholes)))
+    places = places.where(F.col("depth") == 0)
+    places = places.select(*_IDENTITY, "document", "start", "times", "stride")
+    return lookup(places, found, _IDENTITY)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

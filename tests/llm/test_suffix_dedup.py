@@ -95,6 +95,12 @@ def test_a_passage_in_many_contexts_crowds_no_bucket(spark):
     assert sizes.agg(F.max("contents")).first()[0] <= 10
 
 
+def test_copies_in_a_crowded_bucket_are_split_only_once(spark):
+    texts = [f"{n:03d}{prose('passage', 200)[:220]}{n:03d}" for n in range(4)]
+    rows = list(enumerate(texts * 50))
+    assert shared_segments(frame(spark, rows), 200, bucket_segments=1).count() < 4 * len(rows)
+
+
 def test_odd_long_and_repeated_rows(spark, as_if_large):
     rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS, f"{prose(0, 150_000)} {prose(0, 20_000)}"]))
     rows += [(50, prose(1))] * 20 + [
