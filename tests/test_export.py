@@ -1,9 +1,11 @@
 from datetime import date
 from decimal import Decimal
+from xml.etree import ElementTree
 
 from tallyhouse import cli, stages
-from tallyhouse.plans.export import UNEXPORTED
+from tallyhouse.plans.export import UNEXPORTED, export_warehouse
 from tallyhouse.queries import loading
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Store
 from tallyhouse.tables import REPS, SALES
 from tests.helpers import build
@@ -61,3 +63,19 @@ def test_a_second_export_replaces_the_first_and_quarantines_what_it_cannot_write
             ("sales", 2, ["txn_id", "rep_id", "quantity", "total_amount", "product_name"]),
         ],
     )
+
+
+def test_ranges_are_written_in_order_and_no_markup_is_shuffled(
+    spark, tmp_path, as_if_large, executed_plans
+):
+    sales = [(n, n if n % 5 else -1, 1, 1, 1, DAY, 1, AMOUNT) for n in reversed(range(60))]
+    data_dir = build.write_tables(tmp_path / "tables", wh_sales=sales)
+    unexported = export_warehouse(Dataset(spark, data_dir).warehouse, tmp_path / "inbox", 7)
+    files = sorted((tmp_path / "inbox").glob("*.xml"))
+    ids = [[int(txn.get("txnID")) for txn in ElementTree.parse(file).getroot()] for file in files]
+    assert [n for some in ids for n in some] == [n for n in range(60) if n % 5]
+    assert all(1 <= len(some) <= 7 for some in ids)
+    assert_same_rows(unexported.select("row_id"), zip(range(0, 60, 5)))
+    writing = executed_plans.having("write_records")
+    assert len(writing) == 2
+    assert not any("xml#" in plan.partition("Exchange")[2] for plan in writing)
