@@ -172,14 +172,14 @@ def _scan(
             suffixes = np.where(sizes[bucket] > 1, windows, 1)
             array = SuffixArray(contents, chunk["count"].to_numpy(), suffixes)
             for found in report(array, contents):
-                names = chunk.select(_IDENTITY).take(found.pop("string"))
-                yield pa.record_batch({name: names[name] for name in _IDENTITY} | found)
+                names = chunk.select([*_IDENTITY, "depth"]).take(found.pop("string"))
+                yield pa.record_batch({name: names[name] for name in names.column_names} | found)
 
-    fields = ["bucket long", "content_hash long", "offset long", "length long", *more_fields]
+    fields = ["bucket long, content_hash long, depth int, offset long, length long", *more_fields]
     segments = shared_segments(docs, min_bytes, bucket_segments)
     found = settle(
         segments.where(~F.col("is_split"))
-        .groupBy("bucket", "content")
+        .groupBy("bucket", "content", "depth")
         .agg(F.sum(F.col("times") * F.col("copies")).alias("count"))
         .withColumn("content_hash", F.xxhash64("content"))
         .transform(across_tasks, "bucket")
@@ -187,15 +187,21 @@ def _scan(
         .mapInArrow(scan, ", ".join(fields))
     )
     places = segments.withColumn("content_hash", F.xxhash64("content"))
-    for depth in range(segments.agg(F.max("depth")).first()[0] or 0, 0, -1):
-        pieces = places.where(F.col("depth") == depth).select(*_IDENTITY, "whole", "start")
+    deepest = segments.agg(F.max("depth")).first()[0] or 0
+    reports = _at_depth(found, deepest)
+    for depth in range(deepest, 0, -1):
+        pieces = _at_depth(places, depth).select(*_IDENTITY, "whole", "start")
         in_whole = {name: F.col("whole")[name] for name in _IDENTITY}
         in_whole["offset"] = F.col("start") + F.col("offset")
-        of_wholes = lookup(pieces, found, _IDENTITY).withColumns(in_whole).select(found.columns)
-        found = found.unionByName(settle(combine(of_wholes)))
-    places = places.where(F.col("depth") == 0)
-    places = places.select(*_IDENTITY, "document", "start", "times", "stride")
-    return lookup(places, found, _IDENTITY)
+        of_wholes = lookup(pieces, reports, _IDENTITY).withColumns(in_whole).select(reports.columns)
+        reports = _at_depth(found, depth - 1).unionByName(settle(combine(of_wholes)))
+    places = _at_depth(places, 0).select(*_IDENTITY, "document", "start", "times", "stride")
+    return lookup(places, reports, _IDENTITY)
+
+
+def _at_depth(rows: DataFrame, depth: int) -> DataFrame:
+    """No bucket spans two depths, so a report has to meet only the segments of its own."""
+    return rows.where(F.col("depth") == depth).drop("depth")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,6 +101,20 @@ def test_copies_in_a_crowded_bucket_are_split_only_once(spark):
     assert shared_segments(frame(spark, rows), 200, bucket_segments=1).count() < 4 * len(rows)
 
 
+def test_each_report_is_joined_once_however_often_buckets_are_split(spark, monkeypatch):
+    joined, lookup = [], suffix_dedup.lookup
+
+    def watched(places, reports, keys):
+        joined.append(reports.select(keys).collect())
+        return lookup(places, reports, keys)
+
+    monkeypatch.setattr(suffix_dedup, "lookup", watched)
+    rows = tangled_rows(24)
+    assert_same_rows(removed(spark, rows, 24, 1), brute_force(rows, 24))
+    assert len(joined) == 3
+    assert set(Counter(report for reports in joined for report in reports).values()) == {1}
+
+
 def test_odd_long_and_repeated_rows(spark, as_if_large):
     rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS, f"{prose(0, 150_000)} {prose(0, 20_000)}"]))
     rows += [(50, prose(1))] * 20 + [
