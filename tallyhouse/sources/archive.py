@@ -21,6 +21,7 @@ from tallyhouse.functions.measures import or_zero
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.routing import XmlFiles
+from tallyhouse.sources.slices import by_document, sliced
 from tallyhouse.sources.xml import read_evenly
 
 # Spark would otherwise hand a Python task thousands of whole documents at a time.
@@ -81,17 +82,25 @@ def unpack(archive: DataFrame, folder: str | os.PathLike) -> int:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = arrow_location(location)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["xml_text"], strict=True):
-                if path.startswith("/") or ".." in path.split("/"):
-                    raise ValueError(f"{path!r} points outside the folder")
-                if "/" in path:
-                    filesystem.create_dir(posixpath.dirname(f"{root}/{path}"))
-                with filesystem.open_output_stream(draft) as file:
-                    file.write(text.as_buffer())
-                filesystem.move(draft, f"{root}/{path}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = archive.select("file_path", "xml_text").mapInArrow(write_files, "files bigint")
+        rows = (
+            row
+            for counts, parts, paths in (batch.columns for batch in batches)
+            for row in zip(counts.to_pylist(), parts, paths.to_pylist(), strict=True)
+        )
+        files = 0
+        for _, parts, path in by_document(rows):
+            if path.startswith("/") or ".." in path.split("/"):
+                raise ValueError(f"{path!r} points outside the folder")
+            if "/" in path:
+                filesystem.create_dir(posixpath.dirname(f"{root}/{path}"))
+            with filesystem.open_output_stream(draft) as file:
+                for part in parts:
+                    file.write(part)
+            filesystem.move(draft, f"{root}/{path}")
+            files += 1
+        yield pa.record_batch({"files": [files]})
+
+    slices = archive.select(F.inline(sliced(F.col("xml_text").cast("binary"))), "file_path")
+    written = slices.mapInArrow(write_files, "files bigint")
     with temporary_settings(archive.sparkSession, _SMALL_BATCHES):
         return written.agg(F.sum("files")).first()[0] or 0

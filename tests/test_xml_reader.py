@@ -165,6 +165,24 @@ def test_unpacking_holds_few_documents_at_a_time(spark, tmp_path, monkeypatch):
     assert unpack(archive, tmp_path) == 100
 
 
+def test_unpacking_never_holds_a_long_document_whole(spark, tmp_path, monkeypatch):
+    files = {"before.xml": "<a/>", "long.xml": "ä€b" * 1_000_000, "empty.xml": "", "after.xml": "c"}
+    archive = spark.createDataFrame(list(files.items()), "file_path string, xml_text string")
+    map_in_arrow = type(archive).mapInArrow
+
+    def watched(rows, write, schema):
+        def small(batch):
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: write(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(archive), "mapInArrow", watched)
+    assert unpack(archive.coalesce(1), tmp_path) == len(files)
+    assert {file.name: file.read_bytes().decode() for file in tmp_path.iterdir()} == files
+
+
 def test_unpacking_stays_inside_the_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../out.xml", "<a/>")], "file_path string, xml_text string")
     with pytest.raises(PythonException, match="outside the folder"):
