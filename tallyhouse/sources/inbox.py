@@ -19,7 +19,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import Folder, arrow_location
+from tallyhouse.filesystem import Folder, arrow_location, literal_path
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.routing import XmlFiles
 from tallyhouse.sources.xml import read_evenly
@@ -28,6 +28,10 @@ _FETCHED_BYTES_PER_TASK = 32 << 20
 _FETCHED_BYTES_PER_BATCH = 1 << 20
 _FILES_PER_BATCH = 10_000
 
+# Spark's own reader opens longer files, so that they pass through no Python worker.
+_LONG_FILE_BYTES = 8 << 20
+_HIDDEN_FROM_SPARK = r"^[_.]|:"
+
 # Each of these tasks goes through all names of a mounted folder, but asks for few files' sizes.
 _MAX_LISTING_TASKS = 16
 
@@ -104,8 +108,28 @@ class Inbox(XmlFiles):
                 yield from _read_files(filesystem, (f"{path}/{name}" for name in names.to_pylist()))
 
         tasks = max(self._cores(), listed.total_bytes // _FETCHED_BYTES_PER_TASK)
-        dealt = listed.files.where(files).repartition(tasks, "source_file")
-        return dealt.withColumn("content", file_contents("source_file"))
+
+        def fetched(listing: DataFrame) -> DataFrame:
+            dealt = listing.repartition(tasks, "source_file")
+            return dealt.withColumn("content", file_contents("source_file"))
+
+        wanted = listed.files.where(files)
+        if listed.largest_bytes <= _LONG_FILE_BYTES:
+            return fetched(wanted)
+        is_hidden = F.col("source_file").rlike(_HIDDEN_FROM_SPARK)
+        for_spark = (F.col("size_bytes") > _LONG_FILE_BYTES) & ~is_hidden
+        others = fetched(wanted.where(~for_spark))
+        return self._with_long_files(others, wanted.where(for_spark))
+
+    def _with_long_files(self, documents: DataFrame, listing: DataFrame) -> DataFrame:
+        """Add the listed files, which by their size are at most four for each reading task."""
+        rows, location = listing.collect(), self._location()
+        if not rows:
+            return documents
+        paths = [literal_path(f"{location}/{row.source_file}") for row in rows]
+        name = F.substring_index("path", "/", -1).alias("source_file")
+        contents = self.spark.read.format("binaryFile").load(paths).select(name, "content")
+        return F.broadcast(listing).join(contents, "source_file").unionByName(documents)
 
     def _listing_tasks(self) -> int:
         """A remote store sends names and sizes in one answer, which cannot be shared out."""

@@ -1,9 +1,12 @@
 """A task reads few of its files at a time."""
 
+import os
+
 from pyarrow.fs import LocalFileSystem
 
-from tallyhouse.sources.inbox import _read_files
+from tallyhouse.sources.inbox import Inbox, _read_files
 from tests.helpers import build
+from tests.helpers.compare import assert_same_rows
 
 
 def test_files_come_in_order_and_in_small_batches(tmp_path):
@@ -13,3 +16,26 @@ def test_files_come_in_order_and_in_small_batches(tmp_path):
     batches = list(_read_files(LocalFileSystem(), (f"{folder}/{name}" for name in files)))
     assert [content for batch in batches for content in batch.to_pylist()] == list(files.values())
     assert [len(batch) for batch in batches] == [4, 3, 1, 1, 2]
+
+
+def test_a_long_file_passes_through_no_python_worker(spark, tmp_path, monkeypatch):
+    def only_short_files(filesystem, paths):
+        from tallyhouse.sources.inbox import _read_files as read_files
+
+        paths = list(paths)
+        if any(os.path.getsize(path) > 8 << 20 for path in paths):
+            raise MemoryError("A long file was read whole")
+        return read_files(filesystem, paths)
+
+    monkeypatch.setattr("tallyhouse.sources.inbox._read_files", only_short_files)
+    folder = build.write_files(tmp_path, {"long.xml": b"x" * 9_000_000, "short.xml": b"<a/>"})
+    sizes = Inbox(spark, folder).documents().selectExpr("source_file", "length(content)")
+    assert_same_rows(sizes, [("long.xml", 9_000_000), ("short.xml", 4)])
+
+
+def test_long_files_may_have_any_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.inbox._LONG_FILE_BYTES", 4)
+    names = ["a", "_b", ".c", "10:30", "ü 5%20+", "[d]", "{e,f}", "g*?", "h\\i", "j=1#"]
+    files = {f"{name}.xml": b"\xff\0 - " + name.encode() for name in names} | {"empty.xml": b""}
+    inbox = Inbox(spark, build.write_files(tmp_path / "year=[2024] 5%", files))
+    assert_same_rows(inbox.documents(), [(name, len(data), data) for name, data in files.items()])
