@@ -7,24 +7,26 @@ documents are rows here, and each takes one of two routes:
 * A *plain* document, which nearly all are, matches a pattern that proves it well-formed and
   cuts it into records in the same pass. ``from_xml`` reads those, all inside the JVM.
 * Any other document (damaged, nested differently, in another encoding, with markup inside a
-  field) goes to a strict parser in an Arrow UDF, which fills the same declared schema.
+  field) goes to a strict parser in an Arrow UDF, which fills the same declared schema. It gets
+  the document in slices, and gives back each slice's records as it goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from tallyhouse.operators.spreading import across_tasks
 from tallyhouse.sources.plain_xml import plain_pattern
+from tallyhouse.sources.slices import by_document, sliced
 
 # No document below this size is worth a shuffle of its records.
 _SPREAD_FROM_BYTES = 2 << 20
@@ -77,14 +79,15 @@ def read_records(
     either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("text", "parsed")))
     kept = [*documents.drop("content").columns, "well_formed"]
     records = _routed(documents, layout, any_depth).select(
-        *kept, F.posexplode_outer(either).alias("position", "item")
+        *kept, "before", F.posexplode_outer(either).alias("position", "item")
     )
+    records = records.select(*kept, (F.col("before") + F.col("position")).alias("position"), "item")
     if spread:
         records = across_tasks(records, "position")
     from_text = F.from_xml("item.text", layout.schema, {"ignoreSurroundingSpaces": "false"})
     return records.select(
         *kept,
-        (F.col("position") + 1).cast("bigint").alias("record_no"),
+        (F.col("position") + 1).alias("record_no"),
         F.coalesce("item.parsed", from_text).alias("record"),
     )
 
@@ -108,22 +111,30 @@ def read_evenly(
 def ill_formed(documents: DataFrame) -> DataFrame:
     """The documents that are not well-formed XML. A plain one of either layout is not parsed."""
     plain = _is_plain(_pieces(TXN_LAYOUT), TXN_LAYOUT) | _is_plain(_pieces(REP_LAYOUT), REP_LAYOUT)
-    no_fields = StructType.fromDDL("_none string")
-    parsed = _parse_strictly(F.col("content"), TXN_LAYOUT.root, no_fields, any_depth=False)
-    return documents.where(~plain).where(parsed.isNull())
+
+    @F.arrow_udf("boolean")
+    def has_fault(contents: pa.Array) -> pa.Array:
+        return pa.array([_has_fault(content.as_buffer()) for content in contents], pa.bool_())
+
+    return documents.where(~plain).where(has_fault("content"))
 
 
 def _routed(documents: DataFrame, layout: Layout, any_depth: bool) -> DataFrame:
-    """Add a plain document's records as ``text``, and any other's already ``parsed``."""
+    """A plain document's records as ``text``, and any other's already ``parsed``.
+
+    The latter may take several rows, each of which tells how many records came ``before``.
+    """
     schema, plain = StructType.fromDDL(layout.schema), _is_plain(F.col("pieces"), layout)
-    irregular = F.when(~plain, F.col("content"))
-    routed = documents.withColumn("pieces", _pieces(layout)).withColumns(
-        {
-            "text": F.when(plain, F.slice("pieces", 1, F.size("pieces") - 1)),
-            "parsed": _parse_strictly(irregular, layout.tag, schema, any_depth),
-        }
+    irregular = F.when(~plain, sliced(F.col("content"), passes=2))
+    slices = documents.withColumn("pieces", _pieces(layout)).select("*", F.inline_outer(irregular))
+    strictly = _parse_strictly(F.col("slices"), F.col("slice"), layout.tag, schema, any_depth)
+    routed = slices.withColumn("strictly", strictly).select(
+        *documents.drop("content").columns,
+        F.when(plain, F.slice("pieces", 1, F.size("pieces") - 1)).alias("text"),
+        "strictly.*",
+        (plain | F.col("strictly.parsed").isNotNull()).alias("well_formed"),
     )
-    return routed.withColumn("well_formed", plain | F.col("parsed").isNotNull())
+    return routed.where(F.col("before").isNotNull())
 
 
 def _pieces(layout: Layout) -> Column:
@@ -135,61 +146,106 @@ def _is_plain(pieces: Column, layout: Layout) -> Column:
     return F.try_element_at(pieces, F.lit(-1)).eqNullSafe(f"</{layout.root}>")
 
 
-def _parse_strictly(content: Column, tag: str, schema: StructType, any_depth: bool) -> Column:
-    """The records of each document; null for a null or ill-formed one."""
-    record_type = to_arrow_type(schema)
-
-    def records_of(document: pa.Scalar) -> list[pa.Array] | None:
-        if not document.is_valid:
-            return None
-        elements = _elements(document.as_buffer(), tag)
-        records, parts = (_value_of(element, schema, any_depth) for element in elements), []
+def _parse_strictly(
+    count: Column, part: Column, tag: str, schema: StructType, any_depth: bool
+) -> Column:
+    """For each slice of a document, what ``_records_by_slice`` gives."""
+    result = StructType().add("before", LongType()).add("parsed", ArrayType(schema))
+    arrow_type = to_arrow_type(result)
+    convert = partial(_value_of, kind=schema, any_depth=any_depth)
+
+    @F.arrow_udf(result)
+    def parse_irregular_xml(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        rows = (
+            row
+            for counts, parts in batches
+            for row in zip(counts.fill_null(1).to_pylist(), parts, strict=True)
+        )
+        held, size = [], 0
+        for slices, parts in by_document(rows):
+            for before, records in _records_by_slice(slices, parts, tag, convert):
+                held.append((before, records))
+                size += 1 + len(records or ())
+                if size >= _RECORDS_AT_ONCE:
+                    yield pa.array(held, arrow_type)
+                    held, size = [], 0
+        if held:
+            yield pa.array(held, arrow_type)
+
+    # A slice's result depends on those before it, so Spark must not move or repeat the call.
+    return parse_irregular_xml.asNondeterministic()(count, part)
+
+
+def _records_by_slice(
+    count: int, parts: Iterator[pa.Buffer | None], tag: str, convert: Callable
+) -> Iterator[tuple[int | None, list | None]]:
+    """For each slice, how many records came before and its own; two nulls if it adds nothing.
+
+    Several slices come twice. The first pass only looks for faults, so that no record of an
+    ill-formed document is given out. Such a document, or a null one, has null for its records.
+    """
+    trial, before, parser = count // 2, 0, None
+    for number, part in enumerate(parts, 1):
         try:
-            while some := list(islice(records, _RECORDS_AT_ONCE)):
-                parts.append(pa.array(some, record_type))
+            if part is None:
+                raise _IllFormedError
+            if number in (1, trial + 1):
+                parser = _Parser(tag)
+            elements = parser.read(part, is_last=number in (trial, count))
+            records = [convert(element) for element in elements if number > trial]
         except _IllFormedError:
-            return None
-        return parts
-
-    @F.arrow_udf(ArrayType(schema))
-    def parse_irregular_xml(documents: pa.Array) -> pa.Array:
-        parsed = [records_of(document) for document in documents]
-        offsets = accumulate((sum(map(len, parts or ())) for parts in parsed), initial=0)
-        records = [pa.array([], record_type), *(part for parts in parsed for part in parts or ())]
-        return pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()),
-            pa.concat_arrays(records),
-            mask=pa.array([parts is None for parts in parsed], pa.bool_()),
-        )
-
-    return parse_irregular_xml(content)
+            yield 0, None
+            yield from ((None, None) for _ in parts)
+            return
+        is_empty_document = number == count and not before
+        yield (before, records) if records or is_empty_document else (None, None)
+        before += len(records)
 
 
 class _IllFormedError(Exception):
     """A document is not XML, or is in an encoding that cannot be read."""
 
 
-def _elements(document: pa.Buffer, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements named ``tag``, in document order. A fault is raised when it is reached.
+class _Parser:
+    """Finds the elements named ``tag``, in document order. A fault is raised when it is reached.
 
     A tree takes many times the memory of its text, so finished branches are cut off as it grows.
     """
-    builder = ElementTree.TreeBuilder()
-    above_root, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
+
+    def __init__(self, tag: str):
+        builder = ElementTree.TreeBuilder()
+        self._tag, self._above_root = tag, builder.start("", {})
+        self._parser = ElementTree.XMLParser(target=builder)
+
+    def read(self, part: pa.Buffer, is_last: bool) -> Iterator[ElementTree.Element]:
+        """The elements that are known to be complete after the document's next part."""
+        try:
+            for start in range(0, len(part), _PARSED_BYTES_AT_ONCE):
+                self._parser.feed(part[start : start + _PARSED_BYTES_AT_ONCE])
+                branch = self._above_root
+                # Only an element's last child can still be open.
+                while branch.tag != self._tag and len(branch):
+                    for finished in branch[:-1]:
+                        yield from finished.iter(self._tag)
+                    del branch[:-1]
+                    branch = branch[0]
+            if is_last:
+                self._parser.close()
+                yield from self._above_root.iter(self._tag)
+        except (ElementTree.ParseError, LookupError, ValueError) as error:
+            raise _IllFormedError from error
+
+
+def _elements(document: pa.Buffer, tag: str) -> Iterator[ElementTree.Element]:
+    return _Parser(tag).read(document, is_last=True)
+
+
+def _has_fault(document: pa.Buffer | None) -> bool:
     try:
-        for start in range(0, len(document), _PARSED_BYTES_AT_ONCE):
-            parser.feed(document[start : start + _PARSED_BYTES_AT_ONCE])
-            branch = above_root
-            # Only an element's last child can still be open.
-            while branch.tag != tag and len(branch):
-                for finished in branch[:-1]:
-                    yield from finished.iter(tag)
-                del branch[:-1]
-                branch = branch[0]
-        parser.close()
-    except (ElementTree.ParseError, LookupError, ValueError) as error:
-        raise _IllFormedError from error
-    yield from above_root.iter(tag)
+        list(_elements(document or pa.py_buffer(b""), "no such tag"))
+    except _IllFormedError:
+        return True
+    return False
 
 
 def _value_of(element: ElementTree.Element, kind: DataType, any_depth: bool, group: str = ""):

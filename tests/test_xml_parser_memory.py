@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.sources import xml
-from tallyhouse.sources.records import xml_product_tags
-from tests.helpers import build
+from tallyhouse.sources.records import xml_product_tags, xml_txns
+from tests import test_xml_reader as samples
+from tests.helpers import build, plain_load
 from tests.helpers.compare import assert_same_rows
 
 
@@ -35,3 +36,31 @@ def test_a_late_fault_rejects_a_long_document_whole(spark):
     rows = [("cut", f"<txns>{tags}".encode()), ("whole", f"<txns><b>{tags}</b></txns>".encode())]
     documents = spark.createDataFrame(rows, "source_file string, content binary").coalesce(1)
     assert_same_rows(xml_product_tags(documents), [("whole", n, str(n)) for n in range(1, 10_001)])
+
+
+def test_a_long_document_is_parsed_a_few_records_at_a_time(spark):
+    content = build.txn_file("<batch/>", *[build.txn()] * 30_000).encode()
+    routed = xml._routed(samples.documents(spark, [content]), xml.TXN_LAYOUT, False)
+    total, most = routed.selectExpr("sum(size(parsed))", "max(size(parsed))").first()
+    assert total == 30_000
+    assert most < 3000
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_slice_may_end_anywhere(spark, monkeypatch, configure, spread):
+    monkeypatch.setattr("tallyhouse.sources.slices.SLICE_BYTES", 7)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    contents = [
+        *(build.txn_file(record).encode() for record in samples.UNUSUAL_RECORDS),
+        *samples.UNUSUAL_DOCUMENTS,
+        *samples.mutations(samples.EVERYDAY, 100),
+        b"<txns><batch/></txns>",
+    ]
+    expected = []
+    for number, content in enumerate(contents):
+        records = plain_load.records(content, "txn")
+        fields = [(n, *plain_load.raw_txn(r, False)) for n, r in enumerate(records or [], 1)]
+        expected += [(str(number), records is not None, *row) for row in fields or [[None] * 10]]
+    expected.append((str(len(contents)), False, *[None] * 10))
+    scanned = xml_txns(samples.documents(spark, [*contents, None]), spread=spread)
+    assert_same_rows(scanned.drop("product_names"), expected)
