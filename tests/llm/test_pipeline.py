@@ -3,6 +3,7 @@ import struct
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm import suffix_dedup
 from tallyhouse.llm.frames import settle
 from tests.helpers.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, frame, prose, write_documents
@@ -49,6 +50,22 @@ def test_each_stage_drops_its_own_cases_and_leaves_clean_documents(spark):
     assert all(row.n_chars == len(row.text) and row.lang for row in rows)
 
 
+def test_a_very_common_passage_has_no_repeat_joined_twice(spark, monkeypatch):
+    joined, lookup = [], suffix_dedup.lookup
+
+    def watched(places, reports, keys):
+        joined.append(set(reports.select(keys).collect()))
+        return lookup(places, reports, keys)
+
+    monkeypatch.setattr(suffix_dedup, "lookup", watched)
+    marks = {n: chr(0x4E00 + n) for n in range(700)}
+    rows = [(n, f"{mark}{PASSAGE}{mark}", "en", None, None) for n, mark in marks.items()]
+    result = corpus_pipeline.remove_repeated_passages(spark, frame(spark, rows, SCHEMA), "unused")
+    assert result.isEmpty()
+    assert len(joined) > 1
+    assert sum(map(len, joined)) == len(set().union(*joined))
+
+
 @pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize(("rows", "left"), [(ROWS, LEFT), ([], {})], ids=["planted", "empty"])
 def test_the_sequences_hold_all_that_is_left(spark, tmp_path, library_ids, rows, left):
