@@ -28,7 +28,7 @@ _FETCHED_BYTES_PER_TASK = 32 << 20
 _FETCHED_BYTES_PER_BATCH = 1 << 20
 _FILES_PER_BATCH = 10_000
 
-# Spark's own reader opens longer files, so that they pass through no Python worker.
+# No Python worker holds a longer file whole. Spark's own reader opens it if it can see the name.
 _LONG_FILE_BYTES = 8 << 20
 _HIDDEN_FROM_SPARK = r"^[_.]|:"
 
@@ -116,21 +116,44 @@ class Inbox(XmlFiles):
         wanted = listed.files.where(files)
         if listed.largest_bytes <= _LONG_FILE_BYTES:
             return fetched(wanted)
-        is_hidden = F.col("source_file").rlike(_HIDDEN_FROM_SPARK)
-        for_spark = (F.col("size_bytes") > _LONG_FILE_BYTES) & ~is_hidden
-        others = fetched(wanted.where(~for_spark))
-        return self._with_long_files(others, wanted.where(for_spark))
+        is_long = F.col("size_bytes") > _LONG_FILE_BYTES
+        return self._with_long_files(fetched(wanted.where(~is_long)), wanted.where(is_long))
 
     def _with_long_files(self, documents: DataFrame, listing: DataFrame) -> DataFrame:
         """Add the listed files, which by their size are at most four for each reading task."""
-        rows, location = listing.collect(), self._location()
-        if not rows:
+        is_hidden = F.col("source_file").rlike(_HIDDEN_FROM_SPARK)
+        rows, location = listing.select("source_file", is_hidden).collect(), self._location()
+        paths = [literal_path(f"{location}/{name}") for name, hidden in rows if not hidden]
+        if hidden_count := len(rows) - len(paths):
+            dealt = listing.where(is_hidden).repartition(hidden_count, "source_file")
+            documents = self._fetched_in_parts(dealt).unionByName(documents)
+        if not paths:
             return documents
-        paths = [literal_path(f"{location}/{row.source_file}") for row in rows]
         name = F.substring_index("path", "/", -1).alias("source_file")
         contents = self.spark.read.format("binaryFile").load(paths).select(name, "content")
         return F.broadcast(listing).join(contents, "source_file").unionByName(documents)
 
+    def _fetched_in_parts(self, listing: DataFrame) -> DataFrame:
+        """The listed files, which Python reads part by part and Spark puts together."""
+        location, step = self._location(), _FETCHED_BYTES_PER_BATCH
+
+        @F.arrow_udf("binary")
+        def file_parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            filesystem, path = arrow_location(location)
+            for names, starts in batches:
+                for name, start in zip(names.to_pylist(), starts.to_pylist(), strict=True):
+                    with filesystem.open_input_file(f"{path}/{name}") as file:
+                        part = file.read_at(step, start)
+                    yield pa.array([part], pa.binary())
+
+        start = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step)))
+        # Spark joins only arrays of strings. Neither cast changes a byte.
+        part = file_parts("source_file", "start").cast("string")
+        parts = listing.withColumn("start", start).withColumn("part", part)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "part")))["part"]
+        content = F.concat_ws("", in_order).cast("binary")
+        return parts.groupBy(*listing.columns).agg(content.alias("content"))
+
     def _listing_tasks(self) -> int:
         """A remote store sends names and sizes in one answer, which cannot be shared out."""
         is_mounted = self._location().startswith("file:")

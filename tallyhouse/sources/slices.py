@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 256 << 10
 
 
-def sliced(content: Column, passes: int = 1) -> Column:
+def sliced(content: Column, passes: int = 1, width: int = SLICE_BYTES) -> Column:
     """Binary ``content`` as an array of each ``slice`` with the number of ``slices`` in the array.
 
-    An empty content has one slice. One that has several is gone through ``passes`` times.
+    A content of up to ``SLICE_BYTES`` has one slice, even if it is empty. A longer one is cut
+    into slices of at most ``width`` bytes, and is gone through ``passes`` times.
     """
 
     def cut(data: Column) -> Column:
-        per_pass = F.greatest(F.ceil(F.length(data) / SLICE_BYTES), F.lit(1)).cast("int")
+        step = F.when(F.length(data) > SLICE_BYTES, min(width, SLICE_BYTES)).otherwise(SLICE_BYTES)
+        per_pass = F.greatest(F.ceil(F.length(data) / step), F.lit(1)).cast("int")
         count = F.when(per_pass > 1, per_pass * passes).otherwise(1)
 
         def one_slice(number: Column) -> Column:
-            part = F.substring(data, number % per_pass * SLICE_BYTES + 1, SLICE_BYTES)
+            part = F.substring(data, number % per_pass * step + 1, step)
             return F.struct(count.alias("slices"), part.alias("slice"))
 
         return F.transform(F.sequence(F.lit(0), count - 1), one_slice)

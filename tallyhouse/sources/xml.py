@@ -31,9 +31,15 @@ from tallyhouse.sources.slices import by_document, sliced
 # No document below this size is worth a shuffle of its records.
 _SPREAD_FROM_BYTES = 2 << 20
 
+# Spark sends a worker 10,000 rows at a time, so only narrow slices make a small batch.
+_PARSED_SLICE_BYTES = 1 << 10
+
 _PARSED_BYTES_AT_ONCE = 128 << 10
 _RECORDS_AT_ONCE = 1000
 
+# No element can have this name, so a parser that looks for it keeps none.
+_NO_TAG = "no such tag"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -124,13 +130,16 @@ def _routed(documents: DataFrame, layout: Layout, any_depth: bool) -> DataFrame:
 
     The latter may take several rows, each of which tells how many records came ``before``.
     """
-    schema, plain = StructType.fromDDL(layout.schema), _is_plain(F.col("pieces"), layout)
-    irregular = F.when(~plain, sliced(F.col("content"), passes=2))
-    slices = documents.withColumn("pieces", _pieces(layout)).select("*", F.inline_outer(irregular))
+    # An irregular document's pieces are dropped first, or each of its slices would carry them all.
+    text = F.when(_is_plain(F.col("pieces"), layout), F.slice("pieces", 1, F.size("pieces") - 1))
+    cut = documents.withColumn("pieces", _pieces(layout)).withColumn("text", text).drop("pieces")
+    schema, plain = StructType.fromDDL(layout.schema), F.col("text").isNotNull()
+    irregular = F.when(~plain, sliced(F.col("content"), passes=2, width=_PARSED_SLICE_BYTES))
+    slices = cut.select("*", F.inline_outer(irregular))
     strictly = _parse_strictly(F.col("slices"), F.col("slice"), layout.tag, schema, any_depth)
     routed = slices.withColumn("strictly", strictly).select(
         *documents.drop("content").columns,
-        F.when(plain, F.slice("pieces", 1, F.size("pieces") - 1)).alias("text"),
+        "text",
         "strictly.*",
         (plain | F.col("strictly.parsed").isNotNull()).alias("well_formed"),
     )
@@ -183,6 +192,7 @@ def _records_by_slice(
 
     Several slices come twice. The first pass only looks for faults, so that no record of an
     ill-formed document is given out. Such a document, or a null one, has null for its records.
+    That pass keeps no record either, since one that lacks its end tag would take in all the rest.
     """
     trial, before, parser = count // 2, 0, None
     for number, part in enumerate(parts, 1):
@@ -190,9 +200,9 @@ def _records_by_slice(
             if part is None:
                 raise _IllFormedError
             if number in (1, trial + 1):
-                parser = _Parser(tag)
+                parser = _Parser(tag if number > trial else _NO_TAG)
             elements = parser.read(part, is_last=number in (trial, count))
-            records = [convert(element) for element in elements if number > trial]
+            records = [convert(element) for element in elements]
         except _IllFormedError:
             yield 0, None
             yield from ((None, None) for _ in parts)
@@ -242,7 +252,7 @@ def _elements(document: pa.Buffer, tag: str) -> Iterator[ElementTree.Element]:
 
 def _has_fault(document: pa.Buffer | None) -> bool:
     try:
-        list(_elements(document or pa.py_buffer(b""), "no such tag"))
+        list(_elements(document or pa.py_buffer(b""), _NO_TAG))
     except _IllFormedError:
         return True
     return False

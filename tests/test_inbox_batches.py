@@ -1,6 +1,10 @@
 """A task reads few of its files at a time."""
 
+import io
 import os
+from hashlib import sha256
+from random import Random
+from types import SimpleNamespace
 
 from pyarrow.fs import LocalFileSystem
 
@@ -39,3 +43,23 @@ def test_long_files_may_have_any_name(spark, tmp_path, monkeypatch):
     files = {f"{name}.xml": b"\xff\0 - " + name.encode() for name in names} | {"empty.xml": b""}
     inbox = Inbox(spark, build.write_files(tmp_path / "year=[2024] 5%", files))
     assert_same_rows(inbox.documents(), [(name, len(data), data) for name, data in files.items()])
+
+
+def test_a_long_file_that_spark_cannot_open_is_read_in_parts(spark, tmp_path, monkeypatch):
+    class SmallReads(io.FileIO):
+        def read(self):
+            return self.read_at(os.path.getsize(self.name), 0)
+
+        def read_at(self, size, start):
+            if size > 2 << 20:
+                raise MemoryError(f"A read of {size} bytes")
+            return os.pread(self.fileno(), size, start)
+
+    # Made-up bytes: parts end within a character, and some bytes are not UTF-8 at all.
+    files = {"_long.xml": "€".encode() * 3_000_000, "1:2.xml": Random(1).randbytes(9 << 20)}
+    files |= {"long.xml": b"x" * 9_000_000, "_short.xml": b"<a/>"}
+    folder = build.write_files(tmp_path, files)
+    inbox, watched = Inbox(spark, folder).pinned(), SimpleNamespace(open_input_file=SmallReads)
+    monkeypatch.setattr("tallyhouse.sources.inbox.arrow_location", lambda _: (watched, folder))
+    digests = inbox.documents().selectExpr("source_file", "sha2(content, 256)")
+    assert_same_rows(digests, [(name, sha256(data).hexdigest()) for name, data in files.items()])

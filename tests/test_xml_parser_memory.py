@@ -5,6 +5,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import xml
 from tallyhouse.sources.records import xml_product_tags, xml_txns
@@ -64,3 +65,40 @@ def test_a_slice_may_end_anywhere(spark, monkeypatch, configure, spread):
     expected.append((str(len(contents)), False, *[None] * 10))
     scanned = xml_txns(samples.documents(spark, [*contents, None]), spread=spread)
     assert_same_rows(scanned.drop("product_names"), expected)
+
+
+def test_a_record_without_its_end_tag_does_not_gather_the_rest():
+    unclosed = build.txn().replace("</txn>", "")
+    document = pa.py_buffer(build.txn_file(unclosed, *[build.txn()] * 30_000).encode())
+    parts = [document[start : start + 65_536] for start in range(0, len(document), 65_536)] * 2
+    tracemalloc.start()
+    try:
+        results = list(xml._records_by_slice(len(parts), iter(parts), "txn", str))
+        assert tracemalloc.get_traced_memory()[1] < len(document)
+    finally:
+        tracemalloc.stop()
+    assert len(results) == len(parts)
+    assert [result for result in results if result != (None, None)] == [(0, None)]
+
+
+def test_a_full_batch_of_a_long_documents_slices_is_small(spark, monkeypatch):
+    def own_length(count, part, *_):
+        return F.struct(F.length(part).alias("before"), F.array().alias("parsed"))
+
+    monkeypatch.setattr(xml, "_parse_strictly", own_length)
+    content = build.txn_file("<batch/>", *[build.txn()] * 3000).encode()
+    routed = xml._routed(samples.documents(spark, [content]), xml.TXN_LAYOUT, False)
+    total, widest = routed.selectExpr("sum(before)", "max(before)").first()
+    assert total == 2 * len(content)
+    assert widest * int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) < 16 << 20
+
+
+def test_slices_do_not_carry_the_plain_beginning_of_their_document(spark, monkeypatch):
+    def length_of_arrays(*_):
+        carried = F.to_json(F.expr("struct(* EXCEPT (source_file, content, slices, slice))"))
+        return F.struct(F.length(carried).alias("before"), F.array().alias("parsed"))
+
+    monkeypatch.setattr(xml, "_parse_strictly", length_of_arrays)
+    content = build.txn_file(*[build.txn()] * 3000, "<batch/>").encode()
+    routed = xml._routed(samples.documents(spark, [content]), xml.TXN_LAYOUT, False)
+    assert routed.selectExpr("sum(before)").first()[0] < len(content)
