Shuffle each record once in drop_resent_txns

Symptom: drop_resent_txns wrote and read 665 MB of shuffle for 17 MB of feed records.
Evidence: Two aggregations each moved every whole record plus a copy of its identity (335 and 330 MB), and together removed only 2% of the rows.
Fix: Partition the raw records by the hash of their identity once, so that both aggregations run in place. Transactions that a sample shows to be hot are still reduced in every task first; only their hashes are broadcast, fewer than eight per partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 353 s, shuffle 6.95 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.54 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 319 MB; at 6 GB of input CPU 1883 -> 1337 s, shuffle 41.36 -> 10.21 GB, spill 15.59 -> 0.00 GB, read 2.30 -> 3.29 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 1208 -> 285 MB; with hot keys, at 1 GB of input CPU 470 -> 320 s, shuffle 7.00 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.54 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 805 -> 319 MB.

@@ -62,6 +62,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
+def split_off_hot_keys(rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a shuffle by ``keys`` spreads evenly as they are, and those of the hot keys.
+
+    All rows of a key are on the same side, and null counts as a value. If no key is hot,
+    adaptive execution skips whatever is done with the second side, its scan included.
+    """
+    hot = F.broadcast(_salts_of_hot_keys(rows, keys))
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     return left.join(right, keys, how)
 
@@ -74,7 +85,7 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The keys that would fill over an eighth of a shuffle partition, and how far to split each.
 
     By that definition there are fewer than eight per partition, which bounds their broadcast.

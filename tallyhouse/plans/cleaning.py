@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
 from tallyhouse.functions.periods import sale_month, sale_quarter, sale_year
+from tallyhouse.operators.joins import split_off_hot_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import records
 from tallyhouse.sources.store import Store
@@ -100,6 +101,15 @@ def first_deliveries(txn_records: DataFrame) -> DataFrame:
 
     Senders reuse transaction numbers, so only rows that agree in every raw field are the same.
     """
+    identity = records.feed_txn_identity()
+    ordinary, hot = split_off_hot_keys(txn_records, identity)
+    # Gathered by the aggregates' own hash, rows move once and without a copy of their identity.
+    # Only those of a hot transaction are worth reducing in every task before they move.
+    gathered = ordinary.repartition(F.xxhash64(identity))
+    return _reduced_to_first(gathered).union(_reduced_to_first(hot))
+
+
+def _reduced_to_first(txn_records: DataFrame) -> DataFrame:
     rest = [name for name in txn_records.columns if name not in records.ARRIVAL_ORDER]
     identity = records.feed_txn_identity()
     # These aggregates sort their rows; a leading number spares them most comparisons of text.

@@ -6,6 +6,8 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from tests.helpers.compare import plan_of
+
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
@@ -20,6 +22,13 @@ class Plans(list):
         return [plan for plan in self if re.search(pattern, plan)]
 
 
+def shuffled_rows(rows):
+    """Computes ``rows``, and returns how many rows its shuffles moved, each to three digits."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics.*rowCount=([^)]+)", plan_of(rows))
+    return sum(map(float, counts))
+
+
 @contextmanager
 def recorded_plans():
     """Collects the plan of every DataFrame that is written as Parquet."""
