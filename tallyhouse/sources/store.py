Shuffle each batch once in stream_drop_redeliveries

Symptom: stream_drop_redeliveries wrote and read 459 MB of shuffle for 17 MB of feed records.
Evidence: Whole records moved up to three times per batch, 45 to 66 MB each time: to drop copies, to meet the stored keys, and to be gathered by month for writing.
Fix: Send the batch and the stored keys through one shuffle into ranges of month and key, drop copies and stored records in one sorted pass, and append the result as it lies. Copies of a hot record are still dropped before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 638 s, shuffle 5.04 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.65 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2933 -> 2517 s, shuffle 29.70 -> 8.88 GB, spill 9.70 -> 5.30 GB, read 7.21 -> 11.06 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 754 -> 831 s, shuffle 4.99 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.63 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -93,9 +93,12 @@ class Update(Snapshot):
         """Replace several independent tables side by side."""
         side_by_side(self.spark, *(partial(self.replace, *item) for item in tables.items()))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return the added rows as stored."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> DataFrame:
+        """Add ``rows`` to the table, and return the added rows as stored.
+
+        Rows that are ``gathered`` by the table's partition column already are not shuffled again.
+        """
+        written = self._write(table, rows, gathered)
         self._folders[table.name] = self._folders.get(table.name, []) + written
         return self._read_folders(table, written)
 
@@ -123,14 +126,16 @@ class Update(Snapshot):
     def clear(self, table: Table) -> None:
         self._folders[table.name] = []
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, gathered: bool = False) -> list[str]:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         if not table.partition:
             table.conform(rows).write.parquet(self._root / folder)
             return [folder]
-        # Otherwise every task would write a small file into every partition.
-        gathered = table.conform(rows).hint("rebalance", table.partition)
-        gathered.write.parquet(self._root / folder, partitionBy=table.partition)
+        rows = table.conform(rows)
+        if not gathered:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", table.partition)
+        rows.write.parquet(self._root / folder, partitionBy=table.partition)
         return [f"{folder}/{partition}" for partition in self._root.names(folder)]
 
     def _publish(self, delivery: Delivery | None) -> None:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import utc_date
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, split_off_hot_keys
 from tallyhouse.operators.keys import orphans
 from tallyhouse.operators.ordering import latest_rows
 from tallyhouse.plans.ingest import INGESTED_SALES, ingest_pending_files
@@ -72,14 +72,36 @@ def store_records_once(txn_records: DataFrame, store: Store) -> StreamJob:
         nearby = F.col("arrival_month").isin(months) & name.between(*map(F.lit, names))
         key = list(UNIQUE_RECORDS.key)
         stored = update.read(UNIQUE_RECORDS).where(nearby).select(key)
-        stored = lookup(stored, files.select(name), "source_file", "left_semi")
-        update.append(UNIQUE_RECORDS, batch.distinct().join(stored, key, "left_anti"))
+        stored = lookup(with_values(stored, *key), files, "source_file")
+        update.append(UNIQUE_RECORDS, _new_records(batch, stored), gathered=True)
 
     day = utc_date("arrived_at")
     by_month = txn_records.withColumn("arrival_month", F.year(day) * 100 + F.month(day))
     return StreamJob("store_records_once", by_month, store, append_new)
 
 
+def _new_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's distinct rows whose month and key are not ``stored``, gathered by month.
+
+    One shuffle into ranges of month and key brings a record's copies and its stored key
+    together, and leaves each task with few months to write. Only a record that comes very
+    often has its copies dropped beforehand, since they would all go to one task.
+    """
+    place = [UNIQUE_RECORDS.partition, *UNIQUE_RECORDS.key]
+    rest = F.struct(*(name for name in batch.columns if name not in place))
+    ordinary, hot = split_off_hot_keys(batch, *UNIQUE_RECORDS.key)
+    delivered = ordinary.union(hot.distinct()).select(*place, rest.alias("content"))
+    both = delivered.unionByName(stored, allowMissingColumns=True).repartitionByRange(*place)
+
+    # A stored key has no content, so it sorts first. Copies follow each other.
+    content = F.col("content")
+    in_order = Window.partitionBy(place).orderBy(content)
+    is_stored = F.first(content.isNull()).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    is_copy = content.eqNullSafe(F.lag(content).over(in_order))
+    marked = both.withColumn("is_new", ~is_stored & ~is_copy)
+    return marked.where("is_new").select(*place, "content.*")
+
+
 def delivery_gaps(unique_records: DataFrame) -> DataFrame:
     """For each file, the records stored and how many between its first and last never came."""
     first, last, count = F.min("record_no"), F.max("record_no"), F.count("*")

@@ -10,6 +10,7 @@ from shutil import copyfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.ingest import INGESTED_SALES, LEDGER
 from tallyhouse.sources.dataset import Dataset
@@ -21,6 +22,7 @@ from tallyhouse.tables import REP_RECORDS, REPS, TXN_RECORDS
 from tests.helpers import build
 from tests.helpers.build import NOON, rep_record, txn_record
 from tests.helpers.compare import assert_same_rows
+from tests.helpers.plans import shuffled_rows
 
 
 class Feed:
@@ -107,6 +109,48 @@ def test_a_redelivery_is_recognized_after_a_restart(txns, store):
     assert_same_rows(gaps.drop("last_arrived_at"), [("a.xml", 2, 1, 4, 2)])
 
 
+def test_a_batch_moves_once_and_without_the_copies_of_a_hot_record(txns, store, monkeypatch):
+    moved, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path, **options):
+        if intake.UNIQUE_RECORDS.name in path:
+            moved.append(shuffled_rows(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    records = [txn_record(position=n) for n in range(30_000)]
+    for batch in (records[:20_000], records[10_000:] + [records[-1]] * 10_000):
+        intake.store_records_once(txns.deliver(*batch), store).catch_up()
+    # The second batch has 20,000 different records, and meets the stored keys of the first.
+    assert moved == [20_000, pytest.approx(40_000, rel=0.01)]
+    gaps = intake.delivery_gaps(store.read(intake.UNIQUE_RECORDS))
+    assert_same_rows(gaps.drop("last_arrived_at"), [("a.xml", 30_000, 0, 29_999, 0)])
+
+
+def test_a_batch_of_many_months_is_stored_in_few_files(txns, store, as_if_large):
+    months, tasks = 12, 4
+    arrivals = [NOON + timedelta(days=31 * (n % months)) for n in range(2400)]
+    stream = txns.deliver(*(txn_record(f"{n}.xml", 1, at) for n, at in enumerate(arrivals)))
+    intake.store_records_once(stream, store).catch_up()
+    assert months <= len(store.read(intake.UNIQUE_RECORDS).inputFiles()) < months + tasks
+
+
+def test_records_with_missing_or_reused_keys(txns, store, as_if_large):
+    keyless = [txn_record(None, 1), txn_record("a.xml", None), txn_record("a.xml", None, qty="2")]
+    blank = ("a.xml", 1, NOON, *[None] * 5)
+    rivals = [txn_record("a.xml", 2, customer=names) for names in (None, [], [None])]
+    undated = txn_record("b.xml", 1, None)
+    reused = [txn_record("a.xml", 1, None), txn_record("a.xml", 2, NOON + timedelta(days=60))]
+    first = [*keyless, blank, *rivals, undated]
+    for batch in (first * 2, [], [*keyless, blank, *reused, undated]):
+        intake.store_records_once(txns.deliver(*batch), store).catch_up()
+    # Only equal rows of a batch are copies; only a whole key with an arrival is found again.
+    assert_same_rows(
+        store.read(intake.UNIQUE_RECORDS).groupBy("source_file", "record_no").count(),
+        [(None, 1, 2), ("a.xml", None, 4), ("a.xml", 1, 1), ("a.xml", 2, 3), ("b.xml", 1, 2)],
+    )
+
+
 def test_an_older_rep_record_does_not_replace_a_newer_one(hires, store):
     for arrived, territory in ((NOON, "newer"), (NOON - timedelta(hours=1), "older")):
         stream = hires.deliver(rep_record(territory, arrived=arrived, territory=territory))
