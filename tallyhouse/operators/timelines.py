Shuffle each sale once in product_trailing_demand

Symptom: product_trailing_demand wrote and read 126 MB of shuffle for 49 MB of sales.
Evidence: Sales moved once to drop same-day repeats (40 MB) and again to be ordered per product and customer (41 MB). Every task then held all products, so 2.3 million barely summed changes moved a third time (19 MB).
Fix: Shuffle the sales once, into ranges of product and customer. Same-day repeats do not alter the count, so only those of hot pairs are dropped first, and each task sums the changes of its few products before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 290 -> 247 s, shuffle 0.96 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 306 MB; at 6 GB of input CPU 1164 -> 834 s, shuffle 5.43 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 4.29 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 605 MB; with hot keys, at 1 GB of input CPU 336 -> 264 s, shuffle 0.86 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 304 MB.

@@ -1,7 +1,7 @@
 """Operators over each key's days.
 
-They expect, or first make, a bounded number of rows per key and day. The calendar then bounds
-every window, however many sales one key has.
+They expect a bounded number of rows per key and day, or first make it so for the hot keys. The
+calendar then bounds the largest windows, however many sales one key has.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import sums
+from tallyhouse.operators.joins import split_off_hot_keys
 
 
 def as_of(rows: DataFrame, states: DataFrame, key: Sequence[str], day: str) -> DataFrame:
@@ -40,8 +41,13 @@ def trailing_distinct_changes(
     A running sum of the changes is the exact distinct count. A member adds one when it appears
     after a pause and takes one away when it ages out, so no row is repeated for each day.
     """
-    sightings = rows.where(F.col(member).isNotNull()).select(key, member, day).distinct()
-    in_order = Window.partitionBy(key, member).orderBy(day)
+    sightings = rows.where(F.col(member).isNotNull()).select(key, member, day)
+    # A second sighting on one day changes nothing, so it is removed only where it would pile up.
+    ordinary, hot = split_off_hot_keys(sightings, key, member)
+    # Ranges give each task few keys, so it sums their changes before these move again.
+    sightings = ordinary.union(hot.distinct()).repartitionByRange(key, member)
+    # Within a range the member tells rows apart sooner than the key, so it leads the sort.
+    in_order = Window.partitionBy(member, key).orderBy(day)
 
     def is_pause(later, earlier):
         return F.coalesce(F.datediff(later, earlier) > days, F.lit(True))

@@ -1,10 +1,12 @@
 """Jobs that move their rows only once, also with hot keys. All records are made up."""
 
-from datetime import timedelta
+import random
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import cleaning
+from tallyhouse.plans import cleaning, product_analysis
 from tallyhouse.queries.support import equivalent_sql
 from tallyhouse.sources.dataset import Dataset
 from tests.helpers import build
@@ -14,6 +16,7 @@ from tests.helpers.plans import shuffled_rows
 
 # Enough for a sample to tell hot keys from ordinary ones.
 ROWS = 20_000
+PRODUCTS = [(number, f"Product {number}") for number in range(10)]
 
 
 @pytest.fixture
@@ -25,6 +28,20 @@ def stated_result(name, data):
     return sql_over(data.folder).sql(equivalent_sql(name)).to_arrow_table()
 
 
+def numbered_sales(sales):
+    """Rows of the sales table, from (product, customer, day of 2021, units)."""
+    eve = date(2020, 12, 31)
+    return [
+        (n, None, product, 1, customer, day and eve + timedelta(day), units, Decimal(1))
+        for n, (product, customer, day, units) in enumerate(sales)
+    ]
+
+
+def scattered_sales(count):
+    draw = random.Random(0).randint
+    return [(draw(0, 9), draw(1, 500), draw(1, 90), draw(-2, 9)) for _ in range(count)]
+
+
 def test_first_deliveries_move_each_row_once(dataset):
     data = dataset(txn_records=[txn_record(position=n, txn_id=str(n)) for n in range(ROWS)])
     assert shuffled_rows(cleaning.first_deliveries(data.txn_records)) == ROWS
@@ -67,3 +84,31 @@ def test_first_deliveries_of_missing_repeated_and_no_rows(dataset):
         ],
     )
     assert cleaning.first_deliveries(data.txn_records.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("hot_rows", [0, ROWS])
+def test_trailing_demand_moves_each_sale_once_and_a_hot_buyer_by_day(dataset, hot_rows):
+    hot = [(3, 7, 1 + n % 90, 1) for n in range(hot_rows)]
+    data = dataset(wh_products=PRODUCTS, wh_sales=numbered_sales(scattered_sales(ROWS) + hot))
+    demand = product_analysis.trailing_demand(data.warehouse)
+    # The rest are sums per product and day.
+    assert ROWS <= shuffled_rows(demand) < 1.3 * ROWS
+    assert_same_rows(demand, stated_result("product_trailing_demand", data))
+
+
+def test_trailing_demand_of_missing_repeated_and_no_rows(dataset, as_if_large):
+    repeated = [(1, 5, 1, 2), (1, 5, 29, 1), (1, 5, 58, -1)] * 3
+    missing = [(1, None, 57, 4), (2, None, 1, 0), (None, 5, 1, 1), (99, 5, 1, 1), (1, 6, None, 1)]
+    data = dataset(wh_products=PRODUCTS, wh_sales=numbered_sales(repeated + missing))
+    assert_same_rows(
+        product_analysis.trailing_demand(data.warehouse),
+        [
+            (1, date(2021, 1, 1), 6, 6, 1),
+            (1, date(2021, 1, 29), 3, 3, 1),
+            (1, date(2021, 2, 26), 4, 4, 0),
+            (1, date(2021, 2, 27), -3, 1, 1),
+            (2, date(2021, 1, 1), 0, 0, 0),
+        ],
+    )
+    unsold = data.warehouse._replace(sales=data.sales.limit(0))
+    assert product_analysis.trailing_demand(unsold).isEmpty()
